@@ -1,0 +1,17 @@
+"""The default text and chat model: a stand-in that lets jobs run where no real model is at hand."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from vitrine.models import Generator, Request
+
+
+def load_echo_model() -> Generator:
+    """Replies by quoting the prompt or the latest message. Its tokens are words, and it never fails."""
+
+    def generate(requests: Sequence[Request], max_tokens: int | None = None, **_: object) -> list[str]:
+        quoted = (request if isinstance(request, str) else request[-1]["content"] for request in requests)
+        return [" ".join(["Received:", *text.split()][:max_tokens]) for text in quoted]
+
+    return generate
