@@ -12,7 +12,9 @@ from vitrine.functions.times import format_instant, parse_instant
 # The levels of Python's logging module. Any other level counts as INFO.
 SEVERITIES = {"DEBUG": 10, "INFO": 20, "WARNING": 30, "ERROR": 40, "CRITICAL": 50}
 
-_HEADER = r"\A\[([^\]\n]*+)\] \[([^\]\n]*+)\] \{([^:\n]*)\.py:([^:\n]*+):([0-9]{1,9})\} - "
+_HEADER = r"\A\[[^\]\n]*+\] \[[^\]\n]*+\] \{[^:\n]*\.py:[^:\n]*+:[0-9]{1,9}\} - "
+# What ends each field of a header. By the pattern above, no field can hold its own ending.
+_FIELD_ENDS = {"time": "] [", "level": "] {", "module": ".py:", "func": ":", "lineno": "} - "}
 
 
 def split_records(content: Column) -> Column:
@@ -28,28 +30,25 @@ def split_records(content: Column) -> Column:
             text = F.array_join(F.transform(F.sequence(start, end - 1), lambda at: all_lines[at]), "\n")
             return F.struct((start + 1).cast("bigint").alias("line_no"), text.alias("text"))
 
-        first_lines = positions(all_lines, lambda line, at: (at == 0) | line.rlike(_HEADER))
+        first_lines = positions(all_lines, lambda line, at: (at == 0) | has_header(line))
         return let(first_lines, lambda starts: F.transform(starts, lambda at, nth: record(starts, at, nth)))
 
     return let(lines(content), group)
 
 
-def parse_record(text: Column) -> Column:
-    """``struct(ts, level, module, func, lineno, message)``; only the message if there is no header."""
+def has_header(text: Column) -> Column:
+    """Whether ``text`` starts with a header."""
+    return text.rlike(_HEADER)
 
-    def typed(parts: Column) -> Column:
-        return F.struct(
-            parse_instant(parts[0]).alias("ts"),
-            parts[1].alias("level"),
-            parts[2].alias("module"),
-            parts[3].alias("func"),
-            parts[4].cast("int").alias("lineno"),
-            F.coalesce(parts[5], text).alias("message"),
-        )
 
-    # No header field holds a line feed, so one replacement and one split yield all six parts.
-    one_per_line = F.regexp_replace(text, _HEADER, "$1\n$2\n$3\n$4\n$5\n")
-    return let(F.when(text.rlike(_HEADER), F.split(one_per_line, "\n", 6)), typed)
+def record_fields(text: Column) -> dict[str, Column]:
+    """``ts``, ``level``, ``module``, ``func``, ``lineno`` and ``message`` of a record that has a header."""
+    fields, rest = {}, F.substr(text, F.lit(2))
+    for name, end in _FIELD_ENDS.items():
+        fields[name] = F.substring_index(rest, end, 1)
+        rest = F.substr(rest, F.instr(rest, end) + len(end))
+    time = fields.pop("time")
+    return {"ts": parse_instant(time), **fields, "lineno": fields["lineno"].cast("int"), "message": rest}
 
 
 def format_record(ts: Column, message: Column, level: str, location: str) -> Column:
@@ -59,8 +58,8 @@ def format_record(ts: Column, message: Column, level: str, location: str) -> Col
 
 def severity(level: Column) -> Column:
     """The numeric severity of a level name."""
-    known = [F.when(level == name, value) for name, value in SEVERITIES.items()]
-    return F.coalesce(*known, F.lit(SEVERITIES["INFO"]))
+    known = F.map_from_arrays(F.lit(list(SEVERITIES)), F.lit(list(SEVERITIES.values())))
+    return F.coalesce(known[level], F.lit(SEVERITIES["INFO"]))
 
 
 def is_error(level: Column) -> Column:

@@ -16,6 +16,10 @@ STARTED_PHRASES = ("start proxy success", "start visitor success", ADDRESS_LABEL
 NAME_CONFLICT_PHRASES = ("start error: proxy", "already exists")
 VISITOR_ERROR_PHRASE = "start new visitor connection error"
 
+NAME_CONFLICT = "name_conflict"
+VISITOR_ERROR = "visitor_error"
+FAILURES = (NAME_CONFLICT, VISITOR_ERROR)
+
 
 def clean_native(line: Column) -> Column:
     """A stripped line of the native client, with its source locations masked."""
@@ -42,9 +46,8 @@ def failure(line: Column) -> Column:
     """``name_conflict``, ``visitor_error`` or null. A line with a failure is fatal to its run."""
     opening, closing = NAME_CONFLICT_PHRASES
     after_opening = F.substr(line, F.instr(line, opening) + len(opening))
-    return F.when(line.contains(opening) & after_opening.contains(closing), "name_conflict").when(
-        line.contains(VISITOR_ERROR_PHRASE), "visitor_error"
-    )
+    is_conflict = line.contains(opening) & after_opening.contains(closing)
+    return F.when(is_conflict, NAME_CONFLICT).when(line.contains(VISITOR_ERROR_PHRASE), VISITOR_ERROR)
 
 
 def may_signal(raw_line: Column) -> Column:

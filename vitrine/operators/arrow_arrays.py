@@ -23,6 +23,12 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_rows(values.reshape(len(vectors), len(values) // max(len(vectors), 1)))
 
 
+def list_entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+    """All elements of a column of lists, after the number of the row that each belongs to."""
+    whole = lists.combine_chunks()
+    return pc.list_parent_indices(whole).to_numpy(), whole.flatten()
+
+
 def filled_slots(lists: pa.Array) -> np.ndarray:
     """For a column of short lists padded to the longest, a matrix that says which slots are in use."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()

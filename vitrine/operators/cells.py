@@ -1,44 +1,44 @@
 """Cells of similar vectors, so that a search over the whole store reads only a few of them.
 
 Cells come from spherical k-means (Dhillon and Modha, 2001). Their centres are the only thing that is
-broadcast, and there are at most ``MAX_CELLS`` of them. Every step gives the same result however the
-vectors are partitioned: samples are taken by hash, and vectors are added up as integers.
+broadcast, and there are at most ``MAX_CELLS`` of them. Unlike MLlib's k-means, every step gives the
+same result however the vectors are partitioned: samples are taken by hash, and sums are of integers.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.vectors import has_direction
 from vitrine.operators.arrow_arrays import as_lists, unit_rows, unit_vectors
 from vitrine.operators.nearest import nearest_passages
 from vitrine.operators.ordering import first_rows
-from vitrine.operators.skew import spread
-from vitrine.operators.tiles import TileSize
+from vitrine.operators.skew import one_partition_per_core, spread
 from vitrine.session import ship_package
 from vitrine.storage import stage
 
-MAX_CELLS = 16_384
-# The first centres are fitted to a sample, so that few passes over all vectors are needed.
-SAMPLE_PER_CELL = 512
-MAX_SAMPLE = 65_536
-SAMPLE_STEPS = 25
-MAX_PASSES = 50
+MAX_CELLS = 65_536
+MAX_PASSES = 100
 # Cells have settled when no more than this share of the vectors would rather be in another one.
-SETTLED_SHARE = 0.03
-CALIBRATION_QUESTIONS = 512
+SETTLED_SHARE = 0.04
 
+# A search index has this many cells times the square root of its size, fitted in a few passes over a sample.
+SEARCH_CELL_FACTOR = 4
+SEARCH_SAMPLE_PER_CELL = 256
+SEARCH_PASSES = 6
+CALIBRATION_QUESTIONS = 400
+
+_SPARE_SEEDS = 64
 _FIXED_POINT = 2.0**24
-_COSINES_PER_SLAB = 2**20
-_log = logging.getLogger(__name__)
+_COSINES_PER_SLAB = 2**18
 
 
 @dataclass(frozen=True)
@@ -60,27 +60,23 @@ class Cells:
         return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
 
-def fit_cells(vectors: DataFrame, n_cells: int, settled_share: float = SETTLED_SHARE) -> Cells:
-    """Group the rows' ``embedding``, which must all have a direction, into up to ``n_cells`` cells.
+def fit_cells(vectors: DataFrame, n_cells: int, max_passes: int = MAX_PASSES) -> Cells:
+    """Group the rows' ``embedding``, which must all have a direction, until the cells have settled.
 
-    There are fewer only if there are fewer distinct vectors.
+    There are fewer than ``n_cells`` only if there are fewer distinct vectors.
     """
     if not 1 <= n_cells <= MAX_CELLS:
         raise ValueError(f"the number of cells must be from 1 to {MAX_CELLS}, not {n_cells}")
-    sample = _sample_directions(vectors, min(MAX_SAMPLE, SAMPLE_PER_CELL * n_cells))
-    if not len(sample):
-        return Cells(sample, sample, np.zeros(0, dtype=np.int64))
-
-    anchors = _seed_anchors(sample, min(n_cells, len(sample)))
-    cells, _ = _assign_all(vectors, anchors, anchors)
-    if settled_share >= 1:
-        return cells
-    for _ in range(MAX_PASSES):
-        following, n_moved = _assign_all(vectors, _refill(cells.centres, cells.sizes, sample), cells.anchors)
-        if cells.sizes.all() and n_moved <= settled_share * cells.sizes.sum():
-            return cells
+    seeds = _distinct_directions(vectors, n_cells + _SPARE_SEEDS)
+    if not len(seeds):
+        return Cells(seeds, seeds, np.zeros(0, dtype=np.int64))
+
+    cells, _ = _assign_all(vectors, seeds[:n_cells])
+    for _ in range(max_passes - 1):
+        following, n_moved = _assign_all(vectors, _with_empty_cells_moved(cells, seeds), cells.anchors)
+        if cells.sizes.all() and n_moved <= SETTLED_SHARE * cells.sizes.sum():
+            break
         cells = following
-    _log.warning("the cells had not settled after %d passes", MAX_PASSES)
     return cells
 
 
@@ -99,8 +95,22 @@ def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
     return vectors.withColumn("_place", place("embedding")).select(*vectors.columns, "_place.*")
 
 
+def with_nearest_cells(vectors: DataFrame, cells: Cells, n_probes: int) -> DataFrame:
+    """Add ``cells``, the ``n_probes`` cells that are nearest to each vector."""
+    ship_package(vectors.sparkSession)
+    shared = vectors.sparkSession.sparkContext.broadcast(cells.anchors)
+
+    @F.arrow_udf("array<int>")
+    def probe(embeddings: pa.Array) -> pa.Array:
+        slabs = _cosine_slabs(unit_vectors(embeddings), shared.value)
+        nearest = [np.argpartition(-cosines, n_probes - 1)[:, :n_probes].astype(np.int32) for cosines in slabs]
+        return as_lists(np.concatenate(nearest))
+
+    return vectors.withColumn("cells", probe("embedding"))
+
+
 def approximate_nearest(
-    questions: DataFrame, passages: DataFrame, dimensions: int, k: int = 5, recall: float = 0.95, tile: TileSize = TileSize()
+    questions: DataFrame, passages: DataFrame, dimensions: int, k: int = 5, recall: float = 0.93
 ) -> DataFrame:
     """Each question's ``k`` nearest passages in the whole store, of which about ``recall`` are found.
 
@@ -111,115 +121,99 @@ def approximate_nearest(
         raise ValueError(f"the recall must be above 0 and at most 1, not {recall}")
     takes_part = has_direction(F.col("embedding"), dimensions)
     asked = questions.where(takes_part).select("question_id", "embedding")
-    stored = passages.where(takes_part).select("passage_id", "embedding")
-
-    cells = fit_cells(stored, min(MAX_CELLS, max(1, math.isqrt(passages.count()))), settled_share=1.0)
-    placed = stage(with_cell(spread(stored), cells).withColumnRenamed("cell", "corpus_id"), "cells")
-    n_probes = _probes_needed(asked, placed, cells, dimensions, k, recall, tile)
-    probing = asked.withColumn("corpus_id", F.explode(_nearest_cells(asked, cells, n_probes)))
-    return nearest_passages(stage(probing, "probes"), placed, dimensions, k, tile)
-
-
-def _probes_needed(
-    asked: DataFrame, placed: DataFrame, cells: Cells, dimensions: int, k: int, recall: float, tile: TileSize
-) -> int:
+    stored = stage(spread(passages.where(takes_part).select("passage_id", "embedding")), "vectors")
+    n_stored = stored.count()
+    if not n_stored:
+        return nearest_passages(_in_one_corpus(asked), _in_one_corpus(stored), dimensions, k)
+
+    n_cells = min(MAX_CELLS, SEARCH_CELL_FACTOR * math.isqrt(n_stored))
+    sample = _thinned(stored, "passage_id", SEARCH_SAMPLE_PER_CELL * n_cells / n_stored)
+    cells = fit_cells(stored if sample is stored else stage(sample, "sample"), n_cells, SEARCH_PASSES)
+    placed = stage(with_cell(stored, cells), "cells")
+    n_probes = _probes_needed(asked, placed, cells, dimensions, k, recall)
+    probing = stage(with_nearest_cells(spread(asked), cells, n_probes), "probes")
+    by_cell = probing.withColumn("corpus_id", F.explode("cells")), placed.withColumnRenamed("cell", "corpus_id")
+    return nearest_passages(*by_cell, dimensions, k)
+
+
+def _probes_needed(asked: DataFrame, placed: DataFrame, cells: Cells, dimensions: int, k: int, recall: float) -> int:
     """The fewest nearest cells per question that hold ``recall`` of a sample's true neighbours."""
     sample = stage(first_rows(asked.withColumn("draw", F.xxhash64("question_id")), "draw", CALIBRATION_QUESTIONS), "sample")
-    everywhere = F.lit(0).alias("corpus_id")
-    whole_store = placed.select(F.struct("passage_id", F.col("corpus_id").alias("cell")).alias("passage_id"), everywhere, "embedding")
-    truth = (
-        nearest_passages(sample.select("*", everywhere), whole_store, dimensions, k, tile)
-        .join(sample, "question_id")
-        .select("embedding", "passage_id.cell")
-        .toArrow()
-    )
-    if not len(truth):
+    store = placed.withColumn("passage_id", F.struct("passage_id", "cell"))
+    neighbours = nearest_passages(_in_one_corpus(sample), _in_one_corpus(store), dimensions, k)
+    truth = neighbours.groupBy("question_id").agg(F.collect_list("passage_id.cell").alias("cells"))
+    found = truth.join(sample, "question_id").select("embedding", "cells").toArrow()
+    if not len(found):
         return 1
+    with_anchors = chain.from_iterable(_cosine_slabs(unit_vectors(found["embedding"]), cells.anchors))
     needed = [
         np.count_nonzero(cosines >= cosines[cell])
-        for cosines, cell in zip((row for slab in _cosine_slabs(unit_vectors(truth["embedding"]), cells.anchors) for row in slab), truth["cell"].to_pylist())
+        for cosines, true_cells in zip(with_anchors, found["cells"].to_pylist())
+        for cell in true_cells
     ]
     return int(np.quantile(needed, recall, method="higher"))
 
 
-def _nearest_cells(rows: DataFrame, cells: Cells, n_probes: int) -> Column:
-    if not len(cells.anchors):
-        return F.array().cast("array<int>")
-    shared = rows.sparkSession.sparkContext.broadcast(cells.anchors)
+def _in_one_corpus(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("corpus_id", F.lit(0))
 
-    @F.arrow_udf("array<int>")
-    def probe(embeddings: pa.Array) -> pa.Array:
-        slabs = _cosine_slabs(unit_vectors(embeddings), shared.value)
-        nearest = [np.argpartition(-cosines, n_probes - 1, axis=1)[:, :n_probes] for cosines in slabs]
-        return as_lists(np.concatenate(nearest).astype(np.int32))
 
-    return probe("embedding")
+def _thinned(rows: DataFrame, column: str, share: float) -> DataFrame:
+    """The rows that have about ``share`` of the distinct values of ``column``."""
+    return rows if share >= 1 else rows.where(F.shiftrightunsigned(F.xxhash64(column), 1) < int(share * 2**63))
 
 
-def _sample_directions(vectors: DataFrame, size: int) -> np.ndarray:
-    """Up to ``size`` distinct unit vectors, in an order that is random but repeatable."""
-    distinct = vectors.select(F.xxhash64("embedding").alias("draw"), "embedding").dropDuplicates(["draw"])
-    units = unit_vectors(first_rows(distinct, "draw", size).toArrow().sort_by("draw")["embedding"])
+def _distinct_directions(vectors: DataFrame, n: int) -> np.ndarray:
+    """Up to ``n`` distinct unit vectors, chosen at random but repeatably."""
+    n_distinct = vectors.agg(F.approx_count_distinct(F.xxhash64("embedding"))).first()[0]
+    some = _thinned(vectors, "embedding", 2 * n / max(n_distinct, 1))
+    drawn = some.select(F.xxhash64("embedding").alias("draw"), "embedding").dropDuplicates(["draw"])
+    units = unit_vectors(drawn.toArrow().sort_by("draw")["embedding"])
     _, firsts = np.unique(units.round(6) + 0.0, axis=0, return_index=True)
-    return units[np.sort(firsts)]
+    return units[np.sort(firsts)[:n]]
 
 
-def _seed_anchors(sample: np.ndarray, n_cells: int) -> np.ndarray:
-    anchors, cell = sample[:n_cells], None
-    for _ in range(SAMPLE_STEPS):
-        previous, cell = cell, _nearest(sample, anchors)
-        if np.array_equal(previous, cell):
-            break
-        anchors = _refill(unit_rows(_sums(sample, cell, n_cells)), np.bincount(cell, minlength=n_cells), sample)
-    return anchors
-
-
-def _refill(centres: np.ndarray, sizes: np.ndarray, sample: np.ndarray) -> np.ndarray:
-    """``centres``, with each empty cell moved to one of the sampled vectors that fit their cells worst."""
-    empty = np.flatnonzero(sizes == 0)
-    if not len(empty):
-        return centres
-    fit = np.concatenate([cosines.max(axis=1) for cosines in _cosine_slabs(sample, centres[sizes > 0])])
-    refilled = centres.copy()
-    refilled[empty] = sample[np.argsort(fit, kind="stable")[: len(empty)]]
-    return refilled
+def _with_empty_cells_moved(cells: Cells, seeds: np.ndarray) -> np.ndarray:
+    """The centres, with each empty cell moved to one of the seeds that fit their own cells worst."""
+    centres, empty = cells.centres.copy(), np.flatnonzero(cells.sizes == 0)
+    if len(empty):
+        fit = np.concatenate([cosines.max(axis=1) for cosines in _cosine_slabs(seeds, centres[cells.sizes > 0])])
+        centres[empty] = seeds[np.argsort(fit, kind="stable")[: len(empty)]]
+    return centres
 
 
-def _assign_all(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray) -> tuple[Cells, int]:
-    """One pass: the cells that ``anchors`` make, and how many vectors ``earlier`` anchors put elsewhere."""
+def _assign_all(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None = None) -> tuple[Cells, int]:
+    """One pass: the cells that ``anchors`` make, and how many vectors the ``earlier`` anchors put elsewhere."""
     ship_package(vectors.sparkSession)
     shared = vectors.sparkSession.sparkContext.broadcast((anchors, earlier))
-    n_cells, dimensions = anchors.shape
+    # Per cell: the sum of its vectors, their number, and how many of them have moved in.
+    shape = (len(anchors), anchors.shape[1] + 2)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, before = shared.value
-        # Per cell: the sum of its vectors, their number, and how many of them have moved in.
-        totals = np.zeros((n_cells, dimensions + 2), dtype=np.int64)
+        totals = np.zeros(shape, dtype=np.int64)
         for batch in batches:
             units = unit_vectors(batch["embedding"])
             cell = _nearest(units, now)
-            figures = np.column_stack([np.rint(units * _FIXED_POINT), np.ones(len(units)), cell != _nearest(units, before)])
-            totals += _sums(figures, cell, n_cells).astype(np.int64)
+            has_moved = cell != (cell if before is None else _nearest(units, before))
+            figures = np.column_stack([np.rint(units * _FIXED_POINT), np.ones(len(units)), has_moved])
+            np.add.at(totals, cell, figures.astype(np.int64))
         slots = np.flatnonzero(totals)
         yield pa.record_batch([slots, totals.ravel()[slots]], ["slot", "total"])
 
-    tallies = vectors.select("embedding").mapInArrow(tally, "slot bigint, total bigint")
+    tallies = one_partition_per_core(vectors.select("embedding")).mapInArrow(tally, "slot bigint, total bigint")
     merged = tallies.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
     shared.destroy()
-    totals = np.zeros((n_cells, dimensions + 2), dtype=np.int64)
+    totals = np.zeros(shape, dtype=np.int64)
     totals.flat[merged["slot"].to_numpy()] = merged["total"].to_numpy()
     return Cells(anchors, unit_rows(totals[:, :-2]), totals[:, -2]), int(totals[:, -1].sum())
 
 
-def _sums(rows: np.ndarray, cell: np.ndarray, n_cells: int) -> np.ndarray:
-    return np.column_stack([np.bincount(cell, values, n_cells) for values in rows.T])
-
-
 def _nearest(units: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return np.concatenate([cosines.argmax(axis=1) for cosines in _cosine_slabs(units, anchors)]).astype(np.int32)
 
 
 def _cosine_slabs(units: np.ndarray, anchors: np.ndarray) -> Iterator[np.ndarray]:
-    step = max(1, _COSINES_PER_SLAB // len(anchors))
+    step = max(64, _COSINES_PER_SLAB // len(anchors))
     for first in range(0, len(units), step):
         yield units[first : first + step] @ anchors.T

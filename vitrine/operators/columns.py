@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.ordering import with_running_total
+from vitrine.operators.skew import one_partition_per_core
 
 # A sketch of 2**15 registers has a standard error of about 0.6%.
 SKETCH_BITS = 15
@@ -51,6 +52,5 @@ def estimate_distinct(rows: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(sketch).alias("n_distinct"),
         )
 
-    # One task merges a sketch from every partition, so there is no more than one per core.
-    per_core = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    return per_core.agg(F.array(*map(profile, rows.columns)).alias("columns")).select(F.inline("columns"))
+    profiles = one_partition_per_core(rows).agg(F.array(*map(profile, rows.columns)).alias("columns"))
+    return profiles.select(F.inline("columns"))

@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.arrays import once
 from vitrine.functions.numbers import finite, is_finite
 from vitrine.operators.columns import column
 from vitrine.operators.skew import join_lookup, measured
@@ -75,7 +76,7 @@ def grouped_histograms(rows: DataFrame, keys: Sequence[str], value: str, row_id:
     values = rows.select(*keys, row_id, column(value).alias("value")).where(is_finite(F.col("value")))
     ranges = values.groupBy(*keys).agg(value_range(F.col("value")).alias("range")).select(*keys, "range.*")
     placed = join_lookup(values, measured(ranges), keys, salt_by=[row_id])
-    return list_bins(count_bins(with_bin(placed, n_bins), keys, n_bins))
+    return list_bins(count_bins(with_bin(placed, n_bins), [*keys, "low", "high"], n_bins))
 
 
 def column_histograms(rows: DataFrame, measures: Sequence[str], n_bins: int = DEFAULT_BINS) -> DataFrame:
@@ -84,24 +85,19 @@ def column_histograms(rows: DataFrame, measures: Sequence[str], n_bins: int = DE
     Two scans serve all the columns, and nothing but counts is shuffled.
     """
     _checked(n_bins)
-    ranges = _ranges(rows, measures)
-
-    def unpivot(source: DataFrame, value_of: Callable[[str], Column], weight: int) -> DataFrame:
-        entries = [
-            F.struct(
-                F.lit(name).alias("measure"),
-                value_of(name).cast("double").alias("value"),
-                F.lit(low).alias("low"),
-                F.lit(high).alias("high"),
-            )
-            for name, (low, high) in ranges.items()
-        ]
-        return source.select(F.inline(F.array(*entries)), F.lit(weight).alias("weight"))
+    lows, highs = zip(*_ranges(rows, measures))
+    which = F.col("measure_no")
+    own_range = {"low": F.lit(list(lows))[which], "high": F.lit(list(highs))[which]}
 
+    def unpivot(source: DataFrame, values: Column, weight: int) -> DataFrame:
+        return source.select(F.posexplode(values).alias("measure_no", "value"), F.lit(weight).alias("weight"))
+
+    values = unpivot(rows, F.array(*(column(name).cast("double") for name in measures)), 1)
     # One weightless value per column gives a column without values its empty histogram.
-    placeholders = unpivot(rows.sparkSession.range(1, numPartitions=1), lambda name: F.lit(ranges[name][0]), 0)
-    values = unpivot(rows, column, 1).where(is_finite(F.col("value"))).unionByName(placeholders)
-    return list_bins(count_bins(with_bin(values, n_bins), ["measure"], n_bins, F.col("weight")))
+    placeholders = unpivot(_one_row(rows), F.lit(list(lows)), 0)
+    binned = with_bin(values.where(is_finite(F.col("value"))).unionByName(placeholders).withColumns(own_range), n_bins)
+    histograms = count_bins(binned, ["measure_no"], n_bins, F.col("weight"))
+    return list_bins(histograms.withColumns({"measure": F.lit(list(measures))[which], **own_range}).drop("measure_no"))
 
 
 def histogram_sweep(rows: DataFrame, value: str, max_bins: int = 100) -> DataFrame:
@@ -110,31 +106,28 @@ def histogram_sweep(rows: DataFrame, value: str, max_bins: int = 100) -> DataFra
     Values between two neighbouring edges of all these histograms share a bin in each of them. So the
     scan only counts per edge, and the histograms are built from those few counts.
     """
-    low, high = _ranges(rows, [value])[value]
+    ((low, high),) = _ranges(rows, [value])
     settings = range(1, _checked(max_bins) + 1)
     all_edges = sorted({low + at * ((high - low) / n_bins) for n_bins in settings for at in range(n_bins)})
-    edges = F.from_json(F.lit(json.dumps(all_edges)), "array<double>")
+    edges, n_bins, own_range = F.col("edges"), F.col("n_bins"), {"low": F.lit(low), "high": F.lit(high)}
 
     values = rows.select(column(value).cast("double").alias("value")).where(is_finite(F.col("value")))
-    placeholder = rows.sparkSession.range(1, numPartitions=1).select(F.lit(low).alias("value"), F.lit(0).alias("weight"))
+    with_edges = values.withColumn("edges", once(F.from_json(F.lit(json.dumps(all_edges)), "array<double>")))
     weighted = (
-        _with_last_edge_reached(values, lambda at: edges[at], len(all_edges), len(all_edges))
-        .groupBy("bin")
+        _with_last_edge_reached(with_edges, lambda at: edges[at], len(all_edges), len(all_edges))
+        .groupBy(edges[F.col("bin")].alias("value"))
         .agg(F.count("*").alias("weight"))
-        .select(edges[F.col("bin")].alias("value"), "weight")
-        .unionByName(placeholder)
-        .withColumns({"low": F.lit(low), "high": F.lit(high)})
+        .unionByName(_one_row(rows).select(F.lit(low).alias("value"), F.lit(0).alias("weight")))
         .withColumn("n_bins", F.explode(F.sequence(F.lit(1), F.lit(max_bins))))
     )
-    n_bins = F.col("n_bins")
-    return list_bins(count_bins(with_bin(weighted, n_bins, max_bins), ["n_bins"], n_bins, F.col("weight")))
+    binned = with_bin(weighted.withColumns(own_range), n_bins, max_bins)
+    return list_bins(count_bins(binned, ["n_bins"], n_bins, F.col("weight")).withColumns(own_range))
 
 
 def count_bins(binned: DataFrame, keys: Sequence[str], n_bins: int | Column, weight: Column | None = None) -> DataFrame:
-    """Reduce the rows of ``with_bin`` to one histogram row per group."""
-    group = [*keys, "low", "high"]
-    per_bin = binned.groupBy(*group, "bin").agg((F.count("*") if weight is None else F.sum(weight)).alias("n"))
-    return per_bin.groupBy(*group).agg(gather_counts(F.col("bin"), F.col("n"), n_bins).alias("counts"))
+    """Reduce the rows of ``with_bin`` to the ``counts`` of each group."""
+    per_bin = binned.groupBy(*keys, "bin").agg((F.count("*") if weight is None else F.sum(weight)).alias("n"))
+    return per_bin.groupBy(*keys).agg(gather_counts(F.col("bin"), F.col("n"), n_bins).alias("counts"))
 
 
 def count_by_hour(rows: DataFrame, time: str, **conditions: Column) -> DataFrame:
@@ -167,9 +160,12 @@ def _checked(n_bins: int) -> int:
     return n_bins
 
 
-def _ranges(rows: DataFrame, measures: Sequence[str]) -> dict[str, tuple[float, float]]:
-    found = rows.agg(*(value_range(column(name)) for name in measures)).first()
-    return {name: tuple(span or (0.0, 1.0)) for name, span in zip(measures, found)}
+def _ranges(rows: DataFrame, measures: Sequence[str]) -> list[tuple[float, float]]:
+    return [span or (0.0, 1.0) for span in rows.agg(*(value_range(column(name)) for name in measures)).first()]
+
+
+def _one_row(like: DataFrame) -> DataFrame:
+    return like.sparkSession.range(1, numPartitions=1)
 
 
 def _with_last_edge_reached(

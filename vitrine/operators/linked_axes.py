@@ -24,7 +24,7 @@ def axis_histograms(points: DataFrame, n_bins: int = DEFAULT_BINS) -> DataFrame:
     )
     values = _by_axis(join_lookup(points, measured(ranges), ["plot_id"], salt_by=["point_id"]))
     binned = with_bin(values.where(is_finite(F.col("value"))), n_bins)
-    return count_bins(binned, ["plot_id", "n_points", "axis"], n_bins)
+    return count_bins(binned, ["plot_id", "n_points", "axis", "low", "high"], n_bins)
 
 
 def split_axis_histograms(

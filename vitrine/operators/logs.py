@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import log_records, text
+from vitrine.functions.arrays import once
 from vitrine.functions.times import period_start
 from vitrine.operators.ordering import top_per_group
 from vitrine.operators.skew import join_lookup, measured
@@ -37,11 +38,14 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Every record of every file, typed, at the ``line_no`` where it starts. Works on a stream too."""
-    carried = ["file_id", "line_no", "app_name", "modified_at"]
+    record = F.col("text")
+    fields = log_records.record_fields(F.col("headed"))
     return (
         _each_once(files)
         .select("file_id", "app_name", "modified_at", F.inline(log_records.split_records(F.col("content"))))
-        .select(*carried, F.inline(F.array(log_records.parse_record(F.col("text")))))
+        .withColumn("headed", once(F.when((F.col("line_no") > 1) | log_records.has_header(record), record)))
+        .withColumns({**fields, "message": F.coalesce(fields["message"], record)})
+        .select("file_id", "line_no", "app_name", "modified_at", *fields)
     )
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.operators.skew import one_partition_per_core
+
 BLOCK_BITS = 12
 
 
@@ -25,14 +27,10 @@ def top_per_group(
 
 
 def first_rows(rows: DataFrame, order: str, n: int) -> DataFrame:
-    """The ``n`` rows with the lowest values of ``order``.
-
-    Every partition sends its own first ``n`` rows to one merging task, so there is no more than one
-    partition per core.
-    """
+    """The ``n`` rows with the lowest values of ``order``, merged from each partition's own first ``n``."""
     if n < 0:
         raise ValueError(f"the number of rows cannot be {n}")
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).orderBy(order).limit(n)
+    return one_partition_per_core(rows).orderBy(order).limit(n)
 
 
 def numbered_head(rows: DataFrame, order: str, n: int) -> DataFrame:

@@ -37,26 +37,28 @@ def classify_lines(lines: DataFrame, launches: DataFrame) -> DataFrame:
 
 
 def first_signals(line: Column) -> Column:
-    """Aggregate a run's cleaned lines to its first ``start`` and its first ``fatal`` line.
+    """Aggregate a run's cleaned lines to where each kind of signal first occurs.
 
     Repeats and arrival order do not affect a minimum, so this also serves as a stream's state.
     """
-    failure = relay_lines.failure(line)
+    failure, seq = relay_lines.failure(line), F.col("seq")
+    started = F.when(relay_lines.is_started(line), seq)
     return F.struct(
-        F.min(F.when(relay_lines.is_started(line), F.struct("seq", "logged_at"))).alias("start"),
-        F.min(F.when(failure.isNotNull(), F.struct("seq", failure.alias("failure")))).alias("fatal"),
+        F.min(started).alias("started"),
+        F.min_by("logged_at", started).alias("came_up_at"),
+        *(F.min(F.when(failure == kind, seq)).alias(kind) for kind in relay_lines.FAILURES),
     )
 
 
 def signal_columns(signals: Column) -> list[Column]:
-    """``first_signals`` as plain columns. Failure is final, so a start after it does not count."""
-    start, fatal = signals["start"], signals["fatal"]
-    counted = F.when(fatal.isNull() | (start["seq"] <= fatal["seq"]), start)
+    """What ``first_signals`` say of a run. Failure is final, so a start after it does not count."""
+    fatal_seq = F.least(*(signals[kind] for kind in relay_lines.FAILURES))
+    start_counts = fatal_seq.isNull() | (signals["started"] <= fatal_seq)
     return [
-        counted["seq"].alias("started_seq"),
-        counted["logged_at"].alias("came_up_at"),
-        fatal["seq"].alias("fatal_seq"),
-        fatal["failure"].alias("failure"),
+        F.when(start_counts, signals["started"]).alias("started_seq"),
+        F.when(start_counts, signals["came_up_at"]).alias("came_up_at"),
+        fatal_seq.alias("fatal_seq"),
+        F.coalesce(*(F.when(signals[kind] == fatal_seq, kind) for kind in relay_lines.FAILURES)).alias("failure"),
     ]
 
 
@@ -127,8 +129,8 @@ def daily_outcomes(launches: DataFrame, lines: DataFrame) -> DataFrame:
     counts = runs.groupBy(*keys).agg(
         F.count("*").alias("n_launches"),
         F.count_if(outcome.isin(*REFUSED)).alias("n_refused"),
-        F.count_if(outcome == "name_conflict").alias("n_conflicts"),
-        F.count_if(outcome == "visitor_error").alias("n_visitor_errors"),
+        F.count_if(outcome == relay_lines.NAME_CONFLICT).alias("n_conflicts"),
+        F.count_if(outcome == relay_lines.VISITOR_ERROR).alias("n_visitor_errors"),
         F.count_if(outcome == "started").alias("n_started"),
         F.count_if(outcome == "pending").alias("n_pending"),
     )

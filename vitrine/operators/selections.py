@@ -13,37 +13,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.arrays import once
-from vitrine.functions.geometry import box_bounds, encloses, polygon_bounds, polygon_edges, within
+from vitrine.functions.geometry import box_bounds, edge_bands, encloses, polygon_bounds, within
 from vitrine.operators.skew import hot_keys, join_lookup, measured
 
 SHAPE_COLUMNS = ("selection_id", "kind", "box", "polygon", "indices")
 
 
-def points_in_boxes(selections: DataFrame, points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """``selection_id``, the ``carry`` columns of the selection and the point, for each point in a box."""
-    boxes = _regions(selections, "box", box_bounds(F.col("box")), carry)
-    return _within_bounds(boxes, points)
+def points_in_boxes(selections: DataFrame, points: DataFrame) -> DataFrame:
+    """``selection_id`` and the point's columns, for each point inside a box."""
+    boxes = _outlines(selections.where(F.col("kind") == "box")).drop("_bands")
+    return _in_same_plot(boxes, points).where(_is_within_bounds()).drop("_bounds")
 
 
-def points_in_lassos(selections: DataFrame, points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Like ``points_in_boxes``. Only points within a polygon's bounds are tested against its edges."""
-    outlined = selections.withColumn("_edges", polygon_edges(F.col("polygon")))
-    lassos = _regions(outlined, "lasso", polygon_bounds(F.col("polygon")), [*carry, "_edges"])
-    return _within_bounds(lassos, points).where(encloses(F.col("_edges"), F.col("x"), F.col("y"))).drop("_edges")
-
-
-def picked_points(selections: DataFrame, points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Like ``points_in_boxes``. Picks join on plot and position, so a large plot is no hot key."""
-    return points.join(_picked_positions(selections, carry), ["plot_id", "pos"])
+def points_in_lassos(selections: DataFrame, points: DataFrame) -> DataFrame:
+    """``selection_id`` and the point's columns, for each point inside a lasso."""
+    return _points_in_outlines(selections.where(F.col("kind") == "lasso"), points)
 
 
 def held_points(selections: DataFrame, points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Like ``points_in_boxes``, for selections of every kind."""
-    return (
-        points_in_boxes(selections, points, carry)
-        .unionByName(points_in_lassos(selections, points, carry))
-        .unionByName(picked_points(selections, points, carry))
-    )
+    """``selection_id``, the selection's ``carry`` columns and the point's columns, for each point held.
+
+    Picks join on plot and position, so for them a large plot is no hot key.
+    """
+    picked = points.join(_picked_positions(selections, carry), ["plot_id", "pos"])
+    return _points_in_outlines(selections, points, carry).unionByName(picked)
 
 
 def split_by_picks(selections: DataFrame, points: DataFrame) -> DataFrame:
@@ -51,7 +44,7 @@ def split_by_picks(selections: DataFrame, points: DataFrame) -> DataFrame:
     picks = selections.where(F.col("kind") == "pick").select("selection_id", "plot_id")
     picked = _picked_positions(selections).select("selection_id", "pos", F.lit(True).alias("is_selected"))
     return (
-        join_lookup(points, picks, ["plot_id"], salt_by=["point_id"])
+        _in_same_plot(picks, points)
         .join(picked, ["selection_id", "pos"], "left")
         .select("selection_id", "point_id", F.col("is_selected").isNotNull().alias("is_selected"))
     )
@@ -97,14 +90,33 @@ def cross_filtered(selections: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def _regions(selections: DataFrame, kind: str, bounds: Column, carry: Sequence[str]) -> DataFrame:
-    of_kind = selections.where(F.col("kind") == kind)
-    return of_kind.select("selection_id", "plot_id", *carry, once(bounds).alias("_bounds")).dropna(subset="_bounds")
+def _points_in_outlines(selections: DataFrame, points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Boxes and lassos share one join, in whose condition a point meets a lasso's edges only within its bounds."""
+    bands = F.col("_bands")
+    is_inside = bands.isNull() | encloses(bands, F.col("_bounds"), F.col("x"), F.col("y"))
+    candidates = _in_same_plot(_outlines(selections, carry), points)
+    return candidates.where(F.when(_is_within_bounds(), is_inside)).drop("_bounds", "_bands")
+
+
+def _outlines(selections: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The boxes and lassos that can hold a point, with their bounds and, for a lasso, its edges."""
+    is_lasso, polygon = F.col("kind") == "lasso", F.col("polygon")
+    bounds = F.when(is_lasso, polygon_bounds(polygon)).otherwise(box_bounds(F.col("box")))
+    return (
+        selections.where(F.col("kind").isin("box", "lasso"))
+        .withColumn("_bounds", once(bounds))
+        .where(F.col("_bounds").isNotNull())
+        .withColumn("_bands", once(F.when(is_lasso, edge_bands(polygon, F.col("_bounds")))))
+        .select("selection_id", "plot_id", *carry, "_bounds", "_bands")
+    )
+
+
+def _in_same_plot(selections: DataFrame, points: DataFrame) -> DataFrame:
+    return join_lookup(points, selections, ["plot_id"], salt_by=["point_id"])
 
 
-def _within_bounds(regions: DataFrame, points: DataFrame) -> DataFrame:
-    in_plot = join_lookup(points, regions, ["plot_id"], salt_by=["point_id"])
-    return in_plot.where(within(F.col("_bounds"), F.col("x"), F.col("y"))).drop("_bounds")
+def _is_within_bounds() -> Column:
+    return within(F.col("_bounds"), F.col("x"), F.col("y"))
 
 
 def _picked_positions(selections: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

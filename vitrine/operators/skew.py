@@ -47,6 +47,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
 
 
+def one_partition_per_core(rows: DataFrame) -> DataFrame:
+    """``rows`` in no more partitions than there are cores, without a shuffle.
+
+    Meant for steps that send a partial result of fixed size from every partition to be merged.
+    """
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
     """The keys that are worth splitting, each with its number of shards, ``n_shards``.
 

@@ -10,32 +10,25 @@ be of any type that can be sorted.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from vitrine.operators.arrow_arrays import SCORE_DECIMALS
 from vitrine.operators.ordering import top_per_group
 from vitrine.operators.skew import hot_keys, join_lookup, measured, parallelism
 from vitrine.session import ship_package
 
-# A scorer yields its matrix in slabs of this many questions, which fit the processor's cache.
+# A tile's matrix is computed in slabs of this many questions, which fit the processor's cache.
 QUESTIONS_PER_SLAB = 64
 
-Scorer = Callable[[pa.Table, pa.Table], Iterator[np.ndarray]]
-
-
-@dataclass(frozen=True)
-class TileSize:
-    """About how many questions and passages one tile holds at most."""
-
-    questions: int = 4096
-    passages: int = 4096
+# Prepares a tile's questions and passages, and returns a function from a range of questions to their scores.
+Scorer = Callable[[pa.Table, pa.Table], Callable[[slice], np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -46,39 +39,43 @@ class Tiling:
     hot: DataFrame
 
     @classmethod
-    def of(cls, questions: DataFrame, passages: DataFrame, size: TileSize = TileSize()) -> Tiling:
-        """Count both sides, reading nothing but their ``corpus_id``."""
+    def of(cls, questions: DataFrame, passages: DataFrame, rows_per_block: int = 4096) -> Tiling:
+        """Count both sides, reading nothing but their ``corpus_id``. Serves any subset of these rows."""
         members = questions.select("corpus_id", F.lit(True).alias("asks")).unionByName(
             passages.select("corpus_id", F.lit(False).alias("asks"))
         )
         blocks = members.groupBy("corpus_id").agg(
-            F.ceil(F.count_if("asks") / size.questions).cast("int").alias("n_question_blocks"),
-            F.ceil(F.count_if(~F.col("asks")) / size.passages).cast("int").alias("n_passage_blocks"),
+            F.ceil(F.count_if("asks") / rows_per_block).cast("int").alias("n_question_blocks"),
+            F.ceil(F.count_if(~F.col("asks")) / rows_per_block).cast("int").alias("n_passage_blocks"),
         )
         large = blocks.where(F.greatest("n_question_blocks", "n_passage_blocks") > 1)
         return cls(measured(large), hot_keys(members, ["corpus_id"]))
 
     def top_k(
-        self, questions: DataFrame, passages: DataFrame, score: Scorer, k: int, above: float = -np.inf
+        self, questions: DataFrame, passages: DataFrame, scorer: Scorer, k: int, above: float = -np.inf
     ) -> DataFrame:
         """``(question_id, rank, passage_id, score)`` of each question's best ``k`` scores that exceed ``above``.
 
-        ``score(questions, passages)`` yields consecutive rows of a tile's matrix. Scores that agree
-        to six decimals are tied, and the lower passage id wins.
+        Scores that agree to six decimals are tied, and the lower passage id wins.
         """
         ship_package(questions.sparkSession)
 
         def best_of_tile(asked: pa.Table, searched: pa.Table) -> pa.Table:
             searched = searched.sort_by("passage_id")
-            slabs = score(asked, searched) if len(asked) and len(searched) else [np.empty((0, 1))]
-            columns, scores = (np.concatenate(parts) for parts in zip(*(_best(slab, k, above) for slab in slabs)))
-            rows, slots = np.nonzero(scores > above)
+            found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+            if len(asked) and len(searched):
+                score = scorer(asked, searched)
+                for first in range(0, len(asked), QUESTIONS_PER_SLAB):
+                    slab = score(slice(first, min(first + QUESTIONS_PER_SLAB, len(asked))))
+                    rows, columns = _best(slab, k, above)
+                    found.append((first + rows, columns, slab[rows, columns]))
+            rows, columns, scores = map(np.concatenate, zip(*found))
             return pa.table(
                 {
                     "question_id": asked["question_id"].take(rows),
-                    "passage_id": searched["passage_id"].take(columns[rows, slots]),
-                    "score": scores[rows, slots],
-                    "level": _level(scores[rows, slots]),
+                    "passage_id": searched["passage_id"].take(columns),
+                    "score": scores,
+                    "rounded": scores.round(SCORE_DECIMALS),
                 }
             )
 
@@ -87,36 +84,36 @@ class Tiling:
             .add("question_id", questions.schema["question_id"].dataType)
             .add("passage_id", passages.schema["passage_id"].dataType)
             .add("score", DoubleType())
-            .add("level", LongType())
+            .add("rounded", DoubleType())
         )
         tiles = self._tiled(questions, "question", "passage").cogroup(self._tiled(passages, "passage", "question"))
-        ranked = top_per_group(tiles.applyInArrow(best_of_tile, schema), ["question_id"], [F.desc("level"), "passage_id"], k)
+        candidates = tiles.applyInArrow(best_of_tile, schema)
+        ranked = top_per_group(candidates, ["question_id"], [F.desc("rounded"), "passage_id"], k)
         return ranked.select("question_id", "rank", "passage_id", "score")
 
-    def _tiled(self, rows: DataFrame, side: str, other: str):
+    def _tiled(self, rows: DataFrame, side: str, other: str) -> GroupedData:
         """``rows`` grouped by tile: each in one block of its own side, against every block of the other."""
-        own_blocks, other_blocks = (F.coalesce(f"n_{name}_blocks", F.lit(1)) for name in (side, other))
-        tile = ["corpus_id", "question_block", "passage_block"]
+        n_blocks = {name: F.coalesce(f"n_{name}_blocks", F.lit(1)) for name in (side, other)}
+        n_partitions = parallelism(rows.sparkSession)
+        # A corpus's tiles go to consecutive partitions. Hashing would give some tasks several, and others none.
+        tile_no = F.col("question_block").cast("bigint") * n_blocks["passage"] + F.col("passage_block")
         return (
             join_lookup(rows, self.blocks, ["corpus_id"], [f"{side}_id"], "left", self.hot)
-            .where(other_blocks > 0)
-            .withColumn(f"{side}_block", F.pmod(F.xxhash64(f"{side}_id"), own_blocks).cast("int"))
-            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+            .where(n_blocks[other] > 0)
+            .withColumn(f"{side}_block", F.pmod(F.xxhash64(f"{side}_id"), n_blocks[side]).cast("int"))
+            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), n_blocks[other] - 1)))
+            .withColumn("partition", F.pmod(F.hash("corpus_id") + tile_no, F.lit(n_partitions)).cast("int"))
             .drop("n_question_blocks", "n_passage_blocks")
-            # An explicit count keeps Spark from merging partitions that are small but costly.
-            .repartition(parallelism(rows.sparkSession), *tile)
-            .groupBy(*tile)
+            .repartitionById(n_partitions, "partition")
+            .groupBy("corpus_id", "question_block", "passage_block", "partition")
         )
 
 
-def _level(scores: np.ndarray) -> np.ndarray:
-    return np.rint(scores * 10**SCORE_DECIMALS).astype(np.int64)
-
-
 def _best(scores: np.ndarray, k: int, above: float) -> tuple[np.ndarray, np.ndarray]:
-    """The columns and scores of each row's best ``k``, in no order. Earlier columns win ties."""
-    width = scores.shape[1]
-    order = np.arange(width) - _level(scores) * width
-    order[scores <= above] = np.iinfo(np.int64).max
-    columns = np.argpartition(order, min(k, width) - 1, axis=1)[:, :k]
-    return columns, np.take_along_axis(scores, columns, axis=1)
+    """The rows and columns of each row's best ``k`` scores. Earlier columns win ties."""
+    kth = max(scores.shape[1] - k, 0)
+    could_tie = np.partition(scores, kth, axis=1)[:, [kth]] - 2 * 10.0**-SCORE_DECIMALS
+    rows, columns = np.divmod(np.flatnonzero(scores > np.maximum(could_tie, above)), scores.shape[1])
+    best_first = np.lexsort((-scores[rows, columns].round(SCORE_DECIMALS), rows))
+    kept = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    return rows[kept], columns[kept]

@@ -151,12 +151,14 @@ def retriever_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's nearest passages with the best at both ends of the list."""
-    return reranking.with_slot(dense_topk(spark, data_dir)).select("question_id", "slot", "passage_id", "rank")
+    reordered = reranking.best_at_the_ends(reranking.gather(dense_topk(spark, data_dir), "rank"))
+    return reranking.numbered(reordered, "slot", ["passage_id", "rank"])
 
 
 def context_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's lexical hits joined into one text."""
-    contexts = reranking.with_context(_questions(spark, data_dir), bm25_topk(spark, data_dir), _passages(spark, data_dir))
+    hits = reranking.look_up(bm25_topk(spark, data_dir), _passages(spark, data_dir), "text")
+    contexts = reranking.with_context(_questions(spark, data_dir), reranking.gather(hits, "rank"))
     return contexts.select("question_id", "n_passages", "context")
 
 

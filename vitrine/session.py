@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows that are small in bytes, such as compressed log files, can be costly to process.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One batch of a stream can generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation slows down planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the legacy encoding, this one has statistics that time filters can skip files with.
