@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import random
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from vitrine.sources.tables import SCHEMAS
 
+INF, NAN = math.inf, math.nan
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def make(spark, table, rows):
     """A DataFrame with the schema of ``table``, from dicts in which any column may be left out."""
@@ -44,6 +48,17 @@ def evaluate(spark, expression, schema, inputs):
     return [row["out"] for row in records(frame.select(expression(*(frame[c] for c in frame.columns)).alias("out")))]
 
 
+def on_texts(spark, expression, texts):
+    """``expression(column)`` for each of the texts."""
+    return evaluate(spark, expression, "text string", [(text,) for text in texts])
+
+
+def random_texts(pieces, n, longest, seed=0):
+    """Repeatable strings of up to ``longest`` of the given pieces."""
+    rng = random.Random(seed)
+    return ["".join(rng.choices(pieces, k=rng.randint(0, longest))) for _ in range(n)]
+
+
 def assert_same_rows(actual, expected):
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, session_settings
+from tests.support import NO_BROADCAST, assert_matches_sql, session_settings
 from vitrine.plans import (
     charts,
     charts_sql,
@@ -91,9 +91,34 @@ REPORTS = [
     (search.context_concat, search_sql.LEXICAL_CONTEXTS),
     (search.rag_prompts, search_sql.PROMPTS),
 ]
-each_report = pytest.mark.parametrize(("report", "sql"), REPORTS, ids=[report.__name__ for report, _ in REPORTS])
+# Between them, these reach every join that has another way beyond the broadcast threshold.
+JOINING = {
+    plots.selection_split,
+    plots.selection_count,
+    plots.cross_filter,
+    plots.selection_download,
+    plots.linked_histograms,
+    plots.density_histogram,
+    plots.scatter_frame,
+    relay.relay_run_outcomes,
+    relay.relay_log_rotation,
+    relay.relay_failure_report,
+    logs.app_log_archive,
+    search.bm25_index,
+    search.rag_prompts,
+}
 
 
-@each_report
+def cases(reports):
+    return [pytest.param(report, sql, id=report.__name__) for report, sql in reports]
+
+
+@pytest.mark.parametrize(("report", "sql"), cases(REPORTS))
 def test_report_matches_sql(spark, data_dir, report, sql):
     assert_matches_sql(report(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize(("report", "sql"), cases(case for case in REPORTS if case[0] in JOINING))
+def test_report_matches_sql_when_no_table_is_small(spark, small_data_dir, report, sql):
+    with session_settings(spark, NO_BROADCAST):
+        assert_matches_sql(report(spark, small_data_dir), sql, small_data_dir)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.log_records import is_error
 from vitrine.operators import logs
-from vitrine.sources.archive import add_to_archive
-from vitrine.sources.tables import read_table, write_table
 from vitrine.operators.skew import join_lookup
+from vitrine.sources.archive import add_to_archive, read_archive
+from vitrine.sources.tables import read_table, write_table
 from vitrine.storage import new_folder, stage
 
 RECORD_KEY = ("file_id", "line_no")
@@ -30,7 +30,10 @@ def archive_logs(
     which holds the records of each app's latest period and of ``backup_count`` periods before it.
     """
     kept = logs.with_period(logs.filter_by_level(logs.parse_files(files), threshold), period)
-    archive = add_to_archive(stage(kept.drop("modified_at"), "records"), f"{output_folder}/archive", RECORD_KEY)
+    records, path = stage(kept.drop("modified_at"), "records"), f"{output_folder}/archive"
+    add_to_archive(records, path, RECORD_KEY)
+
+    archive = read_archive(files.sparkSession, path, records.schema)
     periods = archive.groupBy("app_name", "period").agg(
         F.count("*").alias("n_records"),
         F.count_distinct("file_id").alias("n_files"),

@@ -12,7 +12,7 @@ from vitrine.functions.times import period_start
 from vitrine.operators import relay
 from vitrine.operators.logs import BACKUP_COUNT, HOUR, with_is_live
 from vitrine.operators.skew import join_lookup
-from vitrine.sources.archive import add_to_archive
+from vitrine.sources.archive import add_to_archive, read_archive
 from vitrine.sources.tables import read_table, write_table, write_tables
 from vitrine.storage import new_folder, stage
 
@@ -60,8 +60,9 @@ def rotate_relay_logs(
         period_start(logged_at, period).alias("period"),
         format_record(logged_at, F.col("line"), "INFO", RELAY_LOGGER).alias("record"),
     )
-    archive = add_to_archive(records, f"{output_folder}/archive", ["run_id", "seq"])
-    return with_is_live(archive, "run_id", ["seq"], backup_count)
+    path = f"{output_folder}/archive"
+    add_to_archive(records, path, ["run_id", "seq"])
+    return with_is_live(read_archive(lines.sparkSession, path, records.schema), "run_id", ["seq"], backup_count)
 
 
 def log_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine import storage
 from vitrine.functions.prompts import CONTEXT_TEMPLATE, SYSTEM_MESSAGE, chat_request
 from vitrine.functions.text import has_text
 from vitrine.functions.vectors import has_direction
@@ -23,7 +22,7 @@ from vitrine.operators.nearest import nearest_passages
 from vitrine.operators.retrieval import Retriever
 from vitrine.operators.skew import spread
 from vitrine.sources.tables import read_table, write_table
-from vitrine.storage import new_folder
+from vitrine.storage import exists, new_folder, stage
 
 # The length of the embeddings that questions and passages are stored with.
 DIMENSIONS = 64
@@ -66,17 +65,20 @@ def store_answers(
     """
     spark, path = questions.sparkSession, f"{output_folder}/answers"
     settled_path = f"{path}/state=settled"
-    if storage.exists(spark, settled_path):
+    if exists(spark, settled_path):
         settled_ids = spark.read.schema(questions.select("question_id").schema).parquet(settled_path)
-        questions = storage.stage(questions.join(settled_ids, "question_id", "left_anti"), "unanswered")
+        questions = stage(questions.join(settled_ids, "question_id", "left_anti"), "unanswered")
 
-    prompts = storage.stage(retriever.with_prompt(questions).select("question_id", "n_passages", "prompt"), "prompts")
-    n_commits = max(1, math.ceil(prompts.count() / questions_per_commit))
+    n_commits = max(1, math.ceil(questions.count() / questions_per_commit))
+    commit_no = F.pmod(F.xxhash64("question_id"), F.lit(n_commits)).alias("commit_no")
+    prompts = retriever.with_prompt(questions).select("question_id", "n_passages", "prompt", commit_no)
+    prompts = stage(prompts, "prompts", folder_per=["commit_no"])
     state = F.when(F.col("error") == MODEL_ERROR, "failed").otherwise("settled")
     for commit in range(n_commits):
-        due = spread(prompts).where(F.pmod(F.xxhash64("question_id"), F.lit(n_commits)) == commit)
-        requests = due.withColumn("messages", chat_request(F.col("prompt"), system)).drop("prompt")
-        answers = with_reply(requests, "answer", "messages", load_model, {"temperature": temperature}).withColumn("state", state)
+        due = spread(prompts.where(F.col("commit_no") == commit))
+        requests = due.select("question_id", "n_passages", chat_request(F.col("prompt"), system).alias("messages"))
+        answers = with_reply(requests, "answer", "messages", load_model, {"temperature": temperature})
+        answers = answers.withColumn("state", state)
         answers.write.partitionBy("state").mode("append").parquet(path)
 
     stored = spark.read.schema(answers.schema).parquet(path)

@@ -7,6 +7,7 @@ The period also stays in the files as an instant, so reading needs no time zone.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,35 +17,30 @@ from vitrine import storage
 from vitrine.functions.times import format_utc, utc_date
 from vitrine.operators.skew import parallelism
 
-FOLDER_COLUMNS = ("day", "start")
 
-
-def with_folders(records: DataFrame) -> DataFrame:
-    """Add the columns that name each record's folder."""
-    start = F.replace(F.right(format_utc(F.col("period")), F.lit(8)), F.lit(":"))
-    return records.withColumns({"day": utc_date(F.col("period")), "start": start})
-
-
-def read_archive(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The archived records of ``schema`` and their folder columns, which filters can prune by."""
-    folders = [StructField("day", DateType()), StructField("start", StringType())]
-    return spark.read.schema(StructType([*schema, *folders])).parquet(path)
-
-
-def add_to_archive(records: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
-    """Append those ``records`` that the archive does not hold yet, and read the whole archive.
+def add_to_archive(records: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Append those ``records`` that the archive does not hold yet, creating it if it is missing.
 
     So a rerun, also after a failed write, adds no record twice, and a late record joins the earlier
-    ones of its period. Only the days that ``records`` touch are searched for them. They are read more
-    than once, so stage them if they are costly.
+    ones of its period. Only the days that ``records`` touch are listed and searched. ``records`` are
+    read more than once, so stage them if they are costly.
     """
-    spark = records.sparkSession
-    new = with_folders(records)
-    if storage.exists(spark, path):
-        days = [row.day for row in new.select("day").distinct().collect()]
-        held = read_archive(spark, path, records.schema).where(F.col("day").isin(days))
+    spark, period = records.sparkSession, F.col("period")
+    start = F.replace(F.right(format_utc(period), F.lit(8)), F.lit(":"))
+    new = records.withColumns({"day": utc_date(period), "start": start})
+    stored_days = {folder.rpartition("=")[2]: folder for folder in storage.matching_paths(spark, f"{path}/day=*")}
+    if stored_days:
+        touched = {row.day for row in new.select(F.col("day").cast("string")).distinct().collect()}
+        folders = [folder for day, folder in stored_days.items() if day in touched]
+        held = spark.read.schema(records.schema).option("recursiveFileLookup", True).parquet(*folders)
         new = new.join(held, list(key), "left_anti").select(new.columns)
     # Ranges give a quiet period a single file and share a busy one among many tasks.
     in_ranges = new.repartitionByRange(parallelism(spark), "period", *key)
-    in_ranges.write.partitionBy(*FOLDER_COLUMNS).mode("append").parquet(path)
-    return read_archive(spark, path, records.schema).drop(*FOLDER_COLUMNS)
+    in_ranges.write.partitionBy("day", "start").mode("append").parquet(path)
+
+
+def read_archive(spark: SparkSession, path: str, schema: StructType, since: date | None = None) -> DataFrame:
+    """The archived records. With ``since``, only the folders of that UTC day and later are read."""
+    folders = [StructField("day", DateType()), StructField("start", StringType())]
+    archive = spark.read.schema(StructType([*schema, *folders])).parquet(path)
+    return (archive if since is None else archive.where(F.col("day") >= since)).select(schema.names)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -60,14 +60,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
-def stage(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, label: str, folder_per: Sequence[str] = (), spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back, in their own session or in ``spark``.
 
-    This cuts the lineage, lets each later reader prune columns, and tells Spark the true size.
+    This cuts the lineage, tells Spark the true size, and lets each later reader skip the columns and
+    the ``folder_per`` values that it does not need.
     """
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*folder_per).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from vitrine.operators import logs
-from vitrine.sources.archive import FOLDER_COLUMNS, add_to_archive, read_archive
+from vitrine.sources.archive import add_to_archive, read_archive
 from vitrine.streaming.sinks import StreamJob
 
 RECORD_SCHEMA = (
@@ -35,7 +35,7 @@ class LogArchive(StreamJob):
 
     def read(self) -> DataFrame:
         """Every archived record."""
-        return read_archive(self.spark, self._path, self._schema).drop(*FOLDER_COLUMNS)
+        return read_archive(self.spark, self._path, self._schema)
 
     @property
     def _path(self) -> str:

@@ -46,7 +46,7 @@ class StreamJob:
 
     def _staged(self, batch: DataFrame) -> DataFrame:
         """A batch that can be read many times and joined adaptively, while its state is updated once."""
-        return storage.stage(batch, "batch", self.spark)
+        return storage.stage(batch, "batch", spark=self.spark)
 
 
 @dataclass(frozen=True)
