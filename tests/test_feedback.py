@@ -24,7 +24,12 @@ def test_setting_up_again_replaces_the_trips_and_keeps_the_feedback(spark, tmp_p
     stored = feedback.run_review_app(pickups, posts, "review_app")
     assert tuples(stored) == [(None, post["feedback"], "2024-03-10 02:30:00")] * 4
     assert tuples(spark.table("review_app.trips"), "pickup_id") == [(n,) for n in range(-149, -49)]
-    assert (tmp_path / "it's here" / "feedback").is_dir()
+
+
+def test_a_catalog_that_forgot_the_tables_finds_their_rows_again(spark, folder):
+    pickups, posts = make(spark, "pickups", [{"pickup_id": 1}]), make(spark, "feedback_posts", [{"post_id": 1}])
+    feedback.run_review_app(pickups, posts, "first_session", folder)
+    assert feedback.run_review_app(pickups, posts, "next_session", folder).count() == 2
 
 
 def test_a_saved_model_reads_whole_texts_and_negations(spark, folder):

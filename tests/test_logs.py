@@ -1,5 +1,6 @@
 """App logs. The records, and the damage in them, are made up for the tests."""
 
+import shutil
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -88,3 +89,10 @@ def test_periods_can_have_another_length(spark, folder):
     files = make(spark, "log_files", [log_file(1, record(1), record(5), record(6))])
     summary = archive_logs(files, folder, period=timedelta(hours=6))
     assert tuples(summary, "period", "n_records") == [(utc("2024-03-01 00:00"), 2), (utc("2024-03-01 06:00"), 1)]
+
+
+def test_what_a_killed_write_left_behind_is_not_archived_twice(spark, folder, tmp_path):
+    files = make(spark, "log_files", [log_file(1, record(1))])
+    archive_logs(files, str(tmp_path / "finished"))
+    shutil.copytree(tmp_path / "finished/archive", Path(folder, "archive/_temporary/0/task_1_0001_m_000000"))
+    assert tuples(archive_logs(files, folder), "n_records") == [(1,)]

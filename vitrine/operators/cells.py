@@ -22,6 +22,7 @@ from vitrine.operators.arrow_arrays import as_lists, unit_rows, unit_vectors
 from vitrine.operators.nearest import nearest_passages
 from vitrine.operators.ordering import first_rows
 from vitrine.operators.skew import one_partition_per_core, spread
+from vitrine.operators.tiles import in_one_corpus
 from vitrine.session import ship_package
 from vitrine.storage import stage
 
@@ -124,7 +125,7 @@ def approximate_nearest(
     stored = stage(spread(passages.where(takes_part).select("passage_id", "embedding")), "vectors")
     n_stored = stored.count()
     if not n_stored:
-        return nearest_passages(_in_one_corpus(asked), _in_one_corpus(stored), dimensions, k)
+        return nearest_passages(in_one_corpus(asked), in_one_corpus(stored), dimensions, k)
 
     n_cells = min(MAX_CELLS, SEARCH_CELL_FACTOR * math.isqrt(n_stored))
     sample = _thinned(stored, "passage_id", SEARCH_SAMPLE_PER_CELL * n_cells / n_stored)
@@ -140,7 +141,7 @@ def _probes_needed(asked: DataFrame, placed: DataFrame, cells: Cells, dimensions
     """The fewest nearest cells per question that hold ``recall`` of a sample's true neighbours."""
     sample = stage(first_rows(asked.withColumn("draw", F.xxhash64("question_id")), "draw", CALIBRATION_QUESTIONS), "sample")
     store = placed.withColumn("passage_id", F.struct("passage_id", "cell"))
-    neighbours = nearest_passages(_in_one_corpus(sample), _in_one_corpus(store), dimensions, k)
+    neighbours = nearest_passages(in_one_corpus(sample), in_one_corpus(store), dimensions, k)
     truth = neighbours.groupBy("question_id").agg(F.collect_list("passage_id.cell").alias("cells"))
     found = truth.join(sample, "question_id").select("embedding", "cells").toArrow()
     if not len(found):
@@ -154,10 +155,6 @@ def _probes_needed(asked: DataFrame, placed: DataFrame, cells: Cells, dimensions
     return int(np.quantile(needed, recall, method="higher"))
 
 
-def _in_one_corpus(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("corpus_id", F.lit(0))
-
-
 def _thinned(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The rows that have about ``share`` of the distinct values of ``column``."""
     return rows if share >= 1 else rows.where(F.shiftrightunsigned(F.xxhash64(column), 1) < int(share * 2**63))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from vitrine.functions.arrays import once
 from vitrine.operators.arrow_arrays import SCORE_DECIMALS
 from vitrine.operators.ordering import top_per_group
 from vitrine.operators.skew import hot_keys, join_lookup, measured, parallelism
@@ -109,6 +110,14 @@ class Tiling:
         )
 
 
+def in_one_corpus(rows: DataFrame) -> DataFrame:
+    """Give all ``rows`` the same ``corpus_id``.
+
+    The optimizer must not see that it is a constant, or it would turn the joins on it into nested loops.
+    """
+    return rows.withColumn("corpus_id", once(F.lit(0).cast("bigint")))
+
+
 def _best(scores: np.ndarray, k: int, above: float) -> tuple[np.ndarray, np.ndarray]:
     """The rows and columns of each row's best ``k`` scores. Earlier columns win ties."""
     kth = max(scores.shape[1] - k, 0)

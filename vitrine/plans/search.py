@@ -21,7 +21,7 @@ from vitrine.operators.inference import MODEL_ERROR, with_embedding, with_reply
 from vitrine.operators.nearest import nearest_passages
 from vitrine.operators.retrieval import Retriever
 from vitrine.operators.skew import spread
-from vitrine.sources.tables import read_table, write_table
+from vitrine.sources.tables import append_files, read_table, write_table
 from vitrine.storage import exists, new_folder, stage
 
 # The length of the embeddings that questions and passages are stored with.
@@ -79,7 +79,7 @@ def store_answers(
         requests = due.select("question_id", "n_passages", chat_request(F.col("prompt"), system).alias("messages"))
         answers = with_reply(requests, "answer", "messages", load_model, {"temperature": temperature})
         answers = answers.withColumn("state", state)
-        answers.write.partitionBy("state").mode("append").parquet(path)
+        append_files(answers, path, folder_per=["state"])
 
     stored = spark.read.schema(answers.schema).parquet(path)
     settled, failed = (stored.where(F.col("state") == name).drop("state") for name in ("settled", "failed"))

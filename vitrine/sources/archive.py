@@ -16,6 +16,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from vitrine import storage
 from vitrine.functions.times import format_utc, utc_date
 from vitrine.operators.skew import parallelism
+from vitrine.sources.tables import append_files
 
 
 def add_to_archive(records: DataFrame, path: str, key: Sequence[str]) -> None:
@@ -35,8 +36,7 @@ def add_to_archive(records: DataFrame, path: str, key: Sequence[str]) -> None:
         held = spark.read.schema(records.schema).option("recursiveFileLookup", True).parquet(*folders)
         new = new.join(held, list(key), "left_anti").select(new.columns)
     # Ranges give a quiet period a single file and share a busy one among many tasks.
-    in_ranges = new.repartitionByRange(parallelism(spark), "period", *key)
-    in_ranges.write.partitionBy("day", "start").mode("append").parquet(path)
+    append_files(new.repartitionByRange(parallelism(spark), "period", *key), path, folder_per=["day", "start"])
 
 
 def read_archive(spark: SparkSession, path: str, schema: StructType, since: date | None = None) -> DataFrame:

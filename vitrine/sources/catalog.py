@@ -1,4 +1,8 @@
-"""Named tables in the session's catalog."""
+"""Named tables in the session's catalog.
+
+Each is an external table in its database's folder. So where the catalog lasts only as long as the
+session, the next session finds the stored rows again under the same name.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +19,7 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     """Create ``database`` unless it exists, at ``location`` or else in the session's warehouse."""
     statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)"
     if location is not None:
-        escaped = location.replace("\\", "\\\\").replace("'", "\\'")
+        escaped = storage.qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'")
         statement += f" LOCATION '{escaped}'"
     spark.sql(statement, args={"database": database})
 
@@ -23,15 +27,17 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 def new_database(spark: SparkSession) -> str:
     """Create an empty database in a new shared folder, and return its name."""
     database = f"vitrine_{uuid.uuid4().hex}"
-    ensure_database(spark, database, storage.qualified(spark, storage.new_folder(spark, "database")))
+    ensure_database(spark, database, storage.new_folder(spark, "database"))
     return database
 
 
-def ensure_table(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
-    """Create an empty table unless it exists, and read it. Stored rows are never touched."""
+def ensure_table(spark: SparkSession, table: str, schema: StructType | str, path: str | None = None) -> DataFrame:
+    """Create a table unless it exists, at ``path`` or in its database, and read it. Stored rows stay."""
     if not spark.catalog.tableExists(table):
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        spark.catalog.createTable(table, source="parquet", schema=columns)
+        location = storage.qualified(spark, path or _default_path(spark, table))
+        storage.make_folder(spark, location)
+        spark.catalog.createTable(table, location, source="parquet", schema=columns)
     return spark.table(table)
 
 
@@ -42,7 +48,7 @@ def register_table(spark: SparkSession, table: str, path: str) -> DataFrame:
 
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
     """Create ``table`` from ``rows``, in place of whatever rows and schema it had, and read it."""
-    rows.write.saveAsTable(table, format="parquet", mode="overwrite")
+    rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=_default_path(rows.sparkSession, table))
     return rows.sparkSession.table(table)
 
 
@@ -56,3 +62,8 @@ def append_rows(rows: DataFrame, table: str) -> DataFrame:
     spark = rows.sparkSession
     rows.to(spark.table(table).schema).write.insertInto(table)
     return spark.table(table)
+
+
+def _default_path(spark: SparkSession, table: str) -> str:
+    database, _, name = table.rpartition(".")
+    return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name}"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import secrets
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -64,6 +65,13 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_files(rows: DataFrame, path: str, folder_per: Sequence[str]) -> None:
+    """Add ``rows`` to the Parquet table at ``path``, which has a folder per value of these columns."""
+    # Writes share a staging folder by default, so this one would also commit what a killed one left there.
+    own_staging = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    rows.write.options(**own_staging).partitionBy(*folder_per).mode("append").parquet(path)
+
+
 def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """``write_table`` for several tables side by side, so that small ones do not leave cores idle."""
     spark = next(iter(tables.values())).sparkSession

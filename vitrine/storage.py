@@ -29,8 +29,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of a shared folder that nothing has used yet."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """The full path of a shared folder that nothing has used yet."""
+    return qualified(spark, f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -78,6 +78,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)

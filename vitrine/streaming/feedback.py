@@ -29,7 +29,7 @@ class FeedbackAppend(StreamJob):
 
     def start(self, posts: DataFrame) -> list[StreamingQuery]:
         """Create the table unless it exists, and follow a stream of posts."""
-        ensure_table(self.spark, self.table, f"post_id bigint, {FEEDBACK_SCHEMA}")
+        ensure_table(self.spark, self.table, f"post_id bigint, {FEEDBACK_SCHEMA}", f"{self.folder}/feedback")
         rows = posts.select("post_id", *feedback_columns())
         return [self._writer(rows, "feedback").toTable(self.table, format="parquet")]
 
