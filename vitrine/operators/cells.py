@@ -139,7 +139,8 @@ def approximate_nearest(
 
 def _probes_needed(asked: DataFrame, placed: DataFrame, cells: Cells, dimensions: int, k: int, recall: float) -> int:
     """The fewest nearest cells per question that hold ``recall`` of a sample's true neighbours."""
-    sample = stage(first_rows(asked.withColumn("draw", F.xxhash64("question_id")), "draw", CALIBRATION_QUESTIONS), "sample")
+    shuffled = asked.withColumn("draw", F.xxhash64("question_id"))
+    sample = stage(first_rows(shuffled, "draw", CALIBRATION_QUESTIONS), "sample")
     store = placed.withColumn("passage_id", F.struct("passage_id", "cell"))
     neighbours = nearest_passages(in_one_corpus(sample), in_one_corpus(store), dimensions, k)
     truth = neighbours.groupBy("question_id").agg(F.collect_list("passage_id.cell").alias("cells"))

@@ -22,10 +22,8 @@ def each_turn_once(turns: DataFrame) -> DataFrame:
 
 def with_session_no(turns: DataFrame) -> DataFrame:
     """Each turn once, with ``session_no`` from 1. The first turn and every reset start a session."""
-    is_reset = F.col("is_reset")
-    return with_running_total(
-        each_turn_once(turns), "session_no", is_reset.cast("int"), ["conv_id"], ["turn"], initial=(~is_reset).cast("int")
-    )
+    resets = F.col("is_reset").cast("int")
+    return with_running_total(each_turn_once(turns), "session_no", resets, ["conv_id"], ["turn"], initial=1 - resets)
 
 
 def is_dialogue() -> Column:

@@ -70,7 +70,9 @@ def list_bins(histograms: DataFrame) -> DataFrame:
     )
 
 
-def grouped_histograms(rows: DataFrame, keys: Sequence[str], value: str, row_id: str, n_bins: int = DEFAULT_BINS) -> DataFrame:
+def grouped_histograms(
+    rows: DataFrame, keys: Sequence[str], value: str, row_id: str, n_bins: int = DEFAULT_BINS
+) -> DataFrame:
     """``list_bins`` of each group's values over its own range. A group without values gives no rows."""
     _checked(n_bins)
     values = rows.select(*keys, row_id, column(value).alias("value")).where(is_finite(F.col("value")))

@@ -50,7 +50,7 @@ def rebase_landing_pages(launches: DataFrame, output_folder: str) -> DataFrame:
 
 
 def rebase_page_scripts(pages: DataFrame, base_path: str, output_folder: str) -> DataFrame:
-    """Make the paths in the scripts of ``(page_id, html)`` work behind ``base_path``. Replaces and returns ``pages``."""
+    """Make the paths in each page's scripts work behind ``base_path``. Replaces and returns ``pages``."""
     rebased = html.rebase_script_addresses(F.col("html"), F.lit(base_path))
     served = pages.where(F.col("html").isNotNull()).select("page_id", F.inline(F.array(rebased)))
     return write_table(served, output_folder, "pages")

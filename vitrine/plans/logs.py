@@ -44,7 +44,8 @@ def archive_logs(
     marked = logs.with_is_live(stage(periods, "periods"), "app_name", ["period"], backup_count)
     summary = write_table(marked, output_folder, "summary")
     live_periods = summary.where("is_live").select("app_name", "period")
-    write_table(join_lookup(archive, live_periods, ["app_name", "period"], RECORD_KEY, "left_semi"), output_folder, "live")
+    live = join_lookup(archive, live_periods, ["app_name", "period"], RECORD_KEY, "left_semi")
+    write_table(live, output_folder, "live")
     return summary
 
 

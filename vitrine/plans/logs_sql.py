@@ -63,7 +63,8 @@ GROUP BY app_name, module, func, lineno QUALIFY rank <= 5
 ARCHIVE_SUMMARY = f"""
 WITH {PARSED}
 SELECT app_name, period, count(*) AS n_records, count(DISTINCT file_id) AS n_files,
-       count(*) FILTER (level IN ('ERROR', 'CRITICAL')) AS n_errors, min(moment) AS first_time, max(moment) AS last_time,
+       count(*) FILTER (level IN ('ERROR', 'CRITICAL')) AS n_errors,
+       min(moment) AS first_time, max(moment) AS last_time,
        rank() OVER (PARTITION BY app_name ORDER BY period DESC) <= 4 AS is_live
 FROM records WHERE is_kept GROUP BY app_name, period
 """

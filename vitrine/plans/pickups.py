@@ -20,7 +20,9 @@ PREVIEW_ROWS = 10_000
 _TYPED = ("pickup_id", "ts", "lat", "lon", "base")
 
 
-def publish_dashboard(spark: SparkSession, input_folder: str, output_folder: str, hour: int = DEFAULT_HOUR) -> DataFrame:
+def publish_dashboard(
+    spark: SparkSession, input_folder: str, output_folder: str, hour: int = DEFAULT_HOUR
+) -> DataFrame:
     """Load CSV exports of pickups, plain or gzip, and publish the dashboard. Returns the chart.
 
     Replaces the tables ``pickups`` (typed), ``quarantine`` (rows without a readable time), ``map``

@@ -25,11 +25,13 @@ def export_selections(
     """
     held = selecting.held_points(selections, points).select("selection_id", "point_id", "x", "y", "size", "color")
     exported = write_csv(held, output_folder, "selected", ["selection_id"] if folder_per_selection else [])
-    counts = write_table(exported.groupBy("selection_id").agg(F.count("*").alias("n_selected")), output_folder, "counts")
-    return join_lookup(exported, counts, ["selection_id"], salt_by=["point_id"])
+    counts = exported.groupBy("selection_id").agg(F.count("*").alias("n_selected"))
+    return join_lookup(exported, write_table(counts, output_folder, "counts"), ["selection_id"], salt_by=["point_id"])
 
 
-def link_histograms(points: DataFrame, selections: DataFrame, output_folder: str, n_bins: int = DEFAULT_BINS) -> DataFrame:
+def link_histograms(
+    points: DataFrame, selections: DataFrame, output_folder: str, n_bins: int = DEFAULT_BINS
+) -> DataFrame:
     """Divide both axis histograms of each plot by each of its selections. Returns the divided bins.
 
     Replaces the tables ``histograms`` and ``axes``. The latter holds each plot's edges and totals;

@@ -45,7 +45,11 @@ def follow_runs(launches: DataFrame, lines: DataFrame, output_folder: str) -> Da
 
 
 def rotate_relay_logs(
-    launches: DataFrame, lines: DataFrame, output_folder: str, period: timedelta = HOUR, backup_count: int = BACKUP_COUNT
+    launches: DataFrame,
+    lines: DataFrame,
+    output_folder: str,
+    period: timedelta = HOUR,
+    backup_count: int = BACKUP_COUNT,
 ) -> DataFrame:
     """Store each run's cleaned output as log records. Returns the archive, marking what is still live.
 

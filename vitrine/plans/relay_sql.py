@@ -29,7 +29,8 @@ JUDGED = rf"""
            min(seq) FILTER (failure IS NOT NULL) AS fatal_seq, min(failure) AS failure
     FROM kept GROUP BY run_id
 ), screened AS (
-    SELECT *, CASE WHEN error IS NOT NULL THEN 'rejected' WHEN is_secret AND mode = 'ssh' THEN 'unsupported' END AS refusal
+    SELECT *, CASE WHEN error IS NOT NULL THEN 'rejected'
+                   WHEN is_secret AND mode = 'ssh' THEN 'unsupported' END AS refusal
     FROM named
 ), outcomes AS (
     SELECT s.run_id, started_at, mode, url, coalesce(n_lines, 0) AS n_lines, started_seq, fatal_seq,

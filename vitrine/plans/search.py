@@ -31,7 +31,11 @@ QUESTIONS_PER_COMMIT = 10_000_000
 
 
 def write_prompts(
-    passages: DataFrame, questions: DataFrame, output_folder: str, template: str = CONTEXT_TEMPLATE, dimensions: int = DIMENSIONS
+    passages: DataFrame,
+    questions: DataFrame,
+    output_folder: str,
+    template: str = CONTEXT_TEMPLATE,
+    dimensions: int = DIMENSIONS,
 ) -> DataFrame:
     """Turn every question into a prompt that holds its retrieved context. Replaces and returns ``prompts``."""
     prompts = Retriever.of(passages, dimensions).with_prompt(questions, template)
@@ -91,11 +95,13 @@ def embed_passages(
 ) -> DataFrame:
     """Turn every passage's text into a vector. Replaces and returns the table ``vectors``."""
     text = F.col("text")
-    embedded = with_embedding(spread(passages), "vector", text, load_model)
-    return write_table(embedded.select("passage_id", has_text(text).alias("has_text"), "vector"), output_folder, "vectors")
+    embedded = with_embedding(spread(passages), "vector", text, load_model).withColumn("has_text", has_text(text))
+    return write_table(embedded.select("passage_id", "has_text", "vector"), output_folder, "vectors")
 
 
-def organize_vectors(passages: DataFrame, output_folder: str, n_cells: int = 16, dimensions: int = DIMENSIONS) -> DataFrame:
+def organize_vectors(
+    passages: DataFrame, output_folder: str, n_cells: int = 16, dimensions: int = DIMENSIONS
+) -> DataFrame:
     """Sort the whole store into cells of similar passages. Returns each passage's cell and similarity.
 
     Replaces the tables ``centres`` and ``vectors``, which has a folder per cell.

@@ -66,7 +66,8 @@ def publish_country_series(files: DataFrame, output_folder: str, country: str =
         .where(F.col("country").isNotNull())
         .groupBy("country")
         .agg(F.min(F.struct("upload_id", "record_no")).alias("first"))
-        .select("country", F.col("first.upload_id").alias("first_upload_id"), F.col("first.record_no").alias("first_record_no"))
+        .select("country", "first.*")
+        .toDF("country", "first_upload_id", "first_record_no")
         .orderBy("first_upload_id", "first_record_no")
     )
     series = ops.named_records(uploads, COUNTRY_COLUMNS, where={"country": country}).select(

@@ -69,8 +69,9 @@ class ChatState(StreamJob):
         )
         said = new.where(chat.is_dialogue()).select("conv_id", "turn", chat.turn_message().alias("message"))
         said = said.unionByName(earlier.select("conv_id", F.inline("dialogue")))
+        cuts = marks.select("conv_id", "last_reset")
         dialogues = (
-            join_lookup(said, marks.select("conv_id", "last_reset"), ["conv_id"], ["turn"], hot=hot_keys(new, ["conv_id"]))
+            join_lookup(said, cuts, ["conv_id"], ["turn"], hot=hot_keys(new, ["conv_id"]))
             .where(F.col("last_reset").isNull() | (turn >= F.col("last_reset")))
             .groupBy("conv_id")
             .agg(F.sort_array(F.collect_list(F.struct("turn", "message"))).alias("dialogue"))

@@ -59,7 +59,12 @@ class FeedbackSentiment(StreamJob):
 
     def _record(self, batch: DataFrame, batch_id: int) -> None:
         written, label = self.labels.append(batch, batch_id), F.col("label")
-        counted = {"n_posts": F.lit(True), "n_blank": label.isNull(), "n_positive": label == POSITIVE, "n_negative": label == NEGATIVE}
+        counted = {
+            "n_posts": F.lit(True),
+            "n_blank": label.isNull(),
+            "n_positive": label == POSITIVE,
+            "n_negative": label == NEGATIVE,
+        }
         added = written.groupBy("day").agg(*(F.count_if(holds).alias(name) for name, holds in counted.items()))
         both = added.unionByName(self._totals.before(batch_id, written))
         self._totals.upsert(both.groupBy("day").agg(*(F.sum(name).alias(name) for name in counted)), batch_id)

@@ -25,7 +25,10 @@ class HourlyPickups(StreamJob):
             .agg(counts.alias("counts"))
             .select("day", F.posexplode_outer("counts").alias("hour", "n"))
         )
-        return [self._each_batch(by_hour, "by_hour", self._by_hour.upsert), self._append(without_time(timed), "quarantine")]
+        return [
+            self._each_batch(by_hour, "by_hour", self._by_hour.upsert),
+            self._append(without_time(timed), "quarantine"),
+        ]
 
     def read(self) -> DataFrame:
         """24 rows for each day that has a pickup."""

@@ -42,7 +42,7 @@ class RunStatus(StreamJob):
 
         def upsert(changed: DataFrame, batch_id: int) -> None:
             runs = changed.join(ssh_runs, "run_id", "left").select("run_id", *signal_columns(own_signals))
-            self._status.upsert(runs.select("run_id", status.alias("status"), "started_seq", "fatal_seq", "failure"), batch_id)
+            self._status.upsert(runs.withColumn("status", status).drop("came_up_at"), batch_id)
 
         return [self._each_batch(signals, "status", upsert)]
 

@@ -39,8 +39,8 @@ class TermStatistics(StreamJob):
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
         changed, is_whole = self._staged(batch), F.col("term") == _WHOLE_PASSAGE
-        totals = changed.where(is_whole).drop("term").withColumnsRenamed({"df": "n_passages", "total_tf": "total_terms"})
-        self._corpora.upsert(totals, batch_id)
+        totals = changed.where(is_whole).withColumnsRenamed({"df": "n_passages", "total_tf": "total_terms"})
+        self._corpora.upsert(totals.drop("term"), batch_id)
         self._terms.upsert(changed.where(~is_whole), batch_id)
 
     @property

@@ -126,7 +126,8 @@ def _write(rows: DataFrame, folder: str) -> None:
 
 def _complete(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
     """The folders of one kind whose write has finished, by batch."""
-    folders = (marker.removesuffix("/_SUCCESS") for marker in storage.matching_paths(spark, f"{path}/{kind}-*/_SUCCESS"))
+    markers = storage.matching_paths(spark, f"{path}/{kind}-*/_SUCCESS")
+    folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
     return {int(folder.rpartition("-")[2]): folder for folder in folders}
 
 
