@@ -54,7 +54,9 @@ def holds(selection, point):
     if selection["kind"] == "lasso" and finite(x, y) and len(polygon or []) >= 3:
         if all(vertex and finite(*vertex) for vertex in polygon):
             edges = zip(polygon, polygon[1:] + polygon[:1])
-            crossed = [(ay > y) != (by > y) and x < (bx - ax) * (y - ay) / (by - ay) + ax for (ax, ay), (bx, by) in edges]
+            crossed = [
+                (ay > y) != (by > y) and x < (bx - ax) * (y - ay) / (by - ay) + ax for (ax, ay), (bx, by) in edges
+            ]
             return sum(crossed) % 2 == 1
     return False
 
@@ -112,7 +114,8 @@ def bm25(question, texts, k=5):
     for term in terms(question):
         holders = [passage_id for passage_id, bag in bags.items() if term in bag]
         for passage_id in holders:
-            tf, relative = bags[passage_id].count(term), len(bags[passage_id]) * len(bags) / sum(map(len, bags.values()))
+            tf = bags[passage_id].count(term)
+            relative = len(bags[passage_id]) * len(bags) / sum(map(len, bags.values()))
             idf = math.log(1 + (len(bags) - len(holders) + 0.5) / (len(holders) + 0.5))
             scores[passage_id] = scores.get(passage_id, 0) + idf * tf * 2.5 / (tf + 1.5 * (0.25 + 0.75 * relative))
     return ranked(scores, k)

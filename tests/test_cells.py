@@ -48,8 +48,10 @@ def test_the_shared_store_settles_into_cells(spark, data_dir, folder):
     assert similarity == pytest.approx(cosines[np.arange(len(ids)), cell], abs=1e-6)
     assert np.mean(cosines.max(axis=1) <= similarity + 1e-6) >= 0.95
 
-    assert [row[:2] for row in tuples(search.organize_vectors(passages.repartition(5), folder))] == [row[:2] for row in placed]
-    assert np.allclose([centre for _, centre in tuples(spark.read.parquet(f"{folder}/centres"), "cell", "centre")], centres, atol=1e-6)
+    again = search.organize_vectors(passages.repartition(5), folder)
+    assert tuples(again, "passage_id", "cell") == [row[:2] for row in placed]
+    saved = tuples(spark.read.parquet(f"{folder}/centres"), "cell", "centre")
+    assert np.allclose([centre for _, centre in saved], centres, atol=1e-6)
     assert Path(folder, "vectors/cell=15").is_dir()
 
 

@@ -79,7 +79,8 @@ def test_a_replay_feeds_the_models_replies_back(turns, folder):
 def test_the_shared_sessions_are_replayed_turn_by_turn(spark, data_dir):
     rows = tuples(jobs.chat_session_replies(spark, data_dir))
     asked = read_table(spark, data_dir, "chat_turns").where("role = 'user' AND text IS NOT NULL").distinct()
-    expected = tuples(asked.join(jobs.chat_history(spark, data_dir), ["conv_id", "turn"]), "conv_id", "turn", "session_no", "text")
+    in_sessions = asked.join(jobs.chat_history(spark, data_dir), ["conv_id", "turn"])
+    expected = tuples(in_sessions, "conv_id", "turn", "session_no", "text")
     assert [(*row[:3], row[4][-1]["content"]) for row in rows] == expected
     so_far = {}
     for conv_id, _, session_no, n_messages, messages, reply in rows:
@@ -99,7 +100,8 @@ def test_a_failing_prompt_does_not_stop_the_others(turns, folder):
         return generate
 
     replies = tuples(jobs.complete_instructions(turns, folder, load, "{S}", {"top_p": 1}))
-    assert replies[0] == (1, 0, "\n<s>[INST]<<SYS>>\n{S}\n<</SYS>>\n\n\na\n[/INST]\n", "[('max_tokens', 512), ('top_p', 1)]", None)
+    prompt = "\n<s>[INST]<<SYS>>\n{S}\n<</SYS>>\n\n\na\n[/INST]\n"
+    assert replies[0] == (1, 0, prompt, "[('max_tokens', 512), ('top_p', 1)]", None)
     assert [row[4] for row in replies] == [None, "model_error", "no_text", None, None, None]
     assert [row[3] is None for row in replies] == [False, True, True, False, False, False]
 
@@ -107,7 +109,9 @@ def test_a_failing_prompt_does_not_stop_the_others(turns, folder):
 def test_the_shared_instructions_are_all_completed(spark, data_dir):
     prompts = tuples(jobs.render_prompts(spark, data_dir))
     model = load_echo_model()
-    expected = [(*row, *model([row[2]], max_tokens=512), None) if row[2] else (*row, None, "no_text") for row in prompts]
+    expected = [
+        (*row, *model([row[2]], max_tokens=512), None) if row[2] else (*row, None, "no_text") for row in prompts
+    ]
     assert tuples(jobs.generate_text(spark, data_dir)) == expected
     assert len(model(["word " * 1000], max_tokens=512)[0].split()) == 512
 

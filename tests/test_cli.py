@@ -14,7 +14,8 @@ def test_every_job_describes_its_options(job, capsys):
 
 
 def test_a_report_is_written_under_its_name(spark, small_data_dir, folder):
-    cli.main(["report", "--name", "charts.hourly_histogram", "--data-dir", small_data_dir, "--output-folder", folder], spark)
+    folders = ["--data-dir", small_data_dir, "--output-folder", folder]
+    cli.main(["report", "--name", "charts.hourly_histogram", *folders], spark)
     assert spark.read.parquet(f"{folder}/hourly_histogram").count() == 24
 
 

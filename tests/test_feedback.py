@@ -13,7 +13,8 @@ from vitrine.sources.tables import read_table
 
 
 def posts_of(spark, pairs):
-    return make(spark, "feedback_posts", [{"post_id": n, "feedback": t, "sentiment": s} for n, (t, s) in enumerate(pairs)])
+    posts = [{"post_id": n, "feedback": text, "sentiment": sentiment} for n, (text, sentiment) in enumerate(pairs)]
+    return make(spark, "feedback_posts", posts)
 
 
 def test_setting_up_again_replaces_the_trips_and_keeps_the_feedback(spark, tmp_path):
@@ -66,7 +67,8 @@ def test_a_common_text_does_not_unbalance_the_folds(spark):
 def test_the_shared_posts_are_labelled(spark, data_dir):
     posts = read_table(spark, data_dir, "feedback_posts")
     rows = records(posts.join(feedback.classify_text(spark, data_dir), "post_id", "full"))
-    assert all(row["has_text"] == bool(brute_force.terms(row["feedback"])) == (row["label"] is not None) for row in rows)
+    for row in rows:
+        assert row["has_text"] == bool(brute_force.terms(row["feedback"])) == (row["label"] is not None)
     agreed = [row["label"] == row["sentiment"] for row in rows if row["has_text"] and row["sentiment"]]
     assert sum(agreed) >= 0.9 * len(agreed)
 
@@ -75,7 +77,8 @@ def test_held_out_accuracy_on_the_shared_posts(spark, data_dir, folder):
     posts = read_table(spark, data_dir, "feedback_posts")
     predictions = feedback.evaluate_sentiment(posts.repartition(3), folder)
     assert tuples(predictions) == tuples(feedback.sentiment_cross_validation(spark, data_dir))
-    per_text = predictions.join(posts, "post_id").groupBy("feedback").agg(F.count_distinct("fold", "predicted").alias("n"))
+    by_text = predictions.join(posts, "post_id").groupBy("feedback")
+    per_text = by_text.agg(F.count_distinct("fold", "predicted").alias("n"))
     assert per_text.where("n > 1").count() == 0
 
     folds = records(spark.read.parquet(f"{folder}/accuracy"))

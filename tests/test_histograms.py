@@ -54,7 +54,8 @@ def test_each_group_has_its_own_range_and_an_area_of_one(spark):
 
 def test_every_hour_is_listed(spark):
     rows = [(datetime(2024, 3, 10, 2, 30), True), (datetime(2024, 3, 11, 2, 59, 59), None), (None, True)]
-    counts = histograms.count_by_hour(spark.createDataFrame(rows, "ts timestamp_ntz, ok boolean"), "ts", n_ok=F.col("ok"))
+    frame = spark.createDataFrame(rows, "ts timestamp_ntz, ok boolean")
+    counts = histograms.count_by_hour(frame, "ts", n_ok=F.col("ok"))
     assert tuples(counts) == [(hour, 2, 1) if hour == 2 else (hour, 0, 0) for hour in range(24)]
 
 

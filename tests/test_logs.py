@@ -57,8 +57,9 @@ def test_thresholds_can_be_overridden_by_module(spark):
 
 
 def test_hotspots_are_ranked_with_their_latest_message(spark):
-    first = log_file(1, record(5, "ERROR", message="a"), record(99, "CRITICAL", message="no time"), record(6, "WARNING"))
-    second = log_file(2, record(5, "ERROR", message="b"), record(99, "ERROR", "b.py:f:1"), record(1, "ERROR", "Z.py:f:1"))
+    first = log_file(1, record(5, "ERROR", message="a"), record(99, "CRITICAL"), record(6, "WARNING"))
+    elsewhere = [record(99, "ERROR", "b.py:f:1"), record(1, "ERROR", "Z.py:f:1")]
+    second = log_file(2, record(5, "ERROR", message="b"), *elsewhere)
     hotspots = logs.error_hotspots(make(spark, "log_files", [first, first, second]), per_app=2)
     assert tuples(hotspots, "rank", "module", "n_errors", "last_ts", "last_message") == [
         (1, "app", 3, utc("2024-03-01 05:15"), "b"),

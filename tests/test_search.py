@@ -22,7 +22,9 @@ def random_rows(id_column, corpora, seed):
     words = ["the"] * 30 + ["The", "of", "é,"] * 8 + [f"w{n}" for n in range(120)]
 
     def vector():
-        return rng.choice(ODD_VECTORS) if rng.random() < 0.15 else [float(rng.randint(-2, 2)) for _ in range(DIMENSIONS)]
+        if rng.random() < 0.15:
+            return rng.choice(ODD_VECTORS)
+        return [float(rng.randint(-2, 2)) for _ in range(DIMENSIONS)]
 
     return [
         {
@@ -138,9 +140,11 @@ def test_a_second_run_asks_only_what_has_no_answer(spark, passages, folder):
 
 
 def test_every_shared_question_is_answered_from_its_prompt(spark, small_data_dir):
-    rows = records(search.rag_answers(spark, small_data_dir).join(search.rag_prompts(spark, small_data_dir), "question_id", "full"))
+    answers, prompts = search.rag_answers(spark, small_data_dir), search.rag_prompts(spark, small_data_dir)
+    rows = records(answers.join(prompts, "question_id", "full"))
+    system = {"role": "system", "content": "You are a helpful assistant."}
     for row in rows:
-        sent = [{"role": "system", "content": "You are a helpful assistant."}, {"role": "user", "content": row["prompt"]}]
+        sent = [system, {"role": "user", "content": row["prompt"]}]
         expected = (None, True, "no_text") if row["prompt"] is None else (sent, False, None)
         assert (row["messages"], row["answer"] is None, row["error"]) == expected
 

@@ -51,7 +51,8 @@ def test_held_points_match_a_test_of_every_pair(spark, settings):
 def test_picks_split_and_cover_their_plot(spark):
     points = make(spark, "points", as_points([(0.0, 0.0), (None, NAN)]))
     selections = make(spark, "selections", as_selections([pick(1, 1, None), pick(0, 1), pick(), pick(0, plot_id=2)]))
-    assert [held for _, _, held in tuples(ops.split_by_picks(selections, points))] == [False, True, True, True, False, False]
+    split = tuples(ops.split_by_picks(selections, points))
+    assert [is_selected for _, _, is_selected in split] == [False, True, True, True, False, False]
     assert tuples(ops.selection_coverage(selections, points)) == [
         (0, 1, 2, "some"),
         (1, 2, 2, "all"),
@@ -73,7 +74,8 @@ def test_only_each_views_latest_selection_filters(spark):
 
 def test_histograms_are_divided_by_a_proper_selection_only(spark, folder):
     points = make(spark, "points", as_points([*((float(x), None) for x in range(5)), (NAN, INF)]))
-    selections = make(spark, "selections", as_selections([pick(0, 4), pick(), pick(*range(6)), pick(*range(5)), pick(5)]))
+    picks = [pick(0, 4), pick(), pick(*range(6)), pick(*range(5)), pick(5)]
+    selections = make(spark, "selections", as_selections(picks))
     result = plots.link_histograms(points, selections, folder, n_bins=2)
     series = tuples(result, "selection_id", "axis", "bin", "total", "selected", "unselected")
     assert [row[1:4] for row in series] == [("x", 0, 2), ("x", 1, 3)] * 5
@@ -88,7 +90,8 @@ def test_an_export_keeps_every_value_and_a_rerun_replaces_it(spark, folder, fold
     colors = ["NA", " padded ", 'a,"b"', "two\nlines", "cr\r\nlf\r", "back\\", "", None]
     rows = [{**point, "color": color, "size": NAN} for point, color in zip(as_points([(-INF, 0.1)] * 8), colors)]
     points = make(spark, "points", rows)
-    plots.export_selections(points, make(spark, "selections", as_selections([pick(0), pick(1)])), folder, folder_per_selection)
+    earlier = make(spark, "selections", as_selections([pick(0), pick(1)]))
+    plots.export_selections(points, earlier, folder, folder_per_selection)
     everything = make(spark, "selections", as_selections([pick(*range(8)), pick()]))
     assert_same_rows(
         tuples(plots.export_selections(points, everything, folder, folder_per_selection)),

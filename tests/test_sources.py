@@ -18,8 +18,10 @@ HEADER = "Pickup_Id,Date/Time,Lat,Lon,Base\n"
 def exports(tmp_path):
     folder = tmp_path / "exports"
     folder.mkdir()
-    (folder / "a.csv").write_text(HEADER + '1,3/10/2024 2:30:00,0,-180,"Dock ""7"",\neast"\n2,2/30/2024 2:00:00,1,1,D\n')
-    (folder / "b.csv.gz").write_bytes(gzip.compress(f"{HEADER}3, 2024-03-01T02:00:00,NaN,1,\n4,3/1/2024 17:00:00,1,1,D\n".encode()))
+    plain = '1,3/10/2024 2:30:00,0,-180,"Dock ""7"",\neast"\n2,2/30/2024 2:00:00,1,1,D\n'
+    packed = "3, 2024-03-01T02:00:00,NaN,1,\n4,3/1/2024 17:00:00,1,1,D\n"
+    (folder / "a.csv").write_text(HEADER + plain)
+    (folder / "b.csv.gz").write_bytes(gzip.compress((HEADER + packed).encode()))
     return folder
 
 
@@ -28,7 +30,8 @@ def test_the_dashboard_loads_plain_and_gzip_exports(spark, exports, folder):
     chart = tuples(pickups.publish_dashboard(spark, str(exports), folder, hour=2))
     assert len(chart) == 24
     assert [row for row in chart if any(row[1:])] == [(2, 2, 1, True), (17, 1, 1, False)]
-    assert tuples(spark.read.parquet(f"{folder}/map")) == [(1, datetime(2024, 3, 10, 2, 30), 0.0, -180.0, 'Dock "7",\neast')]
+    on_the_map = (1, datetime(2024, 3, 10, 2, 30), 0.0, -180.0, 'Dock "7",\neast')
+    assert tuples(spark.read.parquet(f"{folder}/map")) == [on_the_map]
     assert tuples(spark.read.parquet(f"{folder}/pickups"), "pickup_id") == [(1,), (3,), (4,)]
     assert tuples(spark.read.parquet(f"{folder}/quarantine"), "pickup_id", "reason") == [(2, "unparsed_time")]
 
@@ -40,7 +43,7 @@ def test_the_dashboard_refuses_an_hour_that_does_not_exist(spark, exports, folde
 
 
 def test_csv_headers_are_checked_and_types_can_be_inferred(spark, exports):
-    assert read_csv(spark, str(exports)).dtypes[:3] == [("Pickup_Id", "int"), ("Date/Time", "string"), ("Lat", "double")]
+    assert [kind for _, kind in read_csv(spark, str(exports)).dtypes] == ["int", "string", "double", "int", "string"]
     (exports / "swapped.csv").write_text("Pickup_Id,Date/Time,Lon,Lat,Base\n5,,1,2,D\n")
     with pytest.raises(Exception, match="swapped.csv"):
         read_csv(spark, str(exports), pickups.EXPORT_SCHEMA).collect()
@@ -50,7 +53,8 @@ def test_documents_survive_as_text_files(spark, tmp_path):
     texts = {-1: "", 2: "\ufeff a\r\nb\r\n\n", 3: "😀\x00é", 2**40: "😀\x00é", 5: None}
     folder = tmp_path / "my 100% texts"
     for _ in range(2):
-        corpus.export_documents(make(spark, "documents", [{"doc_id": n, "text": t} for n, t in texts.items()]), str(folder))
+        documents = make(spark, "documents", [{"doc_id": n, "text": text} for n, text in texts.items()])
+        corpus.export_documents(documents, str(folder))
     for ignored in ("_SUCCESS", ".7.txt", "8.csv"):
         (folder / ignored).write_text("not a document")
     expected = [(n, f"{n}.txt", text, len(text.encode())) for n, text in texts.items() if text is not None]
