@@ -5,6 +5,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import NAN, make, records, tuples
+from vitrine.operators import cells
 from vitrine.operators.arrow_arrays import unit_rows
 from vitrine.operators.cells import approximate_nearest, fit_cells
 from vitrine.plans import search
@@ -35,7 +36,10 @@ def recall_of(hits, questions, passages, dimensions):
     return n_hits / (min(5, len(stored)) * len(asked))
 
 
-def test_the_shared_store_settles_into_cells(spark, data_dir, folder):
+@pytest.mark.parametrize("sample_size", [cells.MIN_SAMPLE, 100], ids=["all at once", "sample first"])
+def test_the_shared_store_settles_into_cells(spark, data_dir, folder, monkeypatch, sample_size):
+    monkeypatch.setattr(cells, "MIN_SAMPLE", sample_size)
+    monkeypatch.setattr(cells, "SAMPLE_PER_CELL", 1)
     passages = read_table(spark, data_dir, "passages")
     placed = tuples(search.vector_index_cells(spark, data_dir))
     stored = directions(passages, "passage_id", 64)

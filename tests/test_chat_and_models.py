@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import make, records, session_settings, tuples, utc
-from vitrine.models.echo import load_echo_model
+from vitrine.models.quoting import load_quoting_model
 from vitrine.models.hashing import load_hashing_embedder
 from vitrine.operators import chat, inference
 from vitrine.plans import chat as jobs
@@ -108,7 +108,7 @@ def test_a_failing_prompt_does_not_stop_the_others(turns, folder):
 
 def test_the_shared_instructions_are_all_completed(spark, data_dir):
     prompts = tuples(jobs.render_prompts(spark, data_dir))
-    model = load_echo_model()
+    model = load_quoting_model()
     expected = [
         (*row, *model([row[2]], max_tokens=512), None) if row[2] else (*row, None, "no_text") for row in prompts
     ]

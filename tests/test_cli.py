@@ -23,7 +23,7 @@ def test_tables_models_and_options_are_read_from_text(spark, small_data_dir, fol
     options = {
         "--turns": f"{small_data_dir}/chat_turns.parquet",
         "--output-folder": folder,
-        "--load-model": "vitrine.models.echo:load_echo_model",
+        "--load-model": "vitrine.models.quoting:load_quoting_model",
         "--options": '{"max_tokens": 1}',
     }
     cli.main(["complete-instructions", *(f"{name}={value}" for name, value in options.items())], spark)

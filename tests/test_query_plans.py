@@ -34,11 +34,17 @@ def test_no_plan_pairs_everything_or_gathers_it_in_one_task(spark, small_data_di
     assert ("Arrow" in plan) == (report in SEARCHES)
 
 
-@pytest.mark.parametrize("report", [launches.url_domains, pickups.hour_filter, plots.lasso_select])
+@pytest.mark.parametrize("report", [launches.url_domains, pickups.hour_filter, plots.box_select])
 def test_work_on_single_rows_needs_no_shuffle(spark, small_data_dir, report):
     assert "Exchange hashpartitioning" not in plan_of(report(spark, small_data_dir))
 
 
+def test_lasso_edges_are_counted_before_the_only_shuffle(spark, small_data_dir):
+    plan = plan_of(plots.lasso_select(spark, small_data_dir))
+    assert plan.count("Exchange hashpartitioning") == 1 and "lambdafunction" not in plan
+    assert plan.index("Exchange hashpartitioning") < plan.index("partial_count") < plan.index("posexplode")
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_data_dir):
     assert "EqualNullSafe(o_orderpriority,1-URGENT)" in plan_of(charts.series_for_key(spark, small_data_dir))
     assert "ReadSchema: struct<ts:timestamp_ntz>" in plan_of(charts.hourly_histogram(spark, small_data_dir))

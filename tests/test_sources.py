@@ -10,6 +10,7 @@ from vitrine import storage
 from vitrine.plans import corpus, pickups
 from vitrine.sources import catalog
 from vitrine.sources.csv_files import read_csv
+from vitrine.sources.tables import write_table
 
 HEADER = "Pickup_Id,Date/Time,Lat,Lon,Base\n"
 
@@ -63,8 +64,7 @@ def test_documents_survive_as_text_files(spark, tmp_path):
 
 def test_a_snapshot_replaces_rows_and_schema(spark):
     table = f"{catalog.new_database(spark)}.example"
-    catalog.ensure_table(spark, table, "other string")
-    catalog.append_rows(spark.createDataFrame([("old",)], "other string"), table)
+    spark.createDataFrame([("old",)], "other string").write.saveAsTable(table)
     assert tuples(catalog.ensure_table(spark, table, "id bigint")) == [("old",)]
     assert tuples(catalog.snapshot_table(spark.range(9, 0, -1), table, "id", 2)) == [(1,), (2,)]
 
@@ -75,6 +75,16 @@ def test_rows_are_appended_by_column_name(spark):
     assert tuples(catalog.append_rows(spark.createDataFrame([("B", "A")], "b string, a string"), table)) == [("A", "B")]
 
 
+def test_a_job_replaces_only_tables_that_a_job_wrote(spark, tmp_path):
+    (tmp_path / "precious").mkdir()
+    (tmp_path / "precious" / "data.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="precious"):
+        write_table(spark.range(1), str(tmp_path), "precious")
+    assert (tmp_path / "precious" / "data.txt").read_text() == "keep"
+    write_table(spark.range(5), str(tmp_path), "own")
+    assert write_table(spark.range(2), str(tmp_path), "own").count() == 2
+
+
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir"))
     kept = storage.stage(spark.range(3), "outside")

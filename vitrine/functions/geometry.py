@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitrine.functions.arrays import let
-from vitrine.functions.numbers import is_finite
+from vitrine.functions.numbers import all_finite, is_finite
 
-MAX_BANDS = 12
 # A computed crossing can lie a few units in the last place outside its edge.
 _CROSSING_ERROR = 1e-12
 
@@ -22,14 +20,12 @@ def box_bounds(box: Column) -> Column:
     )
 
 
-def polygon_bounds(polygon: Column) -> Column:
-    """Bounds that hold every point inside ``polygon``; null unless it has three finite vertices or more."""
-    xs, ys = polygon["x"], polygon["y"]
+def polygon_bounds(xs: Column, ys: Column) -> Column:
+    """Bounds that hold every point inside a polygon; null unless it has three vertices or more, all finite."""
     left, right = F.array_min(xs), F.array_max(xs)
     margin = F.greatest(F.abs(left), F.abs(right)) * _CROSSING_ERROR
-    all_finite = F.forall(polygon, lambda vertex: is_finite(vertex["x"]) & is_finite(vertex["y"]))
     return F.when(
-        (F.size(polygon) >= 3) & all_finite,
+        (F.size(xs) >= 3) & all_finite(xs) & all_finite(ys),
         _bounds(left - margin, right + margin, F.array_min(ys), F.array_max(ys)),
     )
 
@@ -39,44 +35,14 @@ def within(bounds: Column, x: Column, y: Column) -> Column:
     return x.between(bounds["left"], bounds["right"]) & y.between(bounds["bottom"], bounds["top"])
 
 
-def edge_bands(polygon: Column, bounds: Column) -> Column:
-    """For each of a few equal horizontal bands of ``bounds``, the polygon's edges that reach into it.
+def crosses(xs: Column, ys: Column, edge: Column, x: Column, y: Column) -> Column:
+    """Whether a ray from the point to the right crosses a polygon's edge from vertex ``edge`` to the next.
 
-    An edge runs from a vertex ``a`` to the next vertex ``b``, or from the last to the first.
+    By the even-odd rule, the point is inside if this holds for an odd number of edges.
     """
-    n_bands = F.least(F.size(polygon), F.lit(MAX_BANDS))
-
-    def placed_edge(a: Column, at: Column) -> Column:
-        b = F.get(polygon, (at + 1) % F.size(polygon))
-        return F.struct(
-            _band(F.least(a["y"], b["y"]), bounds, n_bands).alias("first"),
-            _band(F.greatest(a["y"], b["y"]), bounds, n_bands).alias("last"),
-            F.struct(a["x"].alias("ax"), a["y"].alias("ay"), b["x"].alias("bx"), b["y"].alias("by")).alias("edge"),
-        )
-
-    def in_band(edges: Column, band: Column) -> Column:
-        return F.filter(edges, lambda placed: band.between(placed["first"], placed["last"]))["edge"]
-
-    bands = F.sequence(F.lit(0), n_bands - 1)
-    return let(F.transform(polygon, placed_edge), lambda edges: F.transform(bands, lambda band: in_band(edges, band)))
-
-
-def encloses(bands: Column, bounds: Column, x: Column, y: Column) -> Column:
-    """The even-odd rule: whether a ray from the point to the right crosses an odd number of edges.
-
-    The point must be ``within`` the bounds. Only the edges of its own band can be crossed.
-    """
-
-    def is_crossed(edge: Column) -> Column:
-        ax, ay, bx, by = edge["ax"], edge["ay"], edge["bx"], edge["by"]
-        return ((ay > y) != (by > y)) & (x < F.try_divide((bx - ax) * (y - ay), by - ay) + ax)
-
-    return F.size(F.filter(F.get(bands, _band(y, bounds, F.size(bands))), is_crossed)) % 2 == 1
-
-
-def _band(y: Column, bounds: Column, n_bands: Column) -> Column:
-    height = F.try_divide(y - bounds["bottom"], bounds["top"] - bounds["bottom"])
-    return F.least(F.floor(height * n_bands), n_bands - 1).cast("int")
+    following = (edge + 1) % F.size(xs)
+    ax, ay, bx, by = xs[edge], ys[edge], xs[following], ys[following]
+    return ((ay > y) != (by > y)) & (x < F.try_divide((bx - ax) * (y - ay), by - ay) + ax)
 
 
 def _bounds(left: Column, right: Column, bottom: Column, top: Column) -> Column:

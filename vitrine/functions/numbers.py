@@ -21,6 +21,13 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def all_finite(values: Column) -> Column:
+    """Whether an array has values, all of them finite and none null."""
+    # array_contains gives null, not false, for an array that holds a null.
+    is_complete = ~F.array_contains(values, F.lit(math.nan).cast("float"))
+    return F.coalesce(is_complete & is_finite(F.array_min(values)) & is_finite(F.array_max(values)), F.lit(False))
+
+
 def parse_integer(text: Column) -> Column:
     """An optional sign and ASCII digits as a 64-bit integer; null for anything else."""
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))

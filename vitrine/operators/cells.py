@@ -21,20 +21,21 @@ from vitrine.functions.vectors import has_direction
 from vitrine.operators.arrow_arrays import as_lists, unit_rows, unit_vectors
 from vitrine.operators.nearest import nearest_passages
 from vitrine.operators.ordering import first_rows
-from vitrine.operators.skew import one_partition_per_core, spread
+from vitrine.operators.skew import in_few_partitions, spread
 from vitrine.operators.tiles import in_one_corpus
 from vitrine.session import ship_package
 from vitrine.storage import stage
 
 MAX_CELLS = 65_536
 MAX_PASSES = 100
+ROUGH_PASSES = 6
+SAMPLE_PER_CELL = 256
+MIN_SAMPLE = 200_000
 # Cells have settled when no more than this share of the vectors would rather be in another one.
 SETTLED_SHARE = 0.04
 
-# A search index has this many cells times the square root of its size, fitted in a few passes over a sample.
+# A search index has this many cells times the square root of its size.
 SEARCH_CELL_FACTOR = 4
-SEARCH_SAMPLE_PER_CELL = 256
-SEARCH_PASSES = 6
 CALIBRATION_QUESTIONS = 400
 
 _SPARE_SEEDS = 64
@@ -61,24 +62,25 @@ class Cells:
         return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
 
-def fit_cells(vectors: DataFrame, n_cells: int, max_passes: int = MAX_PASSES) -> Cells:
+def fit_cells(vectors: DataFrame, n_cells: int, rough: bool = False) -> Cells:
     """Group the rows' ``embedding``, which must all have a direction, until the cells have settled.
 
-    There are fewer than ``n_cells`` only if there are fewer distinct vectors.
+    Cells are fitted to a sample first, so that a large store is read only a few times. ``rough``
+    cells get no more than a few passes over the sample. There are fewer than ``n_cells`` only if
+    there are fewer distinct vectors.
     """
     if not 1 <= n_cells <= MAX_CELLS:
         raise ValueError(f"the number of cells must be from 1 to {MAX_CELLS}, not {n_cells}")
-    seeds = _distinct_directions(vectors, n_cells + _SPARE_SEEDS)
-    if not len(seeds):
-        return Cells(seeds, seeds, np.zeros(0, dtype=np.int64))
+    embeddings = vectors.select("embedding")
+    n_distinct = embeddings.agg(F.approx_count_distinct(F.xxhash64("embedding"))).first()[0]
+    if not n_distinct:
+        return Cells(np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0, dtype=np.int64))
 
-    cells, _ = _assign_all(vectors, seeds[:n_cells])
-    for _ in range(max_passes - 1):
-        following, n_moved = _assign_all(vectors, _with_empty_cells_moved(cells, seeds), cells.anchors)
-        if cells.sizes.all() and n_moved <= SETTLED_SHARE * cells.sizes.sum():
-            break
-        cells = following
-    return cells
+    share = max(MIN_SAMPLE, SAMPLE_PER_CELL * n_cells) / n_distinct
+    sample = stage(spread(embeddings) if share >= 1 else _draw(embeddings, share), "sample")
+    seeds = _directions(_draw(sample, 2 * (n_cells + _SPARE_SEEDS) / n_distinct))
+    cells = _settle(sample, seeds[:n_cells], seeds, ROUGH_PASSES if rough else MAX_PASSES)
+    return cells if rough or share >= 1 else _settle(embeddings, cells.anchors, seeds, MAX_PASSES)
 
 
 def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
@@ -122,15 +124,13 @@ def approximate_nearest(
         raise ValueError(f"the recall must be above 0 and at most 1, not {recall}")
     takes_part = has_direction(F.col("embedding"), dimensions)
     asked = questions.where(takes_part).select("question_id", "embedding")
-    stored = stage(spread(passages.where(takes_part).select("passage_id", "embedding")), "vectors")
+    stored = passages.where(takes_part).select("passage_id", "embedding")
     n_stored = stored.count()
     if not n_stored:
         return nearest_passages(in_one_corpus(asked), in_one_corpus(stored), dimensions, k)
 
-    n_cells = min(MAX_CELLS, SEARCH_CELL_FACTOR * math.isqrt(n_stored))
-    sample = _thinned(stored, "passage_id", SEARCH_SAMPLE_PER_CELL * n_cells / n_stored)
-    cells = fit_cells(stored if sample is stored else stage(sample, "sample"), n_cells, SEARCH_PASSES)
-    placed = stage(with_cell(stored, cells), "cells")
+    cells = fit_cells(stored, min(MAX_CELLS, SEARCH_CELL_FACTOR * math.isqrt(n_stored)), rough=True)
+    placed = stage(with_cell(spread(stored), cells), "cells")
     n_probes = _probes_needed(asked, placed, cells, dimensions, k, recall)
     probing = stage(with_nearest_cells(spread(asked), cells, n_probes), "probes")
     by_cell = probing.withColumn("corpus_id", F.explode("cells")), placed.withColumnRenamed("cell", "corpus_id")
@@ -156,19 +156,27 @@ def _probes_needed(asked: DataFrame, placed: DataFrame, cells: Cells, dimensions
     return int(np.quantile(needed, recall, method="higher"))
 
 
-def _thinned(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """The rows that have about ``share`` of the distinct values of ``column``."""
-    return rows if share >= 1 else rows.where(F.shiftrightunsigned(F.xxhash64(column), 1) < int(share * 2**63))
+def _draw(vectors: DataFrame, share: float) -> DataFrame:
+    """About ``share`` of the distinct vectors. A smaller draw is part of every larger one."""
+    draw = F.shiftrightunsigned(F.xxhash64("embedding"), 1)
+    return vectors.withColumn("draw", draw).where(F.col("draw") <= share * 2.0**63).dropDuplicates(["draw"])
 
 
-def _distinct_directions(vectors: DataFrame, n: int) -> np.ndarray:
-    """Up to ``n`` distinct unit vectors, chosen at random but repeatably."""
-    n_distinct = vectors.agg(F.approx_count_distinct(F.xxhash64("embedding"))).first()[0]
-    some = _thinned(vectors, "embedding", 2 * n / max(n_distinct, 1))
-    drawn = some.select(F.xxhash64("embedding").alias("draw"), "embedding").dropDuplicates(["draw"])
+def _directions(drawn: DataFrame) -> np.ndarray:
+    """The distinct unit vectors of a small draw, in its random but repeatable order."""
     units = unit_vectors(drawn.toArrow().sort_by("draw")["embedding"])
     _, firsts = np.unique(units.round(6) + 0.0, axis=0, return_index=True)
-    return units[np.sort(firsts)[:n]]
+    return units[np.sort(firsts)]
+
+
+def _settle(vectors: DataFrame, anchors: np.ndarray, seeds: np.ndarray, max_passes: int) -> Cells:
+    cells, _ = _assign_all(vectors, anchors)
+    for _ in range(max_passes - 1):
+        following, n_moved = _assign_all(vectors, _with_empty_cells_moved(cells, seeds), cells.anchors)
+        if cells.sizes.all() and n_moved <= SETTLED_SHARE * cells.sizes.sum():
+            break
+        cells = following
+    return cells
 
 
 def _with_empty_cells_moved(cells: Cells, seeds: np.ndarray) -> np.ndarray:
@@ -199,7 +207,7 @@ def _assign_all(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray | N
         slots = np.flatnonzero(totals)
         yield pa.record_batch([slots, totals.ravel()[slots]], ["slot", "total"])
 
-    tallies = one_partition_per_core(vectors.select("embedding")).mapInArrow(tally, "slot bigint, total bigint")
+    tallies = in_few_partitions(vectors.select("embedding")).mapInArrow(tally, "slot bigint, total bigint")
     merged = tallies.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
     shared.destroy()
     totals = np.zeros(shape, dtype=np.int64)

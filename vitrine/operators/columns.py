@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.ordering import with_running_total
-from vitrine.operators.skew import one_partition_per_core
+from vitrine.operators.skew import in_few_partitions
 
 # A sketch of 2**15 registers has a standard error of about 0.6%.
 SKETCH_BITS = 15
@@ -52,5 +52,5 @@ def estimate_distinct(rows: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(sketch).alias("n_distinct"),
         )
 
-    profiles = one_partition_per_core(rows).agg(F.array(*map(profile, rows.columns)).alias("columns"))
+    profiles = in_few_partitions(rows).agg(F.array(*map(profile, rows.columns)).alias("columns"))
     return profiles.select(F.inline("columns"))

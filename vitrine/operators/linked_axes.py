@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import is_finite
@@ -11,6 +11,7 @@ from vitrine.operators.selections import held_points
 from vitrine.operators.skew import join_lookup, measured
 
 AXES = ("x", "y")
+ENDS = ("low", "high")
 
 
 def axis_histograms(points: DataFrame, n_bins: int = DEFAULT_BINS) -> DataFrame:
@@ -18,10 +19,8 @@ def axis_histograms(points: DataFrame, n_bins: int = DEFAULT_BINS) -> DataFrame:
 
     These do not depend on any selection, so they are worth saving.
     """
-    ranges = points.groupBy("plot_id").agg(
-        F.count("*").alias("n_points"),
-        F.create_map(*(part for axis in AXES for part in (F.lit(axis), value_range(F.col(axis))))).alias("ranges"),
-    )
+    ends = (value_range(F.col(axis))[end].alias(f"{axis}_{end}") for axis in AXES for end in ENDS)
+    ranges = points.groupBy("plot_id").agg(F.count("*").alias("n_points"), *ends)
     values = _by_axis(join_lookup(points, measured(ranges), ["plot_id"], salt_by=["point_id"]))
     binned = with_bin(values.where(is_finite(F.col("value"))), n_bins)
     return count_bins(binned, ["plot_id", "n_points", "axis", "low", "high"], n_bins)
@@ -35,13 +34,12 @@ def split_axis_histograms(
     ``unselected`` is negative, since its bars are drawn downwards. A selection that holds none or
     all of its plot divides nothing, so both series are then zero.
     """
-    ranges = axes.groupBy("plot_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("axis", F.struct("low", "high")))).alias("ranges")
-    )
+    ends = (F.max(F.when(F.col("axis") == axis, F.col(end))).alias(f"{axis}_{end}") for axis in AXES for end in ENDS)
+    ranges = axes.groupBy("plot_id").agg(*ends)
     # The ranges travel with the few selections, so the many held points need no further join.
     ranged = measured(join_lookup(selections, ranges, ["plot_id"], salt_by=["selection_id"]))
     held = (
-        with_bin(_by_axis(held_points(ranged, points, carry=["ranges"])), n_bins)
+        with_bin(_by_axis(held_points(ranged, points, carry=ranges.drop("plot_id").columns)), n_bins)
         .groupBy("selection_id", "axis", F.when(is_finite(F.col("value")), F.col("bin")).alias("bin"))
         .agg(F.count("*").alias("n"))
         .groupBy("selection_id", "axis")
@@ -65,6 +63,9 @@ def split_axis_histograms(
 
 def _by_axis(points: DataFrame) -> DataFrame:
     """Two rows per point, each with an ``axis``, the ``value`` on it and that axis's range."""
-    coordinates = F.array(*(F.struct(F.lit(axis).alias("axis"), F.col(axis).alias("value")) for axis in AXES))
-    span = F.col("ranges")[F.col("axis")]
-    return points.select("*", F.inline(coordinates)).withColumns({"low": span["low"], "high": span["high"]})
+    return points.select("*", F.inline(F.array(*map(_on_axis, AXES))))
+
+
+def _on_axis(axis: str) -> Column:
+    ends = (F.col(f"{axis}_{end}").alias(end) for end in ENDS)
+    return F.struct(F.lit(axis).alias("axis"), F.col(axis).alias("value"), *ends)

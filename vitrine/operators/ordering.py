@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.skew import one_partition_per_core
+from vitrine.operators.skew import in_few_partitions
 
 BLOCK_BITS = 12
 
@@ -30,7 +30,7 @@ def first_rows(rows: DataFrame, order: str, n: int) -> DataFrame:
     """The ``n`` rows with the lowest values of ``order``, merged from each partition's own first ``n``."""
     if n < 0:
         raise ValueError(f"the number of rows cannot be {n}")
-    return one_partition_per_core(rows).orderBy(order).limit(n)
+    return in_few_partitions(rows).orderBy(order).limit(n)
 
 
 def numbered_head(rows: DataFrame, order: str, n: int) -> DataFrame:

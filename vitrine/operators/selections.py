@@ -13,30 +13,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.arrays import once
-from vitrine.functions.geometry import box_bounds, edge_bands, encloses, polygon_bounds, within
+from vitrine.functions.geometry import box_bounds, crosses, polygon_bounds, within
 from vitrine.operators.skew import hot_keys, join_lookup, measured
 
 SHAPE_COLUMNS = ("selection_id", "kind", "box", "polygon", "indices")
 
 
-def points_in_boxes(selections: DataFrame, points: DataFrame) -> DataFrame:
-    """``selection_id`` and the point's columns, for each point inside a box."""
-    boxes = _outlines(selections.where(F.col("kind") == "box")).drop("_bands")
-    return _in_same_plot(boxes, points).where(_is_within_bounds()).drop("_bounds")
+def held_points(selections: DataFrame, points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``selection_id``, the selection's ``carry`` columns and the point's columns, for each point held."""
+    return (
+        points_in_boxes(selections, points, carry)
+        .unionByName(points_in_lassos(selections, points, carry))
+        .unionByName(picked_points(selections, points, carry))
+    )
 
 
-def points_in_lassos(selections: DataFrame, points: DataFrame) -> DataFrame:
-    """``selection_id`` and the point's columns, for each point inside a lasso."""
-    return _points_in_outlines(selections.where(F.col("kind") == "lasso"), points)
+def points_in_boxes(selections: DataFrame, points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``held_points`` for the boxes."""
+    return _within_bounds(selections.where(F.col("kind") == "box"), box_bounds(F.col("box")), carry, points)
 
 
-def held_points(selections: DataFrame, points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """``selection_id``, the selection's ``carry`` columns and the point's columns, for each point held.
+def points_in_lassos(selections: DataFrame, points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``held_points`` for the lassos. Only the points within a polygon's bounds meet its edges.
 
-    Picks join on plot and position, so for them a large plot is no hot key.
+    Generating a row per edge and counting the crossings stays in generated code, and is several times
+    faster than an array lambda even though the counts are shuffled.
     """
-    picked = points.join(_picked_positions(selections, carry), ["plot_id", "pos"])
-    return _points_in_outlines(selections, points, carry).unionByName(picked)
+    xs, ys = F.col("_xs"), F.col("_ys")
+    vertices = {"_xs": F.col("polygon.x"), "_ys": F.col("polygon.y")}
+    lassos = selections.where(F.col("kind") == "lasso").withColumns(vertices)
+    others = [name for name in (*carry, *points.columns) if name != "point_id"]
+    return (
+        _within_bounds(lassos, polygon_bounds(xs, ys), [*carry, "_xs", "_ys"], points)
+        .select("*", F.posexplode_outer(ys).alias("_edge", "_start_y"))
+        .where(crosses(xs, ys, F.col("_edge"), F.col("x"), F.col("y")))
+        .groupBy("selection_id", "point_id")
+        .agg(F.count("*").alias("_crossings"), *(F.first(name).alias(name) for name in others))
+        .where(F.col("_crossings") % 2 == 1)
+        .drop("_crossings")
+    )
+
+
+def picked_points(selections: DataFrame, points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``held_points`` for the picks. They join on plot and position, so a large plot is no hot key."""
+    return points.join(_picked_positions(selections, carry), ["plot_id", "pos"])
 
 
 def split_by_picks(selections: DataFrame, points: DataFrame) -> DataFrame:
@@ -44,7 +64,7 @@ def split_by_picks(selections: DataFrame, points: DataFrame) -> DataFrame:
     picks = selections.where(F.col("kind") == "pick").select("selection_id", "plot_id")
     picked = _picked_positions(selections).select("selection_id", "pos", F.lit(True).alias("is_selected"))
     return (
-        _in_same_plot(picks, points)
+        join_lookup(points, picks, ["plot_id"], salt_by=["point_id"])
         .join(picked, ["selection_id", "pos"], "left")
         .select("selection_id", "point_id", F.col("is_selected").isNotNull().alias("is_selected"))
     )
@@ -90,33 +110,11 @@ def cross_filtered(selections: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def _points_in_outlines(selections: DataFrame, points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Boxes and lassos share one join, in whose condition a point meets a lasso's edges only within its bounds."""
-    bands = F.col("_bands")
-    is_inside = bands.isNull() | encloses(bands, F.col("_bounds"), F.col("x"), F.col("y"))
-    candidates = _in_same_plot(_outlines(selections, carry), points)
-    return candidates.where(F.when(_is_within_bounds(), is_inside)).drop("_bounds", "_bands")
-
-
-def _outlines(selections: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The boxes and lassos that can hold a point, with their bounds and, for a lasso, its edges."""
-    is_lasso, polygon = F.col("kind") == "lasso", F.col("polygon")
-    bounds = F.when(is_lasso, polygon_bounds(polygon)).otherwise(box_bounds(F.col("box")))
-    return (
-        selections.where(F.col("kind").isin("box", "lasso"))
-        .withColumn("_bounds", once(bounds))
-        .where(F.col("_bounds").isNotNull())
-        .withColumn("_bands", once(F.when(is_lasso, edge_bands(polygon, F.col("_bounds")))))
-        .select("selection_id", "plot_id", *carry, "_bounds", "_bands")
-    )
-
-
-def _in_same_plot(selections: DataFrame, points: DataFrame) -> DataFrame:
-    return join_lookup(points, selections, ["plot_id"], salt_by=["point_id"])
-
-
-def _is_within_bounds() -> Column:
-    return within(F.col("_bounds"), F.col("x"), F.col("y"))
+def _within_bounds(selections: DataFrame, bounds: Column, carry: Sequence[str], points: DataFrame) -> DataFrame:
+    """The bounds are tested inside the join, so a point outside them makes no row."""
+    bounded = selections.select("selection_id", "plot_id", *carry, once(bounds).alias("_bounds"))
+    in_plot = join_lookup(points, bounded, ["plot_id"], salt_by=["point_id"])
+    return in_plot.where(within(F.col("_bounds"), F.col("x"), F.col("y"))).drop("_bounds")
 
 
 def _picked_positions(selections: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from vitrine.storage import stage
 
-ROWS_PER_SHARD = 50_000
+ROWS_PER_SHARD = 2_000
 
 
 def parallelism(spark: SparkSession) -> int:
     """How many partitions an explicit shuffle should have."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(_sql_settings(spark).numShufflePartitions(), spark.sparkContext.defaultParallelism)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -24,7 +24,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -41,18 +41,19 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Meant for the step before costly work on each row. A large input is left as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * _sql_settings(rows).filesMaxPartitionBytes():
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if rows.isStreaming or estimated_bytes(rows) > cores * _sql_settings(spark).filesMaxPartitionBytes():
         return rows
     return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
 
 
-def one_partition_per_core(rows: DataFrame) -> DataFrame:
-    """``rows`` in no more partitions than there are cores, without a shuffle.
+def in_few_partitions(rows: DataFrame) -> DataFrame:
+    """``rows`` in no more partitions than a shuffle would have, however many files they come from.
 
     Meant for steps that send a partial result of fixed size from every partition to be merged.
     """
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.coalesce(parallelism(rows.sparkSession))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
@@ -108,5 +109,5 @@ def join_lookup(
     return split.join(repeated, [*keys, "_shard"], how).drop("_shard")
 
 
-def _sql_settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+def _sql_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().conf()

@@ -25,7 +25,10 @@ from vitrine.operators.ordering import top_per_group
 from vitrine.operators.skew import hot_keys, join_lookup, measured, parallelism
 from vitrine.session import ship_package
 
-# A tile's matrix is computed in slabs of this many questions, which fit the processor's cache.
+ROWS_PER_BLOCK = 4096
+MAX_GROWTH = 8
+TILES_PER_PARTITION = 4
+# A tile's matrix is never held whole, but computed for this many questions at a time.
 QUESTIONS_PER_SLAB = 64
 
 # Prepares a tile's questions and passages, and returns a function from a range of questions to their scores.
@@ -40,14 +43,22 @@ class Tiling:
     hot: DataFrame
 
     @classmethod
-    def of(cls, questions: DataFrame, passages: DataFrame, rows_per_block: int = 4096) -> Tiling:
-        """Count both sides, reading nothing but their ``corpus_id``. Serves any subset of these rows."""
+    def of(cls, questions: DataFrame, passages: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> Tiling:
+        """Count both sides, reading nothing but their ``corpus_id``. Serves any subset of these rows.
+
+        Every row is shuffled once per block of the other side. So the blocks of a corpus that has
+        tiles enough for all partitions grow, up to ``MAX_GROWTH`` times ``rows_per_block``.
+        """
         members = questions.select("corpus_id", F.lit(True).alias("asks")).unionByName(
             passages.select("corpus_id", F.lit(False).alias("asks"))
         )
+        n_questions, n_passages = F.count_if("asks"), F.count_if(~F.col("asks"))
+        enough_tiles = TILES_PER_PARTITION * parallelism(questions.sparkSession)
+        even_share = F.sqrt(n_questions / enough_tiles * n_passages)
+        block = F.least(F.greatest(even_share, F.lit(rows_per_block)), F.lit(MAX_GROWTH * rows_per_block))
         blocks = members.groupBy("corpus_id").agg(
-            F.ceil(F.count_if("asks") / rows_per_block).cast("int").alias("n_question_blocks"),
-            F.ceil(F.count_if(~F.col("asks")) / rows_per_block).cast("int").alias("n_passage_blocks"),
+            F.ceil(n_questions / block).cast("int").alias("n_question_blocks"),
+            F.ceil(n_passages / block).cast("int").alias("n_passage_blocks"),
         )
         large = blocks.where(F.greatest("n_question_blocks", "n_passage_blocks") > 1)
         return cls(measured(large), hot_keys(members, ["corpus_id"]))

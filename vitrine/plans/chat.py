@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.prompts import INSTRUCTION_TEMPLATE, SYSTEM_MESSAGE, chat_request, render
 from vitrine.models import Generator
-from vitrine.models.echo import load_echo_model
+from vitrine.models.quoting import load_quoting_model
 from vitrine.operators import chat
 from vitrine.operators.inference import replay_sessions, with_reply
 from vitrine.sources.json_lines import write_json_lines
@@ -23,7 +23,7 @@ CHAT_MAX_TOKENS = 128
 def complete_instructions(
     turns: DataFrame,
     output_folder: str,
-    load_model: Callable[[], Generator] = load_echo_model,
+    load_model: Callable[[], Generator] = load_quoting_model,
     system: str = SYSTEM_MESSAGE,
     options: Mapping[str, object] | None = None,
 ) -> DataFrame:
@@ -39,7 +39,7 @@ def complete_instructions(
 def replay_chats(
     turns: DataFrame,
     output_folder: str,
-    load_model: Callable[[], Generator] = load_echo_model,
+    load_model: Callable[[], Generator] = load_quoting_model,
     system: str = SYSTEM_MESSAGE,
     max_tokens: int = CHAT_MAX_TOKENS,
 ) -> DataFrame:

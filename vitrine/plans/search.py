@@ -12,8 +12,8 @@ from vitrine.functions.prompts import CONTEXT_TEMPLATE, SYSTEM_MESSAGE, chat_req
 from vitrine.functions.text import has_text
 from vitrine.functions.vectors import has_direction
 from vitrine.models import Embedder, Generator
-from vitrine.models.echo import load_echo_model
 from vitrine.models.hashing import load_hashing_embedder
+from vitrine.models.quoting import load_quoting_model
 from vitrine.operators import reranking
 from vitrine.operators.bm25 import LexicalIndex
 from vitrine.operators.cells import approximate_nearest, fit_cells, with_cell
@@ -46,7 +46,7 @@ def answer_questions(
     passages: DataFrame,
     questions: DataFrame,
     output_folder: str,
-    load_model: Callable[[], Generator] = load_echo_model,
+    load_model: Callable[[], Generator] = load_quoting_model,
     dimensions: int = DIMENSIONS,
 ) -> DataFrame:
     """Answer each question from its own retrieved context. Adds to the table ``answers`` and returns it."""
@@ -57,7 +57,7 @@ def store_answers(
     retriever: Retriever,
     questions: DataFrame,
     output_folder: str,
-    load_model: Callable[[], Generator] = load_echo_model,
+    load_model: Callable[[], Generator] = load_quoting_model,
     system: str = SYSTEM_MESSAGE,
     temperature: float = TEMPERATURE,
     questions_per_commit: int = QUESTIONS_PER_COMMIT,
@@ -106,14 +106,12 @@ def organize_vectors(
 
     Replaces the tables ``centres`` and ``vectors``, which has a folder per cell.
     """
-    spark, path = passages.sparkSession, f"{output_folder}/vectors"
     vectors = passages.where(has_direction(F.col("embedding"), dimensions)).select("passage_id", "embedding")
     cells = fit_cells(vectors, n_cells)
-    write_table(cells.as_table(spark), output_folder, "centres")
+    write_table(cells.as_table(passages.sparkSession), output_folder, "centres")
     # Rebalancing gives a small cell one file and splits a large one among tasks.
     placed = with_cell(vectors, cells).hint("rebalance", "cell")
-    placed.write.partitionBy("cell").option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
-    return spark.read.schema(placed.schema).parquet(path).select("passage_id", "cell", "similarity")
+    return write_table(placed, output_folder, "vectors", folder_per=["cell"]).select("passage_id", "cell", "similarity")
 
 
 def bm25_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,10 @@ def register_table(spark: SparkSession, table: str, path: str) -> DataFrame:
 
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
     """Create ``table`` from ``rows``, in place of whatever rows and schema it had, and read it."""
-    rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=_default_path(rows.sparkSession, table))
-    return rows.sparkSession.table(table)
+    spark = rows.sparkSession
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args={"table": table})
+    rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=_default_path(spark, table))
+    return spark.table(table)
 
 
 def snapshot_table(rows: DataFrame, table: str, order: str, n_rows: int = 100) -> DataFrame:
@@ -66,4 +68,5 @@ def append_rows(rows: DataFrame, table: str) -> DataFrame:
 
 def _default_path(spark: SparkSession, table: str) -> str:
     database, _, name = table.rpartition(".")
-    return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name}"
+    folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return storage.claim_table(spark, folder, name)

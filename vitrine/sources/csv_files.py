@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 from vitrine.operators.columns import column
+from vitrine.storage import claim_table
 
 # A file with quoted line breaks cannot be split among tasks, so no single file may grow large.
 RECORDS_PER_FILE = 2_000_000
@@ -42,7 +43,7 @@ def write_csv(
     back as null; every other value survives. ``folder_per`` gives each value of those columns a
     folder of its own.
     """
-    path = f"{folder}/{name}"
+    path = claim_table(rows.sparkSession, folder, name)
     writer = rows.select([_exported(field) for field in rows.schema]).write.partitionBy(*folder_per)
     writer.options(maxRecordsPerFile=RECORDS_PER_FILE, partitionOverwriteMode="static").csv(
         path,

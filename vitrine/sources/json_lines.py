@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from vitrine.storage import claim_table
+
 
 def write_json_lines(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Create or replace the export ``name`` inside ``folder``, one line per row, and read it back."""
-    path = f"{folder}/{name}"
+    path = claim_table(rows.sparkSession, folder, name)
     rows.write.json(path, mode="overwrite")
     return rows.sparkSession.read.json(path, schema=rows.schema, mode="FAILFAST")

@@ -9,6 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.storage import claim_table
+
 FILES_PER_BATCH = 1000
 
 SCHEMAS = {
@@ -58,10 +60,10 @@ def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str, folder_per: Sequence[str] = ()) -> DataFrame:
     """Create or replace the Parquet table ``name`` inside ``folder``, and read it back."""
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    path = claim_table(rows.sparkSession, folder, name)
+    rows.write.partitionBy(*folder_per).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -17,14 +17,16 @@ _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without one gets a temporary folder."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="vitrine-"))
+    own_folder = f"file:{tempfile.mkdtemp(prefix='vitrine-')}"
+    _remove_at_exit(spark, own_folder)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -36,11 +38,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new shared folder that is removed when the application or ``scratch_scope`` ends."""
     folder = new_folder(spark, label)
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
+    make_folder(spark, folder)
     scope = _scope.get()
     if scope is None:
-        file_system.deleteOnExit(path)
+        _remove_at_exit(spark, folder)
     else:
         scope.append(folder)
     return folder
@@ -72,6 +73,19 @@ def stage(rows: DataFrame, label: str, folder_per: Sequence[str] = (), spark: Sp
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def claim_table(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of the table ``name`` in ``folder``, marked as one that jobs may replace.
+
+    Anything of that name without the mark is somebody else's, so a wrong output folder destroys nothing.
+    """
+    path, mark = f"{folder}/{name}", f"{folder}/_{name}.vitrine"
+    if not exists(spark, mark):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by a job, and will not be replaced")
+        write_bytes(spark, mark, b"")
+    return path
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = _resolve(spark, location)
@@ -106,6 +120,11 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = _resolve(spark, own_folder)
+    file_system.deleteOnExit(path)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

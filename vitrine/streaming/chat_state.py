@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions.prompts import SYSTEM_MESSAGE, after_system
 from vitrine.operators import chat
-from vitrine.operators.skew import hot_keys, join_lookup
+from vitrine.operators.skew import join_lookup
+from vitrine.storage import stage
 from vitrine.streaming.sinks import KeyedTable, StreamJob
 
 STATE_SCHEMA = (
@@ -42,7 +43,7 @@ class ChatState(StreamJob):
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         new = self._staged(batch)
-        earlier = self._conversations.before(batch_id, new)
+        earlier = stage(self._conversations.before(batch_id, new), "conversations")
         turn = F.col("turn")
         reset = F.when(F.col("is_reset"), turn)
 
@@ -71,7 +72,7 @@ class ChatState(StreamJob):
         said = said.unionByName(earlier.select("conv_id", F.inline("dialogue")))
         cuts = marks.select("conv_id", "last_reset")
         dialogues = (
-            join_lookup(said, cuts, ["conv_id"], ["turn"], hot=hot_keys(new, ["conv_id"]))
+            join_lookup(said, cuts, ["conv_id"], salt_by=["turn"])
             .where(F.col("last_reset").isNull() | (turn >= F.col("last_reset")))
             .groupBy("conv_id")
             .agg(F.sort_array(F.collect_list(F.struct("turn", "message"))).alias("dialogue"))
