@@ -7,7 +7,8 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql.pandas.types import from_arrow_schema
+import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitrine.sources.tables import SCHEMAS
@@ -20,7 +21,7 @@ def make(spark, table, rows):
     """A DataFrame with the schema of ``table``, from dicts in which any column may be left out."""
     schema = StructType.fromDDL(SCHEMAS[table])
     assert all(set(row) <= set(schema.names) for row in rows)
-    return spark.createDataFrame([tuple(row.get(name) for name in schema.names) for row in rows], schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
 def utc(text):
@@ -78,6 +79,10 @@ def assert_matches_sql(frame, sql, data_dir):
     assert_same_rows(tuples(frame), [tuple(row.values()) for row in expected.to_pylist()])
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def session_settings(spark, settings):
     earlier = {name: spark.conf.get(name) for name in settings}

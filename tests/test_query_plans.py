@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import NO_BROADCAST, session_settings
+from tests.support import NO_BROADCAST, plan_of, session_settings
 from vitrine.plans import charts, chat, corpus, launches, logs, pickups, plots, relay, search, uploads
 
 IN_THE_JVM = [
@@ -22,10 +22,6 @@ IN_THE_JVM = [
 SEARCHES = [corpus.corpus_search, search.retriever_contribution]
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("report", IN_THE_JVM + SEARCHES)
 def test_no_plan_pairs_everything_or_gathers_it_in_one_task(spark, small_data_dir, report):
     plan = plan_of(report(spark, small_data_dir))

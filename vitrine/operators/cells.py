@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.vectors import has_direction
 from vitrine.operators.arrow_arrays import as_lists, unit_rows, unit_vectors
 from vitrine.operators.nearest import nearest_passages
-from vitrine.operators.ordering import first_rows
+from vitrine.operators.ordering import first_rows, top_per_group
 from vitrine.operators.skew import in_few_partitions, spread
 from vitrine.operators.tiles import in_one_corpus
 from vitrine.session import ship_package
@@ -130,7 +130,9 @@ def approximate_nearest(
         return nearest_passages(in_one_corpus(asked), in_one_corpus(stored), dimensions, k)
 
     cells = fit_cells(stored, min(MAX_CELLS, SEARCH_CELL_FACTOR * math.isqrt(n_stored)), rough=True)
-    placed = stage(with_cell(spread(stored), cells), "cells")
+    # Of any number of equal vectors, only those with the lowest ids can be among the nearest.
+    contenders = top_per_group(stored.withColumn("copy_of", F.xxhash64("embedding")), ["copy_of"], ["passage_id"], k)
+    placed = stage(with_cell(contenders.select(stored.columns), cells), "cells")
     n_probes = _probes_needed(asked, placed, cells, dimensions, k, recall)
     probing = stage(with_nearest_cells(spread(asked), cells, n_probes), "probes")
     by_cell = probing.withColumn("corpus_id", F.explode("cells")), placed.withColumnRenamed("cell", "corpus_id")

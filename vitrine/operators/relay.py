@@ -16,7 +16,7 @@ from vitrine.functions.text import strip
 from vitrine.functions.times import utc_date
 from vitrine.operators.launches import with_public_name
 from vitrine.operators.ordering import exact_median
-from vitrine.operators.skew import join_lookup, measured
+from vitrine.operators.skew import hot_keys, join_lookup, measured
 
 REFUSED = ("rejected", "unsupported")
 MICROS_PER_SECOND = 1e6
@@ -66,7 +66,7 @@ def run_signals(lines: DataFrame, launches: DataFrame) -> DataFrame:
     """``signal_columns`` for the runs that have any. Only lines with a status phrase leave the scan."""
     telling = lines.where(relay_lines.may_signal(F.col("line")))
     return (
-        _cleaned(telling, _ssh_runs(launches))
+        _cleaned(telling, _ssh_runs(launches), hot=hot_keys(lines, ["run_id"]))
         .groupBy("run_id")
         .agg(first_signals(F.col("line")).alias("signals"))
         .select("run_id", *signal_columns(F.col("signals")))
@@ -145,12 +145,12 @@ def _ssh_runs(launches: DataFrame) -> DataFrame:
     return with_public_name(launches.where(F.col("mode") == "ssh")).select("run_id", "mode", "url")
 
 
-def _cleaned(lines: DataFrame, runs: DataFrame, how: str = "left") -> DataFrame:
+def _cleaned(lines: DataFrame, runs: DataFrame, how: str = "left", hot: DataFrame | None = None) -> DataFrame:
     """The displayable lines, repeats included, with the columns of their run."""
     line, is_ssh = F.col("line"), F.col("mode").eqNullSafe("ssh")
     cleaned = F.when(is_ssh, relay_lines.clean_ssh(line, F.col("url"))).otherwise(relay_lines.clean_native(line))
     return (
-        join_lookup(lines, runs, ["run_id"], salt_by=["seq"], how=how)
+        join_lookup(lines, runs, ["run_id"], salt_by=["seq"], how=how, hot=hot)
         .withColumn("line", once(strip(line)))
         .where(~(is_ssh & relay_lines.is_ssh_noise(line)))
         .withColumn("line", cleaned)

@@ -86,8 +86,10 @@ def join_lookup(
     A lookup within the broadcast threshold is broadcast, and ``rows`` are not shuffled at all.
     Beyond it, the rows of each hot key are split into shards by a hash of the ``salt_by`` columns,
     and that key's lookup rows are repeated for every shard. Adaptive execution cannot do this when
-    the lookup is an aggregate on the join keys. Pass ``hot`` if the hot keys can be found more
-    cheaply than by counting ``rows``.
+    the lookup is an aggregate on the join keys. Once salted, both sides are plain shuffles, so it can
+    still split a flood of copies, which agree in ``salt_by`` too.
+
+    Pass ``hot`` if the hot keys can be found more cheaply than by counting ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join is inner, left, left_semi or left_anti, not {how!r}")

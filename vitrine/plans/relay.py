@@ -11,7 +11,7 @@ from vitrine.functions.log_records import format_record
 from vitrine.functions.times import period_start
 from vitrine.operators import relay
 from vitrine.operators.logs import BACKUP_COUNT, HOUR, with_is_live
-from vitrine.operators.skew import join_lookup
+from vitrine.operators.skew import join_lookup, measured
 from vitrine.sources.archive import add_to_archive, read_archive
 from vitrine.sources.tables import read_table, write_table, write_tables
 from vitrine.storage import new_folder, stage
@@ -33,10 +33,11 @@ def follow_runs(launches: DataFrame, lines: DataFrame, output_folder: str) -> Da
         "runs",
     )
     was_refused = F.col("refusal").isNotNull()
+    unknown_runs = measured(lines.select("run_id").distinct().join(runs, "run_id", "left_anti"))
     tables = {
         "lines": relay.lines_of_runs(lines, runs.where(~was_refused)),
         "refused_launches": runs.where(was_refused).select("run_id", "outcome", "reason"),
-        "lines_without_launch": join_lookup(lines, runs.select("run_id"), ["run_id"], ["seq"], "left_anti").distinct(),
+        "lines_without_launch": join_lookup(lines, unknown_runs, ["run_id"], ["seq"], "left_semi").distinct(),
     }
     counts = write_tables(output_folder, tables)["lines"].groupBy("run_id").agg(F.count("*").alias("n_lines"))
     outcomes = runs.join(counts, "run_id", "left").fillna(0, ["n_lines"])

@@ -164,8 +164,8 @@ def context_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
 def context_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's lexical hits joined into one text."""
     hits = reranking.look_up(bm25_topk(spark, data_dir), _passages(spark, data_dir), "text")
-    contexts = reranking.with_context(_questions(spark, data_dir), reranking.gather(hits, "rank"))
-    return contexts.select("question_id", "n_passages", "context")
+    lists = reranking.for_every_question(_questions(spark, data_dir), reranking.gather(hits, "rank"))
+    return reranking.with_context(lists).select("question_id", "n_passages", "context")
 
 
 def rag_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

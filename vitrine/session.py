@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Mapping
 from pathlib import Path
@@ -27,7 +28,7 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-_shipped_to: set[str] = set()
+_shipping = threading.Lock()
 
 
 def build_session(
@@ -43,17 +44,16 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python in tasks call this, so nothing has to be installed on the cluster.
     """
-    context = spark.sparkContext
-    if context.applicationId in _shipped_to:
-        return
     package = Path(__file__).parent
-    if package.is_dir():
+    bundle_name = f"{package.name}.zip"
+    with _shipping:
+        # A package that is not a folder was imported from a bundle that was submitted with the job.
+        if not package.is_dir() or any(file.endswith(f"/{bundle_name}") for file in spark.sparkContext.listFiles):
+            return
         bundle = io.BytesIO()
         with zipfile.ZipFile(bundle, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{storage.scratch_folder(spark, 'code')}/{package.name}.zip"
+        path = f"{storage.scratch_folder(spark, 'code', outlives_scope=True)}/{bundle_name}"
         storage.write_bytes(spark, path, bundle.getvalue())
-        context.addPyFile(path)
-    # A package that is not a folder was imported from a bundle that was submitted with the job.
-    _shipped_to.add(context.applicationId)
+        spark.sparkContext.addPyFile(path)

@@ -35,12 +35,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return qualified(spark, f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new shared folder that is removed when the application or ``scratch_scope`` ends."""
+def scratch_folder(spark: SparkSession, label: str, outlives_scope: bool = False) -> str:
+    """Make a new shared folder that is removed when the current ``scratch_scope`` ends, or else the application."""
     folder = new_folder(spark, label)
     make_folder(spark, folder)
     scope = _scope.get()
-    if scope is None:
+    if scope is None or outlives_scope:
         _remove_at_exit(spark, folder)
     else:
         scope.append(folder)
