@@ -110,12 +110,12 @@ def ranked(scores, k):
 
 def bm25(question, texts, k=5):
     bags = {passage_id: terms(text) for passage_id, text in texts.items()}
-    scores = {}
+    scores, total = {}, sum(map(len, bags.values()))
     for term in terms(question):
         holders = [passage_id for passage_id, bag in bags.items() if term in bag]
         for passage_id in holders:
             tf = bags[passage_id].count(term)
-            relative = len(bags[passage_id]) * len(bags) / sum(map(len, bags.values()))
+            relative = len(bags[passage_id]) * len(bags) / total
             idf = math.log(1 + (len(bags) - len(holders) + 0.5) / (len(holders) + 0.5))
             scores[passage_id] = scores.get(passage_id, 0) + idf * tf * 2.5 / (tf + 1.5 * (0.25 + 0.75 * relative))
     return ranked(scores, k)

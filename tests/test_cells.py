@@ -88,3 +88,21 @@ def test_approximate_search_widens_for_a_store_without_clusters(spark):
 def test_approximate_search_in_a_tiny_store(spark):
     passages, questions = table(spark, "passage", [[1.0, 0.0], [-1.0, 0.5]]), table(spark, "question", [[1.0, 1.0]])
     assert recall_of(approximate_nearest(questions, passages, 2), questions, passages, 2) == 1
+
+
+def test_a_saved_index_finds_most_shared_neighbours(spark, data_dir):
+    questions, passages = (read_table(spark, data_dir, name) for name in ("questions", "passages"))
+    assert recall_of(search.vector_index_search(spark, data_dir), questions, passages, 64) >= 0.85
+
+
+def test_a_search_reads_only_the_cells_that_it_probes(spark, folder):
+    corners = [[1.0, 0.0], [0.0, 1.0], [-1.0, 0.0], [0.0, -1.0]]
+    placed = tuples(search.organize_vectors(table(spark, "passage", corners), folder, 4, dimensions=2))
+    questions = table(spark, "question", [[0.9, 0.1], None])
+    assert len(tuples(search.search_organized(questions, folder, folder, n_probes=9))) == 4
+    # These cells are damaged on purpose: reading one would fail the search.
+    for _, far_cell, _ in placed[2:]:
+        for file in Path(folder, f"vectors/cell={far_cell}").glob("*.parquet"):
+            file.write_text("damaged")
+    hits = search.search_organized(questions, folder, folder, n_probes=2)
+    assert tuples(hits, "rank", "passage_id") == [(1, 0), (2, 1)]

@@ -51,6 +51,12 @@ def test_a_model_of_no_labels_still_gives_one(spark, folder):
     assert tuples(feedback.label_feedback(posts, folder, folder), "label") == [("POSITIVE",)] * 2
 
 
+def test_an_outside_classifier_can_take_the_models_place(spark, folder):
+    posts = posts_of(spark, [("fine", None), ("", None)])
+    labels = feedback.classify_feedback(posts, lambda: lambda texts: ["NEUTRAL"] * len(texts), folder)
+    assert tuples(labels) == [(0, True, "NEUTRAL"), (1, False, None)]
+
+
 def test_no_fold_sees_its_own_texts(spark):
     """Every text is a word of its own, so only a leak could do better than chance."""
     pairs = [(f"word{n}", ("POSITIVE", "NEGATIVE")[n % 2]) for n in range(200)] * 2

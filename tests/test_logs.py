@@ -1,5 +1,6 @@
 """App logs. The records, and the damage in them, are made up for the tests."""
 
+import os
 import shutil
 from datetime import date, timedelta
 from pathlib import Path
@@ -8,7 +9,7 @@ import pytest
 
 from tests.support import make, tuples, utc
 from vitrine.operators import logs
-from vitrine.plans.logs import archive_logs
+from vitrine.plans.logs import archive_logs, collect_logs
 from vitrine.sources.archive import read_archive
 
 MODIFIED = utc("2024-03-05 09:30")
@@ -97,3 +98,16 @@ def test_what_a_killed_write_left_behind_is_not_archived_twice(spark, folder, tm
     archive_logs(files, str(tmp_path / "finished"))
     shutil.copytree(tmp_path / "finished/archive", Path(folder, "archive/_temporary/0/task_1_0001_m_000000"))
     assert tuples(archive_logs(files, folder), "n_records") == [(1,)]
+
+
+def test_rotated_files_are_collected_under_lasting_ids(spark, tmp_path, folder):
+    for host in ("a", "b"):
+        (tmp_path / "logs" / host).mkdir(parents=True)
+        (tmp_path / "logs" / host / "my.app.log").write_text(record(2))
+        rotated = tmp_path / "logs" / host / "my.app.log.2024-03-01_01"
+        rotated.write_bytes(b"cut \xe2\x82")
+        os.utime(rotated, (0, MODIFIED.timestamp()))
+    collected = tuples(collect_logs(spark, str(tmp_path / "logs"), folder))
+    assert [row[1:] for row in collected] == [("my.app", rotated.name, MODIFIED, "cut \ufffd")] * 2
+    assert collected[0][0] != collected[1][0]
+    assert tuples(collect_logs(spark, str(tmp_path / "logs"), folder)) == collected

@@ -1,5 +1,7 @@
 """Every report that SQL can state, compared with that SQL on the shared tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import NO_BROADCAST, assert_matches_sql, session_settings
@@ -107,18 +109,31 @@ JOINING = {
     search.bm25_index,
     search.rag_prompts,
 }
+CASES = [
+    *(pytest.param((report, sql, {}), id=report.__name__) for report, sql in REPORTS),
+    *(
+        pytest.param((report, sql, NO_BROADCAST), id=f"{report.__name__} without broadcasts")
+        for report, sql in REPORTS
+        if report in JOINING
+    ),
+]
 
 
-def cases(reports):
-    return [pytest.param(report, sql, id=report.__name__) for report, sql in reports]
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The chosen cases by test id, run side by side since each small job leaves most cores idle."""
 
+    def compare(report, sql, settings):
+        session = spark.newSession()
+        with session_settings(session, settings):
+            assert_matches_sql(report(session, data_dir), sql, data_dir)
 
-@pytest.mark.parametrize(("report", "sql"), cases(REPORTS))
-def test_report_matches_sql(spark, data_dir, report, sql):
-    assert_matches_sql(report(spark, data_dir), sql, data_dir)
+    chosen = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.nodeid: pool.submit(compare, *item.callspec.params["case"]) for item in chosen}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("report", "sql"), cases(case for case in REPORTS if case[0] in JOINING))
-def test_report_matches_sql_when_no_table_is_small(spark, small_data_dir, report, sql):
-    with session_settings(spark, NO_BROADCAST):
-        assert_matches_sql(report(spark, small_data_dir), sql, small_data_dir)
+@pytest.mark.parametrize("case", CASES)
+def test_report_matches_sql(request, comparisons, case):
+    comparisons[request.node.nodeid].result()

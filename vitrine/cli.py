@@ -43,6 +43,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "publish-pickups": pickups.publish_dashboard,
     "export-selections": plots.export_selections,
     "link-histograms": plots.link_histograms,
+    "collect-uploads": uploads.collect_uploads,
     "load-cells": uploads.load_cells,
     "load-lowercased": uploads.load_lowercased,
     "combine-countries": uploads.combine_countries,
@@ -51,6 +52,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "run-review-app": feedback.run_review_app,
     "fit-sentiment": feedback.fit_sentiment,
     "label-feedback": feedback.label_feedback,
+    "classify-feedback": feedback.classify_feedback,
     "evaluate-sentiment": feedback.evaluate_sentiment,
     "register-names": launches.register_names,
     "resolve-connections": launches.resolve_connections,
@@ -58,6 +60,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "rebase-page-scripts": launches.rebase_page_scripts,
     "follow-runs": relay.follow_runs,
     "rotate-relay-logs": relay.rotate_relay_logs,
+    "collect-logs": logs.collect_logs,
     "archive-logs": logs.archive_logs,
     "complete-instructions": chat.complete_instructions,
     "replay-chats": chat.replay_chats,
@@ -66,6 +69,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "answer-questions": search.answer_questions,
     "embed-passages": search.embed_passages,
     "organize-vectors": search.organize_vectors,
+    "search-organized": search.search_organized,
     "export-documents": corpus.export_documents,
     "build-index": corpus.build_index,
     "answer-from-index": corpus.answer_from_index,

@@ -51,6 +51,12 @@ class Cells:
     centres: np.ndarray
     sizes: np.ndarray
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Cells:
+        """The cells that ``as_table`` listed."""
+        rows = table.toArrow().sort_by("cell")
+        return cls(unit_vectors(rows["anchor"]), unit_vectors(rows["centre"]), rows["n_vectors"].to_numpy())
+
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row per cell."""
         columns = {
@@ -98,18 +104,30 @@ def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
     return vectors.withColumn("_place", place("embedding")).select(*vectors.columns, "_place.*")
 
 
-def with_nearest_cells(vectors: DataFrame, cells: Cells, n_probes: int) -> DataFrame:
-    """Add ``cells``, the ``n_probes`` cells that are nearest to each vector."""
-    ship_package(vectors.sparkSession)
-    shared = vectors.sparkSession.sparkContext.broadcast(cells.anchors)
+def search_cells(questions: DataFrame, placed: DataFrame, cells: Cells, n_probes: int, k: int = 5) -> DataFrame:
+    """Each question's ``k`` nearest among the ``placed`` passages of its ``n_probes`` nearest cells.
+
+    If the passages are stored in a folder per cell, only the folders that are asked for are read.
+    """
+    n_cells, dimensions = cells.anchors.shape
+    if n_probes < 1:
+        raise ValueError(f"a search must probe at least one cell, not {n_probes}")
+    ship_package(questions.sparkSession)
+    shared = questions.sparkSession.sparkContext.broadcast(cells.anchors)
 
     @F.arrow_udf("array<int>")
     def probe(embeddings: pa.Array) -> pa.Array:
-        slabs = _cosine_slabs(unit_vectors(embeddings), shared.value)
-        nearest = [np.argpartition(-cosines, n_probes - 1)[:, :n_probes].astype(np.int32) for cosines in slabs]
+        slabs, last = _cosine_slabs(unit_vectors(embeddings), shared.value), min(n_probes, n_cells) - 1
+        nearest = [np.argpartition(-cosines, last)[:, :n_probes].astype(np.int32) for cosines in slabs]
         return as_lists(np.concatenate(nearest))
 
-    return vectors.withColumn("cells", probe("embedding"))
+    asked = spread(questions.where(has_direction(F.col("embedding"), dimensions)))
+    probing = stage(asked.select("question_id", "embedding", probe("embedding").alias("cells")), "probes")
+    by_cell = probing.withColumn("corpus_id", F.explode("cells"))
+    wanted = by_cell.agg(F.collect_set("corpus_id")).first()[0]
+    if len(wanted) <= n_cells // 2:
+        placed = placed.where(F.col("cell").isin(wanted))
+    return nearest_passages(by_cell, placed.withColumnRenamed("cell", "corpus_id"), dimensions, k)
 
 
 def approximate_nearest(
@@ -133,10 +151,7 @@ def approximate_nearest(
     # Of any number of equal vectors, only those with the lowest ids can be among the nearest.
     contenders = top_per_group(stored.withColumn("copy_of", F.xxhash64("embedding")), ["copy_of"], ["passage_id"], k)
     placed = stage(with_cell(contenders.select(stored.columns), cells), "cells")
-    n_probes = _probes_needed(asked, placed, cells, dimensions, k, recall)
-    probing = stage(with_nearest_cells(spread(asked), cells, n_probes), "probes")
-    by_cell = probing.withColumn("corpus_id", F.explode("cells")), placed.withColumnRenamed("cell", "corpus_id")
-    return nearest_passages(*by_cell, dimensions, k)
+    return search_cells(questions, placed, cells, _probes_needed(asked, placed, cells, dimensions, k, recall), k)
 
 
 def _probes_needed(asked: DataFrame, placed: DataFrame, cells: Cells, dimensions: int, k: int, recall: float) -> int:

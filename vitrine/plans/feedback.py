@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.prompts import render
 from vitrine.functions.text import combine, has_text
 from vitrine.functions.times import format_utc
+from vitrine.models import Classifier
+from vitrine.operators.inference import with_label
 from vitrine.operators.sentiment import SentimentModel, cross_validate
 from vitrine.operators.skew import spread
 from vitrine.sources import catalog
@@ -49,9 +53,12 @@ def fit_sentiment(posts: DataFrame, model_folder: str) -> None:
 
 def label_feedback(posts: DataFrame, model_folder: str, output_folder: str) -> DataFrame:
     """Label ``posts`` with a saved sentiment model. Replaces and returns the table ``labels``."""
-    labelled = SentimentModel.load(posts.sparkSession, model_folder).with_label(spread(posts))
-    labels = labelled.select("post_id", has_text(F.col("feedback")).alias("has_text"), "label")
-    return write_table(labels, output_folder, "labels")
+    return _write_labels(SentimentModel.load(posts.sparkSession, model_folder).with_label(spread(posts)), output_folder)
+
+
+def classify_feedback(posts: DataFrame, load_model: Callable[[], Classifier], output_folder: str) -> DataFrame:
+    """Label ``posts`` with a pretrained classifier of any kind. Replaces and returns the table ``labels``."""
+    return _write_labels(with_label(spread(posts), "label", F.col("feedback"), load_model), output_folder)
 
 
 def evaluate_sentiment(posts: DataFrame, output_folder: str, n_folds: int = 5) -> DataFrame:
@@ -125,5 +132,10 @@ def sentiment_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_sentiment(_posts(spark, data_dir), new_folder(spark, "sentiment-folds"))
 
 
+def _write_labels(labelled: DataFrame, output_folder: str) -> DataFrame:
+    labels = labelled.select("post_id", has_text(F.col("feedback")).alias("has_text"), "label")
+    return write_table(labels, output_folder, "labels")
+
+
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feedback_posts")

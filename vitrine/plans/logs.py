@@ -12,11 +12,28 @@ from vitrine.operators import logs
 from vitrine.operators.skew import join_lookup
 from vitrine.sources.archive import add_to_archive, read_archive
 from vitrine.sources.tables import read_table, write_table
+from vitrine.sources.text_files import read_text_files
 from vitrine.storage import new_folder, stage
 
 RECORD_KEY = ("file_id", "line_no")
 
 
+def collect_logs(spark: SparkSession, log_folder: str, output_folder: str) -> DataFrame:
+    """Load the rotated logs under a folder, named like ``app.log.2024-03-01_02``. Replaces and returns ``log_files``.
+
+    A file's id is a hash of its path and time, so collecting it again gives it the same one. The
+    files that apps are still writing to, named ``app.log``, are left for when they have been rotated.
+    """
+    files = read_text_files(spark, log_folder, "%.log.%").select(
+        F.xxhash64("path", "modified_at").alias("file_id"),
+        F.regexp_extract("file_name", r"(?s)(.*)\.log\.", 1).alias("app_name"),
+        "file_name",
+        "modified_at",
+        F.col("text").alias("content"),
+    )
+    return write_table(files, output_folder, "log_files")
+
+
 def archive_logs(
     files: DataFrame,
     output_folder: str,

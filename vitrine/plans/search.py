@@ -16,7 +16,7 @@ from vitrine.models.hashing import load_hashing_embedder
 from vitrine.models.quoting import load_quoting_model
 from vitrine.operators import reranking
 from vitrine.operators.bm25 import LexicalIndex
-from vitrine.operators.cells import approximate_nearest, fit_cells, with_cell
+from vitrine.operators.cells import Cells, approximate_nearest, fit_cells, search_cells, with_cell
 from vitrine.operators.inference import MODEL_ERROR, with_embedding, with_reply
 from vitrine.operators.nearest import nearest_passages
 from vitrine.operators.retrieval import Retriever
@@ -28,6 +28,7 @@ from vitrine.storage import exists, new_folder, stage
 DIMENSIONS = 64
 TEMPERATURE = 0.1
 QUESTIONS_PER_COMMIT = 10_000_000
+CELL_SCHEMA = "passage_id bigint, embedding array<float>, similarity double, cell int"
 
 
 def write_prompts(
@@ -114,6 +115,16 @@ def organize_vectors(
     return write_table(placed, output_folder, "vectors", folder_per=["cell"]).select("passage_id", "cell", "similarity")
 
 
+def search_organized(
+    questions: DataFrame, index_folder: str, output_folder: str, n_probes: int = 3, k: int = 5
+) -> DataFrame:
+    """Search the nearest cells of a store that ``organize_vectors`` saved. Replaces and returns ``hits``."""
+    spark = questions.sparkSession
+    cells = Cells.from_table(spark.read.parquet(f"{index_folder}/centres"))
+    placed = spark.read.schema(CELL_SCHEMA).parquet(f"{index_folder}/vectors")
+    return write_table(search_cells(questions, placed, cells, n_probes, k), output_folder, "hits")
+
+
 def bm25_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lexical index of every corpus, saved in a new folder and listed term by term."""
     return LexicalIndex.build(_passages(spark, data_dir), new_folder(spark, "lexical-index")).postings()
@@ -188,6 +199,13 @@ def vector_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return organize_vectors(_passages(spark, data_dir), new_folder(spark, "vector-cells"))
 
 
+def vector_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``organize_vectors``, then ``search_organized``, in a new folder."""
+    folder = new_folder(spark, "vector-cells")
+    organize_vectors(_passages(spark, data_dir), folder)
+    return search_organized(_questions(spark, data_dir), folder, folder)
+
+
 def _passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "passages")
 

@@ -8,13 +8,25 @@ from pyspark.sql import functions as F
 from vitrine.functions.numbers import parse_decimal, parse_integer
 from vitrine.operators import uploads as ops
 from vitrine.operators.scatter import DEFAULT_MARKER
-from vitrine.sources.tables import read_table, write_tables
+from vitrine.sources.tables import read_table, write_table, write_tables
+from vitrine.sources.text_files import read_text_files
 from vitrine.storage import new_folder, stage
 
 # A file with each of these columns exactly once is a country series.
 COUNTRY_COLUMNS = ("country", "year", "pop")
 
 
+def collect_uploads(spark: SparkSession, upload_folder: str, output_folder: str) -> DataFrame:
+    """Load the CSV files under a folder as the input of the other jobs. Replaces and returns ``csv_files``."""
+    files = read_text_files(spark, upload_folder, "%.csv").select(
+        F.xxhash64("path", "modified_at").alias("upload_id"),
+        "file_name",
+        F.col("modified_at").alias("uploaded_at"),
+        F.col("text").alias("content"),
+    )
+    return write_table(files, output_folder, "csv_files")
+
+
 def load_cells(files: DataFrame, output_folder: str) -> DataFrame:
     """Read CSV files of any schema into cells, and return those.
 

@@ -62,7 +62,8 @@ class QuestionPrompts(StreamJob):
         retriever = Retriever(passages, passages, self._index(passages), dimensions)
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            prompts = retriever.with_prompt(self._staged(batch), template)
+            asked = self._staged(batch)
+            prompts = retriever.narrowed_to(asked).with_prompt(asked, template)
             self._prompts.append(prompts.select("question_id", "asked_at", "n_passages", "prompt"), batch_id)
 
         return [self._each_batch(questions, "prompts", append)]
