@@ -7,7 +7,7 @@ from tests import brute_force
 from tests.support import NAN, make, records, tuples
 from vitrine.operators import cells
 from vitrine.operators.arrow_arrays import unit_rows
-from vitrine.operators.cells import approximate_nearest, fit_cells
+from vitrine.operators.cell_search import approximate_nearest
 from vitrine.plans import search
 from vitrine.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def test_opposite_vectors_leave_a_zero_centre(spark, folder):
     passages = table(spark, "passage", [[1.0, 2.0], [-1.0, -2.0]])
     assert tuples(search.organize_vectors(passages, folder, 1, dimensions=2)) == [(0, 0, 0.0), (1, 0, 0.0)]
     with pytest.raises(ValueError, match="number of cells"):
-        fit_cells(passages, 0)
+        cells.fit_cells(passages, 0)
 
 
 def test_approximate_search_finds_most_shared_neighbours(spark, data_dir):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +11,8 @@ import pyarrow.compute as pc
 # Scores are ranked at this many decimals, so that the order of a sum cannot decide a tie.
 SCORE_DECIMALS = 6
 
+_COSINES_PER_SLAB = 2**18
+
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to norm 1 in double precision. A zero row stays zero, so its cosines are 0."""
@@ -23,6 +27,13 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_rows(values.reshape(len(vectors), len(values) // max(len(vectors), 1)))
 
 
+def cosine_slabs(units: np.ndarray, others: np.ndarray) -> Iterator[np.ndarray]:
+    """The cosines between two sets of unit vectors, a few rows at a time so that they take little memory."""
+    step = max(64, _COSINES_PER_SLAB // len(others))
+    for first in range(0, len(units), step):
+        yield units[first : first + step] @ others.T
+
+
 def list_entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     """All elements of a column of lists, after the number of the row that each belongs to."""
     whole = lists.combine_chunks()

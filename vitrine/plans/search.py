@@ -16,7 +16,8 @@ from vitrine.models.hashing import load_hashing_embedder
 from vitrine.models.quoting import load_quoting_model
 from vitrine.operators import reranking
 from vitrine.operators.bm25 import LexicalIndex
-from vitrine.operators.cells import Cells, approximate_nearest, fit_cells, search_cells, with_cell
+from vitrine.operators.cell_search import approximate_nearest, search_cells
+from vitrine.operators.cells import Cells, fit_cells, with_cell
 from vitrine.operators.inference import MODEL_ERROR, with_embedding, with_reply
 from vitrine.operators.nearest import nearest_passages
 from vitrine.operators.retrieval import Retriever
