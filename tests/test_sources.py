@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import make, tuples
 from vitrine import storage
+from vitrine.operators.skew import fits_broadcast
 from vitrine.plans import corpus, pickups
 from vitrine.sources import catalog
 from vitrine.sources.csv_files import read_csv
@@ -62,6 +63,10 @@ def test_documents_survive_as_text_files(spark, tmp_path):
     assert tuples(corpus.load_documents(spark, str(folder))) == expected
 
 
+def test_a_folder_of_unknown_size_is_never_taken_to_be_small(spark, tmp_path):
+    assert not fits_broadcast(corpus.load_documents(spark, str(tmp_path)).select("doc_id"))
+
+
 def test_a_snapshot_replaces_rows_and_schema(spark):
     table = f"{catalog.new_database(spark)}.example"
     spark.createDataFrame([("old",)], "other string").write.saveAsTable(table)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
@@ -102,6 +103,8 @@ _READERS = {
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that ``arguments`` name, in ``spark`` or else in a new session."""
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("vitrine").setLevel(logging.INFO)
     spark = spark or build_session(f"vitrine {options['job']}")
     if options["job"] in BATCH_JOBS:
         job = BATCH_JOBS[options["job"]]

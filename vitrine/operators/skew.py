@@ -45,7 +45,7 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if rows.isStreaming or estimated_bytes(rows) > cores * _sql_settings(spark).filesMaxPartitionBytes():
         return rows
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
 
 
 def in_few_partitions(rows: DataFrame) -> DataFrame:

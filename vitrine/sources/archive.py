@@ -1,7 +1,8 @@
 """An append-only archive of log records with one folder per period.
 
 A record lies in ``day=<UTC date>/start=<UTC time as HHmmss>`` according to its ``period`` column.
-The period also stays in the files as an instant, so reading needs no time zone.
+The period also stays in the files as an instant, so reading needs no time zone. All runs on one
+archive must use the same period length.
 """
 
 from __future__ import annotations
@@ -23,17 +24,16 @@ def add_to_archive(records: DataFrame, path: str, key: Sequence[str]) -> None:
     """Append those ``records`` that the archive does not hold yet, creating it if it is missing.
 
     So a rerun, also after a failed write, adds no record twice, and a late record joins the earlier
-    ones of its period. Only the days that ``records`` touch are listed and searched. ``records`` are
+    ones of its period. Only the folders that ``records`` belong in are searched. ``records`` are
     read more than once, so stage them if they are costly.
     """
     spark, period = records.sparkSession, F.col("period")
-    start = F.replace(F.right(format_utc(period), F.lit(8)), F.lit(":"))
-    new = records.withColumns({"day": utc_date(period), "start": start})
-    stored_days = {folder.rpartition("=")[2]: folder for folder in storage.matching_paths(spark, f"{path}/day=*")}
-    if stored_days:
-        touched = {row.day for row in new.select(F.col("day").cast("string")).distinct().collect()}
-        folders = [folder for day, folder in stored_days.items() if day in touched]
-        held = spark.read.schema(records.schema).option("recursiveFileLookup", True).parquet(*folders)
+    time_of_day = F.replace(F.right(format_utc(period), F.lit(8)), F.lit(":"))
+    new = records.withColumns({"day": utc_date(period).cast("string"), "start": time_of_day})
+    if storage.exists(spark, path):
+        touched = (f"{path}/day={day}/start={start}" for day, start in new.select("day", "start").distinct().collect())
+        folders = [folder for folder in touched if storage.exists(spark, folder)]
+        held = spark.read.schema(records.schema).parquet(*folders)
         new = new.join(held, list(key), "left_anti").select(new.columns)
     # Ranges give a quiet period a single file and share a busy one among many tasks.
     append_files(new.repartitionByRange(parallelism(spark), "period", *key), path, folder_per=["day", "start"])

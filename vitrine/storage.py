@@ -5,6 +5,7 @@ Intermediate results are written under ``spark.checkpoint.dir``, so they outlive
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -13,6 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_log = logging.getLogger(__name__)
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -83,6 +85,7 @@ def claim_table(spark: SparkSession, folder: str, name: str) -> str:
         if exists(spark, path):
             raise FileExistsError(f"{path} was not written by a job, and will not be replaced")
         write_bytes(spark, mark, b"")
+    _log.info("writing %s", path)
     return path
 
 
