@@ -90,9 +90,10 @@ def test_approximate_search_in_a_tiny_store(spark):
     assert recall_of(approximate_nearest(questions, passages, 2), questions, passages, 2) == 1
 
 
-def test_a_saved_index_finds_most_shared_neighbours(spark, data_dir):
+def test_a_saved_index_finds_most_shared_neighbours(spark, data_dir, folder):
     questions, passages = (read_table(spark, data_dir, name) for name in ("questions", "passages"))
-    assert recall_of(search.vector_index_search(spark, data_dir), questions, passages, 64) >= 0.85
+    search.organize_vectors(passages, folder)
+    assert recall_of(search.search_organized(questions, folder, folder), questions, passages, 64) >= 0.85
 
 
 def test_a_search_reads_only_the_cells_that_it_probes(spark, folder):

@@ -119,7 +119,10 @@ def organize_vectors(
 def search_organized(
     questions: DataFrame, index_folder: str, output_folder: str, n_probes: int = 3, k: int = 5
 ) -> DataFrame:
-    """Search the nearest cells of a store that ``organize_vectors`` saved. Replaces and returns ``hits``."""
+    """Search the nearest cells of a store that ``organize_vectors`` saved. Replaces and returns ``hits``.
+
+    The search is approximate unless ``n_probes`` reaches the number of cells.
+    """
     spark = questions.sparkSession
     cells = Cells.from_table(spark.read.parquet(f"{index_folder}/centres"))
     placed = spark.read.schema(CELL_SCHEMA).parquet(f"{index_folder}/vectors")
@@ -200,13 +203,6 @@ def vector_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return organize_vectors(_passages(spark, data_dir), new_folder(spark, "vector-cells"))
 
 
-def vector_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``organize_vectors``, then ``search_organized``, in a new folder."""
-    folder = new_folder(spark, "vector-cells")
-    organize_vectors(_passages(spark, data_dir), folder)
-    return search_organized(_questions(spark, data_dir), folder, folder)
-
-
 def _passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "passages")
 
