@@ -26,14 +26,15 @@ DELAY_BLOCK_BITS = 18
 
 def sanitize_lines(lines: DataFrame, launches: DataFrame) -> DataFrame:
     """Each line once, cleaned for display. A run without a launch is taken to use the native client."""
-    return _cleaned(lines, _ssh_runs(launches)).select(lines.columns).distinct()
+    return _cleaned(lines.distinct(), _ssh_runs(launches), _hot_runs(lines)).select(lines.columns)
 
 
 def classify_lines(lines: DataFrame, launches: DataFrame) -> DataFrame:
     """For each sanitized line, whether it ``is_started`` and its ``failure``. It can be both."""
     line = F.col("line")
     flags = (relay_lines.is_started(line).alias("is_started"), relay_lines.failure(line).alias("failure"))
-    return _cleaned(lines, _ssh_runs(launches)).select("run_id", "seq", *flags).distinct()
+    # Repeats are dropped last here, when the text is gone and the rows are narrow.
+    return _cleaned(lines, _ssh_runs(launches), _hot_runs(lines)).select("run_id", "seq", *flags).distinct()
 
 
 def first_signals(line: Column) -> Column:
@@ -66,7 +67,7 @@ def run_signals(lines: DataFrame, launches: DataFrame) -> DataFrame:
     """``signal_columns`` for the runs that have any. Only lines with a status phrase leave the scan."""
     telling = lines.where(relay_lines.may_signal(F.col("line")))
     return (
-        _cleaned(telling, _ssh_runs(launches), hot=hot_keys(lines, ["run_id"]))
+        _cleaned(telling, _ssh_runs(launches), _hot_runs(lines))
         .groupBy("run_id")
         .agg(first_signals(F.col("line")).alias("signals"))
         .select("run_id", *signal_columns(F.col("signals")))
@@ -85,10 +86,9 @@ def lines_of_runs(lines: DataFrame, runs: DataFrame, how: str = "inner") -> Data
     With ``how="left"``, the lines of all other runs are kept too, as those of a native client.
     """
     return (
-        _cleaned(lines, runs.select("run_id", "mode", "url", "fatal_seq"), how)
+        _cleaned(lines.distinct(), runs.select("run_id", "mode", "url", "fatal_seq"), _hot_runs(lines), how)
         .where(F.col("fatal_seq").isNull() | (F.col("seq") <= F.col("fatal_seq")))
         .select(*lines.columns, F.col("seq").eqNullSafe(F.col("fatal_seq")).alias("is_fatal"))
-        .distinct()
     )
 
 
@@ -145,8 +145,12 @@ def _ssh_runs(launches: DataFrame) -> DataFrame:
     return with_public_name(launches.where(F.col("mode") == "ssh")).select("run_id", "mode", "url")
 
 
-def _cleaned(lines: DataFrame, runs: DataFrame, how: str = "left", hot: DataFrame | None = None) -> DataFrame:
-    """The displayable lines, repeats included, with the columns of their run."""
+def _hot_runs(lines: DataFrame) -> DataFrame:
+    return hot_keys(lines, ["run_id"])
+
+
+def _cleaned(lines: DataFrame, runs: DataFrame, hot: DataFrame, how: str = "left") -> DataFrame:
+    """The displayable lines, with the columns of their run."""
     line, is_ssh = F.col("line"), F.col("mode").eqNullSafe("ssh")
     cleaned = F.when(is_ssh, relay_lines.clean_ssh(line, F.col("url"))).otherwise(relay_lines.clean_native(line))
     return (
