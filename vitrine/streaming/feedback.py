@@ -29,15 +29,19 @@ class FeedbackAppend(StreamJob):
 
     def start(self, posts: DataFrame) -> list[StreamingQuery]:
         """Create the table unless it exists, and follow a stream of posts."""
-        ensure_table(self.spark, self.table, f"post_id bigint, {FEEDBACK_SCHEMA}", f"{self.folder}/feedback")
+        self._ensure_table()
         rows = posts.select("post_id", *feedback_columns())
         return [self._writer(rows, "feedback").toTable(self.table, format="parquet")]
 
     def read(self) -> DataFrame:
         """Every stored post."""
+        self._ensure_table()
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table)
 
+    def _ensure_table(self) -> None:
+        ensure_table(self.spark, self.table, f"post_id bigint, {FEEDBACK_SCHEMA}", f"{self.folder}/feedback")
+
 
 class FeedbackSentiment(StreamJob):
     """Appends each post's label to the table ``labels``, and keeps daily counts in ``totals``."""

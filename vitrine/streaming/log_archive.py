@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from vitrine.operators import logs
 from vitrine.sources.archive import add_to_archive, read_archive
+from vitrine.storage import make_folder
 from vitrine.streaming.sinks import StreamJob
 
 RECORD_SCHEMA = (
@@ -31,6 +32,7 @@ class LogArchive(StreamJob):
             records = logs.with_period(logs.parse_files(batch), period).select(self._schema.names)
             add_to_archive(self._staged(records), self._path, ["file_id", "line_no"])
 
+        make_folder(self.spark, self._path)
         return [self._each_batch(files, "archive", archive)]
 
     def read(self) -> DataFrame:
