@@ -3,19 +3,20 @@
 Besides its own weight, each term has a short vector, and two terms in one text add the inner product of theirs.
 So an insult and the mention of a group can count together for more, or less, than each does alone.
 
-A text's terms are its words and their first four and five letters, which cover inflected forms. Only their
-presence counts, so a long text does not dilute them.
+A text's terms are its words and their stems, which cover inflected forms. Their presence counts, so a long text
+does not dilute them. One that recurs throughout a text gives a second term, which tells abuse from a mention.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.texts import Words, as_binary, flat, grouped, letters, mixed, or_empty, per_slice
@@ -27,15 +28,19 @@ from vitrine.storage import scratch_scope, stage
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 20_000
-N_TERMS = 1024
+N_TERMS = 512
 N_FACTORS = 8
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
+# A term recurs if it occurs twice or more, and at least once in this many words.
+RECURRING_EVERY = 250
 
 _N_STEPS, _BATCH_ROWS, _RATE = 1200, 256, 0.1
 # What a weight and a factor of size 1 cost, in the log loss of all examples together.
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.5, 1.0
+_WEIGHT_PENALTY, _FACTOR_PENALTY = 4.0, 2.0
 # Texts with one label that agree in their lowest term hashes are near copies, and count once.
 _SKETCH_TERMS = 24
+# A term in this many examples may matter through its pairs alone.
+_COMMON_IN = 100
 
 
 @dataclass(frozen=True)
@@ -71,7 +76,7 @@ def fit_toxicity(
 ) -> FactorizationMachine:
     """Fit a model on at most ``max_examples`` labelled documents, which a hash of their ids picks.
 
-    Spark finds the ``n_terms`` terms that depend most on the label, by chi-square. Only one bit per example and
+    Spark finds the ``n_terms`` terms that depend most on the label, by the G-test. Only one bit per example and
     term is collected. With no factors, the model is a linear one.
 
     Labels other than 0 and 1 and null ids teach nothing, and of an id's conflicting labels 1 stands. A null text
@@ -115,27 +120,36 @@ def drop_toxic(
 
 
 def _telling_terms(examples: DataFrame, n_terms: int) -> np.ndarray:
-    n_all, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    n_with, n_toxic_with = F.count("*").cast("double"), F.sum("label").cast("double")
-    chi_square = F.try_divide((n_toxic_with * n_all - n_with * n_toxic) ** 2, n_with * (n_all - n_with))
+    """The terms with the largest gain in log likelihood. A rare one must also pass Schwarz's criterion."""
+    totals = examples.agg(F.count("*"), F.count_if(F.col("label") == 1), F.sum(F.size("terms")))
+    n_all, n_toxic, n_mentions = totals.first()
+
+    def likelihood(toxic: Column, n: Column) -> Column:
+        return sum(F.when(part > 0, part * F.log(part / n)).otherwise(0) for part in (toxic, n - toxic))
+
+    toxic, n = F.col("toxic"), F.col("n")
+    gain = likelihood(toxic, n) + likelihood(n_toxic - toxic, n_all - n) - likelihood(F.lit(n_toxic), F.lit(n_all))
     best = (
         examples.select("label", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(chi_square.alias("chi_square"), n_with.alias("n"))
-        .where(F.col("n") > 1)
-        .orderBy(F.desc("chi_square"), "term")
+        .agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
+        .withColumn("gain", gain)
+        .where((2 * F.col("gain") > math.log1p(n_mentions or 0)) | (n >= _COMMON_IN))
+        .orderBy(F.desc("gain"), "term")
         .limit(n_terms)
     )
     return np.array([row["term"] for row in best.collect()], dtype=np.int32)
 
 
 def _descend(terms: np.ndarray, packed: np.ndarray, labels: np.ndarray, n_factors: int) -> FactorizationMachine:
-    """Minimize the log loss with a lasso penalty, which leaves terms that were chosen by chance without a say."""
+    """Minimize the log loss with an adaptive lasso (Zou, 2006): the less a term tells alone, the dearer its weight."""
     random = np.random.default_rng(0)
     share = (labels.sum() + 0.1) / (len(labels) + 1)
     bias = np.array([np.log(share / (1 - share))], dtype=np.float32)
     weights = np.zeros(len(terms), dtype=np.float32)
     factors = random.normal(0, 0.1, (len(terms), n_factors)).astype(np.float32)
+    toxic_odds, clean_odds = (_log_odds(packed[labels == label], len(terms)) for label in (1, 0))
+    weight_costs = (_WEIGHT_PENALTY / (0.1 + (toxic_odds - clean_odds) ** 2)).astype(np.float32)
     descent = Adam([bias, weights, factors], _RATE, _N_STEPS)
     for step in range(_N_STEPS if len(terms) else 0):
         rows = random.integers(len(labels), size=_BATCH_ROWS)
@@ -148,12 +162,17 @@ def _descend(terms: np.ndarray, packed: np.ndarray, labels: np.ndarray, n_factor
         by_factor = present.T @ (sums * damped[:, None]) - factors * (damped @ present)[:, None]
         # Factors that are all zero have no gradient, so their penalty sets in once they have had time to grow.
         ramp = min(1.0, max(0.0, 4 * step / _N_STEPS - 0.5))
-        lasso = [0.0, _WEIGHT_PENALTY / len(labels), ramp * _FACTOR_PENALTY / len(labels)]
+        lasso = [0.0, weight_costs / len(labels), ramp * _FACTOR_PENALTY / len(labels)]
         descent.step([errors.sum(keepdims=True), errors @ present, by_factor], lasso)
     is_used = (weights != 0) | factors.any(axis=1)
     return FactorizationMachine(terms[is_used], bias, weights[is_used], factors[is_used])
 
 
+def _log_odds(packed: np.ndarray, n_terms: int) -> np.ndarray:
+    n_with = np.unpackbits(packed, axis=1, count=n_terms).sum(axis=0)
+    return np.log((n_with + 0.5) / (len(packed) - n_with + 0.5))
+
+
 def _pair_damping(n_present: np.ndarray) -> np.ndarray:
     """Pairs grow with the square of a text's terms, and would drown the weights in a long one."""
     return 1 / np.sqrt(np.maximum(n_present, 1))
@@ -163,43 +182,47 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def _term_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 31-bit hashes of the terms of each run of letters, after the ascending number of its word."""
+def _stem_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 30-bit hashes of each run of letters and of its stems, after the ascending number of its word."""
     codes, word = letters(words)
     edges = np.flatnonzero(np.diff(codes > 0)) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     firsts = np.cumsum(lengths) - lengths
     place = np.arange(lengths.sum()) - np.repeat(firsts, lengths)
     running = np.concatenate([np.zeros(1, np.uint64), mixed((place << 21 | codes[codes > 0]).view(np.uint64)).cumsum()])
-    spans = np.column_stack([lengths, *(np.minimum(lengths, stem) for stem in STEM_LENGTHS)])
-    sums = running[firsts[:, None] + spans] - running[firsts, None] + np.arange(spans.shape[1], dtype=np.uint64)
     run, kind = np.nonzero(lengths[:, None] >= (1, *STEM_LENGTHS))
-    return word[starts[run]], (mixed(sums[run, kind]) >> 33).astype(np.int32)
+    stem = np.array([0, *STEM_LENGTHS])[kind]
+    sums = running[firsts[run] + np.where(stem, stem, lengths[run])] - running[firsts[run]] + stem.view(np.uint64)
+    return word[starts[run]], (mixed(sums) >> 34).astype(np.int32)
 
 
-def _per_text(words: Words, word: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From 31-bit ``values`` of distinct words to the distinct pairs of a text and a value, in ascending order."""
-    lists = grouped(values, word, len(words.distinct))
+def _terms(words: Words, word: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending pairs of a text and its term: twice a hash, and that plus 1 as well if it recurs."""
+    lists = grouped(hashes, word, len(words.distinct))
     wanted = np.flatnonzero(lists.value_lengths().to_numpy()[words.numbers])
     found = lists.take(words.numbers[wanted])
     text = np.repeat(np.arange(len(words.offsets) - 1), np.diff(np.searchsorted(wanted, words.offsets)))
-    pairs = np.sort(text[found.value_parent_indices().to_numpy()] << 31 | found.flatten().to_numpy())
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    mentions = text[found.value_parent_indices().to_numpy()] << 31 | found.flatten().to_numpy() << 1
+    pairs, counts = np.unique(mentions, return_counts=True)
+    recurs = (counts > 1) & (counts * RECURRING_EVERY >= np.diff(words.offsets)[pairs >> 31])
+    pairs = np.sort(np.concatenate([pairs, pairs[recurs] + 1]))
     return pairs >> 31, (pairs & (2**31 - 1)).astype(np.int32)
 
 
 def _all_terms(texts: pa.Array) -> pa.ListArray:
     words = Words.of(pc.ascii_split_whitespace(texts))
-    text, term = _per_text(words, *_term_hashes(words.distinct))
+    text, term = _terms(words, *_stem_hashes(words.distinct))
     return grouped(term, text, len(texts))
 
 
 def _known_terms(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a text and the position in ``terms`` of one that it holds."""
     words = Words.of(pc.ascii_split_whitespace(texts))
-    word, hashes = _term_hashes(words.distinct)
-    position = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
-    return _per_text(words, word[position >= 0], position[position >= 0])
+    word, hashes = _stem_hashes(words.distinct)
+    is_known = np.asarray(pc.is_in(hashes, pa.array(terms >> 1)))
+    text, term = _terms(words, word[is_known], hashes[is_known])
+    position = pc.index_in(term, pa.array(terms)).fill_null(-1).to_numpy()
+    return text[position >= 0], position[position >= 0]
 
 
 def _packed_presence(texts: pa.Array, terms: np.ndarray) -> pa.BinaryArray:

@@ -15,7 +15,7 @@ class Adam:
         self._means = [np.zeros_like(parameter) for parameter in parameters]
         self._squares = [np.zeros_like(parameter) for parameter in parameters]
 
-    def step(self, gradients: Sequence[np.ndarray], lasso: Sequence[float] | None = None) -> None:
+    def step(self, gradients: Sequence[np.ndarray], lasso: Sequence[np.ndarray | float] = ()) -> None:
         """Move against ``gradients``, then shrink each parameter towards zero by its ``lasso`` penalty."""
         rate = self._rate * (1 - self._n_taken / self._n_steps)
         self._n_taken += 1
@@ -25,5 +25,5 @@ class Adam:
             square += 0.001 * (gradient * gradient - square)
             size = rate / (np.sqrt(square / (1 - 0.999**self._n_taken)) + 1e-8)
             parameter -= size * mean / (1 - 0.9**self._n_taken)
-            if penalty:
+            if lasso:
                 parameter -= np.clip(parameter, -size * penalty, size * penalty)
