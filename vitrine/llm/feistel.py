@@ -35,7 +35,8 @@ class Feistel:
 
                 def moved(seed: Column, symbol: Column, at: Column) -> Column:
                     shift = sign * F.shiftrightunsigned(F.xxhash64(seed, at), 2)
-                    return F.when((at + number) % 2 == 1, symbol).otherwise(F.pmod(symbol + shift, setting["radix"][at]))
+                    shifted = F.pmod(symbol + shift, setting["radix"][at])
+                    return F.when((at + number) % 2 == 1, symbol).otherwise(shifted)
 
                 return let(digest, lambda seed: F.transform(state, lambda symbol, at: moved(seed, symbol, at)))
 

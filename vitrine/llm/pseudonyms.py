@@ -25,7 +25,7 @@ _YEAR = r"(?:19|20)\d\d"
 LAYOUTS = {
     "email": r"[\p{L}\w.%+-]{1,64}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)",
-    "card": r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{4,5}|-\d{6}-\d{4,5})",
+    "card": r"\d{4}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{4,5}|-\d{6}-\d{4,5})",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
     "date": rf"{_YEAR}-\d\d-\d\d|{_YEAR}/\d\d/\d\d|\d\d?/\d\d?/{_YEAR}|\d\d?\.\d\d?\.{_YEAR}",
@@ -107,7 +107,7 @@ def _rewrite(docs: DataFrame, cipher: Feistel, day_first: bool, text: str) -> Da
 def _card(value: Column, cipher: Feistel) -> Column:
     def check_digit(payload: Column) -> Column:
         doubled = F.transform(F.reverse(payload), lambda digit, at: digit * (2 - at % 2))
-        return F.pmod(-_total(doubled, lambda total, term: total + F.when(term > 9, term - 9).otherwise(term)), F.lit(10))
+        return 9 * _total(doubled, lambda total, term: total + F.when(term > 9, term - 9).otherwise(term)) % 10
 
     def replace(digits: Column) -> Column:
         n_inner = F.size(digits) - 2
