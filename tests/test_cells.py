@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import NAN, make, records, tuples
+from tests.support import NAN, assert_same_rows, make, records, tuples
 from vitrine.operators import cells
 from vitrine.operators.arrow_arrays import unit_rows
 from vitrine.operators.cell_search import approximate_nearest
@@ -36,10 +36,7 @@ def recall_of(hits, questions, passages, dimensions):
     return n_hits / (min(5, len(stored)) * len(asked))
 
 
-@pytest.mark.parametrize("sample_size", [cells.MIN_SAMPLE, 100], ids=["all at once", "sample first"])
-def test_the_shared_store_settles_into_cells(spark, data_dir, folder, monkeypatch, sample_size):
-    monkeypatch.setattr(cells, "MIN_SAMPLE", sample_size)
-    monkeypatch.setattr(cells, "SAMPLE_PER_CELL", 1)
+def test_the_shared_store_settles_into_cells(spark, data_dir, folder):
     passages = read_table(spark, data_dir, "passages")
     placed = tuples(search.vector_index_cells(spark, data_dir))
     stored = directions(passages, "passage_id", 64)
@@ -65,6 +62,22 @@ def test_fewer_directions_than_cells(spark, folder):
     assert first[1:] == scaled[1:] and first[1] != other[1] and first[2] == other[2] == 1.0
 
 
+def test_a_flood_of_multiples_of_one_vector_leaves_no_cell_empty(spark, folder):
+    rng = np.random.default_rng(0)
+    multiples = np.arange(1, 5001)[:, None] * rng.normal(size=64)
+    passages = table(spark, "passage", [*multiples.tolist(), *rng.normal(size=(250, 64)).tolist()])
+    _, cell = zip(*tuples(search.organize_vectors(passages, folder), "passage_id", "cell"))
+    assert set(cell) == set(range(16)) and len(set(cell[:5000])) == 1
+
+
+def test_cells_that_have_not_settled_are_an_error(spark):
+    passages = table(spark, "passage", np.random.default_rng(0).normal(size=(2000, 8)).tolist())
+    with pytest.raises(RuntimeError, match="not settled"):
+        cells.fit_cells(passages, 16, max_passes=2)
+    with pytest.raises(ValueError, match="at most"):
+        cells.fit_cells(passages, 10**9)
+
+
 def test_opposite_vectors_leave_a_zero_centre(spark, folder):
     passages = table(spark, "passage", [[1.0, 2.0], [-1.0, -2.0]])
     assert tuples(search.organize_vectors(passages, folder, 1, dimensions=2)) == [(0, 0, 0.0), (1, 0, 0.0)]
@@ -85,6 +98,16 @@ def test_approximate_search_widens_for_a_store_without_clusters(spark):
     assert recall_of(approximate_nearest(questions, passages, 24), questions, passages, 24) >= 0.9
 
 
+def test_a_question_gets_the_same_hits_alone_and_all_of_them_at_full_reach(spark):
+    rng = np.random.default_rng(1)
+    passages = table(spark, "passage", rng.normal(size=(1500, 6)).tolist())
+    questions = table(spark, "question", rng.normal(size=(500, 6)).tolist())
+    among_others = tuples(approximate_nearest(questions, passages, 6, reach=0.1).where("question_id < 40"))
+    alone = tuples(approximate_nearest(questions.where("question_id < 40"), passages, 6, reach=0.1))
+    assert_same_rows(alone, among_others)
+    assert recall_of(approximate_nearest(questions, passages, 6, reach=1), questions, passages, 6) == 1
+
+
 def test_approximate_search_in_a_tiny_store(spark):
     passages, questions = table(spark, "passage", [[1.0, 0.0], [-1.0, 0.5]]), table(spark, "question", [[1.0, 1.0]])
     assert recall_of(approximate_nearest(questions, passages, 2), questions, passages, 2) == 1

@@ -3,26 +3,31 @@
 from __future__ import annotations
 
 import math
-from itertools import chain
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.vectors import has_direction
-from vitrine.operators.arrow_arrays import as_lists, cosine_slabs, unit_vectors
-from vitrine.operators.cells import MAX_CELLS, Cells, fit_cells, with_cell
+from vitrine.operators.arrow_arrays import SCORE_DECIMALS, as_lists, cosine_slabs, unit_vectors
+from vitrine.operators.cells import Cells, fit_cells, with_cell
 from vitrine.operators.nearest import nearest_passages
-from vitrine.operators.ordering import first_rows, top_per_group
-from vitrine.operators.skew import spread
+from vitrine.operators.ordering import top_per_group
 from vitrine.operators.tiles import in_one_corpus
 from vitrine.session import ship_package
 from vitrine.storage import stage
 
-# A store is cut into this many cells times the square root of its size.
+# By default, a store is cut into this many cells times the square root of its size.
 CELL_FACTOR = 4
-CALIBRATION_QUESTIONS = 400
+FIRST_PROBES = 3
+REACH = 0.35
+
+# From the cosines of some questions with all anchors, the anchors, and each question's score to beat,
+# to a matrix that says which cells each question probes.
+_Chooser = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def search_cells(questions: DataFrame, placed: DataFrame, cells: Cells, n_probes: int, k: int = 5) -> DataFrame:
@@ -30,37 +35,27 @@ def search_cells(questions: DataFrame, placed: DataFrame, cells: Cells, n_probes
 
     If the passages are stored in a folder per cell, only the folders that are asked for are read.
     """
-    n_cells, dimensions = cells.anchors.shape
     if n_probes < 1:
         raise ValueError(f"a search must probe at least one cell, not {n_probes}")
-    ship_package(questions.sparkSession)
-    shared = questions.sparkSession.sparkContext.broadcast(cells.anchors)
-
-    @F.arrow_udf("array<int>")
-    def probe(embeddings: pa.Array) -> pa.Array:
-        slabs, last = cosine_slabs(unit_vectors(embeddings), shared.value), min(n_probes, n_cells) - 1
-        nearest = [np.argpartition(-cosines, last)[:, :n_probes].astype(np.int32) for cosines in slabs]
-        return as_lists(np.concatenate(nearest))
-
-    asked = spread(questions.where(has_direction(F.col("embedding"), dimensions)))
-    probing = stage(asked.select("question_id", "embedding", probe("embedding").alias("cells")), "probes")
-    by_cell = probing.withColumn("corpus_id", F.explode("cells"))
-    wanted = by_cell.agg(F.collect_set("corpus_id")).first()[0]
-    if len(wanted) <= n_cells // 2:
-        placed = placed.where(F.col("cell").isin(wanted))
-    return nearest_passages(by_cell, placed.withColumnRenamed("cell", "corpus_id"), dimensions, k)
+    return _search(questions, F.lit(-1.0), lambda cosines, *_: _among_nearest(cosines, n_probes), placed, cells, k)
 
 
 def approximate_nearest(
-    questions: DataFrame, passages: DataFrame, dimensions: int, k: int = 5, recall: float = 0.93
+    questions: DataFrame,
+    passages: DataFrame,
+    dimensions: int,
+    k: int = 5,
+    reach: float = REACH,
+    n_cells: int | None = None,
 ) -> DataFrame:
-    """Each question's ``k`` nearest passages in the whole store, of which about ``recall`` are found.
+    """Each question's ``k`` nearest passages in the whole store, or nearly.
 
-    A question is compared exactly with the passages of its nearest cells. How many cells that takes
-    depends on the data, so it is measured first, by an exact search for a sample of the questions.
+    A question first searches its few nearest cells. Anything better than its ``k``-th hit lies within a cap around
+    it, so it then searches every cell whose border cuts the inner ``reach`` of that cap. A reach of 1 is exact. In
+    many dimensions, hardly any of a cap lies beyond a third. A question's hits do not depend on the other questions.
     """
-    if not 0 < recall <= 1:
-        raise ValueError(f"the recall must be above 0 and at most 1, not {recall}")
+    if not 0 <= reach <= 1:
+        raise ValueError(f"the reach must be from 0 to 1, not {reach}")
     takes_part = has_direction(F.col("embedding"), dimensions)
     asked = questions.where(takes_part).select("question_id", "embedding")
     stored = passages.where(takes_part).select("passage_id", "embedding")
@@ -68,27 +63,54 @@ def approximate_nearest(
     if not n_stored:
         return nearest_passages(in_one_corpus(asked), in_one_corpus(stored), dimensions, k)
 
-    cells = fit_cells(stored, min(MAX_CELLS, CELL_FACTOR * math.isqrt(n_stored)), rough=True)
+    cells = fit_cells(stored, n_cells or CELL_FACTOR * math.isqrt(n_stored))
     # Of any number of equal vectors, only those with the lowest ids can be among the nearest.
     contenders = top_per_group(stored.withColumn("copy_of", F.xxhash64("embedding")), ["copy_of"], ["passage_id"], k)
     placed = stage(with_cell(contenders.select(stored.columns), cells), "cells")
-    return search_cells(questions, placed, cells, _probes_needed(asked, placed, cells, dimensions, k, recall), k)
-
-
-def _probes_needed(asked: DataFrame, placed: DataFrame, cells: Cells, dimensions: int, k: int, recall: float) -> int:
-    """The fewest nearest cells per question that hold ``recall`` of a sample's true neighbours."""
-    shuffled = asked.withColumn("draw", F.xxhash64("question_id"))
-    sample = stage(first_rows(shuffled, "draw", CALIBRATION_QUESTIONS), "sample")
-    store = placed.withColumn("passage_id", F.struct("passage_id", "cell"))
-    neighbours = nearest_passages(in_one_corpus(sample), in_one_corpus(store), dimensions, k)
-    truth = neighbours.groupBy("question_id").agg(F.collect_list("passage_id.cell").alias("cells"))
-    found = truth.join(sample, "question_id").select("embedding", "cells").toArrow()
-    if not len(found):
-        return 1
-    with_anchors = chain.from_iterable(cosine_slabs(unit_vectors(found["embedding"]), cells.anchors))
-    needed = [
-        np.count_nonzero(cosines >= cosines[cell])
-        for cosines, true_cells in zip(with_anchors, found["cells"].to_pylist())
-        for cell in true_cells
-    ]
-    return int(np.quantile(needed, recall, method="higher"))
+    first = stage(search_cells(asked, placed, cells, FIRST_PROBES, k), "first-hits")
+
+    unsure = asked.join(first.where(F.col("rank") == k).select("question_id", "score"), "question_id", "left")
+    further = _search(unsure, F.coalesce("score", F.lit(-1.0)), partial(_within_reach, reach=reach), placed, cells, k)
+    order = [F.desc(F.round("score", SCORE_DECIMALS)), "passage_id"]
+    return top_per_group(first.unionByName(further), ["question_id"], order, k)
+
+
+def _search(
+    questions: DataFrame, to_beat: Column, choose: _Chooser, placed: DataFrame, cells: Cells, k: int
+) -> DataFrame:
+    n_cells, dimensions = cells.anchors.shape
+    ship_package(questions.sparkSession)
+    shared = questions.sparkSession.sparkContext.broadcast(cells.anchors)
+
+    @F.arrow_udf("array<int>")
+    def probe(embeddings: pa.Array, scores: pa.Array) -> pa.Array:
+        lists, waiting = [], scores.to_numpy()
+        for cosines in cosine_slabs(unit_vectors(embeddings), shared.value):
+            own, waiting = np.split(waiting, [len(cosines)])
+            numbers = np.broadcast_to(np.arange(n_cells, dtype=np.int32), cosines.shape)
+            lists.append(as_lists(numbers, choose(cosines, shared.value, own)))
+        return pa.concat_arrays(lists)
+
+    asked = questions.where(has_direction(F.col("embedding"), dimensions))
+    probing = stage(asked.select("question_id", "embedding", probe("embedding", to_beat).alias("cells")), "probes")
+    by_cell = probing.withColumn("corpus_id", F.explode("cells"))
+    wanted = by_cell.agg(F.collect_set("corpus_id")).first()[0]
+    if len(wanted) <= n_cells // 2:
+        placed = placed.where(F.col("cell").isin(wanted))
+    return nearest_passages(by_cell, placed.withColumnRenamed("cell", "corpus_id"), dimensions, k)
+
+
+def _among_nearest(cosines: np.ndarray, n_probes: int) -> np.ndarray:
+    # Rounding keeps the noise of a matrix product from deciding between cells, and ties go to the lower cell.
+    n_cells = cosines.shape[1]
+    nearness = np.rint(cosines * 10**SCORE_DECIMALS) * n_cells - np.arange(n_cells)
+    last = max(n_cells - n_probes, 0)
+    return nearness >= np.partition(nearness, last, axis=1)[:, [last]]
+
+
+def _within_reach(cosines: np.ndarray, anchors: np.ndarray, to_beat: np.ndarray, reach: float) -> np.ndarray:
+    """The cells not yet searched whose border with the question's own is near enough, by the sines of both angles."""
+    apart = np.sqrt(np.maximum(2 - 2 * anchors[cosines.argmax(axis=1)] @ anchors.T, 0))
+    radius = np.sqrt(1 - to_beat.clip(0, 1) ** 2)[:, None]
+    is_near = cosines.max(axis=1, keepdims=True) - cosines <= reach * radius * apart
+    return (is_near | (to_beat <= 0)[:, None]) & ~_among_nearest(cosines, FIRST_PROBES)

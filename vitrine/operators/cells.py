@@ -1,8 +1,8 @@
 """Cells of similar vectors, so that a search over the whole store reads only a few of them.
 
-Cells come from spherical k-means (Dhillon and Modha, 2001). Their centres are the only thing that is
-broadcast, and there are at most ``MAX_CELLS`` of them. Unlike MLlib's k-means, every step gives the
-same result however the vectors are partitioned: samples are taken by hash, and sums are of integers.
+Cells come from spherical k-means (Dhillon and Modha, 2001) over all vectors. Their centres are the only thing that
+is broadcast, and their size is checked. Unlike MLlib's k-means, every step gives the same result however the
+vectors are partitioned: seeds are taken by hash, and sums are of integers.
 """
 
 from __future__ import annotations
@@ -16,20 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.arrow_arrays import as_lists, cosine_slabs, unit_rows, unit_vectors
-from vitrine.operators.skew import in_few_partitions, spread
 from vitrine.session import ship_package
 from vitrine.storage import stage
 
-MAX_CELLS = 65_536
-MAX_PASSES = 100
-ROUGH_PASSES = 6
-SAMPLE_PER_CELL = 256
-MIN_SAMPLE = 200_000
+MAX_CENTRE_BYTES = 2**29
+MAX_PASSES = 200
 # Cells have settled when no more than this share of the vectors would rather be in another one.
 SETTLED_SHARE = 0.04
 
-_SPARE_SEEDS = 64
 _FIXED_POINT = 2.0**24
+# Cosines that differ by less are equal. That makes all multiples of a vector one direction, in spite of rounding.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -57,25 +54,31 @@ class Cells:
         return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
 
-def fit_cells(vectors: DataFrame, n_cells: int, rough: bool = False) -> Cells:
+def fit_cells(vectors: DataFrame, n_cells: int, max_passes: int = MAX_PASSES) -> Cells:
     """Group the rows' ``embedding``, which must all have a direction, until the cells have settled.
 
-    Cells are fitted to a sample first, so that a large store is read only a few times. ``rough``
-    cells get no more than a few passes over the sample. There are fewer than ``n_cells`` only if
-    there are fewer distinct vectors.
+    There are fewer than ``n_cells`` only if there are fewer directions. It is an error if the cells have not
+    settled after ``max_passes``, or if their centres would take more than ``MAX_CENTRE_BYTES``.
     """
-    if not 1 <= n_cells <= MAX_CELLS:
-        raise ValueError(f"the number of cells must be from 1 to {MAX_CELLS}, not {n_cells}")
-    embeddings = vectors.select("embedding")
-    n_distinct = embeddings.agg(F.approx_count_distinct(F.xxhash64("embedding"))).first()[0]
-    if not n_distinct:
+    if n_cells < 1:
+        raise ValueError(f"the number of cells must be at least 1, not {n_cells}")
+    ship_package(vectors.sparkSession)
+    embeddings = stage(vectors.select("embedding"), "embeddings")
+    first = embeddings.first()
+    if first is None:
         return Cells(np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0, dtype=np.int64))
+    if n_cells > (most := MAX_CENTRE_BYTES // (8 * len(first[0]))):
+        raise ValueError(f"the number of cells can be at most {most} for vectors of this length, not {n_cells}")
 
-    share = max(MIN_SAMPLE, SAMPLE_PER_CELL * n_cells) / n_distinct
-    sample = stage(spread(embeddings) if share >= 1 else _draw(embeddings, share), "sample")
-    seeds = _directions(_draw(sample, 2 * (n_cells + _SPARE_SEEDS) / n_distinct))
-    cells = _settle(sample, seeds[:n_cells], seeds, ROUGH_PASSES if rough else MAX_PASSES)
-    return cells if rough or share >= 1 else _settle(embeddings, cells.anchors, seeds, MAX_PASSES)
+    cells, _ = _assign_all(embeddings, _seeds(embeddings, n_cells))
+    for _ in range(max_passes - 1):
+        anchors = cells.centres[cells.sizes > 0]
+        refills = _seeds(embeddings, n_cells - len(anchors), anchors) if len(anchors) < n_cells else anchors[:0]
+        following, n_moved = _assign_all(embeddings, np.concatenate([anchors, refills]), cells)
+        if cells.sizes.all() and not len(refills) and n_moved <= SETTLED_SHARE * cells.sizes.sum():
+            return cells
+        cells = following
+    raise RuntimeError(f"the cells have not settled after {max_passes} passes")
 
 
 def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
@@ -88,46 +91,35 @@ def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
         anchors, centres = shared.value
         units = unit_vectors(embeddings)
         cell = _nearest(units, anchors)
-        return pa.StructArray.from_arrays([cell, np.einsum("ij,ij->i", units, centres[cell])], ["cell", "similarity"])
+        return pa.StructArray.from_arrays([cell, _cosines(units, centres[cell])], ["cell", "similarity"])
 
     return vectors.withColumn("_place", place("embedding")).select(*vectors.columns, "_place.*")
 
 
-def _draw(vectors: DataFrame, share: float) -> DataFrame:
-    """About ``share`` of the distinct vectors. A smaller draw is part of every larger one."""
-    draw = F.shiftrightunsigned(F.xxhash64("embedding"), 1)
-    return vectors.withColumn("draw", draw).where(F.col("draw") <= share * 2.0**63).dropDuplicates(["draw"])
-
-
-def _directions(drawn: DataFrame) -> np.ndarray:
-    """The distinct unit vectors of a small draw, in its random but repeatable order."""
-    units = unit_vectors(drawn.toArrow().sort_by("draw")["embedding"])
-    _, firsts = np.unique(units.round(6) + 0.0, axis=0, return_index=True)
-    return units[np.sort(firsts)]
-
-
-def _settle(vectors: DataFrame, anchors: np.ndarray, seeds: np.ndarray, max_passes: int) -> Cells:
-    cells, _ = _assign_all(vectors, anchors)
-    for _ in range(max_passes - 1):
-        following, n_moved = _assign_all(vectors, _with_empty_cells_moved(cells, seeds), cells.anchors)
-        if cells.sizes.all() and n_moved <= SETTLED_SHARE * cells.sizes.sum():
-            break
-        cells = following
-    return cells
-
+def _seeds(vectors: DataFrame, n_seeds: int, centres: np.ndarray | None = None) -> np.ndarray:
+    """Up to ``n_seeds`` distinct directions of the whole store: at random, or those that fit ``centres`` worst."""
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
-def _with_empty_cells_moved(cells: Cells, seeds: np.ndarray) -> np.ndarray:
-    """The centres, with each empty cell moved to one of the seeds that fit their own cells worst."""
-    centres, empty = cells.centres.copy(), np.flatnonzero(cells.sizes == 0)
-    if len(empty):
-        fit = np.concatenate([cosines.max(axis=1) for cosines in cosine_slabs(seeds, centres[cells.sizes > 0])])
-        centres[empty] = seeds[np.argsort(fit, kind="stable")[: len(empty)]]
-    return centres
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = shared.value
+        for batch in batches:
+            units = unit_vectors(batch["embedding"])
+            fit = np.zeros(len(units)) if taken is None else _cosines(units, taken[_nearest(units, taken)])
+            draw = np.rint(units * 1e4).astype(np.int64) @ np.random.default_rng(0).integers(2**63, size=units.shape[1])
+            order = np.lexsort((*units.T[::-1], draw, fit))
+            order = order[fit[order] < 1 - 10 * _ROUNDING]
+            best = order[np.sort(np.unique(draw[order], return_index=True)[1])[:n_seeds]]
+            yield pa.record_batch({"fit": fit[best], "draw": draw[best], "unit": as_lists(units[best])})
+
+    proposed = vectors.mapInArrow(propose, "fit double, draw bigint, unit array<double>")
+    distinct = proposed.groupBy("draw").agg(F.min(F.struct("fit", "unit")).alias("best"))
+    units = unit_vectors(distinct.orderBy("best.fit", "draw").limit(n_seeds).select("best.unit").toArrow()["unit"])
+    shared.destroy()
+    return units if centres is None else units.reshape(-1, centres.shape[1])
 
 
-def _assign_all(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray | None = None) -> tuple[Cells, int]:
-    """One pass: the cells that ``anchors`` make, and how many vectors the ``earlier`` anchors put elsewhere."""
-    ship_package(vectors.sparkSession)
+def _assign_all(vectors: DataFrame, anchors: np.ndarray, earlier: Cells | None = None) -> tuple[Cells, int]:
+    """One pass: the cells that ``anchors`` make, and how many vectors fit one better than their ``earlier`` centre."""
     shared = vectors.sparkSession.sparkContext.broadcast((anchors, earlier))
     # Per cell: the sum of its vectors, their number, and how many of them have moved in.
     shape = (len(anchors), anchors.shape[1] + 2)
@@ -138,13 +130,14 @@ def _assign_all(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray | N
         for batch in batches:
             units = unit_vectors(batch["embedding"])
             cell = _nearest(units, now)
-            has_moved = cell != (cell if before is None else _nearest(units, before))
+            left = now[cell] if before is None else before.centres[_nearest(units, before.anchors)]
+            has_moved = _cosines(units, now[cell] - left) > _ROUNDING
             figures = np.column_stack([np.rint(units * _FIXED_POINT), np.ones(len(units)), has_moved])
             np.add.at(totals, cell, figures.astype(np.int64))
         slots = np.flatnonzero(totals)
         yield pa.record_batch([slots, totals.ravel()[slots]], ["slot", "total"])
 
-    tallies = in_few_partitions(vectors.select("embedding")).mapInArrow(tally, "slot bigint, total bigint")
+    tallies = vectors.mapInArrow(tally, "slot bigint, total bigint")
     merged = tallies.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
     shared.destroy()
     totals = np.zeros(shape, dtype=np.int64)
@@ -153,4 +146,10 @@ def _assign_all(vectors: DataFrame, anchors: np.ndarray, earlier: np.ndarray | N
 
 
 def _nearest(units: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    return np.concatenate([cosines.argmax(axis=1) for cosines in cosine_slabs(units, anchors)]).astype(np.int32)
+    slabs = cosine_slabs(units, anchors)
+    firsts = [(cosines >= cosines.max(axis=1, keepdims=True) - _ROUNDING).argmax(axis=1) for cosines in slabs]
+    return np.concatenate(firsts).astype(np.int32)
+
+
+def _cosines(units: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", units, others)
