@@ -22,14 +22,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def tables_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
+@pytest.fixture(scope="session")
+def small_data_dir():
+    return tables_folder("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return tables_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def large_data_dir():
+    return tables_folder("sf0.1")
 
 
 @pytest.fixture

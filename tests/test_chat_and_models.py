@@ -50,6 +50,14 @@ def test_a_history_starts_at_the_last_reset(turns):
     ]
 
 
+@pytest.mark.parametrize(("rows_of", "per_turn"), [(chat.histories, 1), (inference.replay_sessions, 2)])
+def test_the_rows_of_one_long_session_are_made_by_many_tasks(spark, rows_of, per_turn):
+    session = make(spark, "chat_turns", [{"conv_id": 1, "turn": n, "role": "user", "text": "a"} for n in range(640)])
+    rows = tuples(rows_of(session), "turn", F.size("messages"), F.spark_partition_id())
+    assert [row[:2] for row in rows] == [(n, 2 + per_turn * n) for n in range(640)]
+    assert len({task for _, _, task in rows}) > 3
+
+
 def test_sessions_are_measured_over_all_roles(turns):
     assert tuples(chat.summarize_sessions(turns))[:2] == [
         (1, 1, 0, 4, 2, 11, utc("2024-03-17"), utc("2024-03-20")),
@@ -106,6 +114,23 @@ def test_a_failing_prompt_does_not_stop_the_others(turns, folder):
     assert [row[3] is None for row in replies] == [False, True, True, False, False, False]
 
 
+def test_an_outage_is_waited_out_or_fails_the_job(spark):
+    def loader(n_refusals):
+        refusals = iter(range(n_refusals))
+
+        def generate(prompts):
+            if next(refusals, None) is not None:
+                raise RuntimeError("made-up client error") from ConnectionRefusedError()
+            return [str(len(prompts))] * len(prompts)
+
+        return lambda: generate
+
+    prompts = spark.range(20, numPartitions=1).withColumn("prompt", F.lit("hello"))
+    assert tuples(inference.with_reply(prompts, "reply", "prompt", loader(1)), "reply") == [("20",)] * 20
+    with pytest.raises(Exception, match="made-up client error"):
+        inference.with_reply(prompts, "reply", "prompt", loader(99)).collect()
+
+
 def test_the_shared_instructions_are_all_completed(spark, data_dir):
     prompts = tuples(jobs.render_prompts(spark, data_dir))
     model = load_quoting_model()

@@ -6,17 +6,19 @@ once. A conversation may be of any length. A session is gathered only where a re
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.prompts import SYSTEM_MESSAGE, after_system, message
 from vitrine.operators.ordering import with_running_total
+from vitrine.operators.skew import parallelism
 
 DIALOGUE_ROLES = ("user", "assistant")
+TURNS_PER_BLOCK = 64
 
 
 def each_turn_once(turns: DataFrame) -> DataFrame:
-    """``turns`` without repeats, and with an unreported ``is_reset`` as false. Works on a stream too."""
+    """``turns`` without repeats, and with an unreported ``is_reset`` as false."""
     return turns.dropDuplicates(["conv_id", "turn"]).fillna(False, ["is_reset"])
 
 
@@ -38,14 +40,37 @@ def turn_message() -> Column:
 
 def histories(turns: DataFrame, system: str = SYSTEM_MESSAGE) -> DataFrame:
     """For each user turn, the system message and the session's dialogue up to and including it."""
-    in_order = Window.partitionBy("conv_id", "session_no").orderBy("turn")
-    so_far = F.collect_list(turn_message()).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    return (
+
+    def if_user_turn(said: Column, at: Column) -> Column:
+        is_user = said["message"]["role"] == "user"
+        return F.when(is_user, F.struct(said["turn"].alias("turn"), (at + 2).alias("n_messages")))
+
+    sessions = (
         with_session_no(turns)
         .where(is_dialogue())
-        .withColumn("messages", after_system(so_far, system))
-        .where(F.col("role") == "user")
-        .select("conv_id", "turn", "session_no", F.size("messages").alias("n_messages"), "messages")
+        .groupBy("conv_id", "session_no")
+        .agg(F.sort_array(F.collect_list(F.struct("turn", turn_message().alias("message")))).alias("said"))
+    )
+    user_turns = F.array_compact(F.transform("said", if_user_turn))
+    rows = by_user_turn(sessions, after_system(F.col("said.message"), system), user_turns)
+    return rows.select("conv_id", "turn", "session_no", "n_messages", "messages")
+
+
+def by_user_turn(sessions: DataFrame, dialogue: Column, user_turns: Column) -> DataFrame:
+    """A row for each of a session's ``user_turns``, whose ``messages`` are the first ``n_messages`` of its dialogue.
+
+    These rows grow with the square of a session's length. So the turns are dealt out in blocks, each with one copy
+    of the dialogue so far, and all tasks share the making of a long session's rows.
+    """
+    session, turns = ("conv_id", "session_no"), F.col("turns")
+    return (
+        sessions.select(*session, F.inline(F.array(F.struct(dialogue.alias("dialogue"), user_turns.alias("turns")))))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.size(turns), F.lit(TURNS_PER_BLOCK))))
+        .withColumn("turns", F.slice(turns, F.col("block") + 1, TURNS_PER_BLOCK))
+        .withColumn("dialogue", F.slice("dialogue", 1, F.array_max("turns.n_messages")))
+        .repartition(parallelism(sessions.sparkSession), *session, "block")
+        .select(*session, "dialogue", F.inline(turns))
+        .withColumn("messages", F.slice("dialogue", 1, F.col("n_messages")))
     )
 
 

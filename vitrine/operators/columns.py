@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.ordering import with_running_total
-from vitrine.operators.skew import in_few_partitions
+from vitrine.operators.skew import parallelism
 
 # A sketch of 2**15 registers has a standard error of about 0.6%.
 SKETCH_BITS = 15
@@ -40,17 +41,26 @@ def distinct_in_order(rows: DataFrame, keys: Sequence[str], value: str, position
 
 
 def estimate_distinct(rows: DataFrame) -> DataFrame:
-    """Per column, the exact ``n_nulls`` and an estimate of ``n_distinct``, from one pass over ``rows``."""
+    """Per column, the exact ``n_nulls`` and an estimate of ``n_distinct``, from one pass over ``rows``.
 
-    def profile(name: str) -> Column:
+    The sketches of the scan's splits are merged in two levels, so no task receives them all.
+    """
+
+    def partial_profile(name: str) -> Column:
         value = column(name)
         # Hashing lets the sketch take any type, and makes all NaNs one value and both zeros one.
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+        return F.struct(F.count_if(value.isNull()).alias("n_nulls"), sketch.alias("sketch"))
+
+    def profile(at: int, name: str) -> Column:
+        part = F.col("parts")[at]
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count_if(value.isNull()).alias("n_nulls"),
-            F.hll_sketch_estimate(sketch).alias("n_distinct"),
+            F.coalesce(F.sum(part["n_nulls"]), F.lit(0)).alias("n_nulls"),
+            F.hll_sketch_estimate(F.hll_union_agg(part["sketch"])).alias("n_distinct"),
         )
 
-    profiles = in_few_partitions(rows).agg(F.array(*map(profile, rows.columns)).alias("columns"))
+    lane = F.spark_partition_id() % parallelism(rows.sparkSession)
+    lanes = rows.groupBy(lane).agg(F.array(*map(partial_profile, rows.columns)).alias("parts"))
+    profiles = lanes.agg(F.array(*starmap(profile, enumerate(rows.columns))).alias("columns"))
     return profiles.select(F.inline("columns"))

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.skew import in_few_partitions
-
 BLOCK_BITS = 12
 
 
@@ -27,10 +25,17 @@ def top_per_group(
 
 
 def first_rows(rows: DataFrame, order: str, n: int) -> DataFrame:
-    """The ``n`` rows with the lowest values of ``order``, merged from each partition's own first ``n``."""
+    """The ``n`` rows with the lowest values of ``order``.
+
+    Merging the first ``n`` of every split in one task would grow with the table. So ``order`` alone is first hashed
+    into lanes: the ``n``-th lowest of their minima bounds the result, and few rows beside it pass that bound.
+    """
     if n < 0:
         raise ValueError(f"the number of rows cannot be {n}")
-    return in_few_partitions(rows).orderBy(order).limit(n)
+    minima = rows.groupBy(F.pmod(F.xxhash64(order), F.lit(2 * n + 1))).agg(F.min(order).alias("lowest"))
+    lowest = minima.select("lowest").dropna().orderBy("lowest").limit(n)
+    bound = lowest.agg(F.when(F.count("*") == n, F.max("lowest"))).scalar()
+    return rows.where(F.coalesce(F.col(order) <= bound, F.lit(True))).orderBy(order).limit(n)
 
 
 def numbered_head(rows: DataFrame, order: str, n: int) -> DataFrame:

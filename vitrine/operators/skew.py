@@ -48,14 +48,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
 
 
-def in_few_partitions(rows: DataFrame) -> DataFrame:
-    """``rows`` in no more partitions than a shuffle would have, however many files they come from.
-
-    Meant for steps that send a partial result of fixed size from every partition to be merged.
-    """
-    return rows.coalesce(parallelism(rows.sparkSession))
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
     """The keys that are worth splitting, each with its number of shards, ``n_shards``.
 
