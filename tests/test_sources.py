@@ -3,13 +3,15 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import make, tuples
+from tests.support import make, session_settings, tuples
 from vitrine import storage
 from vitrine.operators.skew import fits_broadcast
-from vitrine.plans import corpus, pickups
-from vitrine.sources import catalog
+from vitrine.plans import corpus, feedback, pickups
+from vitrine.sources import catalog, text_files
 from vitrine.sources.csv_files import read_csv
 from vitrine.sources.tables import write_table
 
@@ -44,6 +46,29 @@ def test_the_dashboard_refuses_an_hour_that_does_not_exist(spark, exports, folde
     assert not Path(folder).exists()
 
 
+@pytest.mark.parametrize("broken_at", [[10], [10, 500]])
+@pytest.mark.parametrize("broken", ['{},3/1/2024 5:00:00,1,1,"open', '{},"3/1/2024 5:00:00,1,1,D'])
+def test_an_unclosed_quote_loses_no_row(spark, tmp_path, folder, broken, broken_at):
+    # These records are damaged on purpose.
+    lines = [(broken if n in broken_at else "{},3/1/2024 5:00:00,1,1,D").format(n) for n in range(1000)]
+    (tmp_path / "export.csv").write_text(HEADER + "\n".join(lines))
+    with pytest.raises(Exception, match="export.csv"):
+        pickups.publish_dashboard(spark, str(tmp_path / "export.csv"), folder)
+
+    chart = pickups.publish_dashboard(spark, str(tmp_path / "export.csv"), folder, multi_line=False)
+    set_aside = tuples(spark.read.parquet(f"{folder}/quarantine"), "broken_record")
+    assert sum(n for (n,) in tuples(chart, "n_pickups")) + len(set_aside) == 1000
+    assert {line for (line,) in set_aside} <= {lines[n] for n in broken_at}
+
+
+def test_a_plain_file_without_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(HEADER + '1,,1,1,"a, ""b"""\n' * 5000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        rows = read_csv(spark, str(tmp_path), pickups.EXPORT_SCHEMA)
+        found = tuples(rows, "Base", F.spark_partition_id())
+    assert len(found) == 5000 and {base for base, _ in found} == {'a, "b"'} and len(set(found)) > 4
+
+
 def test_csv_headers_are_checked_and_types_can_be_inferred(spark, exports):
     assert [kind for _, kind in read_csv(spark, str(exports)).dtypes] == ["int", "string", "double", "int", "string"]
     (exports / "swapped.csv").write_text("Pickup_Id,Date/Time,Lon,Lat,Base\n5,,1,2,D\n")
@@ -63,6 +88,14 @@ def test_documents_survive_as_text_files(spark, tmp_path):
     assert tuples(corpus.load_documents(spark, str(folder))) == expected
 
 
+def test_the_listing_of_a_flat_folder_is_passed_on_in_pieces(tmp_path):
+    for number in range(600):
+        (tmp_path / f"{number}.txt").touch()
+    folder = pa.record_batch({"path": [str(tmp_path)], "is_file": [False], "modified_at": [None]})
+    sizes = [len(piece) for piece in text_files.list_entries([folder], f"file:{tmp_path}", recursive=False)]
+    assert sum(sizes) == 600 and max(sizes) == text_files.FILES_PER_BATCH
+
+
 def test_a_folder_of_unknown_size_is_never_taken_to_be_small(spark, tmp_path):
     assert not fits_broadcast(corpus.load_documents(spark, str(tmp_path)).select("doc_id"))
 
@@ -74,6 +107,32 @@ def test_a_snapshot_replaces_rows_and_schema(spark):
     assert tuples(catalog.snapshot_table(spark.range(9, 0, -1), table, "id", 2)) == [(1,), (2,)]
 
 
+def test_a_table_outlives_a_failed_replacement_and_can_replace_itself(spark):
+    table = f"{catalog.new_database(spark)}.example"
+    catalog.replace_table(spark.range(5), table)
+    with pytest.raises(Exception, match="made-up failure"):
+        catalog.replace_table(spark.range(3).where(F.raise_error("made-up failure").isNull()), table)
+    assert spark.table(table).count() == 5
+    assert tuples(catalog.snapshot_table(spark.table(table), table, "id", 2)) == [(0,), (1,)]
+
+
+def test_a_table_over_somebody_elses_folder_is_not_replaced(spark):
+    database = catalog.new_database(spark)
+    location = f"{spark.catalog.getDatabase(database).locationUri}/theirs"
+    spark.range(5).write.parquet(location)
+    catalog.register_table(spark, f"{database}.theirs", location)
+    with pytest.raises(FileExistsError):
+        catalog.replace_table(spark.range(1), f"{database}.theirs")
+    assert spark.table(f"{database}.theirs").count() == 5
+
+
+def test_a_scan_by_name_gives_every_row_and_column(spark, tmp_path):
+    rows = [{"pickup_id": 1, "date_time": " soon", "lat": 1.5, "base": ""}] * 2 + [{"pickup_id": 2**40}]
+    make(spark, "pickups", rows).write.parquet(f"{tmp_path}/pickups.parquet")
+    expected = [(1, " soon", 1.5, None, "")] * 2 + [(2**40, None, None, None, None)]
+    assert tuples(feedback.table_scan(spark, str(tmp_path))) == expected
+
+
 def test_rows_are_appended_by_column_name(spark):
     table = f"{catalog.new_database(spark)}.pairs"
     catalog.ensure_table(spark, table, "a string, b string")

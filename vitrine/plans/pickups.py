@@ -9,7 +9,7 @@ from vitrine.operators.columns import estimate_distinct, lowercase_columns
 from vitrine.operators.histograms import count_by_hour, in_hour
 from vitrine.operators.ordering import numbered_head
 from vitrine.operators.pickups import is_mappable, map_cells, with_time, without_time
-from vitrine.sources.csv_files import read_csv
+from vitrine.sources.csv_files import BROKEN_RECORD, read_csv
 from vitrine.sources.tables import read_table, write_tables
 from vitrine.storage import stage
 
@@ -21,15 +21,16 @@ _TYPED = ("pickup_id", "ts", "lat", "lon", "base")
 
 
 def publish_dashboard(
-    spark: SparkSession, input_folder: str, output_folder: str, hour: int = DEFAULT_HOUR
+    spark: SparkSession, input_folder: str, output_folder: str, hour: int = DEFAULT_HOUR, multi_line: bool | None = None
 ) -> DataFrame:
     """Load CSV exports of pickups, plain or gzip, and publish the dashboard. Returns the chart.
 
     Replaces the tables ``pickups`` (typed), ``quarantine`` (rows without a readable time), ``map``
-    (the mappable pickups of ``hour``) and ``by_hour`` (the chart).
+    (the mappable pickups of ``hour``) and ``by_hour`` (the chart). A file with an unclosed quote fails
+    the job, unless ``multi_line`` is false: then every line is a record, which is counted or quarantined.
     """
     is_in_hour = in_hour(F.col("ts"), hour)
-    exported = lowercase_columns(read_csv(spark, input_folder, EXPORT_SCHEMA))
+    exported = lowercase_columns(read_csv(spark, input_folder, f"{EXPORT_SCHEMA}, {BROKEN_RECORD} string", multi_line))
     timed = stage(with_time(exported.withColumnRenamed("date/time", "date_time")), "pickups")
     typed = timed.where(F.col("ts").isNotNull()).select(*_TYPED)
     by_hour = count_by_hour(typed, "ts", n_mappable=is_mappable()).withColumnRenamed("n", "n_pickups")

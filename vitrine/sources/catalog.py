@@ -47,10 +47,19 @@ def register_table(spark: SparkSession, table: str, path: str) -> DataFrame:
 
 
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
-    """Create ``table`` from ``rows``, in place of whatever rows and schema it had, and read it."""
+    """Create ``table`` from ``rows``, in place of whatever rows and schema it had, and read it.
+
+    The old table stays until the new rows are all computed, so they may come from it, and a failing source or a
+    folder that belongs to somebody else costs nothing.
+    """
     spark = rows.sparkSession
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args={"table": table})
-    rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=_default_path(spark, table))
+    # The folder of a managed table is the catalog's, and goes with the table.
+    if not (spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED"):
+        _default_path(spark, table)
+    with storage.scratch_scope(spark):
+        computed = storage.stage(rows, "replacement")
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args={"table": table})
+        computed.write.saveAsTable(table, format="parquet", mode="overwrite", path=_default_path(spark, table))
     return spark.table(table)
 
 

@@ -13,16 +13,26 @@ from vitrine.storage import claim_table
 
 # A file with quoted line breaks cannot be split among tasks, so no single file may grow large.
 RECORDS_PER_FILE = 2_000_000
+BROKEN_RECORD = "broken_record"
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: object
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    multi_line: bool | None = None,
+    **options: object,
 ) -> DataFrame:
     """Read RFC 4180 files with a header. Without ``schema``, types are inferred in an extra pass.
 
-    With a schema, a file whose header names other columns fails the read instead of being read by
-    position.
+    With a schema, a file whose header names other columns fails the read instead of being read by position. So does
+    a record that does not fit, unless the schema has the text column ``BROKEN_RECORD`` to take it.
+
+    Plain files are split among tasks unless they are ``multi_line``, with line breaks inside quotes. If that is not
+    given, a pass over their lines finds out, and refuses a file in which an open quote would swallow records.
     """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    multi_line = _has_quoted_line_breaks(spark, path) if multi_line is None else multi_line
     return spark.read.options(**options).csv(
         path,
         schema=schema,
@@ -30,7 +40,10 @@ def read_csv(
         enforceSchema=False,
         header=True,
         escape='"',
-        multiLine=True,
+        multiLine=multi_line,
+        mode="PERMISSIVE" if schema and BROKEN_RECORD in schema.names else "FAILFAST",
+        columnNameOfCorruptRecord=BROKEN_RECORD,
+        unescapedQuoteHandling="RAISE_ERROR" if multi_line else None,
     )
 
 
@@ -54,7 +67,17 @@ def write_csv(
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    return read_csv(rows.sparkSession, path, rows.schema).select([column(name) for name in rows.columns])
+    return read_csv(rows.sparkSession, path, rows.schema, multi_line=True).select(*map(column, rows.columns))
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line has an odd number of quotes. Such lines must come in pairs within each file."""
+    odd_lines = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    files = odd_lines.groupBy(F.col("_metadata.file_path").alias("file")).count()
+    n_files, unclosed = files.agg(F.count("*"), F.min(F.when(F.col("count") % 2 == 1, F.col("file")))).first()
+    if unclosed:
+        raise ValueError(f"{unclosed} has an unclosed quote; without multi_line, it spoils only its own line")
+    return n_files > 0
 
 
 def _exported(field: StructField) -> Column:

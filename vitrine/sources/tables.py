@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import secrets
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.storage import claim_table
 
@@ -42,6 +44,10 @@ SCHEMAS = {
         "question_id bigint, corpus_id bigint, asked_at timestamp, text string, embedding array<float>"
     ),
     "chat_turns": "conv_id bigint, turn bigint, sent_at timestamp, role string, text string, is_reset boolean",
+    "served_files": (
+        "served_id bigint, run_id bigint, served_at timestamp, base_path string, path string, "
+        "content_type string, content string"
+    ),
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
@@ -74,12 +80,22 @@ def append_files(rows: DataFrame, path: str, folder_per: Sequence[str]) -> None:
     rows.write.options(**own_staging).partitionBy(*folder_per).mode("append").parquet(path)
 
 
-def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def write_tables(folder: str, tables: Mapping[str, DataFrame], folder_per: Sequence[str] = ()) -> dict[str, DataFrame]:
     """``write_table`` for several tables side by side, so that small ones do not leave cores idle."""
     spark = next(iter(tables.values())).sparkSession
     with ThreadPoolExecutor(len(tables)) as pool:
         writes = {
-            name: pool.submit(inheritable_thread_target(spark)(write_table), rows, folder, name)
+            name: pool.submit(inheritable_thread_target(spark)(write_table), rows, folder, name, folder_per)
             for name, rows in tables.items()
         }
         return {name: write.result() for name, write in writes.items()}
+
+
+def version_of(*inputs: DataFrame | str | bytes | float) -> str:
+    """A name that changes whenever a setting or the content of a table does, but not with the order of its rows."""
+
+    def summary(rows: DataFrame) -> tuple:
+        return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20)"))).first())
+
+    described = [summary(given) if isinstance(given, DataFrame) else given for given in inputs]
+    return f"v{hashlib.sha256(repr(described).encode()).hexdigest()[:24]}"
