@@ -3,7 +3,9 @@
 import pytest
 
 from tests.support import NO_BROADCAST, plan_of, session_settings
+from vitrine.operators.selections import held_points
 from vitrine.plans import charts, chat, corpus, launches, logs, pickups, plots, relay, search, uploads
+from vitrine.sources.tables import read_table
 
 IN_THE_JVM = [
     charts.auto_histogram,
@@ -30,15 +32,21 @@ def test_no_plan_pairs_everything_or_gathers_it_in_one_task(spark, small_data_di
     assert ("Arrow" in plan) == (report in SEARCHES)
 
 
-@pytest.mark.parametrize("report", [launches.url_domains, pickups.hour_filter, plots.box_select])
+@pytest.mark.parametrize("report", [launches.url_domains, pickups.hour_filter, plots.box_select, plots.lasso_select])
 def test_work_on_single_rows_needs_no_shuffle(spark, small_data_dir, report):
     assert "Exchange hashpartitioning" not in plan_of(report(spark, small_data_dir))
 
 
-def test_lasso_edges_are_counted_before_the_only_shuffle(spark, small_data_dir):
-    plan = plan_of(plots.lasso_select(spark, small_data_dir))
-    assert plan.count("Exchange hashpartitioning") == 1 and "lambdafunction" not in plan
-    assert plan.index("Exchange hashpartitioning") < plan.index("partial_count") < plan.index("posexplode")
+def test_points_are_shuffled_once_for_all_kinds_of_selection(spark, small_data_dir):
+    with session_settings(spark, NO_BROADCAST):
+        held = held_points(*(read_table(spark, small_data_dir, name) for name in ("selections", "points")))
+        plan = plan_of(held)
+    assert plan.count("SortMergeJoin") == plan.count("FileScan parquet [point_id") == 1
+
+
+@pytest.mark.parametrize("report", [pickups.head_rows, pickups.approx_distinct_values])
+def test_a_scan_keeps_its_splits(spark, small_data_dir, report):
+    assert "Coalesce" not in plan_of(report(spark, small_data_dir))
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_data_dir):

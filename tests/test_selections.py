@@ -72,6 +72,21 @@ def test_only_each_views_latest_selection_filters(spark):
     assert tuples(shown) == [(1001, 1, 2), (1002, 1, 2)]
 
 
+def test_a_large_pick_holds_exactly_its_positions(spark):
+    picked = random.Random(0).sample(range(-500, 40_000), 10_000)
+    points = spark.range(30_000).selectExpr("id AS point_id", "1L AS plot_id", "id AS pos", "0D AS x", "0D AS y")
+    held = ops.held_points(make(spark, "selections", as_selections([pick(*picked)])), points)
+    assert tuples(held, "pos") == [(pos,) for pos in sorted(picked) if 0 <= pos < 30_000]
+
+
+def test_the_filtered_points_are_exported_with_all_their_columns(spark, tmp_path):
+    points = [{**point, "size": 2.0, "color": 'a,"b"\n'} for point in as_points([(0.0, 0.0), (1.0, 1.0), (5.0, 5.0)])]
+    shapes = [{"kind": "box", "box": (2.0, 2.0, 0.0, 0.0)}, pick(1, 2, view_no=1)]
+    for name, rows in {"points": points, "selections": as_selections(shapes)}.items():
+        make(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert tuples(plots.csv_export(spark, str(tmp_path))) == [(1001, 1, 1, 1.0, 1.0, 2.0, 'a,"b"\n')]
+
+
 def test_histograms_are_divided_by_a_proper_selection_only(spark, folder):
     points = make(spark, "points", as_points([*((float(x), None) for x in range(5)), (NAN, INF)]))
     picks = [pick(0, 4), pick(), pick(*range(6)), pick(*range(5)), pick(5)]

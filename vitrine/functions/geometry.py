@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitrine.functions.arrays import let
 from vitrine.functions.numbers import all_finite, is_finite
 
 # A computed crossing can lie a few units in the last place outside its edge.
@@ -35,14 +36,41 @@ def within(bounds: Column, x: Column, y: Column) -> Column:
     return x.between(bounds["left"], bounds["right"]) & y.between(bounds["bottom"], bounds["top"])
 
 
-def crosses(xs: Column, ys: Column, edge: Column, x: Column, y: Column) -> Column:
-    """Whether a ray from the point to the right crosses a polygon's edge from vertex ``edge`` to the next.
+def edge_bands(polygon: Column, bounds: Column) -> Column:
+    """The polygon's ``bounds`` cut into horizontal bands, each with the edges that reach into it."""
+    n_bands = F.ceil(F.sqrt(F.size(polygon))).cast("int")
 
-    By the even-odd rule, the point is inside if this holds for an odd number of edges.
-    """
-    following = (edge + 1) % F.size(xs)
-    ax, ay, bx, by = xs[edge], ys[edge], xs[following], ys[following]
-    return ((ay > y) != (by > y)) & (x < F.try_divide((bx - ax) * (y - ay), by - ay) + ax)
+    def edge(a: Column, at: Column) -> Column:
+        b = polygon[(at + 1) % F.size(polygon)]
+        ends = F.struct(a["x"].alias("ax"), a["y"].alias("ay"), b["x"].alias("bx"), b["y"].alias("by"))
+        return F.struct(ends.alias("ends"), F.array(*(_band(end["y"], bounds, n_bands) for end in (a, b))).alias("in"))
+
+    def band(edges: Column, number: Column) -> Column:
+        return F.filter(edges, lambda one: (one["in"][0] - number) * (one["in"][1] - number) <= 0)["ends"]
+
+    numbers = F.sequence(F.lit(0), n_bands - 1)
+    return let(F.transform(polygon, edge), lambda edges: F.transform(numbers, lambda number: band(edges, number)))
+
+
+def edges_beside(bands: Column, bounds: Column, y: Column) -> Column:
+    """Of ``edge_bands``, those that a horizontal ray at the height ``y`` within the bounds can cross."""
+    return F.get(bands, _band(y, bounds, F.array_size(bands)))
+
+
+def encloses(edges: Column, x: Column, y: Column) -> Column:
+    """The even-odd rule: whether a ray from the point to the right crosses an odd number of ``edges``."""
+
+    def crosses(edge: Column) -> Column:
+        ax, ay, bx, by = (edge[name] for name in ("ax", "ay", "bx", "by"))
+        return ((ay > y) != (by > y)) & (x < F.try_divide((bx - ax) * (y - ay), by - ay) + ax)
+
+    return F.size(F.filter(edges, crosses)) % 2 == 1
+
+
+def _band(y: Column, bounds: Column, n_bands: Column) -> Column:
+    # Halving first keeps the difference of two finite numbers finite.
+    share = F.try_divide(y / 2 - bounds["bottom"] / 2, bounds["top"] / 2 - bounds["bottom"] / 2)
+    return F.least((share * n_bands).cast("int"), n_bands - 1)
 
 
 def _bounds(left: Column, right: Column, bottom: Column, top: Column) -> Column:

@@ -9,62 +9,59 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.arrays import once
-from vitrine.functions.geometry import box_bounds, crosses, polygon_bounds, within
+from vitrine.functions.geometry import box_bounds, edge_bands, edges_beside, encloses, polygon_bounds, within
+from vitrine.functions.sets import hash_tree, tree_contains
 from vitrine.operators.skew import hot_keys, join_lookup, measured
 
 SHAPE_COLUMNS = ("selection_id", "kind", "box", "polygon", "indices")
 
 
 def held_points(selections: DataFrame, points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """``selection_id``, the selection's ``carry`` columns and the point's columns, for each point held."""
+    """``selection_id``, the selection's ``carry`` columns and the point's columns, for each point held.
+
+    One join serves all kinds. Bounds and picked positions are tested inside it, so a point outside them makes no
+    row. A point within a lasso's bounds then meets only the edges at its own height.
+    """
+    kind, bounds, x, y = F.col("kind"), F.col("_bounds"), F.col("x"), F.col("y")
+    of_lasso = polygon_bounds(F.col("polygon.x"), F.col("polygon.y"))
+    own_bounds = F.when(kind == "box", box_bounds(F.col("box"))).when(kind == "lasso", of_lasso)
+    bands = F.when((kind == "lasso") & bounds.isNotNull(), edge_bands(F.col("polygon"), bounds))
+    picked = F.when((kind == "pick") & F.col("indices").isNotNull(), hash_tree(F.col("indices").cast("array<bigint>")))
+    shapes = (
+        selections.where(kind.isin("box", "lasso", "pick"))
+        .withColumn("_bounds", once(own_bounds))
+        .select("selection_id", "plot_id", *carry, bounds, bands.alias("_bands"), picked.alias("_picked"))
+    )
     return (
-        points_in_boxes(selections, points, carry)
-        .unionByName(points_in_lassos(selections, points, carry))
-        .unionByName(picked_points(selections, points, carry))
+        join_lookup(points, shapes, ["plot_id"], salt_by=["point_id"])
+        .where(within(bounds, x, y) | tree_contains(F.col("_picked"), F.col("pos").cast("bigint")))
+        .withColumn("_edges", once(edges_beside(F.col("_bands"), bounds, y)))
+        .where(F.col("_edges").isNull() | encloses(F.col("_edges"), x, y))
+        .drop("_bounds", "_bands", "_picked", "_edges")
     )
 
 
-def points_in_boxes(selections: DataFrame, points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def points_in_boxes(selections: DataFrame, points: DataFrame) -> DataFrame:
     """``held_points`` for the boxes."""
-    return _within_bounds(selections.where(F.col("kind") == "box"), box_bounds(F.col("box")), carry, points)
-
+    return held_points(selections.where(F.col("kind") == "box"), points)
 
-def points_in_lassos(selections: DataFrame, points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """``held_points`` for the lassos. Only the points within a polygon's bounds meet its edges.
-
-    Generating a row per edge and counting the crossings stays in generated code, and is several times
-    faster than an array lambda even though the counts are shuffled.
-    """
-    xs, ys = F.col("_xs"), F.col("_ys")
-    vertices = {"_xs": F.col("polygon.x"), "_ys": F.col("polygon.y")}
-    lassos = selections.where(F.col("kind") == "lasso").withColumns(vertices)
-    others = [name for name in (*carry, *points.columns) if name != "point_id"]
-    return (
-        _within_bounds(lassos, polygon_bounds(xs, ys), [*carry, "_xs", "_ys"], points)
-        .select("*", F.posexplode_outer(ys).alias("_edge", "_start_y"))
-        .where(crosses(xs, ys, F.col("_edge"), F.col("x"), F.col("y")))
-        .groupBy("selection_id", "point_id")
-        .agg(F.count("*").alias("_crossings"), *(F.first(name).alias(name) for name in others))
-        .where(F.col("_crossings") % 2 == 1)
-        .drop("_crossings")
-    )
 
-
-def picked_points(selections: DataFrame, points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """``held_points`` for the picks. They join on plot and position, so a large plot is no hot key."""
-    return points.join(_picked_positions(selections, carry), ["plot_id", "pos"])
+def points_in_lassos(selections: DataFrame, points: DataFrame) -> DataFrame:
+    """``held_points`` for the lassos."""
+    return held_points(selections.where(F.col("kind") == "lasso"), points)
 
 
 def split_by_picks(selections: DataFrame, points: DataFrame) -> DataFrame:
     """For each pick, every point of its plot and whether it ``is_selected``."""
-    picks = selections.where(F.col("kind") == "pick").select("selection_id", "plot_id")
-    picked = _picked_positions(selections).select("selection_id", "pos", F.lit(True).alias("is_selected"))
+    picks = selections.where(F.col("kind") == "pick")
+    pos = F.explode(F.array_distinct("indices")).alias("pos")
+    picked = picks.select("selection_id", pos, F.lit(True).alias("is_selected"))
     return (
-        join_lookup(points, picks, ["plot_id"], salt_by=["point_id"])
+        join_lookup(points, picks.select("selection_id", "plot_id"), ["plot_id"], salt_by=["point_id"])
         .join(picked, ["selection_id", "pos"], "left")
         .select("selection_id", "point_id", F.col("is_selected").isNotNull().alias("is_selected"))
     )
@@ -100,23 +97,12 @@ def cross_filtered(selections: DataFrame, points: DataFrame) -> DataFrame:
 
     A cleared view does not filter, and a plot without any active view has no selected points.
     """
-    active = measured(current_selections(selections).where(F.col("kind") != "clear"))
-    required = active.groupBy("plot_id").agg(F.count("*").alias("n_required"))
-    passed = held_points(active, points).groupBy("point_id", "plot_id").agg(F.count("*").alias("n_filters"))
+    active = current_selections(selections).where(F.col("kind") != "clear")
+    active = measured(active.withColumn("n_required", F.count("*").over(Window.partitionBy("plot_id"))))
     return (
-        join_lookup(passed, required, ["plot_id"], ["point_id"], hot=hot_keys(points, ["plot_id"]))
+        held_points(active, points, carry=["n_required"])
+        .groupBy("point_id", "plot_id", "n_required")
+        .agg(F.count("*").alias("n_filters"))
         .where(F.col("n_filters") == F.col("n_required"))
-        .select("point_id", "plot_id", "n_filters")
+        .drop("n_required")
     )
-
-
-def _within_bounds(selections: DataFrame, bounds: Column, carry: Sequence[str], points: DataFrame) -> DataFrame:
-    """The bounds are tested inside the join, so a point outside them makes no row."""
-    bounded = selections.select("selection_id", "plot_id", *carry, once(bounds).alias("_bounds"))
-    in_plot = join_lookup(points, bounded, ["plot_id"], salt_by=["point_id"])
-    return in_plot.where(within(F.col("_bounds"), F.col("x"), F.col("y"))).drop("_bounds")
-
-
-def _picked_positions(selections: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    picks = selections.where(F.col("kind") == "pick")
-    return picks.select("selection_id", "plot_id", *carry, F.explode(F.array_distinct("indices")).alias("pos"))
