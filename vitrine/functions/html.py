@@ -1,8 +1,4 @@
-"""Moving a page's root-relative addresses under the base path at which a proxy serves it.
-
-Both rewrites return ``struct(html, n_rewritten)``. They keep every other character of the page and
-change nothing when applied to their own output.
-"""
+"""Moving a page's root-relative links under the base path at which a proxy serves it."""
 
 from __future__ import annotations
 
@@ -15,25 +11,13 @@ from vitrine.functions.arrays import let
 from vitrine.functions.urls import without_trailing_slashes
 
 _LINK = r"""(?i)\s(?:href|src|action)\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
-_SCRIPT = r"(?is)<script(?=[\s>]).*?(?:</script\s*>|\z)"
-_OPENING_TAG = r"""\A<(?:"[^"]*+"|'[^']*+'|[^>])*+>?"""
-# Comments and regular expression literals are matched only so that quotes in them open no string.
-_SCRIPT_TOKEN = "(?s)" + "|".join(
-    [
-        r"//[^\n]*+",
-        r"/\*.*?(?:\*/|\z)",
-        r"[(,=:!&|?;\[{]\s*+/(?![/*])(?:\\.|\[(?:\\.|[^\]\n])*+\]|[^/\n])++/",
-        r'"(?:\\.|[^"\n])*+"',
-        r"'(?:\\.|[^'\n])*+'",
-        r"`(?:\\.|[^`])*+`",
-    ]
-)
-# A string literal with a slash and a path segment. A lone slash is far more often a separator.
-_PATH_LITERAL = r"""\A["'`]/[\p{L}\p{N}_.~%@$-][^\s<>]*+\z"""
 
 
 def rebase_links(html: Column, base_path: Column) -> Column:
-    """Put the base before quoted ``href``, ``src`` and ``action`` values that start with one slash."""
+    """Put the base before quoted ``href``, ``src`` and ``action`` values that start with one slash.
+
+    Returns ``struct(html, n_rewritten)``. Every other character stays, and a second rewrite changes nothing.
+    """
 
     def rebase(link: Column, base: Column) -> Column:
         return _rebase_quoted(link, F.regexp_instr(link, F.lit("[\"']")), base)
@@ -41,29 +25,6 @@ def rebase_links(html: Column, base_path: Column) -> Column:
     return let(_base(base_path), lambda base: _rewrite(html, _LINK, lambda link: rebase(link, base)))
 
 
-def rebase_script_addresses(html: Column, base_path: Column) -> Column:
-    """Put the base before paths in the string literals of inline scripts, as in ``fetch("/api")``.
-
-    Comments, regular expressions and the attributes of the script tag itself are left alone.
-    """
-
-    def rebase_token(token: Column, base: Column) -> Column:
-        is_path = token.rlike(_PATH_LITERAL)
-        return F.when(is_path, _rebase_quoted(token, F.lit(1), base)).otherwise(_edit(token, F.lit(0)))
-
-    def rebase_script(script: Column, base: Column) -> Column:
-        tag = F.regexp_extract(script, _OPENING_TAG, 0)
-        code = F.regexp_replace(script, _OPENING_TAG, "")
-        return let(
-            _rewrite(code, _SCRIPT_TOKEN, lambda token: rebase_token(token, base)),
-            lambda edited: _edit(F.concat(tag, edited["html"]), edited["n_rewritten"]),
-        )
-
-    return let(
-        _base(base_path), lambda base: _rewrite(html, _SCRIPT, lambda script: rebase_script(script, base))
-    )
-
-
 def _base(base_path: Column) -> Column:
     return F.coalesce(without_trailing_slashes(base_path), F.lit(""))
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import html, names, urls
+from vitrine.functions.arrays import once
+from vitrine.functions.scripts import rebase_scripts
 from vitrine.operators.launches import (
     WAREHOUSE_COLUMNS,
     connection_settings,
@@ -13,6 +15,7 @@ from vitrine.operators.launches import (
     with_public_name,
     with_warehouse,
 )
+from vitrine.operators.skew import spread
 from vitrine.sources.tables import read_table, write_table, write_tables
 from vitrine.storage import new_folder, stage
 
@@ -51,9 +54,38 @@ def rebase_landing_pages(launches: DataFrame, output_folder: str) -> DataFrame:
 
 def rebase_page_scripts(pages: DataFrame, base_path: str, output_folder: str) -> DataFrame:
     """Make the paths in each page's scripts work behind ``base_path``. Replaces and returns ``pages``."""
-    rebased = html.rebase_script_addresses(F.col("html"), F.lit(base_path))
+    rebased = rebase_scripts(F.col("html"), F.lit(base_path), is_page=F.lit(True))
     served = pages.where(F.col("html").isNotNull()).select("page_id", F.inline(F.array(rebased)))
-    return write_table(served, output_folder, "pages")
+    return write_table(served.withColumnRenamed("content", "html"), output_folder, "pages")
+
+
+def rebase_served_files(files: DataFrame, output_folder: str) -> DataFrame:
+    """Make whole apps work behind their base paths. Replaces and returns ``files``.
+
+    The content type tells the ``kind`` of a file. Scripts have their addresses rewritten, pages those of their inline
+    scripts and then their links, and all other files pass through.
+    """
+    content_type, kind = F.col("content_type"), F.col("kind")
+    is_page, is_script = (content_type.rlike(rf"(?i)\A{it}") for it in ("text/html", "(?:text|application)/javascript"))
+    code = F.when(kind != "other", F.col("content"))
+    page = F.when(kind == "html", F.col("scripts.content"))
+    rebased = (
+        spread(files)
+        .withColumn("kind", F.when(is_page, "html").when(is_script, "js").otherwise("other"))
+        .withColumn("scripts", once(rebase_scripts(code, F.col("base_path"), is_page=kind == "html")))
+        .withColumn("links", once(html.rebase_links(page, F.col("base_path"))))
+        .select(
+            "served_id",
+            "run_id",
+            "path",
+            "content_type",
+            "kind",
+            F.coalesce("links.html", "scripts.content", "content").alias("content"),
+            F.col("scripts.n_rewritten").alias("n_script_links"),
+            F.coalesce("links.n_rewritten", F.lit(0)).alias("n_html_links"),
+        )
+    )
+    return write_table(rebased, output_folder, "files")
 
 
 def validate_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +115,12 @@ def rebase_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebase_landing_pages(_launches(spark, data_dir), new_folder(spark, "landing-pages"))
 
 
+def rebase_app_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``rebase_served_files`` into a new folder."""
+    files = read_table(spark, data_dir, "served_files")
+    return rebase_served_files(files, new_folder(spark, "app-files")).drop("content_type")
+
+
 def normalize_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each launch's workspace address in the forms that apps need, and the bare host of its relay."""
     address = urls.with_scheme(F.col("workspace_url"))
