@@ -2,7 +2,7 @@
 
 import os
 import shutil
-from datetime import date, timedelta
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -10,7 +10,7 @@ import pytest
 from tests.support import make, tuples, utc
 from vitrine.operators import logs
 from vitrine.plans.logs import archive_logs, collect_logs
-from vitrine.sources.archive import read_archive
+from vitrine.sources.archive import read_periods
 
 MODIFIED = utc("2024-03-05 09:30")
 
@@ -84,7 +84,24 @@ def test_the_archive_grows_without_repeats_while_the_live_table_moves_on(spark,
     live = spark.read.parquet(f"{folder}/live")
     assert tuples(live, "file_id", "line_no") == [(2, 2), (2, 3), (3, 1)]
     assert Path(folder, "archive/day=2024-03-01/start=070000").is_dir()
-    assert tuples(read_archive(spark, f"{folder}/archive", live.schema, date(2024, 3, 2)), "time") == [(MODIFIED,)]
+    latest = read_periods(spark, f"{folder}/archive", live.schema, live.where("line_no = 3"))
+    assert tuples(latest, "time") == [(MODIFIED,)]
+
+
+def test_a_run_reads_only_touched_and_live_hours(spark, folder):
+    archive_logs(make(spark, "log_files", [log_file(1, record(1), record(2), record(3))]), folder, backup_count=1)
+    # This hour is damaged on purpose: reading it would fail the job.
+    for file in Path(folder, "archive/day=2024-03-01/start=010000").glob("*.parquet"):
+        file.write_text("damaged")
+    summary = archive_logs(make(spark, "log_files", [log_file(2, record(2), record(4))]), folder, backup_count=1)
+    assert [row[1:] for row in tuples(summary, "period", "n_records")] == [(1,), (2,), (1,), (1,)]
+    assert tuples(spark.read.parquet(f"{folder}/live"), "file_id", "line_no") == [(1, 3), (2, 2)]
+
+
+def test_a_summary_that_was_not_finished_is_made_from_the_whole_archive(spark, folder):
+    archive_logs(make(spark, "log_files", [log_file(1, record(1))]), folder)
+    Path(folder, "summary/_SUCCESS").unlink()
+    assert archive_logs(make(spark, "log_files", [log_file(2, record(2))]), folder).count() == 2
 
 
 def test_periods_can_have_another_length(spark, folder):

@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,7 +130,7 @@ def test_a_second_run_asks_only_what_has_no_answer(spark, passages, folder):
     def ask(n_questions, model):
         texts = ["the", "FLAKY", None, "FLAKY BROKEN", "new"][:n_questions]
         asked = make(spark, "questions", [{"question_id": n, "corpus_id": n, "text": t} for n, t in enumerate(texts)])
-        answers = search.store_answers(retriever, asked, folder, model, questions_per_commit=2)
+        answers = search.store_answers(retriever, "v1", asked, folder, model, n_commits=2)
         return tuples(answers, "question_id", "answer", "error")
 
     retriever = Retriever.of(passages, DIMENSIONS)
@@ -139,6 +140,42 @@ def test_a_second_run_asks_only_what_has_no_answer(spark, passages, folder):
     assert second == [first[0], (1, "second 0.1", None), first[2], first[3], (4, "second 0.1", None)]
 
 
+def test_a_run_that_is_stopped_keeps_its_commits_and_a_rerun_asks_only_the_rest(spark, passages, folder):
+    def loader(name, dies_midway):
+        def answer(requests, temperature):
+            if dies_midway and any(Path(folder).glob("answers/*/_SUCCESS")):
+                raise ConnectionError("made-up outage")
+            return [name] * len(requests)
+
+        return lambda: answer
+
+    asked = make(spark, "questions", [{"question_id": n, "corpus_id": 1, "text": "the"} for n in range(80)])
+    with pytest.raises(Exception, match="made-up outage"):
+        search.answer_questions(passages, asked, folder, loader("first", True), DIMENSIONS)
+    n_kept = spark.read.parquet(f"{folder}/answers").count()
+    answers = search.answer_questions(passages, asked, folder, loader("second", False), DIMENSIONS)
+    assert tuples(answers.groupBy("answer").count()) == [("first", n_kept), ("second", 80 - n_kept)]
+
+
+def test_only_asked_terms_leave_the_index(spark, passages):
+    asked = make(spark, "questions", [{"corpus_id": 1, "text": "w1 w2 w1"}, {"corpus_id": 2, "text": None}])
+    index = LexicalIndex.of(passages)
+    term = F.explode("term_counts.term")
+    every, sent = (tuples(bags, "corpus_id", term) for bags in (index.bags, index.bags_for(asked)))
+    wanted = [posting for posting in every if posting in [(1, "w1"), (1, "w2")]]
+    assert wanted and [posting for posting in sent if posting in wanted] == wanted and len(sent) < 0.1 * len(every)
+
+
+def test_contributions_are_counted_by_retriever(spark):
+    stored = [("cat", [1.0, 0.0]), ("dog", [1.0, 0.01]), ("cat cat", None), ("bird", [0.0, 1.0])]
+    asked = [(1, "cat", [1.0, 0.0]), (1, "fish", None), (2, "cat", [1.0, 0.0])]
+    passages = [{"passage_id": n, "corpus_id": 1, "text": t, "embedding": v} for n, (t, v) in enumerate(stored)]
+    questions = [{"question_id": n, "corpus_id": c, "text": t, "embedding": v} for n, (c, t, v) in enumerate(asked)]
+    report = Retriever.of(make(spark, "passages", passages), 2).contribution(make(spark, "questions", questions))
+    # "cat" is found twice, and "dog" points the same way. The vectors add "cat" and "bird", and the terms "cat cat".
+    assert tuples(report) == [(1, 2, 1, 1, 2, 1, 2), (2, 1, 1, 0, 0, 0, 0)]
+
+
 def test_every_shared_question_is_answered_from_its_prompt(spark, small_data_dir):
     answers, prompts = search.rag_answers(spark, small_data_dir), search.rag_prompts(spark, small_data_dir)
     rows = records(answers.join(prompts, "question_id", "full"))

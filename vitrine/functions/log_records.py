@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,12 @@ _HEADER = r"\A\[[^\]\n]*+\] \[[^\]\n]*+\] \{[^:\n]*\.py:[^:\n]*+:[0-9]{1,9}\} -
 _FIELD_ENDS = {"time": "] [", "level": "] {", "module": ".py:", "func": ":", "lineno": "} - "}
 
 
-def split_records(content: Column) -> Column:
+def has_header(text: Column) -> Column:
+    """Whether ``text`` starts with a header."""
+    return text.rlike(_HEADER)
+
+
+def split_records(content: Column, is_header: Callable[[Column], Column] = has_header) -> Column:
     """A file's records as an array of ``(line_no, text)``.
 
     A record is a header line and the lines that follow it up to the next header. Lines before the
@@ -30,17 +37,12 @@ def split_records(content: Column) -> Column:
             text = F.array_join(F.transform(F.sequence(start, end - 1), lambda at: all_lines[at]), "\n")
             return F.struct((start + 1).cast("bigint").alias("line_no"), text.alias("text"))
 
-        first_lines = positions(all_lines, lambda line, at: (at == 0) | has_header(line))
+        first_lines = positions(all_lines, lambda line, at: (at == 0) | is_header(line))
         return let(first_lines, lambda starts: F.transform(starts, lambda at, nth: record(starts, at, nth)))
 
     return let(lines(content), group)
 
 
-def has_header(text: Column) -> Column:
-    """Whether ``text`` starts with a header."""
-    return text.rlike(_HEADER)
-
-
 def record_fields(text: Column) -> dict[str, Column]:
     """``ts``, ``level``, ``module``, ``func``, ``lineno`` and ``message`` of a record that has a header."""
     fields, rest = {}, F.substr(text, F.lit(2))

@@ -44,12 +44,12 @@ def utc_date(instant: Column) -> Column:
     return _utc_clock(instant).cast("date")
 
 
-def period_start(instant: Column, length: timedelta) -> Column:
-    """The start of the period that holds ``instant``. Periods are counted from the UTC epoch."""
+def period_start(instant: Column, length: timedelta, offset: timedelta = timedelta()) -> Column:
+    """The start of the period that holds ``instant``. Periods are counted from ``offset`` after the UTC epoch."""
     if length < timedelta(seconds=1) or length.microseconds:
         raise ValueError(f"a period must be a positive whole number of seconds, not {length}")
-    micros = F.unix_micros(instant)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(length // timedelta(microseconds=1))))
+    micros, one = F.unix_micros(instant), timedelta(microseconds=1)
+    return F.timestamp_micros(micros - F.pmod(micros - offset // one, F.lit(length // one)))
 
 
 def _utc_clock(instant: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import log_records, text
 from vitrine.functions.arrays import once
+from vitrine.functions.log_layouts import LogLayout
 from vitrine.functions.times import period_start
 from vitrine.operators.ordering import top_per_group
 from vitrine.operators.skew import join_lookup, measured
@@ -49,6 +50,25 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
 
 
+def parse_by_layout(files: DataFrame, layout: LogLayout) -> DataFrame:
+    """Like ``parse_files`` for logs of any layout: each ``record`` with the fields that the layout has."""
+    records = F.inline(log_records.split_records(F.col("content"), layout.fits)).alias("line_no", "record")
+    return with_fields(_each_once(files).select("file_id", "app_name", records), layout)
+
+
+def with_fields(records: DataFrame, layout: LogLayout) -> DataFrame:
+    """Add the fields of each ``record``. Its later lines, or all if the first does not fit, go to ``message``."""
+    record = F.col("record")
+    first_line = F.substring_index(record, "\n", 1)
+    fields = {name: value for name, value in layout.fields(F.col("_head")).items() if name not in records.columns}
+    message = F.concat(fields.get("message", F.lit("")), F.substr(record, F.length("_head") + 1))
+    return (
+        records.withColumn("_head", once(F.when(layout.fits(first_line), first_line)))
+        .withColumns({**fields, "message": F.coalesce(message, record)})
+        .drop("_head")
+    )
+
+
 def filter_by_level(
     records: DataFrame, threshold: str = "INFO", overrides: Mapping[str, str] = NOISY_MODULES
 ) -> DataFrame:

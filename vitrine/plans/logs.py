@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.log_layouts import LogLayout
 from vitrine.functions.log_records import is_error
+from vitrine.functions.times import period_start
 from vitrine.operators import logs
 from vitrine.operators.skew import join_lookup
-from vitrine.sources.archive import add_to_archive, read_archive
-from vitrine.sources.tables import read_table, write_table
+from vitrine.sources.archive import add_to_archive, read_archive, read_periods
+from vitrine.sources.tables import read_table, version_of, write_table
 from vitrine.sources.text_files import read_text_files
-from vitrine.storage import new_folder, stage
+from vitrine.sources.text_logs import read_logs, write_logs
+from vitrine.storage import exists, new_folder, stage
 
 RECORD_KEY = ("file_id", "line_no")
+PIPE_LAYOUT = "%(levelname)s|%(asctime)s|%(module)s:%(lineno)d|%(message)s"
+DAY_FIRST_TIME = "%d.%m.%Y %H:%M:%S"
 
 
 def collect_logs(spark: SparkSession, log_folder: str, output_folder: str) -> DataFrame:
@@ -45,27 +50,77 @@ def archive_logs(
 
     Adds to ``archive``, from which nothing ever expires. Replaces the tables ``summary`` and ``live``,
     which holds the records of each app's latest period and of ``backup_count`` periods before it.
+    Of the archive, only the hours that these files touch and the live ones are read.
     """
     kept = logs.with_period(logs.filter_by_level(logs.parse_files(files), threshold), period)
     records, path = stage(kept.drop("modified_at"), "records"), f"{output_folder}/archive"
-    add_to_archive(records, path, RECORD_KEY)
+    spark, log = files.sparkSession, ["app_name", "period"]
+    has_summary = exists(spark, f"{output_folder}/summary/_SUCCESS")
+    lost_summary = exists(spark, path) and not has_summary
+    touched = add_to_archive(records, path, RECORD_KEY)
+    touched = read_archive(spark, path, records.schema) if lost_summary else touched
 
-    archive = read_archive(files.sparkSession, path, records.schema)
-    periods = archive.groupBy("app_name", "period").agg(
+    recounted = touched.groupBy(*log).agg(
         F.count("*").alias("n_records"),
         F.count_distinct("file_id").alias("n_files"),
         F.count_if(is_error(F.col("level"))).alias("n_errors"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
     )
-    marked = logs.with_is_live(stage(periods, "periods"), "app_name", ["period"], backup_count)
-    summary = write_table(marked, output_folder, "summary")
-    live_periods = summary.where("is_live").select("app_name", "period")
-    live = join_lookup(archive, live_periods, ["app_name", "period"], RECORD_KEY, "left_semi")
-    write_table(live, output_folder, "live")
+    periods = recounted = stage(recounted, "periods")
+    if has_summary:
+        earlier = spark.read.schema(recounted.schema).parquet(f"{output_folder}/summary")
+        periods = stage(earlier.join(recounted, log, "left_anti").unionByName(recounted), "periods")
+    summary = write_table(logs.with_is_live(periods, "app_name", ["period"], backup_count), output_folder, "summary")
+
+    live = summary.where("is_live").select(log)
+    untouched = read_periods(spark, path, records.schema, live.join(recounted, log, "left_anti"))
+    write_table(join_lookup(touched.unionByName(untouched), live, log, RECORD_KEY, "left_semi"), output_folder, "live")
     return summary
 
 
+def archive_as_text(
+    files: DataFrame,
+    output_folder: str,
+    layout: str = PIPE_LAYOUT,
+    time_format: str = DAY_FIRST_TIME,
+    unit: str = "days",
+    interval: int = 1,
+    at_time: time = time(6, 30),
+    backup_count: int = logs.BACKUP_COUNT,
+    threshold: str = "INFO",
+) -> DataFrame:
+    """Write each app's records as text logs in a chosen layout. Returns all logs, parsed back, marking the live ones.
+
+    A log is rotated every ``interval`` seconds, minutes, hours, days or weeks, counted from ``at_time`` in UTC.
+    Adds the typed records to ``records``, from which the logs of the touched periods are written anew under ``logs``.
+    Each layout and rotation has its own folder in both. Replaces ``quarantine`` with the records that have no time.
+    """
+    if unit not in ("seconds", "minutes", "hours", "days", "weeks"):
+        raise ValueError(f"logs are rotated by seconds, minutes, hours, days or weeks, not {unit!r}")
+    chosen, length = LogLayout(layout, time_format), timedelta(**{unit: interval})
+    offset = timedelta(hours=at_time.hour, minutes=at_time.minute, seconds=at_time.second)
+    variant = version_of(layout, time_format, length.total_seconds(), offset.total_seconds())
+    records_path, logs_path = (f"{output_folder}/{name}/{variant}" for name in ("records", "logs"))
+
+    ts = F.col("ts")
+    kept = stage(logs.filter_by_level(logs.parse_files(files), threshold).drop("modified_at", "severity"), "records")
+    write_table(kept.where(ts.isNull()).withColumn("reason", F.lit("no_time")), output_folder, "quarantine")
+    records = kept.where(ts.isNotNull()).withColumn("period", period_start(ts, length, offset))
+    write_logs(add_to_archive(records, records_path, RECORD_KEY), logs_path, chosen, RECORD_KEY)
+
+    apps = read_archive(files.sparkSession, records_path, records.schema).select("app_name").distinct()
+    parsed = stage(read_logs(apps, logs_path, chosen), "parsed")
+    return logs.with_is_live(parsed, "app_name", ["period", "record_no"], backup_count)
+
+
+def parse_logs(
+    files: DataFrame, output_folder: str, layout: str = PIPE_LAYOUT, time_format: str = DAY_FIRST_TIME
+) -> DataFrame:
+    """Parse log files of any layout. Replaces and returns the table ``parsed``."""
+    return write_table(logs.parse_by_layout(files, LogLayout(layout, time_format)), output_folder, "parsed")
+
+
 def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log files as ordered, stripped lines."""
     return logs.file_lines(_files(spark, data_dir))
@@ -99,5 +154,12 @@ def app_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_logs(_files(spark, data_dir), new_folder(spark, "app-logs"))
 
 
+def custom_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``archive_as_text`` into a new folder."""
+    archived = archive_as_text(_files(spark, data_dir), new_folder(spark, "text-logs"))
+    fields = ("ts", "level", "module", "lineno", "message")
+    return archived.select("app_name", "period", "record_no", "record", *fields, "is_live")
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_files")

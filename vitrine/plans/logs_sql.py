@@ -68,3 +68,27 @@ SELECT app_name, period, count(*) AS n_records, count(DISTINCT file_id) AS n_fil
        rank() OVER (PARTITION BY app_name ORDER BY period DESC) <= 4 AS is_live
 FROM records WHERE is_kept GROUP BY app_name, period
 """
+
+PIPE_LAYOUT_RECORDS = rf"""
+WITH {PARSED}, written AS (
+    SELECT app_name, to_timestamp(floor((epoch(ts) - 23400) / 86400) * 86400 + 23400) AS rotated_at,
+           string_split(string_agg(
+               concat(level, '|', strftime(ts AT TIME ZONE 'UTC', '%d.%m.%Y %H:%M:%S'), '|', module, ':', lineno, '|',
+                      message), chr(10) ORDER BY ts, file_id, line_no), chr(10)) AS texts
+    FROM records WHERE is_kept AND ts IS NOT NULL GROUP BY ALL
+), reread AS (
+    SELECT *, regexp_extract(text, '^(.*?)\|(\d\d\.\d\d\.\d{{4}} \d\d:\d\d:\d\d)\|(.*?):(\d{{1,9}})\|(.*)$',
+                             ['level', 'time', 'module', 'lineno', 'message']) AS parts,
+           if(parts['lineno'] <> '', parts, NULL) AS head
+    FROM (SELECT app_name, rotated_at, unnest(texts) AS text, unnest(range(len(texts))) AS n FROM written)
+), regrouped AS (
+    SELECT app_name, rotated_at AS period, record_no, string_agg(text, chr(10) ORDER BY n) AS record,
+           first(head ORDER BY n) AS fields, string_agg(coalesce(head.message, text), chr(10) ORDER BY n) AS message
+    FROM (SELECT *, count(head) OVER (PARTITION BY app_name, rotated_at ORDER BY n) AS record_no FROM reread)
+    GROUP BY ALL
+)
+SELECT app_name, period, record_no, record, try_strptime(fields.time, '%d.%m.%Y %H:%M:%S') AT TIME ZONE 'UTC' AS ts,
+       fields.level AS level, fields.module AS module, fields.lineno::INT AS lineno, message,
+       dense_rank() OVER (PARTITION BY app_name ORDER BY period DESC) <= 4 AS is_live
+FROM regrouped
+"""

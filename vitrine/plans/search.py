@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +20,14 @@ from vitrine.operators.cells import Cells, fit_cells, with_cell
 from vitrine.operators.inference import MODEL_ERROR, with_embedding, with_reply
 from vitrine.operators.nearest import nearest_passages
 from vitrine.operators.retrieval import Retriever
-from vitrine.operators.skew import spread
-from vitrine.sources.tables import append_files, read_table, write_table
+from vitrine.operators.skew import parallelism, spread
+from vitrine.sources.tables import append_files, read_table, version_of, write_table
 from vitrine.storage import exists, new_folder, stage
 
 # The length of the embeddings that questions and passages are stored with.
 DIMENSIONS = 64
 TEMPERATURE = 0.1
-QUESTIONS_PER_COMMIT = 10_000_000
+N_COMMITS = 8
 CELL_SCHEMA = "passage_id bigint, embedding array<float>, similarity double, cell int"
 
 
@@ -50,38 +49,48 @@ def answer_questions(
     output_folder: str,
     load_model: Callable[[], Generator] = load_quoting_model,
     dimensions: int = DIMENSIONS,
+    template: str = CONTEXT_TEMPLATE,
+    n_commits: int = N_COMMITS,
 ) -> DataFrame:
     """Answer each question from its own retrieved context. Adds to the table ``answers`` and returns it."""
-    return store_answers(Retriever.of(passages, dimensions), questions, output_folder, load_model).drop("n_passages")
+    retriever = Retriever.of(passages, dimensions)
+    version = version_of(passages.select("passage_id", "corpus_id", "text", "embedding"), dimensions)
+    answers = store_answers(retriever, version, questions, output_folder, load_model, template, n_commits)
+    return answers.drop("n_passages")
 
 
 def store_answers(
     retriever: Retriever,
+    store_version: str,
     questions: DataFrame,
     output_folder: str,
     load_model: Callable[[], Generator] = load_quoting_model,
+    template: str = CONTEXT_TEMPLATE,
+    n_commits: int = N_COMMITS,
     system: str = SYSTEM_MESSAGE,
     temperature: float = TEMPERATURE,
-    questions_per_commit: int = QUESTIONS_PER_COMMIT,
 ) -> DataFrame:
     """Answer the questions that have no stored answer yet, and return one row per question ever asked.
 
-    Answers are appended in several commits, so a stop loses only the model calls since the last one.
-    A question on which the model failed is kept apart, and the next run asks it again.
+    Answers are appended in ``n_commits`` steps, so a stop loses only the model calls since the last one.
+    A question on which the model failed is kept apart, and the next run asks it again. Answers are kept
+    by the ``version`` of the store and the prompt, so after a change to either, all are asked again.
     """
-    spark, path = questions.sparkSession, f"{output_folder}/answers"
+    if n_commits < 1:
+        raise ValueError(f"the number of commits must be at least 1, not {n_commits}")
+    spark = questions.sparkSession
+    path = f"{output_folder}/answers/version={version_of(store_version, template, system)}"
     settled_path = f"{path}/state=settled"
     if exists(spark, settled_path):
         settled_ids = spark.read.schema(questions.select("question_id").schema).parquet(settled_path)
         questions = stage(questions.join(settled_ids, "question_id", "left_anti"), "unanswered")
 
-    n_commits = max(1, math.ceil(questions.count() / questions_per_commit))
     commit_no = F.pmod(F.xxhash64("question_id"), F.lit(n_commits)).alias("commit_no")
-    prompts = retriever.with_prompt(questions).select("question_id", "n_passages", "prompt", commit_no)
-    prompts = stage(prompts, "prompts", folder_per=["commit_no"])
+    prompts = retriever.with_prompt(questions, template).select("question_id", "n_passages", "prompt", commit_no)
+    prompts = stage(prompts.repartition(parallelism(spark), "question_id"), "prompts", folder_per=["commit_no"])
     state = F.when(F.col("error") == MODEL_ERROR, "failed").otherwise("settled")
     for commit in range(n_commits):
-        due = spread(prompts.where(F.col("commit_no") == commit))
+        due = prompts.where(F.col("commit_no") == commit)
         requests = due.select("question_id", "n_passages", chat_request(F.col("prompt"), system).alias("messages"))
         answers = with_reply(requests, "answer", "messages", load_model, {"temperature": temperature})
         answers = answers.withColumn("state", state)

@@ -8,39 +8,61 @@ archive must use the same period length.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vitrine import storage
 from vitrine.functions.times import format_utc, utc_date
 from vitrine.operators.skew import parallelism
 from vitrine.sources.tables import append_files
 
+FOLDERS = ("day", "start")
 
-def add_to_archive(records: DataFrame, path: str, key: Sequence[str]) -> None:
-    """Append those ``records`` that the archive does not hold yet, creating it if it is missing.
 
-    So a rerun, also after a failed write, adds no record twice, and a late record joins the earlier
-    ones of its period. Only the folders that ``records`` belong in are searched. ``records`` are
-    read more than once, so stage them if they are costly.
-    """
-    spark, period = records.sparkSession, F.col("period")
+def with_folders(records: DataFrame) -> DataFrame:
+    """Add the ``FOLDERS`` of each record's ``period``."""
+    period = F.col("period")
     time_of_day = F.replace(F.right(format_utc(period), F.lit(8)), F.lit(":"))
-    new = records.withColumns({"day": utc_date(period).cast("string"), "start": time_of_day})
-    if storage.exists(spark, path):
-        touched = (f"{path}/day={day}/start={start}" for day, start in new.select("day", "start").distinct().collect())
-        folders = [folder for folder in touched if storage.exists(spark, folder)]
-        held = spark.read.schema(records.schema).parquet(*folders)
-        new = new.join(held, list(key), "left_anti").select(new.columns)
+    return records.withColumns({"day": utc_date(period).cast("string"), "start": time_of_day})
+
+
+def add_to_archive(records: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+    """Append those ``records`` that the archive does not hold yet. Returns all that it then holds of their hours.
+
+    So a rerun, also after a failed write, adds no record twice, and a late record joins the earlier ones of its
+    period. A missing archive is created. ``records`` are read more than once, so stage them if they are costly.
+    """
+    spark = records.sparkSession
+    held = read_periods(spark, path, records.schema, records)
+    new = records.join(held, list(key), "left_anti").select(records.columns)
     # Ranges give a quiet period a single file and share a busy one among many tasks.
-    append_files(new.repartitionByRange(parallelism(spark), "period", *key), path, folder_per=["day", "start"])
+    append_files(with_folders(new.repartitionByRange(parallelism(spark), "period", *key)), path, FOLDERS)
+    return held.unionByName(new)
+
+
+def read_archive(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All archived records."""
+    return spark.read.schema(_with_folder_fields(schema)).parquet(path).select(schema.names)
+
+
+def read_periods(spark: SparkSession, path: str, schema: StructType, wanted: DataFrame) -> DataFrame:
+    """The archived records of the periods that start in the same UTC hour as a ``period`` of ``wanted``.
+
+    Only the folders of those days are listed, and only the files of those hours are read. All that is collected
+    for this is 24 bits for each day of the calendar.
+    """
+    days = {folder.rpartition("=")[2]: folder for folder in storage.matching_paths(spark, f"{path}/day=*")}
+    hour_bit = F.expr("shiftleft(1, int(left(start, 2)))")
+    by_day = with_folders(wanted).groupBy("day").agg(F.bit_or(hour_bit))
+    hours = {day: bits for day, bits in (by_day.collect() if days else ()) if day in days}
+    if not hours:
+        return spark.read.schema(schema).parquet().limit(0)
+    of_days = spark.read.schema(_with_folder_fields(schema)).option("basePath", path).parquet(*map(days.get, hours))
+    bits_by_day = F.str_to_map(F.lit(",".join(f"{day}:{bits}" for day, bits in hours.items())))
+    return of_days.where(bits_by_day[F.col("day")].cast("int").bitwiseAND(hour_bit) != 0).select(schema.names)
 
 
-def read_archive(spark: SparkSession, path: str, schema: StructType, since: date | None = None) -> DataFrame:
-    """The archived records. With ``since``, only the folders of that UTC day and later are read."""
-    folders = [StructField("day", DateType()), StructField("start", StringType())]
-    archive = spark.read.schema(StructType([*schema, *folders])).parquet(path)
-    return (archive if since is None else archive.where(F.col("day") >= since)).select(schema.names)
+def _with_folder_fields(schema: StructType) -> StructType:
+    return StructType([*schema, *(StructField(name, StringType()) for name in FOLDERS)])

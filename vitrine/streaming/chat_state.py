@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vitrine.functions.arrays import let
 from vitrine.functions.prompts import SYSTEM_MESSAGE, after_system
 from vitrine.operators import chat
 from vitrine.operators.skew import join_lookup
-from vitrine.storage import stage
-from vitrine.streaming.sinks import KeyedTable, StreamJob
+from vitrine.streaming.sinks import StreamJob
+from vitrine.streaming.tables import KeyedTable
 
 STATE_SCHEMA = (
-    "conv_id bigint, first_turn bigint, last_turn bigint, first_reset bigint, last_reset bigint, n_resets bigint, "
+    "conv_id bigint, first_turn bigint, last_turn bigint, resets array<bigint>, "
     "dialogue array<struct<turn: bigint, message: struct<role: string, content: string>>>"
 )
 
@@ -22,63 +23,66 @@ class ChatState(StreamJob):
     """Carries each conversation's last session in the table ``conversations``.
 
     The latest reset can only move forward, so the turns before it are never needed again. Of earlier
-    sessions, only what it takes to count them is kept.
+    sessions, only the turns of their resets are kept. A repeated turn changes nothing, so the stream has no state.
     """
 
     def start(self, turns: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of turns, which may come repeated and in any order."""
-        return [self._each_batch(chat.each_turn_once(turns), "conversations", self._advance)]
+        return [self._each_batch(turns, "conversations", self._advance)]
 
     def read(self, system: str = SYSTEM_MESSAGE) -> DataFrame:
         """Per conversation, the messages that a model would be shown next."""
-        opens_with_reset = F.col("first_reset").eqNullSafe(F.col("first_turn"))
-        messages = after_system(F.coalesce("dialogue.message", F.array()), system)
+        opens_with_reset = F.array_contains("resets", F.col("first_turn"))
+        messages = after_system(F.col("dialogue.message"), system)
         return self._conversations.read().select(
             "conv_id",
-            (F.col("n_resets") + (~opens_with_reset).cast("int")).alias("session_no"),
+            (F.size("resets") + (~opens_with_reset).cast("bigint")).alias("session_no"),
             "last_turn",
             F.size(messages).alias("n_messages"),
             messages.alias("messages"),
         )
 
-    def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        new = self._staged(batch)
-        earlier = stage(self._conversations.before(batch_id, new), "conversations")
-        turn = F.col("turn")
-        reset = F.when(F.col("is_reset"), turn)
-
-        new_marks = new.withColumns(
-            {
-                "first_turn": turn,
-                "last_turn": turn,
-                "first_reset": reset,
-                "last_reset": reset,
-                "n_resets": F.col("is_reset").cast("bigint"),
-            }
-        )
-        earlier_marks = earlier.drop("dialogue")
-        marks = (
-            earlier_marks.unionByName(new_marks.select(earlier_marks.columns))
-            .groupBy("conv_id")
-            .agg(
-                F.min("first_turn").alias("first_turn"),
-                F.max("last_turn").alias("last_turn"),
-                F.min("first_reset").alias("first_reset"),
-                F.max("last_reset").alias("last_reset"),
-                F.sum("n_resets").alias("n_resets"),
-            )
-        )
-        said = new.where(chat.is_dialogue()).select("conv_id", "turn", chat.turn_message().alias("message"))
-        said = said.unionByName(earlier.select("conv_id", F.inline("dialogue")))
-        cuts = marks.select("conv_id", "last_reset")
-        dialogues = (
-            join_lookup(said, cuts, ["conv_id"], salt_by=["turn"])
-            .where(F.col("last_reset").isNull() | (turn >= F.col("last_reset")))
-            .groupBy("conv_id")
-            .agg(F.sort_array(F.collect_list(F.struct("turn", "message"))).alias("dialogue"))
-        )
-        self._conversations.upsert(marks.join(dialogues, "conv_id", "left"), batch_id)
+    def _advance(self, turns: DataFrame, batch_id: int) -> None:
+        self._conversations.upsert(turns, batch_id, _with_turns)
 
     @property
     def _conversations(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/conversations", STATE_SCHEMA, ["conv_id"])
+        return self._keyed("conversations", STATE_SCHEMA, ["conv_id"])
+
+
+def _with_turns(stored: DataFrame, turns: DataFrame) -> DataFrame:
+    """The conversations after these turns. A stored dialogue is extended within its row."""
+    turn = F.col("turn")
+    marks = turns.groupBy("conv_id").agg(
+        F.min(turn).alias("new_first"),
+        F.max(turn).alias("new_last"),
+        F.collect_set(F.when(F.col("is_reset"), turn)).alias("new_resets"),
+    )
+    cuts = turns.where("is_reset").groupBy("conv_id").agg(F.max(turn).alias("cut"))
+    said = (
+        join_lookup(turns.where(chat.is_dialogue()), cuts, ["conv_id"], ["turn"], "left")
+        .where(F.col("cut").isNull() | (turn >= F.col("cut")))
+        .groupBy("conv_id")
+        .agg(F.collect_set(F.struct(turn, chat.turn_message().alias("message"))).alias("said"))
+    )
+
+    def both(*lists: str) -> Column:
+        return F.sort_array(F.concat(*(F.coalesce(name, F.array()) for name in lists)))
+
+    def last_session(known: Column) -> Column:
+        def counts(entry: Column, at: Column) -> Column:
+            is_repeat = entry["turn"].eqNullSafe(F.get(known["entries"], at - 1)["turn"])
+            return ~is_repeat & (known["cut"].isNull() | (entry["turn"] >= known["cut"]))
+
+        return F.filter(known["entries"], counts)
+
+    resets = F.array_distinct(both("resets", "new_resets"))
+    known = F.struct(both("dialogue", "said").alias("entries"), F.array_max(resets).alias("cut"))
+    return stored.join(marks.join(said, "conv_id", "left"), "conv_id", "full").withColumns(
+        {
+            "first_turn": F.least("first_turn", "new_first"),
+            "last_turn": F.greatest("last_turn", "new_last"),
+            "resets": resets,
+            "dialogue": F.when(F.col("new_last").isNull(), F.col("dialogue")).otherwise(let(known, last_session)),
+        }
+    )

@@ -12,7 +12,8 @@ from vitrine.functions.times import utc_date
 from vitrine.operators.sentiment import NEGATIVE, POSITIVE, SentimentModel
 from vitrine.plans.feedback import FEEDBACK_SCHEMA, feedback_columns
 from vitrine.sources.catalog import ensure_table
-from vitrine.streaming.sinks import AppendTable, KeyedTable, StreamJob
+from vitrine.streaming.sinks import StreamJob
+from vitrine.streaming.tables import AppendTable, KeyedTable
 
 LABEL_SCHEMA = "post_id bigint, day date, label string"
 TOTALS_SCHEMA = "day date, n_posts bigint, n_blank bigint, n_positive bigint, n_negative bigint"
@@ -62,17 +63,21 @@ class FeedbackSentiment(StreamJob):
         return AppendTable(self.spark, f"{self.folder}/labels", LABEL_SCHEMA)
 
     def _record(self, batch: DataFrame, batch_id: int) -> None:
-        written, label = self.labels.append(batch, batch_id), F.col("label")
+        label = F.col("label")
         counted = {
             "n_posts": F.lit(True),
             "n_blank": label.isNull(),
             "n_positive": label == POSITIVE,
             "n_negative": label == NEGATIVE,
         }
-        added = written.groupBy("day").agg(*(F.count_if(holds).alias(name) for name, holds in counted.items()))
-        both = added.unionByName(self._totals.before(batch_id, written))
-        self._totals.upsert(both.groupBy("day").agg(*(F.sum(name).alias(name) for name in counted)), batch_id)
+
+        def summed(stored: DataFrame, added: DataFrame) -> DataFrame:
+            return stored.unionByName(added).groupBy("day").agg(*(F.sum(name).alias(name) for name in counted))
+
+        self.labels.append(batch, batch_id)
+        counts = batch.groupBy("day").agg(*(F.count_if(holds).alias(name) for name, holds in counted.items()))
+        self._totals.upsert(counts, batch_id, summed)
 
     @property
     def _totals(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/totals", TOTALS_SCHEMA, ["day"])
+        return self._keyed("totals", TOTALS_SCHEMA, ["day"])

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from vitrine.operators import logs
-from vitrine.sources.archive import add_to_archive, read_archive
+from vitrine.sources.archive import FOLDERS, read_archive, with_folders
 from vitrine.storage import make_folder
 from vitrine.streaming.sinks import StreamJob
 
@@ -24,16 +24,12 @@ class LogArchive(StreamJob):
     def start(self, files: DataFrame, period: timedelta = logs.HOUR) -> list[StreamingQuery]:
         """Follow a stream of log files.
 
-        The archive takes no record that it already holds. That covers both a replayed batch and a
-        file that arrives again, so the stream needs no state that would grow with every file.
+        A file that arrives again is dropped by its id before it is parsed, so the archive is never read.
+        The state is that one id per file.
         """
-
-        def archive(batch: DataFrame, _: int) -> None:
-            records = logs.with_period(logs.parse_files(batch), period).select(self._schema.names)
-            add_to_archive(self._staged(records), self._path, ["file_id", "line_no"])
-
+        records = logs.with_period(logs.parse_files(files), period).select(self._schema.names)
         make_folder(self.spark, self._path)
-        return [self._each_batch(files, "archive", archive)]
+        return [self._append(with_folders(records), "archive", FOLDERS)]
 
     def read(self) -> DataFrame:
         """Every archived record."""

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators.histograms import HOURS_PER_DAY
 from vitrine.operators.pickups import with_time, without_time
-from vitrine.streaming.sinks import KeyedTable, StreamJob
+from vitrine.streaming.sinks import StreamJob
+from vitrine.streaming.tables import KeyedTable
 
 
 class HourlyPickups(StreamJob):
@@ -36,4 +37,4 @@ class HourlyPickups(StreamJob):
 
     @property
     def _by_hour(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/by_hour", "day date, hour int, n bigint", ["day", "hour"])
+        return self._keyed("by_hour", "day date, hour int, n bigint", ["day", "hour"])

@@ -10,7 +10,8 @@ from vitrine.functions import relay_lines
 from vitrine.functions.arrays import once
 from vitrine.functions.text import strip
 from vitrine.operators.relay import first_signals, signal_columns
-from vitrine.streaming.sinks import KeyedTable, StreamJob
+from vitrine.streaming.sinks import StreamJob
+from vitrine.streaming.tables import KeyedTable
 
 STATUS_SCHEMA = "run_id bigint, status string, started_seq bigint, fatal_seq bigint, failure string"
 
@@ -52,4 +53,4 @@ class RunStatus(StreamJob):
 
     @property
     def _status(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/status", STATUS_SCHEMA, ["run_id"])
+        return self._keyed("status", STATUS_SCHEMA, ["run_id"])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from vitrine import storage
 from vitrine.functions.prompts import CONTEXT_TEMPLATE
@@ -12,10 +13,14 @@ from vitrine.operators import bm25
 from vitrine.operators.retrieval import Retriever
 from vitrine.operators.skew import join_lookup
 from vitrine.plans.search import DIMENSIONS
-from vitrine.streaming.sinks import AppendTable, KeyedTable, StreamJob
+from vitrine.sources.buckets import buckets_of, read_buckets, with_bucket
+from vitrine.sources.tables import SCHEMAS, write_table, write_tables
+from vitrine.streaming.sinks import StreamJob
+from vitrine.streaming.tables import AppendTable, KeyedTable
 
 TERM_SCHEMA = "corpus_id bigint, term string, df bigint, total_tf bigint"
 CORPUS_SCHEMA = "corpus_id bigint, n_passages bigint, total_terms bigint"
+STORE_SCHEMA = f"{SCHEMAS['passages']}, term_counts array<struct<term: string, tf: int>>, n_terms bigint"
 PROMPT_SCHEMA = "question_id bigint, asked_at timestamp, n_passages int, prompt string"
 
 # No real term is empty. Given to every passage, this one counts the whole corpus in the same state.
@@ -27,7 +32,7 @@ class TermStatistics(StreamJob):
 
     def start(self, passages: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of new passages. A batch writes only the terms that occur in it."""
-        whole = F.struct(F.lit(_WHOLE_PASSAGE).alias("term"), bm25.bag_size().cast("int").alias("tf"))
+        whole = F.struct(F.lit(_WHOLE_PASSAGE).alias("term"), F.col("n_terms").cast("int").alias("tf"))
         bags = bm25.term_bags(passages).withColumn("term_counts", F.concat("term_counts", F.array(whole)))
         return [self._each_batch(bm25.term_statistics(bags), "statistics", self._upsert)]
 
@@ -37,19 +42,19 @@ class TermStatistics(StreamJob):
         terms = join_lookup(self._terms.read(), self._corpora.read(), ["corpus_id"], salt_by=["term"])
         return terms.select("corpus_id", "term", "df", "total_tf", idf.alias("idf"))
 
-    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        changed, is_whole = self._staged(batch), F.col("term") == _WHOLE_PASSAGE
+    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+        is_whole = F.col("term") == _WHOLE_PASSAGE
         totals = changed.where(is_whole).withColumnsRenamed({"df": "n_passages", "total_tf": "total_terms"})
         self._corpora.upsert(totals.drop("term"), batch_id)
         self._terms.upsert(changed.where(~is_whole), batch_id)
 
     @property
     def _terms(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/terms", TERM_SCHEMA, ["corpus_id", "term"])
+        return self._keyed("terms", TERM_SCHEMA, ["corpus_id", "term"])
 
     @property
     def _corpora(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/corpora", CORPUS_SCHEMA, ["corpus_id"])
+        return self._keyed("corpora", CORPUS_SCHEMA, ["corpus_id"])
 
 
 class QuestionPrompts(StreamJob):
@@ -58,11 +63,18 @@ class QuestionPrompts(StreamJob):
     def start(
         self, questions: DataFrame, passages: DataFrame, template: str = CONTEXT_TEMPLATE, dimensions: int = DIMENSIONS
     ) -> list[StreamingQuery]:
-        """Follow a stream of questions over static ``passages``, which are indexed at the first start only."""
-        retriever = Retriever(passages, passages, self._index(passages), dimensions)
-
-        def append(batch: DataFrame, batch_id: int) -> None:
-            asked = self._staged(batch)
+        """Follow a stream of questions over static ``passages``, which are indexed at the first start only.
+
+        The index is saved by a hash bucket of the corpus, and a batch reads only the buckets that it asks about.
+        """
+        index = f"{self.folder}/index"
+        n_buckets = storage.remembered(self.spark, f"{index}/buckets", self.n_buckets)
+        if not storage.exists(self.spark, f"{index}/_READY"):
+            _save_index(passages, index, n_buckets)
+            storage.write_bytes(self.spark, f"{index}/_READY", b"")
+
+        def append(asked: DataFrame, batch_id: int) -> None:
+            retriever = _load_index(self.spark, index, buckets_of(asked, ["corpus_id"], n_buckets), dimensions)
             prompts = retriever.narrowed_to(asked).with_prompt(asked, template)
             self._prompts.append(prompts.select("question_id", "asked_at", "n_passages", "prompt"), batch_id)
 
@@ -72,14 +84,22 @@ class QuestionPrompts(StreamJob):
         """One row per question."""
         return self._prompts.read()
 
-    def _index(self, passages: DataFrame) -> bm25.LexicalIndex:
-        folder = f"{self.folder}/index"
-        if storage.exists(self.spark, f"{folder}/_READY"):
-            return bm25.LexicalIndex.load(self.spark, folder)
-        index = bm25.LexicalIndex.build(passages, folder)
-        storage.write_bytes(self.spark, f"{folder}/_READY", b"")
-        return index
-
     @property
     def _prompts(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/prompts", PROMPT_SCHEMA)
+
+
+def _save_index(passages: DataFrame, folder: str, n_buckets: int) -> None:
+    def by_bucket(rows: DataFrame) -> DataFrame:
+        return with_bucket(rows, ["corpus_id"], n_buckets).hint("rebalance", "bucket")
+
+    store = bm25.term_bags(passages, carry=["text", "embedding"]).to(StructType.fromDDL(STORE_SCHEMA))
+    store = write_table(by_bucket(store), folder, "passages", ["bucket"])
+    statistics = {"terms": by_bucket(bm25.term_statistics(store)), "corpora": by_bucket(bm25.corpus_statistics(store))}
+    write_tables(folder, statistics, ["bucket"])
+
+
+def _load_index(spark: SparkSession, folder: str, buckets: set[int], dimensions: int) -> Retriever:
+    schemas = {"passages": STORE_SCHEMA, "terms": TERM_SCHEMA, "corpora": CORPUS_SCHEMA}
+    store, terms, corpora = (read_buckets(spark, f"{folder}/{name}", schemas[name], buckets) for name in schemas)
+    return Retriever(store, store, bm25.LexicalIndex(store, terms, corpora), dimensions)

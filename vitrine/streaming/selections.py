@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators.selections import current_selections, with_selected_count
-from vitrine.streaming.sinks import KeyedTable, StreamJob
+from vitrine.storage import stage
+from vitrine.streaming.sinks import StreamJob
+from vitrine.streaming.tables import KeyedTable
 
 VIEW_SCHEMA = "plot_id bigint, view_no int, selection_id bigint, kind string, n_selected bigint"
 
@@ -18,8 +20,9 @@ class SelectionState(StreamJob):
         """Follow a stream of selections over static ``points``, which are counted only for changed views."""
 
         def upsert(changed: DataFrame, batch_id: int) -> None:
-            counted = with_selected_count(self._staged(changed), points)
-            self._views.upsert(counted.select("plot_id", "view_no", "selection_id", "kind", "n_selected"), batch_id)
+            counted = with_selected_count(changed, points)
+            views = counted.select("plot_id", "view_no", "selection_id", "kind", "n_selected")
+            self._views.upsert(stage(views, "views"), batch_id)
 
         return [self._each_batch(current_selections(selections), "views", upsert)]
 
@@ -29,4 +32,4 @@ class SelectionState(StreamJob):
 
     @property
     def _views(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/views", VIEW_SCHEMA, ["plot_id", "view_no"])
+        return self._keyed("views", VIEW_SCHEMA, ["plot_id", "view_no"])

@@ -1,32 +1,37 @@
 """Exactly-once sinks on plain Parquet.
 
 Spark's file sink serves a stream that appends to one table. A stream that writes several tables, or
-updates rows, goes through ``foreachBatch``, where a batch is run again after a failure. Each batch
-therefore writes a folder of its own, which a replay overwrites and readers see only once it is complete.
+updates rows, goes through ``foreachBatch`` into the ``tables`` of this package.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vitrine import storage
-from vitrine.operators.ordering import top_per_group
+from vitrine.streaming.tables import N_BUCKETS, KeyedTable
 
 POLL_SECONDS = 5
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Where a job keeps its tables and checkpoints. With ``until_caught_up`` it stops when it runs out of input."""
+    """Where a job keeps its tables and checkpoints, and into how many buckets it cuts those that it looks up by key.
+
+    With ``until_caught_up`` it stops when it runs out of input.
+    """
 
     spark: SparkSession
     folder: str
     until_caught_up: bool = False
+    n_buckets: int = N_BUCKETS
+
+    def _keyed(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, self.n_buckets)
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
@@ -36,79 +41,17 @@ class StreamJob:
         return self._writer(rows, name).partitionBy(*folder_per).start(f"{self.folder}/{name}", format="parquet")
 
     def _each_batch(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Call ``handle`` with the new or changed rows of every batch."""
+        """Call ``handle`` with the new or changed rows of every batch.
+
+        They are staged, so they can be read many times and joined adaptively while their state is updated once.
+        """
 
         def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with storage.scratch_scope(self.spark):
-                handle(batch, batch_id)
+                handle(storage.stage(batch, "batch", spark=self.spark), batch_id)
 
         return self._writer(rows, name).outputMode("update").foreachBatch(handle_and_tidy).start()
 
-    def _staged(self, batch: DataFrame) -> DataFrame:
-        """A batch that can be read many times and joined adaptively, while its state is updated once."""
-        return storage.stage(batch, "batch", spark=self.spark)
-
-
-@dataclass(frozen=True)
-class AppendTable:
-    """A table to which every batch adds rows."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write the rows of one batch, and read them back."""
-        folder = f"{self.path}/rows-{batch_id}"
-        _write(rows, folder)
-        return _read(self.spark, self.schema, [folder])
-
-    def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        return _read(self.spark, self.schema, _complete(self.spark, self.path, "rows").values())
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, into which every batch upserts.
-
-    A batch writes only the rows that it changes, and the latest version of a key wins. Every
-    ``snapshot_every`` batches the whole table is written instead, so a reader never merges more
-    folders than that. Folders before the latest snapshot are no longer read.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    keys: Sequence[str]
-    snapshot_every: int = 32
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Replace or add the rows of ``changes``, which has each key once."""
-        versions = changes.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        if (batch_id + 1) % self.snapshot_every:
-            _write(versions, f"{self.path}/changes-{batch_id}")
-        else:
-            _write(self._latest(versions.unionByName(self._versions(batch_id))), f"{self.path}/snapshot-{batch_id}")
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._latest(self._versions()).drop("_batch")
-
-    def before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
-        """The rows for the keys in ``wanted`` as they were before this batch, also when it is replayed."""
-        versions = self._versions(batch_id).join(wanted.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        return self._latest(versions).drop("_batch")
-
-    def _versions(self, before: float = float("inf")) -> DataFrame:
-        snapshots, changes = (_complete(self.spark, self.path, kind) for kind in ("snapshot", "changes"))
-        since = max((batch_id for batch_id in snapshots if batch_id < before), default=0)
-        folders = [folder for batch_id, folder in {**changes, **snapshots}.items() if since <= batch_id < before]
-        return _read(self.spark, f"{self.schema}, _batch bigint", folders)
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return top_per_group(versions, self.keys, [F.desc("_batch")], 1, "_age").drop("_age")
-
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Block until all ``queries`` have ended. If one fails, stop the others and raise its error."""
@@ -118,18 +61,3 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def _write(rows: DataFrame, folder: str) -> None:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder, mode="overwrite")
-
-
-def _complete(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
-    """The folders of one kind whose write has finished, by batch."""
-    markers = storage.matching_paths(spark, f"{path}/{kind}-*/_SUCCESS")
-    folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
-    return {int(folder.rpartition("-")[2]): folder for folder in folders}
-
-
-def _read(spark: SparkSession, schema: str, folders: Iterable[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders)

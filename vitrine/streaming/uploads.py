@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators import uploads as ops
-from vitrine.streaming.sinks import AppendTable, StreamJob
+from vitrine.streaming.sinks import StreamJob
+from vitrine.streaming.tables import AppendTable
 
 SCHEMAS = {
     "cells": "upload_id bigint, record_no bigint, col_no int, column_name string, value string",
@@ -30,8 +31,7 @@ class UploadIntake(StreamJob):
         """One of the job's three tables."""
         return AppendTable(self.spark, f"{self.folder}/{name}", SCHEMAS[name])
 
-    def _load(self, batch: DataFrame, batch_id: int) -> None:
-        uploads = self._staged(batch)
+    def _load(self, uploads: DataFrame, batch_id: int) -> None:
         self.table("cells").append(ops.cells(uploads), batch_id)
         self.table("quarantine").append(ops.quarantine(uploads), batch_id)
         # The register comes last, so that whatever it lists as loaded can be read.
