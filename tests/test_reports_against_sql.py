@@ -54,6 +54,7 @@ REPORTS = [
     (uploads.union_populations, uploads_sql.ALL_COUNTRIES),
     (uploads.country_series_dashboard, uploads_sql.CANADA_SERIES),
     (uploads.upload_scatter_dashboard, uploads_sql.PLOTTED_RECORDS),
+    (uploads.upload_selection_download, uploads_sql.SELECTED_RECORDS),
     (feedback.trips_feedback_app, feedback_sql.STORED_FEEDBACK),
     (feedback.feedback_append, feedback_sql.STORED_FEEDBACK),
     (feedback.table_ensure, feedback_sql.STORED_FEEDBACK),
@@ -78,6 +79,7 @@ REPORTS = [
     (logs.log_retention, logs_sql.LIVE_RECORDS),
     (logs.log_error_hotspots, logs_sql.ERROR_HOTSPOTS),
     (logs.app_log_archive, logs_sql.ARCHIVE_SUMMARY),
+    (logs.custom_log_archive, logs_sql.PIPE_LAYOUT_RECORDS),
     (chat.chat_history, chat_sql.HISTORIES),
     (chat.chat_session_summary, chat_sql.SESSION_SIZES),
     (chat.render_prompts, chat_sql.INSTRUCTION_PROMPTS),

@@ -12,12 +12,13 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
+from datetime import time, timedelta
 from types import UnionType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.operators.upload_plots import Box
 from vitrine.plans import chat, corpus, feedback, launches, logs, pickups, plots, relay, search, uploads
 from vitrine.session import build_session
 from vitrine.sources.tables import FILES_PER_BATCH, read_feed, write_table
@@ -50,6 +51,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "combine-countries": uploads.combine_countries,
     "publish-country-series": uploads.publish_country_series,
     "publish-scatter-plots": uploads.publish_scatter_plots,
+    "export-upload-selections": uploads.export_upload_selections,
     "run-review-app": feedback.run_review_app,
     "fit-sentiment": feedback.fit_sentiment,
     "label-feedback": feedback.label_feedback,
@@ -59,10 +61,13 @@ BATCH_JOBS: dict[str, Callable] = {
     "resolve-connections": launches.resolve_connections,
     "rebase-landing-pages": launches.rebase_landing_pages,
     "rebase-page-scripts": launches.rebase_page_scripts,
+    "rebase-served-files": launches.rebase_served_files,
     "follow-runs": relay.follow_runs,
     "rotate-relay-logs": relay.rotate_relay_logs,
     "collect-logs": logs.collect_logs,
     "archive-logs": logs.archive_logs,
+    "archive-as-text": logs.archive_as_text,
+    "parse-logs": logs.parse_logs,
     "complete-instructions": chat.complete_instructions,
     "replay-chats": chat.replay_chats,
     "export-requests": chat.export_requests,
@@ -95,6 +100,8 @@ STREAM_JOBS = {
 _READERS = {
     DataFrame: (str, "PARQUET"),
     timedelta: (lambda minutes: timedelta(minutes=float(minutes)), "MINUTES"),
+    time: (time.fromisoformat, "HH:MM"),
+    Box: (lambda corners: Box(*map(float, corners.split(","))), "X0,Y0,X1,Y1"),
     Callable: (pkgutil.resolve_name, "MODULE:LOADER"),
     Mapping: (json.loads, "JSON"),
 }

@@ -45,6 +45,17 @@ def fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(raw, unquote)).otherwise(F.split(record, ","))
 
 
+def line(values: Column) -> Column:
+    """One record with its line feed, from which ``fields`` gets the ``values`` back. Null is written as empty."""
+
+    def written(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike('[",\r\n\ufeff]'), quoted).otherwise(value)
+
+    text = F.array_join(F.transform(values, written), ",", "")
+    return F.concat(F.coalesce(F.nullif(text, F.lit("")), F.lit('""')), F.lit("\n"))
+
+
 def cell_value(field: Column, missing: Sequence[str] = MISSING_MARKERS) -> Column:
     """``field``, or null if it is exactly a marker of a missing value."""
     return F.when(~field.isin(*missing), field)

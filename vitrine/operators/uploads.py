@@ -24,8 +24,8 @@ from vitrine.operators.skew import spread
 PLOT_ROLES = ("x", "y", "size", "color")
 
 
-def parse_uploads(files: DataFrame) -> DataFrame:
-    """Per ``upload_id``, the ``header``, the ``records`` and the ``rejects`` of its ``content``.
+def parse_uploads(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Per ``upload_id``, the ``header``, the ``records`` and the ``rejects`` of its ``content``, beside ``carry``.
 
     Both lists hold ``(record_no, fields)``; a reject is a record with more fields than the header.
     ``problem`` is ``malformed`` for broken quoting, ``empty`` without a header, and otherwise null.
@@ -48,7 +48,7 @@ def parse_uploads(files: DataFrame) -> DataFrame:
         )
 
     parsed = let(let(csv_text.without_byte_order_mark(F.col("content")), rows_of), divide)
-    return spread(files).select("upload_id", F.inline(F.array(parsed)))
+    return spread(files).select("upload_id", *carry, F.inline(F.array(parsed)))
 
 
 def accepted(uploads: DataFrame) -> DataFrame:

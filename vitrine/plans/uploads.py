@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.csv_text import cell_value
 from vitrine.functions.numbers import parse_decimal, parse_integer
 from vitrine.operators import uploads as ops
 from vitrine.operators.scatter import DEFAULT_MARKER
-from vitrine.sources.tables import read_table, write_table, write_tables
-from vitrine.sources.text_files import read_text_files
+from vitrine.operators.upload_plots import Box, bind_columns, bound_points, selected_files
+from vitrine.sources.tables import read_table, version_of, write_table, write_tables
+from vitrine.sources.text_files import read_text_files, write_text_files
 from vitrine.storage import new_folder, stage
 
 # A file with each of these columns exactly once is a country series.
@@ -107,6 +109,46 @@ def publish_scatter_plots(files: DataFrame, output_folder: str, max_marker: floa
     return write_tables(output_folder, tables)["points"]
 
 
+def export_upload_selections(
+    files: DataFrame,
+    output_folder: str,
+    box: Box | None = None,
+    x: str = "gdpPercap",
+    y: str = "lifeExp",
+    size: str = "pop",
+    color: str = "continent",
+    log_x: bool = True,
+    log_y: bool = False,
+    max_marker: float = DEFAULT_MARKER,
+) -> DataFrame:
+    """Plot each file by the named columns, and export its records in the box under its own header.
+
+    Returns the selected points with the ``header`` and ``cells`` that are read back from the exports. Replaces the
+    tables ``points``, ``quarantine`` and ``downloads``, which has the path of each export. Every choice of box and
+    axes has its own folder under ``exports``. Without a box, nothing is exported.
+    """
+    bound = bind_columns(_parsed(files), x, y, size, color)
+    tables = {"points": bound_points(bound, box, log_x, log_y, max_marker), "quarantine": ops.quarantine(bound)}
+    points = write_tables(output_folder, tables)["points"]
+
+    folder = f"{output_folder}/exports/{version_of(repr(box), x, y)}"
+    file_name = F.format_string("%d.csv", "upload_id")
+    selected = stage(selected_files(bound, box).withColumn("file_name", file_name), "selected")
+    write_text_files(selected, folder)
+    found = stage(read_text_files(files.sparkSession, folder).join(selected.drop("text"), "file_name"), "exports")
+    found = found.withColumn("n_selected", F.size("record_nos").cast("bigint"))
+    write_table(found.select("upload_id", "path", "n_selected"), output_folder, "downloads")
+
+    exports = ops.parse_uploads(found.withColumnRenamed("text", "content"), carry=["record_nos", "n_selected"])
+    rows = F.inline(F.arrays_zip(F.col("record_nos").alias("record_no"), F.col("records.fields").alias("fields")))
+    return (
+        points.where("is_selected")
+        .join(exports.select("upload_id", "header", "n_selected", rows), ["upload_id", "record_no"])
+        .withColumn("cells", F.transform("fields", lambda field: cell_value(field)))
+        .select(*points.drop("is_selected").columns, "header", "cells", "n_selected")
+    )
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """``load_cells`` into a new folder."""
     return load_cells(read_table(spark, data_dir, "csv_files"), new_folder(spark, "cells"))
@@ -137,5 +179,11 @@ def upload_scatter_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_scatter_plots(read_table(spark, data_dir, "csv_files"), new_folder(spark, "scatter-plots"))
 
 
+def upload_selection_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``export_upload_selections`` into a new folder, for the countries of middle income and life expectancy."""
+    files = read_table(spark, data_dir, "csv_files")
+    return export_upload_selections(files, new_folder(spark, "upload-selections"), Box(1000, 40, 10_000, 70))
+
+
 def _parsed(files: DataFrame) -> DataFrame:
     return stage(ops.parse_uploads(files), "uploads")

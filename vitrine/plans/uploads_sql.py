@@ -90,3 +90,19 @@ WITH {PARSED}, bound AS (
 SELECT * EXCLUDE (largest), CASE WHEN size >= 0 AND largest > 0 THEN 40 * sqrt(size / largest) END AS marker
 FROM (SELECT *, max(size) OVER (PARTITION BY upload_id) AS largest FROM bound)
 """
+
+SELECTED_RECORDS = f"""
+WITH {PARSED}, bound AS (
+    SELECT upload_id, record_no, list(column_name ORDER BY col_no) AS header, list(value ORDER BY col_no) AS cells,
+           first(number ORDER BY col_no) FILTER (column_name = 'gdpPercap') AS x,
+           first(number ORDER BY col_no) FILTER (column_name = 'lifeExp') AS y,
+           first(number ORDER BY col_no) FILTER (column_name = 'pop') AS size,
+           first(value ORDER BY col_no) FILTER (column_name = 'continent') AS color
+    FROM cells GROUP BY upload_id, record_no HAVING list_has_all(header, ['gdpPercap', 'lifeExp', 'pop', 'continent'])
+)
+SELECT upload_id, record_no, log10(x) AS plot_x, y AS plot_y,
+       CASE WHEN size >= 0 AND largest > 0 THEN 40 * sqrt(size / largest) END AS marker,
+       color, header, cells, count(*) OVER (PARTITION BY upload_id) AS n_selected
+FROM (SELECT *, max(size) OVER (PARTITION BY upload_id) AS largest FROM bound)
+WHERE x BETWEEN 1000 AND 10000 AND y BETWEEN 40 AND 70
+"""
