@@ -14,3 +14,5 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scored
 QUALIFY rank <= 20
 """
+
+DOCUMENT_SIZES = "SELECT doc_id, coalesce(strlen(text), 0) + 1 AS size FROM documents"

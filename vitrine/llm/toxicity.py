@@ -90,7 +90,7 @@ def fit_toxicity(
 
     with scratch_scope(docs.sparkSession):
         examples = spread(texts).join(F.broadcast(chosen), "id").select("label", or_empty("text").alias("text"))
-        examples = examples.withColumn("terms", per_slice(_all_terms, "array<int>")("text"))
+        examples = examples.withColumn("terms", per_slice(hashed_terms, "array<int>")("text"))
         examples = examples.withColumns({"sketch": F.slice("terms", 1, _SKETCH_TERMS), "draw": F.xxhash64("text")})
         examples = stage(top_per_group(examples, ["label", "sketch"], ["draw"], 1), "toxicity-examples")
         terms = _telling_terms(examples, n_terms)
@@ -119,6 +119,13 @@ def drop_toxic(
     return spread(docs).where(per_slice(model.score, "double")(or_empty(text)) < threshold)
 
 
+def hashed_terms(texts: pa.Array) -> pa.ListArray:
+    """The distinct terms of each text, in ascending order."""
+    words = Words.of(pc.ascii_split_whitespace(texts))
+    text, term = _terms(words, *_stem_hashes(words.distinct))
+    return grouped(term, text, len(texts))
+
+
 def _telling_terms(examples: DataFrame, n_terms: int) -> np.ndarray:
     """The terms with the largest gain in log likelihood. A rare one must also pass Schwarz's criterion."""
     totals = examples.agg(F.count("*"), F.count_if(F.col("label") == 1), F.sum(F.size("terms")))
@@ -209,12 +216,6 @@ def _terms(words: Words, word: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarr
     return pairs >> 31, (pairs & (2**31 - 1)).astype(np.int32)
 
 
-def _all_terms(texts: pa.Array) -> pa.ListArray:
-    words = Words.of(pc.ascii_split_whitespace(texts))
-    text, term = _terms(words, *_stem_hashes(words.distinct))
-    return grouped(term, text, len(texts))
-
-
 def _known_terms(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a text and the position in ``terms`` of one that it holds."""
     words = Words.of(pc.ascii_split_whitespace(texts))
