@@ -1,17 +1,21 @@
-"""From raw documents to training sequences.
+"""From raw documents to training sequences: ``python corpus_pipeline.py DATA_DIR OUTPUT_FOLDER``.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
-the columns that they were given, extra ones included, and all give no rows for an empty table.
+the columns that they were given, extra ones included. All read texts of any length whole, judge a row with a null
+or repeated id like any other, and give no rows for an empty table.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import language, packing, pseudonyms, simhash, toxicity
 from vitrine.llm.queries import BYTE_BPE_FILE, is_held_out, pseudonym_secret
 from vitrine.llm.vocabularies import tokenizer_path
+from vitrine.session import build_session
 from vitrine.sources.tables import read_table, write_table
 from vitrine.storage import new_folder, scratch_scope
 
@@ -68,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> D
         with scratch_scope(spark):
             docs = write_table(apply(spark, docs, sf_dir), output_folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, pseudonymize and pack a corpus.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_folder", help="where each stage's table is written")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data_dir, options.output_folder)
