@@ -18,7 +18,7 @@ N_NEIGHBOURS = 20
 ROWS_PER_PART = 64
 IMBALANCE = 0.1
 
-_N_HIDDEN, _N_STEPS, _BATCH_ROWS, _RATE = 256, 600, 256, 0.01
+_N_HIDDEN, _N_STEPS, _BATCH_ROWS, _RATE = 256, 600, 256, 0.003
 _N_REFINEMENTS = 20
 _ROWS_PER_SLAB = 256
 
