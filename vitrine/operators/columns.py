@@ -9,7 +9,7 @@ from itertools import starmap
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.ordering import with_running_total
+from vitrine.operators.ordering import SPARSE_LEVELS, with_running_total
 from vitrine.operators.skew import parallelism
 
 # A sketch of 2**15 registers has a standard error of about 0.6%.
@@ -36,7 +36,7 @@ def distinct_in_order(rows: DataFrame, keys: Sequence[str], value: str, position
     Null is a value like any other.
     """
     firsts = rows.groupBy(*keys, value).agg(F.min(position).alias("first_pos"))
-    numbered = with_running_total(firsts, "option_no", F.lit(1), keys, ["first_pos", value])
+    numbered = with_running_total(firsts, "option_no", F.lit(1), keys, ["first_pos", value], upper_levels=SPARSE_LEVELS)
     return numbered.select(*keys, "option_no", value, "first_pos")
 
 

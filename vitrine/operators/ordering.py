@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.operators.skew import measured
+
 BLOCK_BITS = 12
+# With blocks of blocks of these sizes, no window over 64-bit values holds more than 2 ** 18 rows.
+SPARSE_LEVELS = (17, 17)
 
 
 def top_per_group(
@@ -52,25 +56,30 @@ def with_running_total(
     order: Sequence[str],
     initial: Column | None = None,
     block_bits: int = BLOCK_BITS,
+    upper_levels: Sequence[int] = (),
 ) -> DataFrame:
     """Add the sum of ``value`` over each group's rows up to and including the current one.
 
     The first ``order`` column must be an integer that is never null. It cuts each group into blocks
     of ``2 ** block_bits`` consecutive values, which are summed in parallel; only one total per block
     passes through a window over the whole group. ``initial``, evaluated on a group's first row, is
-    what the sum starts from.
+    what the sum starts from. Values that lie far apart have nearly a block each; ``upper_levels`` then
+    gathers the blocks into blocks of that many bits in turn.
     """
     place = F.struct(*keys, F.shiftright(F.col(order[0]).cast("bigint"), block_bits).alias("_block"))
     placed = rows.withColumn("_place", place)
     start = F.lit(0) if initial is None else F.min_by(initial, order[0])
 
-    blocks_in_order = Window.partitionBy(*(F.col("_place")[key] for key in keys)).orderBy("_place._block")
-    before = F.sum("_total").over(blocks_in_order) - F.col("_total") + F.first("_start").over(blocks_in_order)
-    offsets = (
-        placed.groupBy("_place")
-        .agg(F.sum(value).alias("_total"), start.alias("_start"))
-        .select("_place", before.alias("_before"))
-    )
+    totals = placed.groupBy("_place").agg(F.sum(value).alias("_total"), start.alias("_start"))
+    if upper_levels:
+        bits, *higher = upper_levels
+        blocks = measured(totals).withColumnRenamed("_place", "_own").select("*", "_own.*")
+        totals = with_running_total(blocks, "_after", F.col("_total"), keys, ["_block"], F.col("_start"), bits, higher)
+        totals = totals.withColumnRenamed("_own", "_place")
+    else:
+        in_order = Window.partitionBy(*(F.col("_place")[key] for key in keys)).orderBy("_place._block")
+        totals = totals.withColumn("_after", F.sum("_total").over(in_order) + F.first("_start").over(in_order))
+    offsets = totals.select("_place", (F.col("_after") - F.col("_total")).alias("_before"))
     so_far = Window.partitionBy("_place").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         placed.withColumn(name, F.sum(value).over(so_far))
