@@ -8,13 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitrine.storage import matching_paths
+from vitrine.operators.skew import parallelism
+from vitrine.storage import matching_paths, write_bytes
 
 
-def with_bucket(rows: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
-    """Add the ``bucket`` of each row's keys. They are hashed as text, so the width of an integer has no bearing."""
+def bucket_count(spark: SparkSession, folder: str, wanted: int | None = None) -> int:
+    """The number of buckets that ``folder`` keeps as the name of an empty file.
+
+    The first call sets it: to ``wanted``, or else to the number of partitions of a shuffle.
+    """
+    if earlier := matching_paths(spark, f"{folder}/[0-9]*"):
+        return int(earlier[0].rpartition("/")[2])
+    n_buckets = parallelism(spark) if wanted is None else wanted
     if n_buckets < 1:
         raise ValueError(f"the number of buckets must be at least 1, not {n_buckets}")
+    write_bytes(spark, f"{folder}/{n_buckets}", b"")
+    return n_buckets
+
+
+def with_bucket(rows: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """Add the ``bucket`` of each row's keys. They are hashed as text, so the width of an integer has no bearing."""
     digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     return rows.withColumn("bucket", F.pmod(digest, F.lit(n_buckets)).cast("int"))
 

@@ -89,14 +89,6 @@ def claim_table(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
-def remembered(spark: SparkSession, folder: str, number: int) -> int:
-    """The ``number`` that was first given for this folder, which keeps it as the name of an empty file."""
-    if earlier := matching_paths(spark, f"{folder}/[0-9]*"):
-        return int(earlier[0].rpartition("/")[2])
-    write_bytes(spark, f"{folder}/{number}", b"")
-    return number
-
-
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = _resolve(spark, location)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from vitrine.operators import logs
+from vitrine.operators.skew import parallelism
 from vitrine.sources.archive import FOLDERS, read_archive, with_folders
 from vitrine.storage import make_folder
 from vitrine.streaming.sinks import StreamJob
@@ -28,8 +31,11 @@ class LogArchive(StreamJob):
         The state is that one id per file.
         """
         records = logs.with_period(logs.parse_files(files), period).select(self._schema.names)
+        # A quarter of the tasks share a period: enough for a busy one, without a file from every task in each.
+        n_tasks = parallelism(self.spark)
+        dealt = records.repartition(n_tasks, "period", F.pmod(F.xxhash64("file_id"), F.lit(math.ceil(n_tasks / 4))))
         make_folder(self.spark, self._path)
-        return [self._append(with_folders(records), "archive", FOLDERS)]
+        return [self._append(with_folders(dealt), "archive", FOLDERS)]
 
     def read(self) -> DataFrame:
         """Every archived record."""

@@ -13,7 +13,7 @@ from vitrine.operators import bm25
 from vitrine.operators.retrieval import Retriever
 from vitrine.operators.skew import join_lookup
 from vitrine.plans.search import DIMENSIONS
-from vitrine.sources.buckets import buckets_of, read_buckets, with_bucket
+from vitrine.sources.buckets import bucket_count, buckets_of, read_buckets, with_bucket
 from vitrine.sources.tables import SCHEMAS, write_table, write_tables
 from vitrine.streaming.sinks import StreamJob
 from vitrine.streaming.tables import AppendTable, KeyedTable
@@ -68,7 +68,7 @@ class QuestionPrompts(StreamJob):
         The index is saved by a hash bucket of the corpus, and a batch reads only the buckets that it asks about.
         """
         index = f"{self.folder}/index"
-        n_buckets = storage.remembered(self.spark, f"{index}/buckets", self.n_buckets)
+        n_buckets = bucket_count(self.spark, f"{index}/buckets", self.n_buckets)
         if not storage.exists(self.spark, f"{index}/_READY"):
             _save_index(passages, index, n_buckets)
             storage.write_bytes(self.spark, f"{index}/_READY", b"")

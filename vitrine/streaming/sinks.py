@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vitrine import storage
-from vitrine.streaming.tables import N_BUCKETS, KeyedTable
+from vitrine.streaming.tables import KeyedTable
 
 POLL_SECONDS = 5
 
@@ -28,7 +28,7 @@ class StreamJob:
     spark: SparkSession
     folder: str
     until_caught_up: bool = False
-    n_buckets: int = N_BUCKETS
+    n_buckets: int | None = None
 
     def _keyed(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, self.n_buckets)

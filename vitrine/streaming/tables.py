@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine import storage
-from vitrine.sources.buckets import buckets_of, read_buckets, with_bucket
-
-N_BUCKETS = 16
+from vitrine.sources.buckets import bucket_count, buckets_of, read_buckets, with_bucket
 
 
 @dataclass(frozen=True)
@@ -39,15 +37,15 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key, and a folder for every hash ``bucket`` of the keys.
 
-    A batch reads and rewrites only the buckets that it touches, so choose ``n_buckets`` to keep them small. The
-    number with which the table was first written stays in force.
+    A batch reads and rewrites only the buckets that it touches, so choose ``n_buckets`` to keep them small.
+    ``bucket_count`` gives the default, and keeps the number with which the table was first written.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    n_buckets: int = N_BUCKETS
+    n_buckets: int | None = None
 
     def upsert(
         self, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
@@ -59,7 +57,7 @@ class KeyedTable:
         """
         pending = storage.claim_table(self.spark, *f"{self.path}.pending".rsplit("/", 1))
         if not storage.exists(self.spark, saved := f"{pending}/_batch-{batch_id}"):
-            n_buckets = storage.remembered(self.spark, f"{self.path}.buckets", self.n_buckets)
+            n_buckets = bucket_count(self.spark, f"{self.path}.buckets", self.n_buckets)
             stored = read_buckets(self.spark, self.path, self.schema, buckets_of(changes, self.keys, n_buckets))
             merged = (merge or self._replace)(stored, changes).select(stored.columns)
             with_bucket(merged, self.keys, n_buckets).hint("rebalance", "bucket").write.parquet(pending, "overwrite")
