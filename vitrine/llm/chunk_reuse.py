@@ -37,13 +37,19 @@ _GEAR = mixed(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_file: str, chunk_bytes: int = CHUNK_BYTES, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    tokenizer_file: str,
+    chunk_bytes: int = CHUNK_BYTES,
+    decode: bool = False,
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens``, ``token_ids`` and ``n_reused_bytes``.
 
     ``token_ids`` are little-endian unsigned 32-bit integers: exactly those that the tokenizers library gives
     for the whole text without adding special tokens. ``n_reused_bytes`` is how much of the text lay in shared
-    chunks, whose mean length is about ``chunk_bytes``.
+    chunks, whose mean length is about ``chunk_bytes``. ``decode`` adds what ``with_decoded`` would, without a
+    second Python process for each task.
 
     A null or empty text has no tokens, and a text of any length is encoded whole. Rows with null or repeated ids
     are encoded like any other. Other columns are ignored, and an empty table gives no rows.
@@ -75,7 +81,9 @@ def encode_documents(
 
     schema = StructType().add("doc_id", keyed.schema["doc_id"].dataType)
     schema = schema.add("n_tokens", "long").add("token_ids", "binary").add("n_reused_bytes", "long")
-    return placed.join(offered, "row_key", "left").mapInArrow(partial(_assemble, **settings), schema)
+    if decode:
+        schema = schema.add("decoded", "string")
+    return placed.join(offered, "row_key", "left").mapInArrow(partial(_assemble, decode=decode, **settings), schema)
 
 
 def with_decoded(rows: DataFrame, tokenizer_file: str, token_ids: str = "token_ids") -> DataFrame:
@@ -159,7 +167,9 @@ def _encode_owned(batches: Iterator[pa.RecordBatch], definition: str, chunk_byte
         yield pa.record_batch({"digest": digests, "ids": as_binary(*ids)})
 
 
-def _assemble(batches: Iterator[pa.RecordBatch], definition: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def _assemble(
+    batches: Iterator[pa.RecordBatch], definition: str, chunk_bytes: int, decode: bool
+) -> Iterator[pa.RecordBatch]:
     for rows, chunks in _cut(batches, chunk_bytes):
         tokenizer, contents = byte_bpe(definition), chunks.contents()
         # Offered ids are matched by the bytes that they stand for, so a collision of digests does no harm.
@@ -172,7 +182,8 @@ def _assemble(batches: Iterator[pa.RecordBatch], definition: str, chunk_bytes: i
         reused_before = offsets_of(np.diff(chunks.offsets) * np.asarray(reused.is_valid()))
         n_reused_bytes = np.diff(reused_before[np.searchsorted(chunks.offsets, chunks.text_offsets)])
         columns = [rows["doc_id"], np.diff(offsets), as_binary(ids, offsets), n_reused_bytes]
-        yield pa.record_batch(columns, ["doc_id", "n_tokens", "token_ids", "n_reused_bytes"])
+        encoded = pa.record_batch(columns, ["doc_id", "n_tokens", "token_ids", "n_reused_bytes"])
+        yield encoded.append_column("decoded", _decode(encoded["token_ids"], definition)) if decode else encoded
 
 
 def _decode(token_ids: pa.Array, definition: str) -> pa.StringArray:

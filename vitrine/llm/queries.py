@@ -52,7 +52,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest inner products of every twentieth embedding with the others, in steps of 1/64."""
-    vectors = read_table(spark, data_dir, "embeddings").withColumn("weights", maxscore.quantized(F.col("embedding"), 64))
+    weights = maxscore.quantized(F.col("embedding"), 64)
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("weights", weights)
     return maxscore.top_k(vectors, _asked(vectors), N_HITS, skip_own_id=True)
 
 
@@ -79,9 +80,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's BPE ids, and of the text that they decode to."""
-    tokenizer_file = tokenizer_path(BYTE_BPE_FILE)
-    encoded = chunk_reuse.encode_documents(read_table(spark, data_dir, "documents"), tokenizer_file)
-    return chunk_reuse.with_decoded(encoded, tokenizer_file).select(
+    docs = read_table(spark, data_dir, "documents")
+    return chunk_reuse.encode_documents(docs, tokenizer_path(BYTE_BPE_FILE), decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
