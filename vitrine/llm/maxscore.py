@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.arrays import once
 from vitrine.llm.blocks import ROWS_PER_BLOCK, Hits, Vectors, one_per_id, search_blocks
 
 # Postings are walked in windows, each with score bounds of its own. Early ones are short, to set thresholds soon.
@@ -52,9 +53,9 @@ def top_k(
 
     def usable(table: DataFrame) -> DataFrame:
         vector = F.col("vector")
+        named = table.select(F.col(vec_id).cast("bigint"), once(F.col(weights).cast("array<bigint>")))
         fits = F.forall(vector, lambda weight: F.pow(weight, 2) * F.size(vector) < float(_SCORE_LIMIT))
-        named = table.select(F.col(vec_id).cast("bigint").alias("id"), F.col(weights).cast("array<bigint>").alias("vector"))
-        return named.where(F.col("id").isNotNull() & fits)
+        return named.toDF("id", "vector").where(F.col("id").isNotNull() & fits)
 
     rows, queries = usable(rows), usable(queries)
     indexed, probes = (table.withColumn("partition", F.lit(0)) for table in (rows, one_per_id(queries)))
