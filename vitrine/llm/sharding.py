@@ -11,9 +11,10 @@ import hashlib
 import json
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.rows import boxed, unboxed
@@ -43,9 +44,6 @@ class Run(NamedTuple):
     first_slot: int
 
 
-_RUNS = "array<struct<arc: int, n_before: bigint, n_rows: bigint, shard: int, first_slot: bigint>>"
-
-
 def with_shard(
     rows: DataFrame,
     n_shards: int,
@@ -76,11 +74,11 @@ def with_shard(
     blocked = placed.withColumn("block", F.pmod("draw", n_blocks[F.col("arc")]))
     ranked = with_running_total(blocked, "rank", F.lit(1), ["arc"], ["block", "draw", "row_id"], block_bits=0)
 
-    planned = [run._asdict() for run in overflow(nodes, counts, capacities(sum(counts), n_shards, slack))]
-    runs = rows.sparkSession.range(1, numPartitions=1).select(F.inline(_constant(planned, _RUNS)))
+    runs = _table(rows.sparkSession, overflow(nodes, counts, capacities(sum(counts), n_shards, slack)), Run._fields)
     in_run = F.col("rank") - F.col("n_before")
     matched = ranked.join(F.broadcast(runs), "arc").where(in_run.between(1, F.col("n_rows")))
-    return unboxed(matched.withColumn("slot", F.col("first_slot") + in_run - 1), "shard", "slot")
+    results = {"shard": F.col("shard").cast("int"), "slot": F.col("first_slot") + in_run - 1}
+    return unboxed(matched.withColumns(results), *results)
 
 
 def ring(n_shards: int, virtual_nodes: int = VIRTUAL_NODES) -> list[Node]:
@@ -118,15 +116,20 @@ def overflow(nodes: Sequence[Node], counts: Sequence[int], capacity: Sequence[in
 
 
 def _with_arc(rows: DataFrame, nodes: Sequence[Node]) -> DataFrame:
-    """Add ``arc``, the number of the first node at or after ``position``, by an unrolled binary search."""
-    positions = _constant([node.position for node in nodes], "array<bigint>")
-    arc = F.col("arc")
-    rows = rows.withColumn("arc", F.lit(0))
-    for bit in reversed(range(len(nodes).bit_length())):
-        is_beyond = F.get(positions, arc + (2**bit - 1)) < F.col("position")
-        rows = rows.withColumn("arc", arc + F.when(is_beyond, 2**bit).otherwise(0))
-    return rows.withColumn("arc", arc % len(nodes))
+    """Add ``arc``, the number of the first node at or after ``position``. Its top bits leave about two to try."""
+    ends = [-(2**63) - 1, *(node.position for node in nodes), 2**63 - 1]
+    spans = [(at % len(nodes), before + 1, last) for at, (before, last) in enumerate(pairwise(ends)) if before < last]
+    first, last, own = (F.shiftright(name, 64 - len(nodes).bit_length()) for name in ("first", "last", "position"))
+    arcs = _table(rows.sparkSession, spans, ["arc", "first", "last"])
+    arcs = arcs.withColumn("sector", F.explode(F.sequence(first, last)))
+    is_within = (own == F.col("sector")) & F.col("position").between(F.col("first"), F.col("last"))
+    return rows.join(F.broadcast(arcs), is_within).select(*rows.columns, "arc")
+
+
+def _table(spark: SparkSession, rows: Sequence[Sequence[int]], names: Sequence[str]) -> DataFrame:
+    listed = spark.range(1, numPartitions=1).select(F.explode(_constant(rows, "array<array<bigint>>")).alias("values"))
+    return listed.select(*(F.col("values")[at].alias(name) for at, name in enumerate(names)))
 
 
-def _constant(values: list, data_type: str) -> Column:
+def _constant(values: Sequence, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), data_type)
