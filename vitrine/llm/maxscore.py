@@ -96,8 +96,8 @@ def beating(weights: np.ndarray, postings: np.ndarray, thresholds: np.ndarray) -
     terms, ceilings, n_non_essential = split_terms(weights, postings, thresholds)
     is_essential = (np.argsort(terms, axis=1) >= n_non_essential[:, None]) & (weights != 0)
 
-    largest = np.abs(weights).sum(axis=1).max(initial=1) * np.abs(postings).max(initial=1)
-    narrow = np.min_scalar_type(-largest - 1)
+    largest = int(np.abs(weights).sum(axis=1).max(initial=1)) * int(np.abs(postings).max(initial=1))
+    narrow = np.min_scalar_type(-min(largest, _SCORE_LIMIT) - 1)
     partial_scores = np.zeros((len(weights), postings.shape[1]), dtype=narrow)
     for asked, term_weights, term_postings in zip(is_essential.T, weights.T.astype(narrow), postings.astype(narrow)):
         partial_scores[asked] += term_weights[asked, None] * term_postings
