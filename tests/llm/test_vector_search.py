@@ -92,8 +92,9 @@ def test_a_router_from_a_sample_finds_neighbours_in_a_few_partitions(spark):
     assert sum(index.sizes) == len(matrix)
     assert index.probes(index.rows.drop("partition"), 0).count() < 0.25 * len(index.sizes) * len(matrix)
 
-    hits = tuples(index.search(rows.where("vec_id % 50 = 0"), 10, skip_own_id=True, rows_per_block=500))
-    assert recall_of(hits, matrix, range(0, 9000, 50), 10) >= 0.9
+    asked = rows.where("vec_id % 50 = 0")
+    hits = tuples(index.search(asked, 10, skip_own_id=True, rows_per_block=500))
+    assert index.measure_recall(asked, 10, skip_own_id=True) == recall_of(hits, matrix, range(0, 9000, 50), 10) >= 0.9
     alone = tuples(index.search(rows.where("vec_id = 100"), 10, skip_own_id=True))
     assert alone == [hit for hit in hits if hit[0] == 100]
 

@@ -6,7 +6,7 @@ are then scored exactly. What a query probes depends on the index alone, not on
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -85,6 +85,14 @@ class LearnedIndex:
         rerank = partial(_rerank, k=k, skip_own_id=skip_own_id)
         return search_blocks(self.rows, self.sizes, probes, queries.count(), rerank, "double", k, rows_per_block)
 
+    def measure_recall(self, queries: DataFrame, k: int, **options: object) -> float | None:
+        """The share of the true neighbours that ``search`` finds, by scoring every pair. None if there are none."""
+        exhaustive = replace(self, router=replace(self.router, mass=np.inf))
+        truth, found = (index.search(queries, k, **options) for index in (exhaustive, self))
+        marks = found.select("query_id", "vec_id", F.lit(True).alias("is_found")).distinct()
+        marked = truth.join(marks, ["query_id", "vec_id"], "left")
+        return marked.agg(F.try_divide(F.count("is_found"), F.count("*"))).first()[0]
+
     def probes(self, queries: DataFrame, min_rows: int) -> DataFrame:
         """A row for each ``partition`` that a ``vector`` probes: up to the router's mass and ``min_rows`` rows."""
         router, sizes = self.router, np.array(self.sizes)
