@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,18 +26,22 @@ def bucket_count(spark: SparkSession, folder: str, wanted: int | None = None) ->
     return n_buckets
 
 
-def with_bucket(rows: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
-    """Add the ``bucket`` of each row's keys. They are hashed as text, so the width of an integer has no bearing."""
-    digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    return rows.withColumn("bucket", F.pmod(digest, F.lit(n_buckets)).cast("int"))
+def by_bucket(rows: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """Add each row's ``bucket``, and lay the rows out so that a small bucket gets one file and a large one many."""
+    return rows.withColumn("bucket", _bucket(keys, n_buckets)).hint("rebalance", "bucket")
 
 
 def buckets_of(rows: DataFrame, keys: Sequence[str], n_buckets: int) -> set[int]:
     """The buckets that the keys of ``rows`` fall into."""
-    return {bucket for (bucket,) in with_bucket(rows, keys, n_buckets).select("bucket").distinct().collect()}
+    return {bucket for (bucket,) in rows.select(_bucket(keys, n_buckets)).distinct().collect()}
 
 
 def read_buckets(spark: SparkSession, path: str, schema: StructType | str, buckets: Collection[int]) -> DataFrame:
     """The rows of these buckets, none if they do not exist. The files of the others are not even listed."""
     folders = [folder for folder in matching_paths(spark, f"{path}/bucket=*") if int(folder.split("=")[-1]) in buckets]
     return spark.read.schema(schema).parquet(*folders)
+
+
+def _bucket(keys: Sequence[str], n_buckets: int) -> Column:
+    # Keys are hashed as text, so the width of an integer has no bearing.
+    return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), F.lit(n_buckets)).cast("int")

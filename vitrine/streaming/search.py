@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from vitrine import storage
 from vitrine.functions.prompts import CONTEXT_TEMPLATE
 from vitrine.operators import bm25
 from vitrine.operators.retrieval import Retriever
 from vitrine.operators.skew import join_lookup
 from vitrine.plans.search import DIMENSIONS
-from vitrine.sources.buckets import bucket_count, buckets_of, read_buckets, with_bucket
+from vitrine.sources.buckets import buckets_of, by_bucket, read_buckets
 from vitrine.sources.tables import SCHEMAS, write_table, write_tables
 from vitrine.streaming.sinks import StreamJob
 from vitrine.streaming.tables import AppendTable, KeyedTable
@@ -67,11 +68,7 @@ class QuestionPrompts(StreamJob):
 
         The index is saved by a hash bucket of the corpus, and a batch reads only the buckets that it asks about.
         """
-        index = f"{self.folder}/index"
-        n_buckets = bucket_count(self.spark, f"{index}/buckets", self.n_buckets)
-        if not storage.exists(self.spark, f"{index}/_READY"):
-            _save_index(passages, index, n_buckets)
-            storage.write_bytes(self.spark, f"{index}/_READY", b"")
+        index, n_buckets = self._saved_once("index", partial(_save_index, passages))
 
         def append(asked: DataFrame, batch_id: int) -> None:
             retriever = _load_index(self.spark, index, buckets_of(asked, ["corpus_id"], n_buckets), dimensions)
@@ -90,12 +87,10 @@ class QuestionPrompts(StreamJob):
 
 
 def _save_index(passages: DataFrame, folder: str, n_buckets: int) -> None:
-    def by_bucket(rows: DataFrame) -> DataFrame:
-        return with_bucket(rows, ["corpus_id"], n_buckets).hint("rebalance", "bucket")
-
+    by_corpus = partial(by_bucket, keys=["corpus_id"], n_buckets=n_buckets)
     store = bm25.term_bags(passages, carry=["text", "embedding"]).to(StructType.fromDDL(STORE_SCHEMA))
-    store = write_table(by_bucket(store), folder, "passages", ["bucket"])
-    statistics = {"terms": by_bucket(bm25.term_statistics(store)), "corpora": by_bucket(bm25.corpus_statistics(store))}
+    store = write_table(by_corpus(store), folder, "passages", ["bucket"])
+    statistics = {"terms": by_corpus(bm25.term_statistics(store)), "corpora": by_corpus(bm25.corpus_statistics(store))}
     write_tables(folder, statistics, ["bucket"])
 
 

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from vitrine.operators.selections import current_selections, with_selected_count
+from vitrine.sources.buckets import buckets_of, by_bucket, read_buckets
+from vitrine.sources.tables import write_table
 from vitrine.storage import stage
 from vitrine.streaming.sinks import StreamJob
 from vitrine.streaming.tables import KeyedTable
 
+PLACE_SCHEMA = "point_id bigint, plot_id bigint, pos bigint, x double, y double"
 VIEW_SCHEMA = "plot_id bigint, view_no int, selection_id bigint, kind string, n_selected bigint"
 
 
@@ -17,10 +21,20 @@ class SelectionState(StreamJob):
     """Holds each view's latest selection and its number of points in the table ``views``."""
 
     def start(self, selections: DataFrame, points: DataFrame) -> list[StreamingQuery]:
-        """Follow a stream of selections over static ``points``, which are counted only for changed views."""
+        """Follow a stream of selections over static ``points``, which are counted only for changed views.
+
+        The points are saved by a hash bucket of their plot at the first start, and a batch reads only its buckets.
+        """
+
+        def save(folder: str, n_buckets: int) -> None:
+            places = points.to(StructType.fromDDL(PLACE_SCHEMA))
+            write_table(by_bucket(places, ["plot_id"], n_buckets), folder, "points", ["bucket"])
+
+        saved, n_buckets = self._saved_once("plots", save)
 
         def upsert(changed: DataFrame, batch_id: int) -> None:
-            counted = with_selected_count(changed, points)
+            buckets = buckets_of(changed, ["plot_id"], n_buckets)
+            counted = with_selected_count(changed, read_buckets(self.spark, f"{saved}/points", PLACE_SCHEMA, buckets))
             views = counted.select("plot_id", "view_no", "selection_id", "kind", "n_selected")
             self._views.upsert(stage(views, "views"), batch_id)
 

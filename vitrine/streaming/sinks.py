@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vitrine import storage
+from vitrine.sources.buckets import bucket_count
 from vitrine.streaming.tables import KeyedTable
 
 POLL_SECONDS = 5
@@ -33,6 +34,15 @@ class StreamJob:
     def _keyed(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, self.n_buckets)
 
+    def _saved_once(self, name: str, save: Callable[[str, int], object]) -> tuple[str, int]:
+        """The folder of a static input and its number of buckets, with which ``save`` is called at the first start."""
+        folder = f"{self.folder}/{name}"
+        n_buckets = bucket_count(self.spark, f"{folder}/buckets", self.n_buckets)
+        if not storage.exists(self.spark, f"{folder}/_READY"):
+            save(folder, n_buckets)
+            storage.write_bytes(self.spark, f"{folder}/_READY", b"")
+        return folder, n_buckets
+
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
         return writer.trigger(availableNow=True) if self.until_caught_up else writer

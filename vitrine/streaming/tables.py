@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine import storage
-from vitrine.sources.buckets import bucket_count, buckets_of, read_buckets, with_bucket
+from vitrine.sources.buckets import bucket_count, buckets_of, by_bucket, read_buckets
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ class KeyedTable:
             n_buckets = bucket_count(self.spark, f"{self.path}.buckets", self.n_buckets)
             stored = read_buckets(self.spark, self.path, self.schema, buckets_of(changes, self.keys, n_buckets))
             merged = (merge or self._replace)(stored, changes).select(stored.columns)
-            with_bucket(merged, self.keys, n_buckets).hint("rebalance", "bucket").write.parquet(pending, "overwrite")
+            by_bucket(merged, self.keys, n_buckets).write.parquet(pending, "overwrite")
             storage.write_bytes(self.spark, saved, b"")
         _replace_folders(self.spark.read.schema(f"{self.schema}, bucket int").parquet(pending), self.path, "bucket")
 
