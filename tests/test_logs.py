@@ -98,10 +98,11 @@ def test_a_run_reads_only_touched_and_live_hours(spark, folder):
     assert tuples(spark.read.parquet(f"{folder}/live"), "file_id", "line_no") == [(1, 3), (2, 2)]
 
 
-def test_a_summary_that_was_not_finished_is_made_from_the_whole_archive(spark, folder):
+def test_after_a_run_that_died_the_summary_is_made_from_the_whole_archive(spark, folder):
     archive_logs(make(spark, "log_files", [log_file(1, record(1))]), folder)
-    Path(folder, "summary/_SUCCESS").unlink()
-    assert archive_logs(make(spark, "log_files", [log_file(2, record(2))]), folder).count() == 2
+    with pytest.raises(ValueError, match="backups"):
+        archive_logs(make(spark, "log_files", [log_file(2, record(2))]), folder, backup_count=-1)
+    assert archive_logs(make(spark, "log_files", [log_file(3, record(3))]), folder).count() == 3
 
 
 def test_periods_can_have_another_length(spark, folder):

@@ -16,7 +16,7 @@ from vitrine.sources.archive import add_to_archive, read_archive, read_periods
 from vitrine.sources.tables import read_table, version_of, write_table
 from vitrine.sources.text_files import read_text_files
 from vitrine.sources.text_logs import read_logs, write_logs
-from vitrine.storage import exists, new_folder, stage
+from vitrine.storage import exists, new_folder, stage, write_bytes
 
 RECORD_KEY = ("file_id", "line_no")
 PIPE_LAYOUT = "%(levelname)s|%(asctime)s|%(module)s:%(lineno)d|%(message)s"
@@ -50,12 +50,12 @@ def archive_logs(
 
     Adds to ``archive``, from which nothing ever expires. Replaces the tables ``summary`` and ``live``,
     which holds the records of each app's latest period and of ``backup_count`` periods before it.
-    Of the archive, only the hours that these files touch and the live ones are read.
+    Of the archive, only the hours that these files touch and the live ones are read, unless the last run died.
     """
     kept = logs.with_period(logs.filter_by_level(logs.parse_files(files), threshold), period)
     records, path = stage(kept.drop("modified_at"), "records"), f"{output_folder}/archive"
     spark, log = files.sparkSession, ["app_name", "period"]
-    has_summary = exists(spark, f"{output_folder}/summary/_SUCCESS")
+    has_summary = _take_over(spark, f"{output_folder}/summary")
     lost_summary = exists(spark, path) and not has_summary
     touched = add_to_archive(records, path, RECORD_KEY)
     touched = read_archive(spark, path, records.schema) if lost_summary else touched
@@ -161,5 +161,14 @@ def custom_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived.select("app_name", "period", "record_no", "record", *fields, "is_live")
 
 
+def _take_over(spark: SparkSession, summary_path: str) -> bool:
+    """Whether the summary agrees with the archive. From now until it is replaced, it is marked as behind."""
+    mark = f"{summary_path}/_BEHIND"
+    is_current = exists(spark, f"{summary_path}/_SUCCESS") and not exists(spark, mark)
+    if is_current:
+        write_bytes(spark, mark, b"")
+    return is_current
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_files")
