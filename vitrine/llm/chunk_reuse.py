@@ -163,8 +163,9 @@ def _cut(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[tuple[
 def _encode_owned(batches: Iterator[pa.RecordBatch], definition: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     for rows, chunks in _cut(batches, chunk_bytes):
         digests, first, _ = np.intersect1d(chunks.digests(), rows["owned"].flatten(), return_indices=True)
-        ids = byte_bpe(definition).encode(*flat(chunks.contents().take(first)))
-        yield pa.record_batch({"digest": digests, "ids": as_binary(*ids)})
+        tokenizer = byte_bpe(definition)
+        ids, offsets = tokenizer.encode(*flat(chunks.contents().take(first)))
+        yield pa.record_batch({"digest": digests, "ids": as_binary(ids.astype(tokenizer.narrowest_id), offsets)})
 
 
 def _assemble(
@@ -173,8 +174,9 @@ def _assemble(
     for rows, chunks in _cut(batches, chunk_bytes):
         tokenizer, contents = byte_bpe(definition), chunks.contents()
         # Offered ids are matched by the bytes that they stand for, so a collision of digests does no harm.
-        offered = rows["offered"].flatten().cast(pa.binary())
-        reused = offered.take(pc.index_in(contents, tokenizer.decode(*flat(offered, TOKEN_ID))))
+        offered, offered_offsets = flat(rows["offered"].flatten(), tokenizer.narrowest_id)
+        found = pc.index_in(contents, tokenizer.decode(offered, offered_offsets))
+        reused = as_binary(offered.astype(TOKEN_ID), offered_offsets).take(found)
         own = as_binary(*tokenizer.encode(*flat(contents.filter(reused.is_null()))))
         chunk_ids, _ = flat(pc.replace_with_mask(reused, reused.is_null(), own), TOKEN_ID)
 

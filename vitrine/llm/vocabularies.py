@@ -75,6 +75,7 @@ class ByteBpe:
         self._find_special = re.compile("|".join(map(re.escape, special)) or "(?!)").search
         self._word_ids = lru_cache(CACHED_WORDS)(self._encode_word)
         self.token_sizes = pc.binary_length(self._pieces).to_numpy()
+        self.narrowest_id = np.min_scalar_type(max(by_id))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the UTF-8 texts between ``offsets``, each encoded on its own, and their offsets."""
