@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import NO_BROADCAST, on_texts, session_settings, tuples
+from tests.support import NO_BROADCAST, on_texts, plan_of, session_settings, tuples
 from vitrine.llm import golay, queries, simhash
 from vitrine.llm.components import connected_components
 from vitrine.session import ship_package
@@ -97,8 +97,9 @@ def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, texts)
     with session_settings(spark, NO_BROADCAST):
         assert tuples(simhash.near_duplicate_groups(docs), "doc_id", "component_id") == sorted(firsts.items())
-        kept = tuples(simhash.drop_near_duplicates(docs), "doc_id", "text")
-    assert kept == [(n, texts[n]) for n in sorted(set(firsts.values()))]
+        kept = simhash.drop_near_duplicates(docs)
+        assert "Exchange" not in plan_of(kept).partition("SortMergeJoin")[0]
+    assert tuples(kept, "doc_id", "text") == [(n, texts[n]) for n in sorted(set(firsts.values()))]
     assert sum(firsts[n] != n for n in range(60)) > 30
 
 

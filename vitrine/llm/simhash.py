@@ -72,7 +72,8 @@ def drop_near_duplicates(
     hashed = spread(docs).select(member.alias("member"), fingerprint(text, shingle_words).alias("fingerprint"))
     firsts = _first_members(stage(hashed, "fingerprints"), max_distance)
     keepers = firsts.where("holds_first").select(F.col("first").alias("member"))
-    kept = boxed(docs, member=member).join(keepers, "member", "left_semi")
+    # With equal types the join needs no cast of its own, so the window can use the join's shuffle.
+    kept = boxed(docs, member=member.cast(keepers.schema["member"].dataType)).join(keepers, "member", "left_semi")
     return unboxed(top_per_group(kept, ["member"], ["member"], 1))
 
 
