@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A task's working memory is a small multiple of this, or of its longest text.
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**21
 
 
 def or_empty(text: Column | str) -> Column:
