@@ -3,6 +3,7 @@
 import ipaddress
 import random
 import re
+import unicodedata
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -60,6 +61,8 @@ def made_up_values():
         ssn = f"{rng.choice([1, 665, 667, 899]):03}-{rng.randint(1, 99):02}-{rng.randint(1, 9999):04}"
         yield "ssn", ssn, re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}").fullmatch
         yield "phone", f"+1 (2{digits(2)}) 555-{digits(4)}", re.compile(r"\+1 \([2-9]\d\d\) [2-9]").match
+        yield "phone", f"+1 (0{digits(2)}) 155-{digits(4)}", re.compile(r"\+1 \([01]\d\d\) [01]").match
+        yield "email", f"Ян.é{digits(1)}@example.org", re.compile(r"[А-Я][а-я]\.[ß-ö]\d@example\.org").fullmatch
         yield "phone", f"+49 30 {digits(7)}", re.compile(r"\+49").match
         yield "email", f"Jo.Doe+{digits(3)}@mail.example.org", re.compile(r"@mail\.example\.org$").search
         for layout in ("%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y"):
@@ -67,7 +70,7 @@ def made_up_values():
 
 
 def shape(text):
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", text)))
+    return [unicodedata.category(character) if character.isalnum() else character for character in text]
 
 
 def rewritten(spark, texts, secret=SECRET, **options):
@@ -84,7 +87,7 @@ def test_the_network_permutes_its_whole_domain(spark, radices):
     rows = rows.withColumn("new", Feistel("k").permute(F.col("old"), F.lit(radices), F.lit("d")))
     rows = rows.withColumn("back", Feistel("k", inverse=True).permute(F.col("new"), F.lit(radices), F.lit("d")))
     old, new, back = zip(*tuples(rows))
-    assert sorted(new) == sorted(old) and back == old != new
+    assert sorted(new) == sorted(old) and back == old and all(a != b for a, b in zip(old, new))
 
 
 def test_pseudonyms_are_valid_values_of_the_same_shape(spark):

@@ -2,7 +2,8 @@
 
 This is an alternating Feistel network (Black and Rogaway, 2002): each round adds to every other symbol a
 pseudorandom function of the symbols between them. It maps any product of ranges onto itself, so there is no
-cycle walking. It makes pseudonyms, and is not a certified cipher such as FF1.
+cycle walking. A value goes through the network, takes one step and comes back, so it never ends where it began.
+This makes pseudonyms, and is not a certified cipher such as FF1.
 """
 
 from __future__ import annotations
@@ -26,21 +27,26 @@ class Feistel:
 
     def permute(self, symbols: Column, radices: Column, domain: Column) -> Column:
         """Permute an array of integers, each from 0 to below its radix. Each ``domain`` has its own permutation."""
-        first, last, sign = (ROUNDS - 1, 0, -1) if self.inverse else (0, ROUNDS - 1, 1)
+        step = -1 if self.inverse else 1
 
-        def run(setting: Column) -> Column:
-            def one_round(state: Column, number: Column) -> Column:
-                resting = F.filter(state, lambda _, at: (at + number) % 2 == 1).cast("array<string>")
-                digest = F.sha2(F.concat_ws(":", setting["tweak"], number.cast("string"), resting), 256)
+        def there_and_back(setting: Column) -> Column:
+            hidden = _network(symbols.cast("array<bigint>"), setting["radices"], setting["tweak"], 1)
+            stepped = F.zip_with(hidden, setting["radices"], lambda symbol, radix: F.pmod(symbol + step, radix))
+            return _network(stepped, setting["radices"], setting["tweak"], -1)
 
-                def moved(seed: Column, symbol: Column, at: Column) -> Column:
-                    shift = sign * F.shiftrightunsigned(F.xxhash64(seed, at), 2)
-                    shifted = F.pmod(symbol + shift, setting["radix"][at])
-                    return F.when((at + number) % 2 == 1, symbol).otherwise(shifted)
+        tweak = F.concat_ws(":", F.lit(self.key), domain, radices.cast("array<string>"))
+        return let(F.struct(tweak.alias("tweak"), radices.alias("radices")), there_and_back)
 
-                return let(digest, lambda seed: F.transform(state, lambda symbol, at: moved(seed, symbol, at)))
 
-            return F.aggregate(F.sequence(F.lit(first), F.lit(last)), symbols.cast("array<bigint>"), one_round)
+def _network(symbols: Column, radices: Column, tweak: Column, direction: int) -> Column:
+    def one_round(state: Column, number: Column) -> Column:
+        resting = F.filter(state, lambda _, at: (at + number) % 2 == 1).cast("array<string>")
+        digest = F.sha2(F.concat_ws(":", tweak, number.cast("string"), resting), 256)
 
-        tweak = F.concat_ws(":", F.lit(self.key), domain, radices.cast("array<string>"))
-        return let(F.struct(tweak.alias("tweak"), radices.alias("radix")), run)
+        def moved(seed: Column, symbol: Column, at: Column) -> Column:
+            shift = direction * F.shiftrightunsigned(F.xxhash64(seed, at), 2)
+            return F.when((at + number) % 2 == 1, symbol).otherwise(F.pmod(symbol + shift, radices[at]))
+
+        return let(digest, lambda seed: F.transform(state, lambda symbol, at: moved(seed, symbol, at)))
+
+    return F.aggregate(F.lit(list(range(ROUNDS))[::direction]), symbols, one_round)

@@ -30,8 +30,8 @@ LAYOUTS = {
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
     "date": rf"{_YEAR}-\d\d-\d\d|{_YEAR}/\d\d/\d\d|\d\d?/\d\d?/{_YEAR}|\d\d?\.\d\d?\.{_YEAR}",
     "phone": (
-        r"(?:\+1[ .-]?|1[.-])?(?:\([2-9]\d\d\)[ -]?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}"
-        r"|\+1 ?[2-9]\d{9}|\+[2-9](?:[ .()-]{0,2}\d){7,14}"
+        r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\)[ -]?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}"
+        r"|\+1(?:[ .()-]{0,2}\d){10}|\+[2-9](?:[ .()-]{0,2}\d){7,14}"
     ),
 }
 
@@ -42,6 +42,9 @@ _CANDIDATE = (
     rf"|(?=[\d+(A-Z])(?<!\w)(?<!\d\.)(?:{_NUMBERS})(?:(?=T\d\d:)|(?!\w|\.\d))"
 )
 
+# The digits, and the runs of Latin, Greek, Cyrillic, kana, Han and Hangul letters.
+ALPHABETS = "0-9 A-Z a-z À-Ö Ø-Þ ß-ö ø-ÿ Ā-ž Α-Ρ Σ-Ω α-ω А-Я а-я ぁ-ゖ ァ-ヺ 一-龥 가-힣".split()
+
 # The days of the years 1900 to 2099 number exactly 17 times 4297.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 
@@ -62,7 +65,7 @@ def pseudonymize(docs: DataFrame, secret: str, day_first: bool = False, text: st
     =========  =========================================  ========================================
 
     Separators stay, and play no part in the pseudonym. A date with slashes and the year last starts with its month,
-    unless ``day_first``. As in any permutation, a value is its own pseudonym once in as many as its format has.
+    unless ``day_first``. No value is its own pseudonym. Of a mail name, the characters in ``ALPHABETS`` are replaced.
     Query plans hold the key that is derived from ``secret``, so guard them and the event logs like the secret.
 
     A null text stays null, with no kinds. A text without valid values, an empty one included, stays as it is, and
@@ -199,17 +202,19 @@ def _date(value: Column, cipher: Feistel, day_first: bool) -> Column:
 
 def _email(value: Column, cipher: Feistel) -> Column:
     name, domain = F.substring_index(value, "@", 1), F.concat(F.lit("@"), F.substring_index(value, "@", -1))
-
-    def first_of_class(code: Column) -> Column:
-        return F.when(code < ord("A"), ord("0")).when(code < ord("a"), ord("A")).otherwise(ord("a"))
+    letter = f"[{''.join(ALPHABETS)}]"
+    firsts, sizes = F.lit([ord(run[0]) for run in ALPHABETS]), F.lit([ord(z) - ord(a) + 1 for a, _, z in ALPHABETS])
 
     def replace(codes: Column) -> Column:
-        radices = F.transform(codes, lambda code: F.when(code < ord("A"), 10).otherwise(26))
-        permuted = _within(codes, F.transform(codes, first_of_class), radices, cipher, F.lower(domain))
-        return F.concat(_put_back(name, r"\p{Alnum}", F.transform(permuted, lambda code: F.char(code))), domain)
+        def of_alphabet(facts: Column) -> Column:
+            return F.transform(codes, lambda code: facts[F.size(F.filter(firsts, lambda first: first <= code)) - 1])
+
+        permuted = _within(codes, of_alphabet(firsts), of_alphabet(sizes), cipher, F.lower(domain))
+        characters = F.transform(permuted, lambda code: F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE"))
+        return F.concat(_put_back(name, letter, characters), domain)
 
-    characters = F.regexp_extract_all(name, F.lit(r"\p{Alnum}"), 0)
-    return let(F.transform(characters, lambda character: F.ascii(character)), replace)
+    found = F.transform(F.regexp_extract_all(name, F.lit(letter), 0), lambda character: F.ascii(character))
+    return F.when(name.rlike(letter), let(found, replace))
 
 
 def _numbers(value: Column, pattern: str) -> Column:
