@@ -24,16 +24,19 @@ RECORD_SCHEMA = (
 class LogArchive(StreamJob):
     """Puts the records of every level into ``archive``, each in the folder of its own period."""
 
-    def start(self, files: DataFrame, period: timedelta = logs.HOUR) -> list[StreamingQuery]:
+    def start(
+        self, files: DataFrame, period: timedelta = logs.HOUR, writers_per_period: int | None = None
+    ) -> list[StreamingQuery]:
         """Follow a stream of log files.
 
         A file that arrives again is dropped by its id before it is parsed, so the archive is never read.
-        The state is that one id per file.
+        The state is that one id per file. More writers suit busy periods, and leave more files in each;
+        by default they are an eighth of the tasks.
         """
         records = logs.with_period(logs.parse_files(files), period).select(self._schema.names)
-        # A quarter of the tasks share a period: enough for a busy one, without a file from every task in each.
         n_tasks = parallelism(self.spark)
-        dealt = records.repartition(n_tasks, "period", F.pmod(F.xxhash64("file_id"), F.lit(math.ceil(n_tasks / 4))))
+        writer = F.pmod(F.xxhash64("file_id"), F.lit(writers_per_period or math.ceil(n_tasks / 8)))
+        dealt = records.repartition(n_tasks, "period", writer)
         make_folder(self.spark, self._path)
         return [self._append(with_folders(dealt), "archive", FOLDERS)]
 
