@@ -47,7 +47,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tables, folder,
 @pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_extra_columns_and_no_rows(spark, tables, name, apply):
     odd = documents(spark, [*ODD_TEXTS, CLEAN[0]] * 2, ids=[*[None, 1] * len(ODD_TEXTS), 2, 2]).fillna("en", ["lang"])
-    docs = with_clashes(odd, "row", "doc", "label", "toxicity", "verdict", "member", "pii_kinds", "length")
+    docs = with_clashes(odd, "row", "doc", "label", "toxicity", "guess", "member", "pii_kinds", "length")
     result = apply(spark, docs, tables)
     assert records(result)
     if name != "packing":

@@ -56,7 +56,7 @@ def test_a_long_text_is_read_to_its_end(filters):
 def test_texts_without_letters_repeated_rows_and_extra_columns(spark, filters):
     known = sentence("greek", 20, 200)
     docs = documents(spark, [None, "", "12 ?! ́😀", "ЖЮЯ", known, known], ids=[None, 1, 2, 3, 4, 4])
-    docs = with_clashes(docs, "lang_pred", "verdict", "row")
+    docs = with_clashes(docs, "lang_pred", "guess", "row")
     rows = tuples(language.with_language(docs, filters), "doc_id", "lang_pred", "lang_score")
     assert rows[:3] == [(None, "und", 0), (1, "und", 0), (2, "und", 0)]
     assert rows[3][1] in ALPHABETS and rows[3][2] == 0 and rows[4] == rows[5]

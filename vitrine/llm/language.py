@@ -112,8 +112,8 @@ def with_language(docs: DataFrame, filters: LanguageFilters, text: str = "text")
     A text of any length is read whole. One that is null or has no letter is ``und`` with the score 0, as are all
     if the filters know no language. A tie goes to the first language by name. All rows and other columns stay.
     """
-    results = {"lang_pred": F.col("verdict.language"), "lang_score": F.col("verdict.score")}
-    return unboxed(_with_verdict(docs, filters, text).withColumns(results), *results)
+    results = {"lang_pred": F.col("guess.language"), "lang_score": F.col("guess.score")}
+    return unboxed(_with_guess(docs, filters, text).withColumns(results), *results)
 
 
 def keep_languages(
@@ -128,14 +128,14 @@ def keep_languages(
     By default every learned language is wanted. Texts that ``with_language`` calls ``und`` never stay.
     """
     wanted = sorted(set(filters.languages if wanted is None else wanted) - {UNDETERMINED})
-    is_kept = F.col("verdict.language").isin(wanted) & (F.col("verdict.score") >= min_score)
-    return unboxed(_with_verdict(docs, filters, text).where(is_kept))
+    is_kept = F.col("guess.language").isin(wanted) & (F.col("guess.score") >= min_score)
+    return unboxed(_with_guess(docs, filters, text).where(is_kept))
 
 
-def _with_verdict(docs: DataFrame, filters: LanguageFilters, text: str) -> DataFrame:
+def _with_guess(docs: DataFrame, filters: LanguageFilters, text: str) -> DataFrame:
     ship_package(docs.sparkSession)
     identify = per_slice(filters.identify, "struct<language: string, score: double>")
-    return boxed(spread(docs), verdict=once(identify(or_empty(text))))
+    return boxed(spread(docs), guess=once(identify(or_empty(text))))
 
 
 def _filter_bits(counts: DataFrame, n_slots: int) -> pa.Table:
