@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm.samples import vectors, with_clashes
 from tests.support import INF, NAN, NO_BROADCAST, assert_matches_sql, evaluate, session_settings, tuples
-from vitrine.llm import maxscore, queries, queries_sql, router
+from vitrine.llm import blocks, maxscore, queries, queries_sql, router
 from vitrine.llm.learned_index import LearnedIndex
 from vitrine.operators.arrow_arrays import unit_rows
 from vitrine.sources.tables import read_table
@@ -61,11 +61,28 @@ def test_maxscore_on_odd_rows(spark):
     weights = [[1, 2], [-1], [], None, [None, 1], [2**40, 0], [5, 5], [0, 1], [0, 1]]
     rows = with_clashes(weighted(spark, weights, ids=[0, 1, 2, 3, 4, 5, None, 7, 7]), "id", "vector", "partition")
     hits = maxscore.top_k(rows, rows.where("vec_id IN (0, 3)").union(rows.where("vec_id = 0")), 20)
-    assert tuples(hits) == [(0, 1, 0, 5), (0, 2, 7, 2), (0, 3, 7, 2), (0, 4, 2, 0), (0, 5, 1, -1)]
+    assert tuples(hits) == [(0, 1, 5, 2**40), (0, 2, 0, 5), (0, 3, 7, 2), (0, 4, 7, 2), (0, 5, 2, 0), (0, 6, 1, -1)]
     nothing = weighted(spark, [])
     assert tuples(maxscore.top_k(nothing, rows, 3)) == tuples(maxscore.top_k(rows, nothing, 3)) == []
 
 
+@pytest.mark.parametrize("bits", [29, 30, 31, 32, 40, 63])
+@pytest.mark.parametrize("k", [5, 300])
+def test_maxscore_is_exact_for_weights_of_any_size(bits, k):
+    rng = np.random.default_rng(bits)
+    large, small = rng.integers(-(2**bits), 2**bits, (300, 6)), rng.integers(-9, 9, (300, 6))
+    matrix = np.where(rng.random((300, 6)) < 0.05, large, small)
+    matrix[3, 0] = -(2**bits)
+    scores = (matrix[:40].astype(object) @ matrix.T.astype(object)).clip(1 - 2**63, 2**63 - 1)
+    expected = [
+        (query, row, scores[query, row])
+        for query in range(40)
+        for row in np.argsort(-scores[query], kind="stable")[:k].tolist()
+    ]
+    asked, shard = blocks.Vectors(np.arange(40), matrix[:40]), blocks.Vectors(np.arange(300), matrix)
+    assert list(zip(*(column.tolist() for column in maxscore.search_shard(asked, shard, k, False)))) == expected
+
+
 def test_quantizing_rounds_down_and_voids_what_is_no_integer(spark):
     given = [([0.999, -0.001, NAN, -INF, 1e30, None],)]
     assert evaluate(spark, lambda v: maxscore.quantized(v, 64), "v array<float>", given) == [[63, -1, *[None] * 4]]

@@ -19,8 +19,9 @@ from vitrine.llm.blocks import ROWS_PER_BLOCK, Hits, Vectors, one_per_id, search
 
 # Postings are walked in windows, each with score bounds of its own. Early ones are short, to set thresholds soon.
 _FIRST_WINDOW, _LONGEST_WINDOW = 64, 512
-# Every score and every sum of bounds lies strictly within this, either way.
-_SCORE_LIMIT = 2**62
+# While scores and sums of bounds stay below this, 64 bits hold them and their differences.
+_MACHINE_LIMIT = 2**62
+_MAX_SCORE = 2**63 - 1
 
 
 def quantized(vector: Column, scale: float) -> Column:
@@ -45,17 +46,17 @@ def top_k(
     """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have an integer id and an array of integer ``weights`` of either sign. Ties go to the smaller id.
+    Weights of any size are scored exactly; a score beyond ``2 ** 63 - 1`` either way counts as that.
 
-    A row takes no part if its id, its array or a weight is null, or if a weight is so large that a score might not
-    fit 64 bits (2 ** 28 in 64 dimensions). Short arrays, empty ones too, are padded with zeros. A repeated row is a
-    candidate each time, and a repeated query id is asked once. Other columns are ignored. Empty tables give no rows.
+    A row takes no part if its id, its array or a weight is null. Short arrays, empty ones too, are padded with zeros.
+    A repeated row is a candidate each time, and a repeated query id is asked once. Other columns are ignored. Empty
+    tables give no rows.
     """
 
     def usable(table: DataFrame) -> DataFrame:
-        vector = F.col("vector")
         named = table.select(F.col(vec_id).cast("bigint"), once(F.col(weights).cast("array<bigint>")))
-        fits = F.forall(vector, lambda weight: F.pow(weight, 2) * F.size(vector) < float(_SCORE_LIMIT))
-        return named.toDF("id", "vector").where(F.col("id").isNotNull() & fits)
+        is_whole = F.forall("vector", lambda weight: weight.isNotNull())
+        return named.toDF("id", "vector").where(F.col("id").isNotNull() & is_whole)
 
     rows, queries = usable(rows), usable(queries)
     indexed, probes = (table.withColumn("partition", F.lit(0)) for table in (rows, one_per_id(queries)))
@@ -65,15 +66,17 @@ def top_k(
 
 def search_shard(queries: Vectors, shard: Vectors, k: int, skip_own_id: bool) -> Hits:
     """The best ``k`` rows of one shard for each query."""
-    postings = np.ascontiguousarray(shard.matrix.T)
+    limit = _magnitude(queries.matrix) * _magnitude(shard.matrix) * shard.matrix.shape[1]
+    exact = np.int64 if limit < _MACHINE_LIMIT else object
+    weights, postings = queries.matrix.astype(exact), np.ascontiguousarray(shard.matrix.T, dtype=exact)
     best = Hits(*np.empty((3, 0), dtype=np.int64))
-    thresholds = np.full(len(queries.ids), -_SCORE_LIMIT)
+    thresholds = np.full(len(queries.ids), -limit - 1, dtype=exact)
     first = 0
     while first < len(shard.ids):
         end = first + min(max(first, _FIRST_WINDOW), _LONGEST_WINDOW)
         # Rows come in id order, so a later one has to beat the threshold and not just meet it.
-        query, row, score = beating(queries.matrix, postings[:, first:end], thresholds)
-        found = Hits(query, row + first, score)
+        query, row, score = beating(weights, postings[:, first:end], thresholds)
+        found = Hits(query, row + first, score.clip(-_MAX_SCORE, _MAX_SCORE).astype(np.int64))
         counts = queries.ids[query] != shard.ids[found.row] if skip_own_id else slice(None)
         best = Hits(*(np.concatenate([old, new[counts]]) for old, new in zip(best, found))).best(k)
 
@@ -87,7 +90,7 @@ def split_terms(weights: np.ndarray, postings: np.ndarray, thresholds: np.ndarra
     """For each query: its terms by rising bound, the summed bounds before each, and how many are non-essential."""
     bounds = np.maximum(weights * postings.max(axis=1, initial=0), weights * postings.min(axis=1, initial=0))
     terms = np.argsort(bounds, axis=1)
-    ceilings = np.pad(np.take_along_axis(bounds, terms, axis=1).cumsum(axis=1), ((0, 0), (1, 0)))
+    ceilings = np.cumulative_sum(np.take_along_axis(bounds, terms, axis=1), axis=1, include_initial=True)
     return terms, ceilings, (ceilings[:, 1:] <= thresholds[:, None]).sum(axis=1)
 
 
@@ -96,15 +99,14 @@ def beating(weights: np.ndarray, postings: np.ndarray, thresholds: np.ndarray) -
     terms, ceilings, n_non_essential = split_terms(weights, postings, thresholds)
     is_essential = (np.argsort(terms, axis=1) >= n_non_essential[:, None]) & (weights != 0)
 
-    largest = int(np.abs(weights).sum(axis=1).max(initial=1)) * int(np.abs(postings).max(initial=1))
-    narrow = np.min_scalar_type(-min(largest, _SCORE_LIMIT) - 1)
+    narrow = np.min_scalar_type(-_magnitude(np.abs(weights).sum(axis=1)) * _magnitude(postings) - 1)
     partial_scores = np.zeros((len(weights), postings.shape[1]), dtype=narrow)
     for asked, term_weights, term_postings in zip(is_essential.T, weights.T.astype(narrow), postings.astype(narrow)):
         partial_scores[asked] += term_weights[asked, None] * term_postings
 
     needed = thresholds - ceilings[np.arange(len(weights)), n_non_essential]
     query, row = np.nonzero(partial_scores > needed[:, None])
-    score, n_left = partial_scores[query, row].astype(np.int64), n_non_essential[query]
+    score, n_left = partial_scores[query, row].astype(thresholds.dtype), n_non_essential[query]
     while n_left.any():
         is_open = n_left > 0
         n_left = n_left - is_open
@@ -113,3 +115,7 @@ def beating(weights: np.ndarray, postings: np.ndarray, thresholds: np.ndarray) -
         competitive = np.flatnonzero(score + ceilings[query, n_left] > thresholds[query])
         query, row, score, n_left = query[competitive], row[competitive], score[competitive], n_left[competitive]
     return Hits(query, row, score)
+
+
+def _magnitude(values: np.ndarray) -> int:
+    return max(int(values.max(initial=1)), -int(values.min(initial=0)))
