@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.floods import scatter_floods
 from vitrine.llm.texts import grouped
 from vitrine.operators.ordering import top_per_group
 from vitrine.operators.skew import parallelism
@@ -78,7 +79,7 @@ def search_blocks(
 
     ``indexed`` and ``probes`` have an ``id``, a ``vector`` and a ``partition``, which for a query is one that it
     asks about. ``search`` gives the best hits of a batch of queries in a block. Ties go to the smaller id. Blocks
-    are cut by a hash of the id, so a large partition, or a flood of equal vectors, spreads over many tasks.
+    are cut by a hash of the id, so a large partition, or a flood of equal vectors or ids, spreads over many tasks.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -88,9 +89,12 @@ def search_blocks(
     n_batches = max(1, math.ceil(n_queries / QUERIES_PER_BATCH))
     members = F.collect_list(F.struct("id", "vector"))
 
+    indexed = indexed.withColumn("draw", F.xxhash64("id"))
+    if max(partition_sizes) > rows_per_block:
+        indexed = scatter_floods(indexed, "draw", rows_per_block)
     # A block is little data and much work, so the number of tasks must not follow the bytes.
     blocks = (
-        indexed.withColumn("block", F.pmod(F.xxhash64("id"), n_blocks).cast("int"))
+        indexed.withColumn("block", F.pmod("draw", n_blocks).cast("int"))
         .repartition(parallelism(spark), "partition", "block")
         .groupBy("partition", "block")
         .agg(members.alias("rows"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vitrine.llm.floods import scatter_floods
 from vitrine.llm.rows import boxed, unboxed
 from vitrine.llm.texts import as_binary, flat, offsets_of, or_empty, slices
 from vitrine.llm.vocabularies import byte_bpe, read_byte_bpe
@@ -28,6 +29,7 @@ from vitrine.storage import stage
 MAX_LENGTH = 1024
 END_ID = 0
 TOKENS_PER_BATCH = 2**19
+MAX_IN_A_ROW = 10_000
 
 # Sequence ids keep their low bits for the bucket.
 _BUCKET_BITS = 5
@@ -66,12 +68,15 @@ def decompose(
     return texts.mapInArrow(cut, schema)
 
 
-def in_buckets(pieces: DataFrame, tokens_per_batch: int = TOKENS_PER_BATCH, seed: int = 0) -> DataFrame:
+def in_buckets(
+    pieces: DataFrame, tokens_per_batch: int = TOKENS_PER_BATCH, seed: int = 0, max_in_a_row: int = MAX_IN_A_ROW
+) -> DataFrame:
     """Add, or replace, each piece's ``sequence_id``, ``bucket``, ``position`` and ``batch_no``.
 
     ``bucket`` is the binary logarithm of the length. ``position`` counts from 0 through the bucket, in a random
     order that ``seed`` fixes, and ``batch_no`` counts its batches of ``tokens_per_batch``, of which only the last
-    can be short. Pieces that agree in ``doc_id`` and ``start`` take neighbouring positions in either order.
+    can be short. Pieces that agree in ``doc_id``, ``start`` and ``doc_tokens`` take neighbouring positions in either
+    order, but more than ``max_in_a_row`` of them are scattered through their bucket.
 
     A bucket is numbered in blocks, so the one of full sequences is spread over all tasks.
     """
@@ -82,6 +87,7 @@ def in_buckets(pieces: DataFrame, tokens_per_batch: int = TOKENS_PER_BATCH, seed
         bucket=F.bit_count(F.col("length") - 1),
         draw=F.xxhash64(F.lit(seed), "doc_id", "start", "doc_tokens"),
     )
+    drawn = scatter_floods(drawn, "draw", max_in_a_row)
     block_bits = 64 - (8 * parallelism(pieces.sparkSession)).bit_length()
     order = ["draw", "row.doc_id", "row.start"]
     counted = with_running_total(drawn, "count", F.lit(1), ["bucket"], order, block_bits=block_bits)

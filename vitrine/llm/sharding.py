@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.floods import scatter_floods
 from vitrine.llm.rows import boxed, unboxed
 from vitrine.operators.ordering import with_running_total
 
@@ -56,12 +57,12 @@ def with_shard(
     """Add, or replace, ``shard``, from 0, and ``slot``, which counts from 0 within the shard.
 
     No shard holds more than ``1 + slack`` times the mean number of rows, rounded up. Without slack, the counts are
-    at most one apart. More slack moves fewer rows when shards or rows come and go. ``rows`` are read three times,
+    at most one apart. More slack moves fewer rows when shards or rows come and go. ``rows`` are read several times,
     so they should be a stored table.
 
     Null is a key like any other. Rows with equal keys start at the same node and overflow like the rest; a crowded
     arc is counted in blocks, by a hash of ``row_id``. Rows that also agree in ``row_id`` each get a slot of their
-    own, in either order. An empty table gives no rows.
+    own, in either order, and more than a block of them are spread over all blocks. An empty table gives no rows.
     """
     if slack < 0 or min(n_shards, virtual_nodes) < 1 or n_shards * virtual_nodes > MAX_RING_NODES:
         raise ValueError(f"the ring must have 1 to {MAX_RING_NODES} nodes, and the slack cannot be negative")
@@ -69,6 +70,8 @@ def with_shard(
     placed = _with_arc(boxed(rows, position=F.xxhash64(key), draw=F.xxhash64(row_id), row_id=F.col(row_id)), nodes)
     counted = dict(placed.groupBy("arc").count().collect())
     counts = [counted.get(arc, 0) for arc in range(len(nodes))]
+    if max(counts) > rows_per_block:
+        placed = scatter_floods(placed, "draw", rows_per_block)
 
     n_blocks = _constant([count // rows_per_block + 1 for count in counts], "array<bigint>")
     blocked = placed.withColumn("block", F.pmod("draw", n_blocks[F.col("arc")]))
