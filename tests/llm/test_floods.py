@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.samples import documents, prose
 from tests.support import NO_BROADCAST, session_settings, tuples
-from vitrine.llm import blocks, packing, sharding
+from vitrine.llm import blocks, chunk_reuse, packing, sharding
 from vitrine.llm.floods import scatter_floods
 from vitrine.operators.ordering import with_running_total
 
@@ -61,3 +62,11 @@ def test_a_flood_of_one_vector_id_is_searched_in_small_blocks(spark):
     hits = blocks.search_blocks(rows, [3000], rows.where("id = 1"), 1, block_size, "bigint", 60, rows_per_block=50)
     sizes = [size for (size,) in tuples(hits, "score")]
     assert sum(sizes) == 3000 and max(sizes) < 100
+
+
+def test_a_flood_of_one_row_is_encoded_by_many_tasks(spark, bpe_file, tokenizer):
+    text, n_rows = prose(80), 2 * chunk_reuse.REPEATS_PER_TASK
+    encoded = chunk_reuse.encode_documents(documents(spark, [text] * n_rows, ids=[None] * n_rows), bpe_file)
+    rows = tuples(encoded, "token_ids", F.spark_partition_id())
+    assert [ids for ids, _ in rows] == [np.array(tokenizer.encode(text).ids, "<u4").tobytes()] * n_rows
+    assert max(Counter(task for _, task in rows).values()) < n_rows / 4

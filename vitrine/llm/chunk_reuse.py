@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vitrine.llm.floods import scatter_floods
 from vitrine.llm.texts import as_binary, flat, grouped, mixed, offsets_of, or_empty, per_slice, slices
 from vitrine.llm.vocabularies import TOKEN_ID, ByteBpe, byte_bpe, read_byte_bpe, word_bounds
 from vitrine.operators.skew import parallelism, spread
@@ -30,6 +31,7 @@ from vitrine.session import ship_package
 from vitrine.storage import stage
 
 CHUNK_BYTES = 256
+REPEATS_PER_TASK = 1000
 
 # The rolling hash has this many bits, and each byte shifts the earlier ones by one of them.
 _WINDOW = 16
@@ -52,15 +54,17 @@ def encode_documents(
     second Python process for each task.
 
     A null or empty text has no tokens, and a text of any length is encoded whole. Rows with null or repeated ids
-    are encoded like any other. Other columns are ignored, and an empty table gives no rows.
+    are encoded like any other, and more than ``REPEATS_PER_TASK`` repeats of one row are spread over all tasks.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not 2 * _WINDOW <= chunk_bytes <= 2**_WINDOW:
         raise ValueError(f"chunk_bytes must be from {2 * _WINDOW} to {2**_WINDOW}, not {chunk_bytes}")
     ship_package(docs.sparkSession)
     settings = {"definition": read_byte_bpe(tokenizer_file), "chunk_bytes": chunk_bytes}
+    keyed = docs.select(F.col(doc_id).alias("doc_id"), or_empty(text).alias("text"))
     # Copies of a text differ in this key. Two rows that share it are merely offered each other's chunks.
-    keyed = spread(docs.select(F.col(doc_id).alias("doc_id"), or_empty(text).alias("text")))
     keyed = keyed.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    keyed = spread(scatter_floods(keyed, "row_key", REPEATS_PER_TASK))
 
     digests = per_slice(partial(_digests, chunk_bytes=chunk_bytes), "array<bigint>")(F.col("text"))
     uses = stage(keyed.select("row_key", F.explode(F.array_distinct(digests)).alias("digest")), "chunk-uses")
