@@ -62,9 +62,9 @@ def encode_documents(
     ship_package(docs.sparkSession)
     settings = {"definition": read_byte_bpe(tokenizer_file), "chunk_bytes": chunk_bytes}
     keyed = docs.select(F.col(doc_id).alias("doc_id"), or_empty(text).alias("text"))
+    keyed = spread(scatter_floods(keyed.withColumn("row_key", F.xxhash64("doc_id")), "row_key", REPEATS_PER_TASK))
     # Copies of a text differ in this key. Two rows that share it are merely offered each other's chunks.
-    keyed = keyed.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    keyed = spread(scatter_floods(keyed, "row_key", REPEATS_PER_TASK))
+    keyed = keyed.withColumn("row_key", F.xxhash64("row_key", "text"))
 
     digests = per_slice(partial(_digests, chunk_bytes=chunk_bytes), "array<bigint>")(F.col("text"))
     uses = stage(keyed.select("row_key", F.explode(F.array_distinct(digests)).alias("digest")), "chunk-uses")
