@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.prompts import SYSTEM_MESSAGE, after_system, message
-from vitrine.operators.ordering import SPARSE_LEVELS, with_running_total
+from vitrine.operators.ordering import levels_for, with_running_total
 from vitrine.operators.skew import parallelism
 
 DIALOGUE_ROLES = ("user", "assistant")
@@ -24,9 +24,9 @@ def each_turn_once(turns: DataFrame) -> DataFrame:
 
 def with_session_no(turns: DataFrame) -> DataFrame:
     """Each turn once, with ``session_no`` from 1. The first turn and every reset start a session."""
-    resets = F.col("is_reset").cast("int")
+    resets, levels = F.col("is_reset").cast("int"), levels_for(turns, "turn")
     return with_running_total(
-        each_turn_once(turns), "session_no", resets, ["conv_id"], ["turn"], 1 - resets, upper_levels=SPARSE_LEVELS
+        each_turn_once(turns), "session_no", resets, ["conv_id"], ["turn"], 1 - resets, upper_levels=levels
     )
 
 

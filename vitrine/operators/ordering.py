@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.skew import measured
+from vitrine.operators.skew import measured, parallelism
+from vitrine.storage import stage
 
 BLOCK_BITS = 12
 # With blocks of blocks of these sizes, no window over 64-bit values holds more than 2 ** 18 rows.
 SPARSE_LEVELS = (17, 17)
+# A monotonically increasing id has its partition above this many bits, which count the partition's rows.
+_ROW_BITS = 33
 
 
 def top_per_group(
@@ -48,6 +52,24 @@ def numbered_head(rows: DataFrame, order: str, n: int) -> DataFrame:
     return first_rows(rows, order, n).withColumn("row_no", row_no)
 
 
+def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's place, from 0, in the whole table sorted by ``order``. Tied rows come in any order.
+
+    Tasks sort one range each, which may end within a flood of ties, and only the size of each range is collected.
+    The rows are written, so every later reader sees the same numbers.
+    """
+    ranges = (
+        stage(rows.withColumn(name, F.monotonically_increasing_id()), "unsorted")
+        .repartitionByRange(parallelism(rows.sparkSession), *order, name)
+        .sortWithinPartitions(*order, name)
+    )
+    placed = stage(ranges.withColumn(name, F.monotonically_increasing_id()), "sorted")
+    range_no = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(range_no).count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return placed.withColumn(name, F.lit(list(firsts))[range_no] + F.col(name) % 2**_ROW_BITS)
+
+
 def with_running_total(
     rows: DataFrame,
     name: str,
@@ -89,6 +111,13 @@ def with_running_total(
     )
 
 
+def levels_for(rows: DataFrame, order: str, block_bits: int = BLOCK_BITS) -> Sequence[int]:
+    """As many of ``SPARSE_LEVELS`` as the range of this integer column needs. Only that column is read."""
+    lowest, highest = rows.agg(F.min(order), F.max(order)).first()
+    spare_bits = ((highest or 0) - (lowest or 0)).bit_length() - block_bits
+    return SPARSE_LEVELS[: sum(spare_bits > bits for bits in accumulate(SPARSE_LEVELS))]
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, block_bits: int = BLOCK_BITS) -> DataFrame:
     """Each group's ``median`` of an integer column: the mean of the middle two for an even count.
 
