@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import sys
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -23,6 +24,11 @@ def or_empty(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z in lower case, and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def slices(sizes: pa.Array | np.ndarray) -> Iterator[slice]:
     """Consecutive ranges of rows whose ``sizes`` add up to about ``SLICE_BYTES``. No row is cut."""
     sizes = np.asarray(sizes, dtype=np.int64)
