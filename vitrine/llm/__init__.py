@@ -1,12 +1,15 @@
 """Preparing training data for language models.
 
 ``toxicity``, ``language``       filters learned from labelled documents
+``url_filter``                   pages allowed or blocked by their address
 ``simhash``                      groups of near duplicates
 ``pseudonyms``                   personal data replaced within its format
 ``chunk_reuse``, ``unigram``     token ids and token counts
 ``packing``, ``sharding``        training sequences and balanced shards
 ``learned_index``, ``maxscore``  approximate and exact search by inner product
-``queries``                      each of these over the sample tables, with the usual settings
+``prefix_trie``                  the openings that conversations share
+``manifest``                     a Merkle root for a dataset, and a proof for each row
+``queries``                      most of these over the sample tables, with the usual settings
 
 Nothing else in the library imports this package.
 """
