@@ -1,8 +1,12 @@
 import os
+from pathlib import Path
 
 import pytest
 
+from tests.support import make
 from vitrine.session import build_session
+from vitrine.sources.tables import read_feed
+from vitrine.streaming.sinks import wait_for
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +50,24 @@ def large_data_dir():
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Drops rows into the feed, runs a job until it has caught up, and returns its queries.
+
+    With ``crash``, the job then loses the record of having finished that batch, as if it had died just
+    after writing its output. Its next start runs the batch again.
+    """
+
+    def run(job, table, rows, *arguments, crash=False):
+        feed = str(tmp_path / "feed")
+        make(spark, table, rows).coalesce(1).write.mode("append").parquet(feed)
+        wait_for(queries := job.start(read_feed(spark, feed, table), *arguments))
+        for commits in Path(job.folder).glob("checkpoints/*/commits") if crash else ():
+            last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+            (commits / str(last)).unlink()
+            (commits / f".{last}.crc").unlink(missing_ok=True)
+        return queries
+
+    return run

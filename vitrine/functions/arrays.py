@@ -28,3 +28,16 @@ def once(value: Column) -> Column:
 def positions(values: Column, wanted: Callable[[Column, Column], Column]) -> Column:
     """The positions, from 0, at which ``wanted(element, position)`` holds."""
     return F.array_compact(F.transform(values, lambda value, at: F.when(wanted(value, at), at)))
+
+
+def count_up_to(ascending: Column, value: Column, max_size: int) -> Column:
+    """How many of at most ``max_size`` sorted elements are ``value`` or less, by binary search."""
+    strides = F.lit([2**bit for bit in range(max_size.bit_length(), -1, -1)])
+
+    def search(sought: Column) -> Column:
+        def advance(count: Column, stride: Column) -> Column:
+            return F.when(F.get(ascending, count + stride - 1) <= sought, count + stride).otherwise(count)
+
+        return F.aggregate(strides, F.lit(0), advance)
+
+    return let(value, search)

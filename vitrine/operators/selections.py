@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.arrays import once
@@ -86,10 +86,10 @@ def selection_coverage(selections: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def current_selections(selections: DataFrame) -> DataFrame:
-    """The latest selection of each linked view. As an aggregate, this works on a stream too."""
-    latest = F.max_by(F.struct(*SHAPE_COLUMNS), F.struct("made_at", "selection_id"))
-    return selections.groupBy("plot_id", "view_no").agg(latest.alias("latest")).select("plot_id", "view_no", "latest.*")
+def current_selections(selections: DataFrame, *aggregates: Column) -> DataFrame:
+    """The latest selection of each linked view, and any ``aggregates`` of all its own. This works on a stream too."""
+    latest = F.max_by(F.struct(*SHAPE_COLUMNS), F.struct("made_at", "selection_id")).alias("latest")
+    return selections.groupBy("plot_id", "view_no").agg(latest, *aggregates).select("*", "latest.*").drop("latest")
 
 
 def cross_filtered(selections: DataFrame, points: DataFrame) -> DataFrame:

@@ -107,6 +107,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def highest_number(spark: SparkSession, pattern: str) -> int:
+    """The highest number after the last dash of the paths that match a glob pattern; 0 if none does."""
+    return max((int(path.rpartition("-")[2]) for path in matching_paths(spark, pattern)), default=0)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as Spark would read it: absolute, and with the scheme of its file system."""
     file_system, path = _resolve(spark, location)

@@ -2,87 +2,100 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vitrine.functions.arrays import let
-from vitrine.functions.prompts import SYSTEM_MESSAGE, after_system
+from vitrine.functions.prompts import SYSTEM_MESSAGE, after_system, message
 from vitrine.operators import chat
-from vitrine.operators.skew import join_lookup
-from vitrine.streaming.sinks import StreamJob
-from vitrine.streaming.tables import KeyedTable
+from vitrine.session import ship_package
+from vitrine.streaming.sinks import StreamJob, state_on_disk
+from vitrine.streaming.tables import KeyedTable, arrival
+
+_HEAD = "conv_id bigint, since bigint, session_no bigint, last_turn bigint"
+CONVERSATION_SCHEMA = f"{_HEAD}, dialogue array<struct<role: string, content: string>>"
 
-STATE_SCHEMA = (
-    "conv_id bigint, first_turn bigint, last_turn bigint, resets array<bigint>, "
-    "dialogue array<struct<turn: bigint, message: struct<role: string, content: string>>>"
+_CHANGE_SCHEMA = f"{_HEAD}, roles array<string>, contents array<string>"
+_STATE_SCHEMA = (
+    "since bigint, first_turn bigint, last_turn bigint, resets array<bigint>, "
+    "turns array<bigint>, roles array<string>, contents array<string>"
 )
 
 
 class ChatState(StreamJob):
-    """Carries each conversation's last session in the table ``conversations``.
+    """Carries each conversation's last session as keyed state, and publishes it in the table ``conversations``.
 
-    The latest reset can only move forward, so the turns before it are never needed again. Of earlier
-    sessions, only the turns of their resets are kept. A repeated turn changes nothing, so the stream has no state.
+    A batch loads only the conversations that it has turns of, and publishes only those that it changes.
     """
 
     def start(self, turns: DataFrame) -> list[StreamingQuery]:
-        """Follow a stream of turns, which may come repeated and in any order."""
-        return [self._each_batch(turns, "conversations", self._advance)]
+        """Follow a stream of turns, which may come repeated and in any order. Nothing expires."""
+        ship_package(self.spark)
+        said = F.when(chat.is_dialogue(), chat.turn_message())
+        is_reset = F.coalesce("is_reset", F.lit(False)).alias("is_reset")
+        changes = (
+            turns.withColumns({"since": arrival(F.col("sent_at")), "said": said})
+            .select("conv_id", "turn", "since", is_reset, "said.*")
+            .groupBy("conv_id")
+            .applyInPandasWithState(_advance, _CHANGE_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+            .withColumn("dialogue", F.zip_with("roles", "contents", message))
+            .drop("roles", "contents")
+        )
+        with state_on_disk(turns.sparkSession):
+            return [self._each_batch(changes, "conversations", self._conversations.upsert)]
 
     def read(self, system: str = SYSTEM_MESSAGE) -> DataFrame:
         """Per conversation, the messages that a model would be shown next."""
-        opens_with_reset = F.array_contains("resets", F.col("first_turn"))
-        messages = after_system(F.col("dialogue.message"), system)
+        messages = after_system(F.col("dialogue"), system)
         return self._conversations.read().select(
-            "conv_id",
-            (F.size("resets") + (~opens_with_reset).cast("bigint")).alias("session_no"),
-            "last_turn",
-            F.size(messages).alias("n_messages"),
-            messages.alias("messages"),
+            "conv_id", "session_no", "last_turn", F.size(messages).alias("n_messages"), messages.alias("messages")
         )
 
-    def _advance(self, turns: DataFrame, batch_id: int) -> None:
-        self._conversations.upsert(turns, batch_id, _with_turns)
-
     @property
     def _conversations(self) -> KeyedTable:
-        return self._keyed("conversations", STATE_SCHEMA, ["conv_id"])
-
-
-def _with_turns(stored: DataFrame, turns: DataFrame) -> DataFrame:
-    """The conversations after these turns. A stored dialogue is extended within its row."""
-    turn = F.col("turn")
-    marks = turns.groupBy("conv_id").agg(
-        F.min(turn).alias("new_first"),
-        F.max(turn).alias("new_last"),
-        F.collect_set(F.when(F.col("is_reset"), turn)).alias("new_resets"),
-    )
-    cuts = turns.where("is_reset").groupBy("conv_id").agg(F.max(turn).alias("cut"))
-    said = (
-        join_lookup(turns.where(chat.is_dialogue()), cuts, ["conv_id"], ["turn"], "left")
-        .where(F.col("cut").isNull() | (turn >= F.col("cut")))
-        .groupBy("conv_id")
-        .agg(F.collect_set(F.struct(turn, chat.turn_message().alias("message"))).alias("said"))
-    )
-
-    def both(*lists: str) -> Column:
-        return F.sort_array(F.concat(*(F.coalesce(name, F.array()) for name in lists)))
-
-    def last_session(known: Column) -> Column:
-        def counts(entry: Column, at: Column) -> Column:
-            is_repeat = entry["turn"].eqNullSafe(F.get(known["entries"], at - 1)["turn"])
-            return ~is_repeat & (known["cut"].isNull() | (entry["turn"] >= known["cut"]))
-
-        return F.filter(known["entries"], counts)
-
-    resets = F.array_distinct(both("resets", "new_resets"))
-    known = F.struct(both("dialogue", "said").alias("entries"), F.array_max(resets).alias("cut"))
-    return stored.join(marks.join(said, "conv_id", "left"), "conv_id", "full").withColumns(
-        {
-            "first_turn": F.least("first_turn", "new_first"),
-            "last_turn": F.greatest("last_turn", "new_last"),
-            "resets": resets,
-            "dialogue": F.when(F.col("new_last").isNull(), F.col("dialogue")).otherwise(let(known, last_session)),
-        }
-    )
+        return self._keyed("conversations", CONVERSATION_SCHEMA, ["conv_id"], ["since", "conv_id"])
+
+
+class _History(NamedTuple):
+    """The latest reset can only move forward, so of earlier sessions only the turns of their ``resets`` are kept."""
+
+    since: int
+    first_turn: int
+    last_turn: int
+    resets: list[int]
+    turns: list[int]
+    roles: list[str]
+    contents: list[str]
+
+    def with_turns(self, arrived: pd.DataFrame) -> _History:
+        turns, are_resets, roles, contents = (
+            arrived[name].tolist() for name in ("turn", "is_reset", "role", "content")
+        )
+        first_turn, last_turn = min(self.first_turn, *turns), max(self.last_turn, *turns)
+        resets = sorted({*self.resets, *(turn for turn, is_reset in zip(turns, are_resets) if is_reset)})
+        known = {*zip(self.turns, self.roles, self.contents), *zip(turns, roles, contents)}
+        session_start = max(resets, default=first_turn)
+        kept = sorted((turn, role, content) for turn, role, content in known if role and turn >= session_start)
+        return _History(
+            self.since, first_turn, last_turn, resets, *([said[field] for said in kept] for field in range(3))
+        )
+
+
+def _advance(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    history = before = _History(*state.get) if state.exists else None
+    for arrived in arrivals:
+        if history is None:
+            turn = int(arrived["turn"].iloc[0])
+            history = _History(int(arrived["since"].iloc[0]), turn, turn, [], [], [], [])
+        if before is None:
+            history = history._replace(since=min(history.since, *arrived["since"].tolist()))
+        history = history.with_turns(arrived)
+    if history != before:
+        state.update(tuple(history))
+        published = {name: getattr(history, name) for name in ("since", "last_turn", "roles", "contents")}
+        yield pd.DataFrame([{"conv_id": key[0], "session_no": len({history.first_turn, *history.resets}), **published}])

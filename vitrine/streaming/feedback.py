@@ -80,4 +80,4 @@ class FeedbackSentiment(StreamJob):
 
     @property
     def _totals(self) -> KeyedTable:
-        return self._keyed("totals", TOTALS_SCHEMA, ["day"])
+        return self._keyed("totals", TOTALS_SCHEMA, ["day"], ["unix_date(day)"])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -24,19 +23,17 @@ RECORD_SCHEMA = (
 class LogArchive(StreamJob):
     """Puts the records of every level into ``archive``, each in the folder of its own period."""
 
-    def start(
-        self, files: DataFrame, period: timedelta = logs.HOUR, writers_per_period: int | None = None
-    ) -> list[StreamingQuery]:
+    def start(self, files: DataFrame, period: timedelta = logs.HOUR) -> list[StreamingQuery]:
         """Follow a stream of log files.
 
-        A file that arrives again is dropped by its id before it is parsed, so the archive is never read.
-        The state is that one id per file. More writers suit busy periods, and leave more files in each;
-        by default they are an eighth of the tasks.
+        A file that arrives again is dropped by its id before it is parsed, so the archive is never read. The state is
+        that one id per file. Tasks write equal ranges of a batch's records by period, so a period gets as many writers
+        as its share calls for: all if it has the whole batch, and one if it is quiet.
         """
         records = logs.with_period(logs.parse_files(files), period).select(self._schema.names)
-        n_tasks = parallelism(self.spark)
-        writer = F.pmod(F.xxhash64("file_id"), F.lit(writers_per_period or math.ceil(n_tasks / 8)))
-        dealt = records.repartition(n_tasks, "period", writer)
+        # Finding the ranges reads the records twice. After a shuffle, that repeats neither parsing nor state updates.
+        parsed = records.repartition("file_id", "line_no").withColumn("draw", F.xxhash64("file_id"))
+        dealt = parsed.repartitionByRange(parallelism(self.spark), "period", "draw").drop("draw")
         make_folder(self.spark, self._path)
         return [self._append(with_folders(dealt), "archive", FOLDERS)]
 

@@ -37,4 +37,4 @@ class HourlyPickups(StreamJob):
 
     @property
     def _by_hour(self) -> KeyedTable:
-        return self._keyed("by_hour", "day date, hour int, n bigint", ["day", "hour"])
+        return self._keyed("by_hour", "day date, hour int, n bigint", ["day", "hour"], ["unix_date(day)", "hour"])

@@ -11,9 +11,9 @@ from vitrine.functions.arrays import once
 from vitrine.functions.text import strip
 from vitrine.operators.relay import first_signals, signal_columns
 from vitrine.streaming.sinks import StreamJob
-from vitrine.streaming.tables import KeyedTable
+from vitrine.streaming.tables import KeyedTable, arrival
 
-STATUS_SCHEMA = "run_id bigint, status string, started_seq bigint, fatal_seq bigint, failure string"
+STATUS_SCHEMA = "run_id bigint, status string, started_seq bigint, fatal_seq bigint, failure string, since bigint"
 
 
 class RunStatus(StreamJob):
@@ -22,16 +22,18 @@ class RunStatus(StreamJob):
     def start(self, lines: DataFrame, launches: DataFrame) -> list[StreamingQuery]:
         """Follow a stream of relay lines. The static ``launches`` give each run's mode.
 
-        A run's state is its first signals under either mode. The mode is looked up afterwards, for
-        one row per changed run, so the lines of a busy run are never shuffled to one task.
+        A run's state is its first signals under either mode, and ``since`` when it is known, which keeps it in one
+        folder with the runs of its own time. The mode is looked up afterwards, for one row per changed run, so the
+        lines of a busy run are never shuffled to one task.
         """
         line = F.col("line")
         over_ssh = F.when(~relay_lines.is_ssh_noise(line), relay_lines.clean_ssh(line, url=F.lit(None)))
         signals = (
             lines.withColumn("line", once(F.when(relay_lines.may_signal(line), strip(line))))
             .withColumns({"native": relay_lines.clean_native(line), "ssh": over_ssh})
+            .withColumn("since", arrival(F.col("logged_at")))
             .groupBy("run_id")
-            .agg(first_signals(F.col("native")).alias("native"), first_signals(F.col("ssh")).alias("ssh"))
+            .agg(F.min("since").alias("since"), *(first_signals(F.col(mode)).alias(mode) for mode in ("native", "ssh")))
         )
         ssh_runs = launches.where(F.col("mode") == "ssh").select("run_id", "mode")
         own_signals = F.when(F.col("mode").isNotNull(), F.col("ssh")).otherwise(F.col("native"))
@@ -42,15 +44,15 @@ class RunStatus(StreamJob):
         )
 
         def upsert(changed: DataFrame, batch_id: int) -> None:
-            runs = changed.join(ssh_runs, "run_id", "left").select("run_id", *signal_columns(own_signals))
+            runs = changed.join(ssh_runs, "run_id", "left").select("run_id", "since", *signal_columns(own_signals))
             self._status.upsert(runs.withColumn("status", status).drop("came_up_at"), batch_id)
 
         return [self._each_batch(signals, "status", upsert)]
 
     def read(self) -> DataFrame:
         """One row per run that has printed a line."""
-        return self._status.read()
+        return self._status.read().drop("since")
 
     @property
     def _status(self) -> KeyedTable:
-        return self._keyed("status", STATUS_SCHEMA, ["run_id"])
+        return self._keyed("status", STATUS_SCHEMA, ["run_id"], ["since", "run_id"])

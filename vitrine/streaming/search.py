@@ -17,25 +17,20 @@ from vitrine.plans.search import DIMENSIONS
 from vitrine.sources.buckets import buckets_of, by_bucket, read_buckets
 from vitrine.sources.tables import SCHEMAS, write_table, write_tables
 from vitrine.streaming.sinks import StreamJob
-from vitrine.streaming.tables import AppendTable, KeyedTable
+from vitrine.streaming.tables import AppendTable, SummedTable
 
 TERM_SCHEMA = "corpus_id bigint, term string, df bigint, total_tf bigint"
 CORPUS_SCHEMA = "corpus_id bigint, n_passages bigint, total_terms bigint"
 STORE_SCHEMA = f"{SCHEMAS['passages']}, term_counts array<struct<term: string, tf: int>>, n_terms bigint"
 PROMPT_SCHEMA = "question_id bigint, asked_at timestamp, n_passages int, prompt string"
 
-# No real term is empty. Given to every passage, this one counts the whole corpus in the same state.
-_WHOLE_PASSAGE = ""
-
 
 class TermStatistics(StreamJob):
     """Merges arriving passages into the tables ``terms`` and ``corpora``, without rebuilding either."""
 
     def start(self, passages: DataFrame) -> list[StreamingQuery]:
-        """Follow a stream of new passages. A batch writes only the terms that occur in it."""
-        whole = F.struct(F.lit(_WHOLE_PASSAGE).alias("term"), F.col("n_terms").cast("int").alias("tf"))
-        bags = bm25.term_bags(passages).withColumn("term_counts", F.concat("term_counts", F.array(whole)))
-        return [self._each_batch(bm25.term_statistics(bags), "statistics", self._upsert)]
+        """Follow a stream of new passages. A batch adds its own counts, so the stream has no state."""
+        return [self._each_batch(bm25.term_bags(passages), "statistics", self._add)]
 
     def read(self) -> DataFrame:
         """Per corpus and term, its counts and its ``idf``, which is not stored since every passage changes it."""
@@ -43,19 +38,17 @@ class TermStatistics(StreamJob):
         terms = join_lookup(self._terms.read(), self._corpora.read(), ["corpus_id"], salt_by=["term"])
         return terms.select("corpus_id", "term", "df", "total_tf", idf.alias("idf"))
 
-    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        is_whole = F.col("term") == _WHOLE_PASSAGE
-        totals = changed.where(is_whole).withColumnsRenamed({"df": "n_passages", "total_tf": "total_terms"})
-        self._corpora.upsert(totals.drop("term"), batch_id)
-        self._terms.upsert(changed.where(~is_whole), batch_id)
+    def _add(self, bags: DataFrame, batch_id: int) -> None:
+        self._corpora.add(bm25.corpus_statistics(bags), batch_id)
+        self._terms.add(bm25.term_statistics(bags), batch_id)
 
     @property
-    def _terms(self) -> KeyedTable:
-        return self._keyed("terms", TERM_SCHEMA, ["corpus_id", "term"])
+    def _terms(self) -> SummedTable:
+        return SummedTable(self.spark, f"{self.folder}/terms", TERM_SCHEMA, ["corpus_id", "term"])
 
     @property
-    def _corpora(self) -> KeyedTable:
-        return self._keyed("corpora", CORPUS_SCHEMA, ["corpus_id"])
+    def _corpora(self) -> SummedTable:
+        return SummedTable(self.spark, f"{self.folder}/corpora", CORPUS_SCHEMA, ["corpus_id"])
 
 
 class QuestionPrompts(StreamJob):

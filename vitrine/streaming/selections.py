@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -11,10 +12,10 @@ from vitrine.sources.buckets import buckets_of, by_bucket, read_buckets
 from vitrine.sources.tables import write_table
 from vitrine.storage import stage
 from vitrine.streaming.sinks import StreamJob
-from vitrine.streaming.tables import KeyedTable
+from vitrine.streaming.tables import KeyedTable, arrival
 
 PLACE_SCHEMA = "point_id bigint, plot_id bigint, pos bigint, x double, y double"
-VIEW_SCHEMA = "plot_id bigint, view_no int, selection_id bigint, kind string, n_selected bigint"
+VIEW_SCHEMA = "plot_id bigint, view_no int, selection_id bigint, kind string, n_selected bigint, since bigint"
 
 
 class SelectionState(StreamJob):
@@ -35,15 +36,16 @@ class SelectionState(StreamJob):
         def upsert(changed: DataFrame, batch_id: int) -> None:
             buckets = buckets_of(changed, ["plot_id"], n_buckets)
             counted = with_selected_count(changed, read_buckets(self.spark, f"{saved}/points", PLACE_SCHEMA, buckets))
-            views = counted.select("plot_id", "view_no", "selection_id", "kind", "n_selected")
+            views = counted.select("plot_id", "view_no", "selection_id", "kind", "n_selected", "since")
             self._views.upsert(stage(views, "views"), batch_id)
 
-        return [self._each_batch(current_selections(selections), "views", upsert)]
+        timed = selections.withColumn("since", arrival(F.col("made_at")))
+        return [self._each_batch(current_selections(timed, F.min("since").alias("since")), "views", upsert)]
 
     def read(self) -> DataFrame:
         """One row per plot and view."""
-        return self._views.read()
+        return self._views.read().drop("since")
 
     @property
     def _views(self) -> KeyedTable:
-        return self._keyed("views", VIEW_SCHEMA, ["plot_id", "view_no"])
+        return self._keyed("views", VIEW_SCHEMA, ["plot_id", "view_no"], ["since", "plot_id", "view_no"])

@@ -6,7 +6,8 @@ updates rows, goes through ``foreachBatch`` into the ``tables`` of this package.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,25 +15,33 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vitrine import storage
 from vitrine.sources.buckets import bucket_count
-from vitrine.streaming.tables import KeyedTable
+from vitrine.streaming.tables import ROWS_PER_FOLDER, KeyedTable
 
 POLL_SECONDS = 5
+ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Where a job keeps its tables and checkpoints, and into how many buckets it cuts those that it looks up by key.
+    """Where a job keeps its tables and checkpoints. With ``until_caught_up`` it stops when it runs out of input.
 
-    With ``until_caught_up`` it stops when it runs out of input.
+    A static input that it looks up by key is cut into ``n_buckets``, and a table that it updates into folders of about
+    ``rows_per_folder`` rows.
     """
 
     spark: SparkSession
     folder: str
     until_caught_up: bool = False
     n_buckets: int | None = None
+    rows_per_folder: int = ROWS_PER_FOLDER
 
-    def _keyed(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, self.n_buckets)
+    def _keyed(self, name: str, schema: str, keys: Sequence[str], order: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, order, self.rows_per_folder)
 
     def _saved_once(self, name: str, save: Callable[[str, int], object]) -> tuple[str, int]:
         """The folder of a static input and its number of buckets, with which ``save`` is called at the first start."""
@@ -63,6 +72,22 @@ class StreamJob:
         return self._writer(rows, name).outputMode("update").foreachBatch(handle_and_tidy).start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let the queries started in the block keep their state in RocksDB, unless the session has chosen otherwise.
+
+    Then state need not fit in memory, and a batch checkpoints only the keys that it changes.
+    """
+    unset = [name for name in ROCKSDB if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, ROCKSDB[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Block until all ``queries`` have ended. If one fails, stop the others and raise its error."""
     try:

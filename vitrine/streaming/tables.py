@@ -1,19 +1,35 @@
-"""The tables that streams write through ``foreachBatch``: partitioned Parquet, which any reader can open.
+"""The tables that streams write through ``foreachBatch``, in folders of plain Parquet.
 
-A batch is run again after a failure, so each write replaces whole partition folders with the same rows every time.
+A batch is run again after a failure, so each write replaces whole folders with the same rows every time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine import storage
-from vitrine.sources.buckets import bucket_count, buckets_of, by_bucket, read_buckets
+from vitrine.functions.arrays import count_up_to
+from vitrine.sources.tables import write_table
+
+ROWS_PER_FOLDER = 4096
+
+_FIRST_COHORT = "k"
+_HOUR_BITS = 21
+
+
+def arrival(event_time: Column) -> Column:
+    """A number that rises from batch to batch of a stream, and within a batch with the hour of ``event_time``.
+
+    So the least of a key's rows is settled in the key's first batch. A batch's time is part of the checkpoint and
+    survives a restart; the clock that it is read from must not be set back past an earlier batch.
+    """
+    hour = F.least(F.greatest(F.floor(F.unix_seconds(event_time) / 3600), F.lit(0)), F.lit(2**_HOUR_BITS - 1))
+    return F.shiftleft(F.unix_millis(F.current_timestamp()), _HOUR_BITS) + hour
 
 
 @dataclass(frozen=True)
@@ -35,43 +51,110 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, and a folder for every hash ``bucket`` of the keys.
+    """A table with one row per key, and a folder for every ``cohort`` of keys that are neighbours in ``order``.
 
-    A batch reads and rewrites only the buckets that it touches, so choose ``n_buckets`` to keep them small.
-    ``bucket_count`` gives the default, and keeps the number with which the table was first written.
+    ``order`` lists integer SQL expressions that never change for a key. If it starts with the key's first ``arrival``,
+    the keys that are active now share the last few folders, and a batch reads and rewrites only those. One key in
+    ``rows_per_folder``, picked by its hash, starts a cohort and gives it its name, so no folder outgrows the others.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    n_buckets: int | None = None
+    order: Sequence[str]
+    rows_per_folder: int = ROWS_PER_FOLDER
 
     def upsert(
         self, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     ) -> None:
-        """Replace or add the rows of ``changes``, which are read twice and have each key once.
+        """Replace or add the rows of ``changes``, which are read several times and have each key once.
 
-        Otherwise ``merge`` makes the new rows of the touched buckets from their stored rows and ``changes``.
+        Otherwise ``merge`` makes the new rows of the touched cohorts from their stored rows and ``changes``.
         They are saved beside the table before it is changed, so a batch that is run again is not merged twice.
         """
         pending = storage.claim_table(self.spark, *f"{self.path}.pending".rsplit("/", 1))
         if not storage.exists(self.spark, saved := f"{pending}/_batch-{batch_id}"):
-            n_buckets = bucket_count(self.spark, f"{self.path}.buckets", self.n_buckets)
-            stored = read_buckets(self.spark, self.path, self.schema, buckets_of(changes, self.keys, n_buckets))
+            stored, cohorts = self._touched_by(changes)
             merged = (merge or self._replace)(stored, changes).select(stored.columns)
-            by_bucket(merged, self.keys, n_buckets).write.parquet(pending, "overwrite")
+            placed = merged.withColumn("cohort", self._cohort_among(cohorts))
+            placed.repartition("cohort").write.parquet(pending, "overwrite")
             storage.write_bytes(self.spark, saved, b"")
-        _replace_folders(self.spark.read.schema(f"{self.schema}, bucket int").parquet(pending), self.path, "bucket")
+        _replace_folders(self.spark.read.schema(f"{self.schema}, cohort string").parquet(pending), self.path, "cohort")
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return _read(self.spark, self.path, self.schema)
 
+    def _touched_by(self, changes: DataFrame) -> tuple[DataFrame, set[str]]:
+        """The stored rows of the cohorts that ``changes`` fall into, and the cohorts that these become."""
+        folders = {
+            path.rpartition("=")[2]: path for path in storage.matching_paths(self.spark, f"{self.path}/cohort=*")
+        }
+        own_cohort = self._cohort_among({_FIRST_COHORT, *folders})
+        touched = {cohort for (cohort,) in changes.select(own_cohort).distinct().collect()}
+        stored = self.spark.read.schema(self.schema).parquet(*(folders[cohort] for cohort in touched & set(folders)))
+
+        places = stored.select(self._place()).union(changes.select(self._place()))
+        picked = places.where(F.xxhash64("place") % self.rows_per_folder == 0)
+        founders = sorted({place for (place,) in picked.collect()})
+        # The lowest founder stays in the first folder, since a folder that lost all rows would not be replaced.
+        return stored, touched.union(founders[1:] if _FIRST_COHORT in touched else founders)
+
+    def _place(self) -> Column:
+        """A row's ``order`` as a text that sorts the same way."""
+        unsigned = (F.coalesce(F.expr(part).cast("bigint"), F.lit(0)).bitwiseXOR(-(2**63)) for part in self.order)
+        return F.concat(F.lit(_FIRST_COHORT), *(F.lpad(F.hex(part), 16, "0") for part in unsigned)).alias("place")
+
+    def _cohort_among(self, cohorts: set[str]) -> Column:
+        starts = F.split(F.lit(",".join(sorted(cohorts))), ",")
+        return F.get(starts, count_up_to(starts, self._place(), len(cohorts)) - 1)
+
     def _replace(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return stored.join(changes, list(self.keys), "left_anti").unionByName(changes)
 
 
+@dataclass(frozen=True)
+class SummedTable:
+    """A table of counts by key, to which every batch adds, whichever keys it has.
+
+    The folder ``level-k`` holds the sums of ``2 ** k`` batches, and counts if bit ``k`` of the number of batches is set
+    (Bentley and Saxe, 1980). So over ``n`` batches, a count is rewritten and read in at most ``log n`` places.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        """Add the counts of the next batch, from 0 on. A batch that was added before is not added again."""
+        n_batches = self._n_batches()
+        if batch_id > n_batches:
+            raise ValueError(f"{self.path} holds {n_batches} batches, so batch {batch_id} cannot be the next")
+        if batch_id == n_batches:
+            free_level = (n_batches ^ (n_batches + 1)).bit_length() - 1
+            carried = self._summed(self._levels(range(free_level)).unionByName(counts))
+            write_table(carried, self.path, f"level-{free_level}")
+            storage.write_bytes(self.spark, f"{self.path}/level-{free_level}/_batches-{n_batches + 1}", b"")
+
+    def read(self) -> DataFrame:
+        """The sums of every key."""
+        n_batches = self._n_batches()
+        return self._summed(self._levels(level for level in range(n_batches.bit_length()) if n_batches >> level & 1))
+
+    def _n_batches(self) -> int:
+        return storage.highest_number(self.spark, f"{self.path}/level-*/_batches-*")
+
+    def _levels(self, levels: Iterable[int]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/level-{level}" for level in levels))
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(
+            *(F.sum(name).alias(name) for name in rows.columns if name not in self.keys)
+        )
+
+
 def _replace_folders(rows: DataFrame, path: str, column: str) -> None:
     storage.claim_table(rows.sparkSession, *path.rsplit("/", 1))
     rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
