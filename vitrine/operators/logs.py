@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import log_records, text
@@ -39,14 +39,19 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Every record of every file, typed, at the ``line_no`` where it starts. Works on a stream too."""
+    split = F.inline(log_records.split_records(F.col("content")))
+    records = _each_once(files).select("*", split).select("file_id", "line_no", "app_name", "modified_at", "text")
+    return typed_records(records, (F.col("line_no") > 1) | log_records.has_header(F.col("text")))
+
+
+def typed_records(records: DataFrame, has_header: Column) -> DataFrame:
+    """Replace the ``text`` of each record by its fields. Without a header, all of it is the ``message``."""
     record = F.col("text")
     fields = log_records.record_fields(F.col("headed"))
     return (
-        _each_once(files)
-        .select("file_id", "app_name", "modified_at", F.inline(log_records.split_records(F.col("content"))))
-        .withColumn("headed", once(F.when((F.col("line_no") > 1) | log_records.has_header(record), record)))
+        records.withColumn("headed", once(F.when(has_header, record)))
         .withColumns({**fields, "message": F.coalesce(fields["message"], record)})
-        .select("file_id", "line_no", "app_name", "modified_at", *fields)
+        .drop("text", "headed")
     )
 
 

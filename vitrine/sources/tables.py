@@ -24,6 +24,7 @@ SCHEMAS = {
     ),
     "relay_lines": "run_id bigint, seq bigint, logged_at timestamp, line string",
     "log_files": "file_id bigint, app_name string, file_name string, modified_at timestamp, content string",
+    "log_lines": "file_id bigint, app_name string, line_no bigint, line string, collected_at timestamp",
     "warehouses": (
         "warehouse_id bigint, workspace_id bigint, list_pos int, name string, hostname string, "
         "http_path string, serverless boolean"
@@ -73,7 +74,7 @@ def write_table(rows: DataFrame, folder: str, name: str, folder_per: Sequence[st
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def append_files(rows: DataFrame, path: str, folder_per: Sequence[str]) -> None:
+def append_files(rows: DataFrame, path: str, folder_per: Sequence[str] = ()) -> None:
     """Add ``rows`` to the Parquet table at ``path``, which has a folder per value of these columns."""
     # Writes share a staging folder by default, so this one would also commit what a killed one left there.
     own_staging = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}

@@ -5,5 +5,5 @@ running queries; ``read`` gives the current result at any time, from any session
 checkpoints as well as the tables, so starting a job again on the same folder resumes it, and no row
 is lost or counted twice.
 
-No job has a watermark: a row takes its place however late it comes.
+A row takes its place however late it comes. The only watermark, that of ``live_logs``, tells which logs have died.
 """
