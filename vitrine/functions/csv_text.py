@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 # Cells that stand for a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_OPENED = r'"(?:[^"]++|"")*+'
+_QUOTED = f'{_OPENED}"'
 _UNQUOTED = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
 _FIELD = f"(?>{_QUOTED}|{_UNQUOTED})"
 
@@ -29,6 +30,11 @@ def is_well_formed(content: Column) -> Column:
     return ~content.contains('"') | content.rlike(rf"\A{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z")
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether a line that starts a record leaves its last field open. Only a quote that starts a field opens it."""
+    return text.contains('"') & text.rlike(rf'\A(?:(?>{_QUOTED}|(?!"))[^,]*+,)*+{_OPENED}\z')
+
+
 def records(content: Column) -> Column:
     """The text of each record of well-formed CSV. Records end at LF or CRLF; empty lines are none."""
     return F.regexp_extract_all(content, F.lit(rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"), 0)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitrine.functions.prompts import render
 from vitrine.functions.text import combine, has_text
@@ -14,11 +15,12 @@ from vitrine.models import Classifier
 from vitrine.operators.inference import with_label
 from vitrine.operators.sentiment import SentimentModel, cross_validate
 from vitrine.operators.skew import spread
-from vitrine.sources import catalog
-from vitrine.sources.tables import read_table, write_table, write_tables
-from vitrine.storage import new_folder
+from vitrine.sources import catalog, csv_records
+from vitrine.sources.tables import SCHEMAS, read_table, write_table, write_tables
+from vitrine.storage import new_folder, scratch_scope, stage
 
 FEEDBACK_SCHEMA = "email string, feedback string, datetime string"
+EXPORT_SCHEMA = SCHEMAS["feedback_posts"]
 
 
 def feedback_columns() -> list[Column]:
@@ -46,6 +48,30 @@ def run_review_app(pickups: DataFrame, posts: DataFrame, database: str, location
     return submit_feedback(posts, f"{database}.feedback")
 
 
+def import_csv(
+    spark: SparkSession,
+    csv_file: str,
+    output_folder: str,
+    schema: str = EXPORT_SCHEMA,
+    max_record_bytes: int = csv_records.MAX_RECORD_BYTES,
+) -> DataFrame:
+    """Import a CSV export of any size, whose texts may hold line breaks and bare quotes. Returns its ``records``.
+
+    Replaces the tables ``records``, typed by ``schema`` and with ``record_no`` from 1 in file order, and
+    ``quarantine``, which has the text, number and line of every other record, and the reason.
+    """
+    columns, reason = StructType.fromDDL(schema), F.col("reason")
+    with scratch_scope(spark):
+        records = csv_records.below_header(csv_records.read_records(spark, csv_file, max_record_bytes), columns.names)
+        judged = csv_records.with_values(records, columns)
+        judged = stage(judged.withColumn("record", F.when(reason.isNotNull(), F.col("record"))), "csv-records")
+        tables = {
+            "records": judged.where(reason.isNull()).select("record_no", "values.*"),
+            "quarantine": judged.where(reason.isNotNull()).drop("values"),
+        }
+        return write_tables(output_folder, tables)["records"]
+
+
 def fit_sentiment(posts: DataFrame, model_folder: str) -> None:
     """Fit the sentiment model on the labelled posts and save it."""
     SentimentModel.fit(spread(posts), model_folder)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.log_layouts import LogLayout
@@ -13,10 +13,11 @@ from vitrine.functions.times import period_start
 from vitrine.operators import logs
 from vitrine.operators.skew import join_lookup
 from vitrine.sources.archive import add_to_archive, read_archive, read_periods
+from vitrine.sources.process_output import read_output
 from vitrine.sources.tables import read_table, version_of, write_table
 from vitrine.sources.text_files import read_text_files
 from vitrine.sources.text_logs import read_logs, write_logs
-from vitrine.storage import exists, new_folder, stage, write_bytes
+from vitrine.storage import exists, new_folder, scratch_scope, stage, write_bytes
 
 RECORD_KEY = ("file_id", "line_no")
 PIPE_LAYOUT = "%(levelname)s|%(asctime)s|%(module)s:%(lineno)d|%(message)s"
@@ -27,7 +28,8 @@ def collect_logs(spark: SparkSession, log_folder: str, output_folder: str) -> Da
     """Load the rotated logs under a folder, named like ``app.log.2024-03-01_02``. Replaces and returns ``log_files``.
 
     A file's id is a hash of its path and time, so collecting it again gives it the same one. The
-    files that apps are still writing to, named ``app.log``, are left for when they have been rotated.
+    files that apps are still writing to, named ``app.log``, are left for when they have been rotated;
+    ``vitrine.streaming.live_logs`` follows those.
     """
     files = read_text_files(spark, log_folder, "%.log.%").select(
         F.xxhash64("path", "modified_at").alias("file_id"),
@@ -39,6 +41,20 @@ def collect_logs(spark: SparkSession, log_folder: str, output_folder: str) -> Da
     return write_table(files, output_folder, "log_files")
 
 
+def index_output(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Load each app's whole output, one text file of any length, line by line. Replaces and returns ``lines``.
+
+    A file is named like ``my-app.log`` or ``app=my-app.out.gz``, and a character that a file name cannot hold is
+    written as in an address, like ``%2F``. See ``read_output`` for what a line carries.
+    """
+    # Spark gives the file as an address, which adds a second layer of escapes.
+    file_name = _unescaped(F.substring_index("file", "/", -1))
+    app_name = _unescaped(F.regexp_replace(file_name, r"\Aapp=|(?:\.(?:log|out|txt))?(?:\.gz)?\z", ""))
+    with scratch_scope(spark):
+        lines = read_output(spark, input_folder, app_name.alias("app_name"))
+        return write_table(lines, output_folder, "lines")
+
+
 def archive_logs(
     files: DataFrame,
     output_folder: str,
@@ -172,3 +188,7 @@ def _take_over(spark: SparkSession, summary_path: str) -> bool:
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_files")
+
+
+def _unescaped(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
+from vitrine.functions.arrays import once
+from vitrine.functions.csv_text import ends_inside_quotes
 from vitrine.operators.columns import column
+from vitrine.sources.csv_records import below_header, read_records
 from vitrine.storage import claim_table
 
-# A file with quoted line breaks cannot be split among tasks, so no single file may grow large.
+# Most readers cannot split a file with quoted line breaks among tasks, so no exported file grows large.
 RECORDS_PER_FILE = 2_000_000
 BROKEN_RECORD = "broken_record"
 
@@ -28,23 +31,25 @@ def read_csv(
     With a schema, a file whose header names other columns fails the read instead of being read by position. So does
     a record that does not fit, unless the schema has the text column ``BROKEN_RECORD`` to take it.
 
-    Plain files are split among tasks unless they are ``multi_line``, with line breaks inside quotes. If that is not
-    given, a pass over their lines finds out, and refuses a file in which an open quote would swallow records.
+    Plain files are split among tasks, even if they are ``multi_line``, with line breaks inside quotes. If that is not
+    given, a pass over their lines finds out. A file in which an open quote would swallow records is refused. Only
+    for inferring types, or for columns from folder names, is a multi-line file read by a single task.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    multi_line = _has_quoted_line_breaks(spark, path) if multi_line is None else multi_line
-    return spark.read.options(**options).csv(
-        path,
-        schema=schema,
-        inferSchema=schema is None,
-        enforceSchema=False,
-        header=True,
-        escape='"',
-        multiLine=multi_line,
-        mode="PERMISSIVE" if schema and BROKEN_RECORD in schema.names else "FAILFAST",
-        columnNameOfCorruptRecord=BROKEN_RECORD,
-        unescapedQuoteHandling="RAISE_ERROR" if multi_line else None,
-    )
+    lines = spark.read.text(path)
+    if multi_line is None:
+        multi_line = not lines.where(ends_inside_quotes(F.col("value"))).isEmpty()
+    if not multi_line or lines.columns != ["value"]:
+        return _scan(spark, path, schema, multi_line, **options)
+
+    records = read_records(spark, path)
+    swallows = (F.col("reason") != "stray_quote") | (F.col("reason").isNotNull() & F.col("record").contains("\n"))
+    if place := records.where(swallows).agg(F.min(F.struct("file", "line_no"))).first()[0]:
+        raise ValueError("{} has an unclosed quote in line {}; without multi_line, it spoils only that".format(*place))
+    schema = schema or _scan(spark, path, None, multi_line, **options).schema
+    row = F.from_csv("record", schema.toDDL(), {**options, **_parsing(schema)})
+    names = [name for name in schema.names if name != BROKEN_RECORD]
+    return below_header(records, names).select(once(row).alias("row")).select("row.*")
 
 
 def write_csv(
@@ -67,17 +72,24 @@ def write_csv(
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    return read_csv(rows.sparkSession, path, rows.schema, multi_line=True).select(*map(column, rows.columns))
+    return _scan(rows.sparkSession, path, rows.schema, multi_line=True).select(*map(column, rows.columns))
+
+
+def _scan(spark: SparkSession, path: str, schema: StructType | None, multi_line: bool, **options: object) -> DataFrame:
+    return spark.read.options(**{**options, **_parsing(schema)}).csv(
+        path,
+        schema=schema,
+        inferSchema=schema is None,
+        enforceSchema=False,
+        header=True,
+        multiLine=multi_line,
+        unescapedQuoteHandling="RAISE_ERROR" if multi_line else None,
+    )
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any line has an odd number of quotes. Such lines must come in pairs within each file."""
-    odd_lines = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    files = odd_lines.groupBy(F.col("_metadata.file_path").alias("file")).count()
-    n_files, unclosed = files.agg(F.count("*"), F.min(F.when(F.col("count") % 2 == 1, F.col("file")))).first()
-    if unclosed:
-        raise ValueError(f"{unclosed} has an unclosed quote; without multi_line, it spoils only its own line")
-    return n_files > 0
+def _parsing(schema: StructType | None) -> dict[str, str]:
+    mode = "PERMISSIVE" if schema and BROKEN_RECORD in schema.names else "FAILFAST"
+    return {"escape": '"', "mode": mode, "columnNameOfCorruptRecord": BROKEN_RECORD}
 
 
 def _exported(field: StructField) -> Column:
