@@ -1,18 +1,22 @@
 import gzip
+from contextlib import suppress
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Catalog, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import make, session_settings, tuples
+from tests.support import make, plan_of, session_settings, tuples
 from vitrine import storage
 from vitrine.operators.skew import fits_broadcast
 from vitrine.plans import corpus, feedback, pickups
 from vitrine.sources import catalog, text_files
 from vitrine.sources.csv_files import read_csv
+from vitrine.sources.large_files import read_blocks
 from vitrine.sources.tables import write_table
 
 HEADER = "Pickup_Id,Date/Time,Lat,Lon,Base\n"
@@ -69,6 +73,25 @@ def test_a_plain_file_without_quoted_line_breaks_is_read_by_several_tasks(spark,
     assert len(found) == 5000 and {base for base, _ in found} == {'a, "b"'} and len(set(found)) > 4
 
 
+def test_a_plain_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(
+        HEADER + "".join(f'{n},,1,1,"a\n{n},""b""\n"\n{-n},,1,1,B5"x\n' for n in range(3000))
+    )
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        assert read_blocks(spark, str(tmp_path)).select("block").distinct().count() > 4
+        rows = read_csv(spark, str(tmp_path), pickups.EXPORT_SCHEMA)
+    assert "FileScan csv" not in plan_of(rows)
+    assert tuples(rows, "Pickup_Id", "Base") == sorted(
+        row for n in range(3000) for row in [(n, f'a\n{n},"b"\n'), (-n, 'B5"x')]
+    )
+
+
+def test_a_quote_inside_a_field_is_ordinary_text(spark, tmp_path, folder):
+    (tmp_path / "export.csv").write_text(HEADER + '1,3/1/2024 17:00:00,1,1,B5"x\n2,3/1/2024 17:00:00,1,1,D\n')
+    pickups.publish_dashboard(spark, str(tmp_path / "export.csv"), folder)
+    assert tuples(spark.read.parquet(f"{folder}/map"), "base") == [('B5"x',), ("D",)]
+
+
 def test_csv_headers_are_checked_and_types_can_be_inferred(spark, exports):
     assert [kind for _, kind in read_csv(spark, str(exports)).dtypes] == ["int", "string", "double", "int", "string"]
     (exports / "swapped.csv").write_text("Pickup_Id,Date/Time,Lon,Lat,Base\n5,,1,2,D\n")
@@ -116,6 +139,44 @@ def test_a_table_outlives_a_failed_replacement_and_can_replace_itself(spark):
     assert tuples(catalog.snapshot_table(spark.table(table), table, "id", 2)) == [(0,), (1,)]
 
 
+@pytest.mark.parametrize("column", ["id", "renamed"])
+def test_a_table_is_readable_after_a_failure_at_any_step_of_its_replacement(spark, monkeypatch, column):
+    def failing(step):
+        def run(*arguments, **options):
+            if next(steps) == failing_step:
+                raise OSError("made-up failure")
+            return step(*arguments, **options)
+
+        return run
+
+    table = f"{catalog.new_database(spark)}.example"
+    catalog.replace_table(spark.range(1, numPartitions=1), table)
+    for failing_step in count():
+        steps = count()
+        with monkeypatch.context() as patch:
+            for owner, name in [
+                (DataFrameWriter, "parquet"), (storage, "write_bytes"), (SparkSession, "sql"), (Catalog, "createTable")
+            ]:
+                patch.setattr(owner, name, failing(getattr(owner, name)))
+            with suppress(OSError):
+                catalog.replace_table(spark.range(5, 7, numPartitions=1).toDF(column), table)
+                break
+        assert tuples(spark.table(table)) in ([(0,)], [(5,), (6,)])
+    assert failing_step >= 4 and tuples(spark.table(table), column) == [(5,), (6,)]
+
+
+def test_a_new_catalog_finds_the_last_complete_replacement(spark):
+    table = f"{catalog.new_database(spark)}.example"
+    for n_rows in (1, 2, 3):
+        catalog.replace_table(spark.range(n_rows, numPartitions=1), table)
+        with pytest.raises(Exception, match="made-up failure"):
+            catalog.replace_table(
+                spark.range(9).where(F.assert_true(F.col("id") < 8, "made-up failure").isNull()), table
+            )
+        spark.sql(f"DROP TABLE {table}")
+        assert catalog.ensure_table(spark, table, "id bigint").count() == n_rows
+
+
 def test_a_table_over_somebody_elses_folder_is_not_replaced(spark):
     database = catalog.new_database(spark)
     location = f"{spark.catalog.getDatabase(database).locationUri}/theirs"

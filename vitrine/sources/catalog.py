@@ -1,11 +1,13 @@
 """Named tables in the session's catalog.
 
 Each is an external table in its database's folder. So where the catalog lasts only as long as the
-session, the next session finds the stored rows again under the same name.
+session, the next session finds the stored rows again under the same name. A table that gets replaced has two
+folders, which take turns. Each is marked with a rising generation once its rows are complete.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +21,7 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     """Create ``database`` unless it exists, at ``location`` or else in the session's warehouse."""
     statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)"
     if location is not None:
-        escaped = storage.qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'")
-        statement += f" LOCATION '{escaped}'"
+        statement += f" LOCATION {_literal(storage.qualified(spark, location))}"
     spark.sql(statement, args={"database": database})
 
 
@@ -35,7 +36,7 @@ def ensure_table(spark: SparkSession, table: str, schema: StructType | str, path
     """Create a table unless it exists, at ``path`` or in its database, and read it. Stored rows stay."""
     if not spark.catalog.tableExists(table):
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        location = storage.qualified(spark, path or _default_path(spark, table))
+        location = storage.qualified(spark, path or _claimed(spark, _own_folders(spark, table)[0]))
         storage.make_folder(spark, location)
         spark.catalog.createTable(table, location, source="parquet", schema=columns)
     return spark.table(table)
@@ -49,17 +50,27 @@ def register_table(spark: SparkSession, table: str, path: str) -> DataFrame:
 def replace_table(rows: DataFrame, table: str) -> DataFrame:
     """Create ``table`` from ``rows``, in place of whatever rows and schema it had, and read it.
 
-    The old table stays until the new rows are all computed, so they may come from it, and a failing source or a
-    folder that belongs to somebody else costs nothing.
+    The new rows are written beside the old ones, and only then is the name pointed at them. So they may come from
+    the table itself, and after a failure at any step the name gives the old rows or the new ones.
     """
     spark = rows.sparkSession
+    entry = _entry(spark, table)
+    folders = _own_folders(spark, table)
     # The folder of a managed table is the catalog's, and goes with the table.
-    if not (spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED"):
-        _default_path(spark, table)
-    with storage.scratch_scope(spark):
-        computed = storage.stage(rows, "replacement")
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", args={"table": table})
-        computed.write.saveAsTable(table, format="parquet", mode="overwrite", path=_default_path(spark, table))
+    if entry.get("type") == "EXTERNAL" and entry["location"] in folders:
+        _claimed(spark, entry["location"])
+    spare = _claimed(spark, next(folder for folder in reversed(folders) if folder != entry.get("location")))
+    generation = _generation(spark, folders[0]) + 1
+    rows.write.parquet(spare, "overwrite")
+    storage.write_bytes(spark, f"{spare}/_generation-{generation}", b"")
+
+    if not entry:
+        return register_table(spark, table, spare)
+    is_plain = (entry["type"], entry.get("provider"), entry.get("partition_columns")) == ("EXTERNAL", "parquet", None)
+    if is_plain and "bucket_columns" not in entry and spark.table(table).dtypes == rows.dtypes:
+        spark.sql(f"ALTER TABLE IDENTIFIER(:table) SET LOCATION {_literal(spare)}", args={"table": table})
+    else:
+        _redefine(spark, table, spare)
     return spark.table(table)
 
 
@@ -75,7 +86,42 @@ def append_rows(rows: DataFrame, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def _default_path(spark: SparkSession, table: str) -> str:
+def _redefine(spark: SparkSession, table: str, path: str) -> None:
+    """No statement changes both schema and folder, so the old entry steps aside, and returns if the new one fails."""
+    rename, aside = "ALTER TABLE IDENTIFIER(?) RENAME TO IDENTIFIER(?)", f"{table}_replaced_{uuid.uuid4().hex[:8]}"
+    spark.sql(rename, args=[table, aside])
+    try:
+        register_table(spark, table, path)
+    except BaseException:
+        spark.sql(rename, args=[aside, table])
+        raise
+    spark.sql("DROP TABLE IDENTIFIER(?)", args=[aside])
+
+
+def _entry(spark: SparkSession, table: str) -> dict:
+    """What the catalog knows of ``table``; nothing if there is none."""
+    if not spark.catalog.tableExists(table):
+        return {}
+    entry = json.loads(spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?) AS JSON", args=[table]).first()[0])
+    if "location" not in entry:
+        raise ValueError(f"{table} is not a table of stored rows")
+    return entry | {"location": storage.qualified(spark, entry["location"])}
+
+
+def _own_folders(spark: SparkSession, table: str) -> list[str]:
+    """The table's two folders in its database, first the one with the latest complete rows."""
     database, _, name = table.rpartition(".")
-    folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return storage.claim_table(spark, folder, name)
+    home = storage.qualified(spark, spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri)
+    return sorted((f"{home}/{name}", f"{home}/{name}.twin"), key=lambda folder: -_generation(spark, folder))
+
+
+def _generation(spark: SparkSession, folder: str) -> int:
+    return storage.highest_number(spark, f"{folder}/_generation-*")
+
+
+def _claimed(spark: SparkSession, folder: str) -> str:
+    return storage.claim_table(spark, *folder.rsplit("/", 1))
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
