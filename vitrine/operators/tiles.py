@@ -10,8 +10,9 @@ be of any type that can be sorted.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ MAX_GROWTH = 8
 TILES_PER_PARTITION = 4
 # A tile's matrix is never held whole, but computed for this many questions at a time.
 QUESTIONS_PER_SLAB = 64
+# Scores further apart than this are never tied once they are rounded.
+TIE_MARGIN = 2 * 10.0**-SCORE_DECIMALS
 
 # Prepares a tile's questions and passages, and returns a function from a range of questions to their scores.
 Scorer = Callable[[pa.Table, pa.Table], Callable[[slice], np.ndarray]]
@@ -71,37 +74,9 @@ class Tiling:
         Scores that agree to six decimals are tied, and the lower passage id wins.
         """
         ship_package(questions.sparkSession)
-
-        def best_of_tile(asked: pa.Table, searched: pa.Table) -> pa.Table:
-            searched = searched.sort_by("passage_id")
-            found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-            if len(asked) and len(searched):
-                score = scorer(asked, searched)
-                for first in range(0, len(asked), QUESTIONS_PER_SLAB):
-                    slab = score(slice(first, min(first + QUESTIONS_PER_SLAB, len(asked))))
-                    rows, columns = _best(slab, k, above)
-                    found.append((first + rows, columns, slab[rows, columns]))
-            rows, columns, scores = map(np.concatenate, zip(*found))
-            return pa.table(
-                {
-                    "question_id": asked["question_id"].take(rows),
-                    "passage_id": searched["passage_id"].take(columns),
-                    "score": scores,
-                    "rounded": scores.round(SCORE_DECIMALS),
-                }
-            )
-
-        schema = (
-            StructType()
-            .add("question_id", questions.schema["question_id"].dataType)
-            .add("passage_id", passages.schema["passage_id"].dataType)
-            .add("score", DoubleType())
-            .add("rounded", DoubleType())
-        )
         tiles = self._tiled(questions, "question", "passage").cogroup(self._tiled(passages, "passage", "question"))
-        candidates = tiles.applyInArrow(best_of_tile, schema)
-        ranked = top_per_group(candidates, ["question_id"], [F.desc("rounded"), "passage_id"], k)
-        return ranked.select("question_id", "rank", "passage_id", "score")
+        search = partial(best_of_tile, scorer=scorer, k=k, above=above)
+        return merge_tiles(tiles.applyInArrow(search, candidate_schema(questions, passages)), k)
 
     def _tiled(self, rows: DataFrame, side: str, other: str) -> GroupedData:
         """``rows`` grouped by tile: each in one block of its own side, against every block of the other."""
@@ -129,10 +104,54 @@ def in_one_corpus(rows: DataFrame) -> DataFrame:
     return rows.withColumn("corpus_id", once(F.lit(0).cast("bigint")))
 
 
+def best_of_tile(asked: pa.Table, searched: pa.Table, *, scorer: Scorer, k: int, above: float) -> pa.Table:
+    """The candidates of one tile: each question's best ``k`` scores there that exceed ``above``."""
+    searched = searched.sort_by("passage_id")
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    if len(asked) and len(searched):
+        score = scorer(asked, searched)
+        for some in slabs(len(asked)):
+            slab = score(some)
+            rows, columns = _best(slab, k, above)
+            found.append((some.start + rows, columns, slab[rows, columns]))
+    rows, columns, scores = map(np.concatenate, zip(*found))
+    return pa.table(
+        {
+            "question_id": asked["question_id"].take(rows),
+            "passage_id": searched["passage_id"].take(columns),
+            "score": scores,
+            "rounded": scores.round(SCORE_DECIMALS),
+        }
+    )
+
+
+def candidate_schema(questions: DataFrame, passages: DataFrame) -> StructType:
+    """The columns of ``best_of_tile``."""
+    return (
+        StructType()
+        .add("question_id", questions.schema["question_id"].dataType)
+        .add("passage_id", passages.schema["passage_id"].dataType)
+        .add("score", DoubleType())
+        .add("rounded", DoubleType())
+    )
+
+
+def merge_tiles(candidates: DataFrame, k: int) -> DataFrame:
+    """Each question's best ``k`` among the candidates of all its tiles, with their ``rank``."""
+    ranked = top_per_group(candidates, ["question_id"], [F.desc("rounded"), "passage_id"], k)
+    return ranked.select("question_id", "rank", "passage_id", "score")
+
+
+def slabs(n_questions: int) -> Iterator[slice]:
+    """The ranges of a tile's questions that are scored together."""
+    for first in range(0, n_questions, QUESTIONS_PER_SLAB):
+        yield slice(first, min(first + QUESTIONS_PER_SLAB, n_questions))
+
+
 def _best(scores: np.ndarray, k: int, above: float) -> tuple[np.ndarray, np.ndarray]:
     """The rows and columns of each row's best ``k`` scores. Earlier columns win ties."""
     kth = max(scores.shape[1] - k, 0)
-    could_tie = np.partition(scores, kth, axis=1)[:, [kth]] - 2 * 10.0**-SCORE_DECIMALS
+    could_tie = np.partition(scores, kth, axis=1)[:, [kth]] - TIE_MARGIN
     rows, columns = np.divmod(np.flatnonzero(scores > np.maximum(could_tie, above)), scores.shape[1])
     best_first = np.lexsort((-scores[rows, columns].round(SCORE_DECIMALS), rows))
     kept = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]

@@ -124,3 +124,9 @@ SELECT question_id, count(rank)::INT AS n_passages,
 FROM questions q LEFT JOIN survivors USING (question_id) LEFT JOIN passages p USING (passage_id)
 GROUP BY question_id, q.text
 """
+
+STORE_WIDE_HITS = f"""
+WITH all_passages AS (SELECT * REPLACE (0 AS corpus_id) FROM passages),
+     all_questions AS (SELECT * REPLACE (0 AS corpus_id) FROM questions)
+FROM (WITH passages AS (FROM all_passages), questions AS (FROM all_questions), {LEXICAL} FROM lexical)
+"""
