@@ -130,7 +130,7 @@ def test_a_second_run_asks_only_what_has_no_answer(spark, passages, folder):
     def ask(n_questions, model):
         texts = ["the", "FLAKY", None, "FLAKY BROKEN", "new"][:n_questions]
         asked = make(spark, "questions", [{"question_id": n, "corpus_id": n, "text": t} for n, t in enumerate(texts)])
-        answers = search.store_answers(retriever, "v1", asked, folder, model, n_commits=2)
+        answers = search.store_answers(retriever, asked, folder, model, n_commits=2, model_name="one model")
         return tuples(answers, "question_id", "answer", "error")
 
     retriever = Retriever.of(passages, DIMENSIONS)
@@ -143,17 +143,19 @@ def test_a_second_run_asks_only_what_has_no_answer(spark, passages, folder):
 def test_a_run_that_is_stopped_keeps_its_commits_and_a_rerun_asks_only_the_rest(spark, passages, folder):
     def loader(name, dies_midway):
         def answer(requests, temperature):
-            if dies_midway and any(Path(folder).glob("answers/*/_SUCCESS")):
+            if dies_midway and any(Path(folder).glob("reply_store/*/_SUCCESS")):
                 raise ConnectionError("made-up outage")
             return [name] * len(requests)
 
         return lambda: answer
 
-    asked = make(spark, "questions", [{"question_id": n, "corpus_id": 1, "text": "the"} for n in range(80)])
+    asked = make(spark, "questions", [{"question_id": n, "corpus_id": 1, "text": f"the {n}"} for n in range(80)])
     with pytest.raises(Exception, match="made-up outage"):
-        search.answer_questions(passages, asked, folder, loader("first", True), DIMENSIONS)
-    n_kept = spark.read.parquet(f"{folder}/answers").count()
-    answers = search.answer_questions(passages, asked, folder, loader("second", False), DIMENSIONS)
+        search.answer_questions(passages, asked, folder, loader("first", True), DIMENSIONS, model_name="one model")
+    n_kept = spark.read.parquet(f"{folder}/reply_store").count()
+    answers = search.answer_questions(
+        passages, asked, folder, loader("second", False), DIMENSIONS, model_name="one model"
+    )
     assert tuples(answers.groupBy("answer").count()) == [("first", n_kept), ("second", 80 - n_kept)]
 
 

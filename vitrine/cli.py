@@ -19,11 +19,12 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.upload_plots import Box
-from vitrine.plans import chat, corpus, feedback, launches, logs, pickups, plots, relay, search, uploads
+from vitrine.plans import chat, corpus, corpus_index, feedback, launches, logs, pickups, plots, relay, search, uploads
 from vitrine.session import build_session
 from vitrine.sources.tables import FILES_PER_BATCH, read_feed, write_table
 from vitrine.streaming.chat_state import ChatState
 from vitrine.streaming.feedback import FeedbackAppend, FeedbackSentiment
+from vitrine.streaming.live_logs import LiveLogRecords
 from vitrine.streaming.log_archive import LogArchive
 from vitrine.streaming.pickups import HourlyPickups
 from vitrine.streaming.run_status import RunStatus
@@ -53,6 +54,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "publish-scatter-plots": uploads.publish_scatter_plots,
     "export-upload-selections": uploads.export_upload_selections,
     "run-review-app": feedback.run_review_app,
+    "import-csv": feedback.import_csv,
     "fit-sentiment": feedback.fit_sentiment,
     "label-feedback": feedback.label_feedback,
     "classify-feedback": feedback.classify_feedback,
@@ -65,6 +67,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "follow-runs": relay.follow_runs,
     "rotate-relay-logs": relay.rotate_relay_logs,
     "collect-logs": logs.collect_logs,
+    "index-output": logs.index_output,
     "archive-logs": logs.archive_logs,
     "archive-as-text": logs.archive_as_text,
     "parse-logs": logs.parse_logs,
@@ -77,7 +80,9 @@ BATCH_JOBS: dict[str, Callable] = {
     "organize-vectors": search.organize_vectors,
     "search-organized": search.search_organized,
     "export-documents": corpus.export_documents,
-    "build-index": corpus.build_index,
+    "build-index": corpus_index.build_index,
+    "refresh-index": corpus_index.refresh_index,
+    "compact-index": corpus_index.compact_index,
     "answer-from-index": corpus.answer_from_index,
     "answer-from-files": corpus.answer_from_files,
 }
@@ -86,6 +91,7 @@ BATCH_JOBS: dict[str, Callable] = {
 STREAM_JOBS = {
     "stream-run-status": (RunStatus, "relay_lines"),
     "stream-log-archive": (LogArchive, "log_files"),
+    "stream-live-logs": (LiveLogRecords, "log_lines"),
     "stream-chat-state": (ChatState, "chat_turns"),
     "stream-feedback": (FeedbackAppend, "feedback_posts"),
     "stream-sentiment": (FeedbackSentiment, "feedback_posts"),

@@ -11,10 +11,11 @@ from vitrine.functions.prompts import INSTRUCTION_TEMPLATE, SYSTEM_MESSAGE, chat
 from vitrine.models import Generator
 from vitrine.models.quoting import load_quoting_model
 from vitrine.operators import chat
-from vitrine.operators.inference import replay_sessions, with_reply
+from vitrine.operators.inference import replay_sessions
+from vitrine.operators.reply_store import N_COMMITS, ReplyStore
 from vitrine.sources.json_lines import write_json_lines
 from vitrine.sources.tables import read_table, write_table
-from vitrine.storage import new_folder
+from vitrine.storage import new_folder, scratch_scope
 
 INSTRUCTION_MAX_TOKENS = 512
 CHAT_MAX_TOKENS = 128
@@ -26,14 +27,20 @@ def complete_instructions(
     load_model: Callable[[], Generator] = load_quoting_model,
     system: str = SYSTEM_MESSAGE,
     options: Mapping[str, object] | None = None,
+    model_name: str | None = None,
+    n_commits: int = N_COMMITS,
 ) -> DataFrame:
     """Complete every user message on its own, without history. Replaces and returns the table ``replies``.
 
-    ``options`` go to the model, with a limit of 512 tokens unless they set ``max_tokens``.
+    ``options`` go to the model, with a limit of 512 tokens unless they set ``max_tokens``. Equal prompts cost one call,
+    in this run and in later ones, through the ``ReplyStore`` ``reply_store``.
     """
     settings = {"max_tokens": INSTRUCTION_MAX_TOKENS, **(options or {})}
-    replies = with_reply(_instruction_prompts(turns, F.lit(system)), "reply", "prompt", load_model, settings)
-    return write_table(replies, output_folder, "replies")
+    store = ReplyStore(f"{output_folder}/reply_store", load_model, settings, model_name)
+    with scratch_scope(turns.sparkSession):
+        prompts = _instruction_prompts(turns, F.lit(system))
+        replies = store.with_reply(prompts, "reply", "prompt", ["conv_id", "turn"], n_commits)
+        return write_table(replies, output_folder, "replies")
 
 
 def replay_chats(

@@ -17,17 +17,19 @@ from vitrine.operators import reranking
 from vitrine.operators.bm25 import LexicalIndex
 from vitrine.operators.cell_search import approximate_nearest, search_cells
 from vitrine.operators.cells import Cells, fit_cells, with_cell
-from vitrine.operators.inference import MODEL_ERROR, with_embedding, with_reply
+from vitrine.operators.inference import with_embedding
 from vitrine.operators.nearest import nearest_passages
+from vitrine.operators.ordering import top_per_group
+from vitrine.operators.reply_store import N_COMMITS, ReplyStore
 from vitrine.operators.retrieval import Retriever
-from vitrine.operators.skew import parallelism, spread
-from vitrine.sources.tables import append_files, read_table, version_of, write_table
-from vitrine.storage import exists, new_folder, stage
+from vitrine.operators.skew import spread
+from vitrine.operators.tiles import in_one_corpus
+from vitrine.sources.tables import append_files, read_table, write_table
+from vitrine.storage import matching_paths, new_folder, scratch_folder, scratch_scope
 
 # The length of the embeddings that questions and passages are stored with.
 DIMENSIONS = 64
 TEMPERATURE = 0.1
-N_COMMITS = 8
 CELL_SCHEMA = "passage_id bigint, embedding array<float>, similarity double, cell int"
 
 
@@ -51,17 +53,17 @@ def answer_questions(
     dimensions: int = DIMENSIONS,
     template: str = CONTEXT_TEMPLATE,
     n_commits: int = N_COMMITS,
+    system: str = SYSTEM_MESSAGE,
+    temperature: float = TEMPERATURE,
+    model_name: str | None = None,
 ) -> DataFrame:
     """Answer each question from its own retrieved context. Adds to the table ``answers`` and returns it."""
-    retriever = Retriever.of(passages, dimensions)
-    version = version_of(passages.select("passage_id", "corpus_id", "text", "embedding"), dimensions)
-    answers = store_answers(retriever, version, questions, output_folder, load_model, template, n_commits)
-    return answers.drop("n_passages")
+    asking = (load_model, template, n_commits, system, temperature, model_name)
+    return store_answers(Retriever.of(passages, dimensions), questions, output_folder, *asking).drop("n_passages")
 
 
 def store_answers(
     retriever: Retriever,
-    store_version: str,
     questions: DataFrame,
     output_folder: str,
     load_model: Callable[[], Generator] = load_quoting_model,
@@ -69,36 +71,28 @@ def store_answers(
     n_commits: int = N_COMMITS,
     system: str = SYSTEM_MESSAGE,
     temperature: float = TEMPERATURE,
+    model_name: str | None = None,
 ) -> DataFrame:
-    """Answer the questions that have no stored answer yet, and return one row per question ever asked.
+    """Answer the questions, and return the latest answer to every question ever asked.
 
-    Answers are appended in ``n_commits`` steps, so a stop loses only the model calls since the last one.
-    A question on which the model failed is kept apart, and the next run asks it again. Answers are kept
-    by the ``version`` of the store and the prompt, so after a change to either, all are asked again.
+    Replies are kept in the ``ReplyStore`` ``reply_store``. So the model is asked only for what is new: a question, its
+    text or context, the template, the system message, the temperature or the model. Each ``run`` adds to the table
+    ``answers`` the rows that it changes.
     """
-    if n_commits < 1:
-        raise ValueError(f"the number of commits must be at least 1, not {n_commits}")
-    spark = questions.sparkSession
-    path = f"{output_folder}/answers/version={version_of(store_version, template, system)}"
-    settled_path = f"{path}/state=settled"
-    if exists(spark, settled_path):
-        settled_ids = spark.read.schema(questions.select("question_id").schema).parquet(settled_path)
-        questions = stage(questions.join(settled_ids, "question_id", "left_anti"), "unanswered")
-
-    commit_no = F.pmod(F.xxhash64("question_id"), F.lit(n_commits)).alias("commit_no")
-    prompts = retriever.with_prompt(questions, template).select("question_id", "n_passages", "prompt", commit_no)
-    prompts = stage(prompts.repartition(parallelism(spark), "question_id"), "prompts", folder_per=["commit_no"])
-    state = F.when(F.col("error") == MODEL_ERROR, "failed").otherwise("settled")
-    for commit in range(n_commits):
-        due = prompts.where(F.col("commit_no") == commit)
-        requests = due.select("question_id", "n_passages", chat_request(F.col("prompt"), system).alias("messages"))
-        answers = with_reply(requests, "answer", "messages", load_model, {"temperature": temperature})
-        answers = answers.withColumn("state", state)
-        append_files(answers, path, folder_per=["state"])
-
-    stored = spark.read.schema(answers.schema).parquet(path)
-    settled, failed = (stored.where(F.col("state") == name).drop("state") for name in ("settled", "failed"))
-    return settled.unionByName(failed.dropDuplicates(["question_id"]).join(settled, "question_id", "left_anti"))
+    spark, path = questions.sparkSession, f"{output_folder}/answers"
+    store = ReplyStore(f"{output_folder}/reply_store", load_model, {"temperature": temperature}, model_name)
+    n_runs = len(matching_paths(spark, f"{path}/run=*"))
+    with scratch_scope(spark):
+        messages = chat_request(F.col("prompt"), system).alias("messages")
+        requests = retriever.with_prompt(questions, template).select("question_id", "n_passages", messages)
+        answers = store.with_reply(requests, "answer", "messages", ["question_id"], n_commits)
+
+        def latest() -> DataFrame:
+            stored = spark.read.schema(f"{answers.schema.toDDL()}, run int").parquet(path)
+            return (top_per_group(stored, ["question_id"], [F.desc("run")], 1) if n_runs else stored)[answers.columns]
+
+        append_files(answers.exceptAll(latest()) if n_runs else answers, f"{path}/run={n_runs}")
+    return latest()
 
 
 def embed_passages(
@@ -145,7 +139,14 @@ def bm25_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bm25_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's five best passages by BM25."""
-    return LexicalIndex.of(_passages(spark, data_dir)).search(_questions(spark, data_dir))
+    index = LexicalIndex.build(_passages(spark, data_dir), scratch_folder(spark, "lexical-index"))
+    return index.search(_questions(spark, data_dir))
+
+
+def bm25_store_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question's five best passages of the whole store by BM25, scoring only the blocks that could hold one."""
+    index = LexicalIndex.build(in_one_corpus(_passages(spark, data_dir)), scratch_folder(spark, "lexical-index"))
+    return index.search(in_one_corpus(_questions(spark, data_dir)), prune_above=0)
 
 
 def dense_topk(spark: SparkSession, data_dir: str) -> DataFrame:
