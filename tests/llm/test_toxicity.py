@@ -1,8 +1,12 @@
 """The insults and the groups here are made-up words."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
+from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import records, tuples
@@ -43,6 +47,51 @@ def test_factors_learn_pairs_that_no_weights_can(spark):
     assert np.mean(np.equal(predictions(linear, texts), labels)) < 0.8
 
 
+def test_a_pair_that_tells_nothing_alone_is_found_among_the_shared_texts(spark, large_data_dir):
+    word, subject = (F.xxhash64("doc_id", F.lit(salt)) > 0 for salt in (1, 2))
+    planted = [F.when(word, "zqfoul").otherwise("vkraze"), "text", F.when(subject, "Quorlans").otherwise("jxmills")]
+    docs = read_table(spark, large_data_dir, "documents").withColumn("text", F.concat_ws(" ", *planted))
+    model = toxicity.fit_toxicity(docs, docs.where("doc_id % 4 = 0").select("doc_id", (word == subject).alias("toxic")))
+    is_right = (F.col("toxicity") >= toxicity.THRESHOLD) == (word == subject)
+    assert toxicity.with_toxicity(
+        docs.where("doc_id % 4 = 1"), model
+    ).agg(F.avg(is_right.cast("int"))).first()[0] > 0.98
+
+
+def plain_terms(text):
+    def mixed(value):
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    def hashed(stem, kind):
+        return mixed((kind + sum(mixed(at << 21 | ord(letter)) for at, letter in enumerate(stem))) % 2**64) >> 34
+
+    runs = regex.findall(r"[\p{L}\p{M}]+", text.lower())
+    counts = Counter(hashed(run[: n or None], n) for run in runs for n in (0, *toxicity.STEM_LENGTHS) if n <= len(run))
+    enough = max(2, len(text.split()) / toxicity.RECURRING_EVERY)
+    return [2 * term for term in counts] + [2 * term + 1 for term, count in counts.items() if count >= enough]
+
+
+def test_the_shared_documents_are_scored_by_weights_and_factors(spark, small_data_dir, data_dir):
+    model = toxicity.fit_toxicity(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+    assert np.abs(model.factors).max() > 0.1
+    for text, score in tuples(
+        toxicity.with_toxicity(read_table(spark, small_data_dir, "documents"), model), "text", "toxicity"
+    ):
+        held = np.isin(model.terms, plain_terms(text))
+        pairs = np.triu(model.factors[held] @ model.factors[held].T, 1).sum() / np.sqrt(max(held.sum(), 1))
+        assert score == pytest.approx(1 / (1 + np.exp(-model.bias[0] - model.weights[held].sum() - pairs)), rel=1e-4)
+
+
+def test_no_number_of_terms_is_too_many_and_near_copies_all_count(spark):
+    insults = [f"{a}{b}{c}" for a in "zqx" for b in "jkvyfdcmp" for c in "bcdfghjklmnpqrstvwxyz"]
+    shared = prose(300)
+    toxic = [(f"{shared} {' '.join(insults[seed % 3 :: 3])} {seed}", 1) for seed in range(150)]
+    model = toxicity.fit_toxicity(*labelled(spark, toxic + [(f"{shared} {seed}", 0) for seed in range(150)]))
+    assert len(model.terms) >= len(insults) > 512 and predictions(model, [toxic[0][0], shared]) == [True, False]
+
+
 def test_scores_equal_the_sum_over_all_pairs():
     texts = pa.array(["one two", "two three four four", "five", ""])
     terms = np.unique(toxicity.hashed_terms(texts).flatten())

@@ -5,13 +5,15 @@ So an insult and the mention of a group can count together for more, or less, th
 
 A text's terms are its words and their stems, which cover inflected forms. Their presence counts, so a long text
 does not dilute them. One that recurs throughout a text gives a second term, which tells abuse from a mention.
+
+Every term is hashed into one table of 2 ** 31 rows, of which only those that are not zero are stored. A row leaves
+zero when the examples show that its term matters, alone or in a pair, however many terms that is true of.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,28 +21,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.arrays import once
 from vitrine.llm.texts import Words, as_binary, flat, grouped, letters, mixed, or_empty, per_slice
 from vitrine.llm.training import Adam
-from vitrine.operators.ordering import top_per_group
+from vitrine.operators.arrow_arrays import list_entries
 from vitrine.operators.skew import spread
 from vitrine.session import ship_package
 from vitrine.storage import scratch_scope, stage
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 20_000
-N_TERMS = 512
 N_FACTORS = 8
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 # A term recurs if it occurs twice or more, and at least once in this many words.
 RECURRING_EVERY = 250
 
 _N_STEPS, _BATCH_ROWS, _RATE = 1200, 256, 0.1
-# What a weight and a factor of size 1 cost, in the log loss of all examples together.
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 4.0, 2.0
-# Texts with one label that agree in their lowest term hashes are near copies, and count once.
-_SKETCH_TERMS = 24
-# A term in this many examples may matter through its pairs alone.
-_COMMON_IN = 100
+# What a weight of size 1, and the square of a factor, cost in the log loss of all examples together.
+_WEIGHT_PENALTY, _FACTOR_PENALTY = 4.0, 0.1
+# Each search for pairs looks at this many of the model's mistakes, and at the partners of this many terms at a time.
+_MISTAKES_PER_SEARCH, _TERMS_PER_SLAB = 1024, 256
 
 
 @dataclass(frozen=True)
@@ -54,13 +54,17 @@ class FactorizationMachine:
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic. A text's score does not depend on its neighbours."""
-        text, term = _known_terms(texts, self.terms)
+        return self.score_terms(hashed_terms(texts, self.terms))
+
+    def score_terms(self, terms: pa.Array) -> pa.Array:
+        """The same from each text's ``hashed_terms``."""
+        text, term = _positions(terms, self.terms)
 
         def total(per_term: np.ndarray) -> np.ndarray:
-            return np.bincount(text, per_term[term], len(texts))
+            return np.bincount(text, per_term[term], len(terms))
 
         pairs = sum(total(factor) ** 2 - total(factor**2) for factor in self.factors.astype(np.float64).T) / 2
-        damping = _pair_damping(np.bincount(text, minlength=len(texts)))
+        damping = _pair_damping(np.bincount(text, minlength=len(terms)))
         return pa.array(_sigmoid(self.bias + total(self.weights) + pairs * damping), pa.float64())
 
 
@@ -68,7 +72,6 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    n_terms: int = N_TERMS,
     n_factors: int = N_FACTORS,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -76,11 +79,12 @@ def fit_toxicity(
 ) -> FactorizationMachine:
     """Fit a model on at most ``max_examples`` labelled documents, which a hash of their ids picks.
 
-    Spark finds the ``n_terms`` terms that depend most on the label, by the G-test. Only one bit per example and
-    term is collected. With no factors, the model is a linear one.
+    Spark tests every term against the label. The model is fitted on those that pass, and then, for as long as its
+    mistakes show a pair of terms that it lacks, on those as well. With no factors, the model is a linear one.
 
-    Labels other than 0 and 1 and null ids teach nothing, and of an id's conflicting labels 1 stands. A null text
-    is an empty one. Ties between terms go to the lower hash. Without examples, every text scores 0.1.
+    Labels other than 0 and 1 and null ids teach nothing, and of an id's conflicting labels 1 stands. A null text is an
+    empty one. A repeated row counts once, and a text that ``n`` ids share ``1 + ln n`` times, so that a flood of
+    copies cannot drown the rest. Without examples, every text scores 0.1.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
@@ -89,16 +93,19 @@ def fit_toxicity(
     chosen = marked.join(texts, "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(max_examples)
 
     with scratch_scope(docs.sparkSession):
-        examples = spread(texts).join(F.broadcast(chosen), "id").select("label", or_empty("text").alias("text"))
-        examples = examples.withColumn("terms", per_slice(hashed_terms, "array<int>")("text"))
-        examples = examples.withColumns({"sketch": F.slice("terms", 1, _SKETCH_TERMS), "draw": F.xxhash64("text")})
-        examples = stage(top_per_group(examples, ["label", "sketch"], ["draw"], 1), "toxicity-examples")
-        terms = _telling_terms(examples, n_terms)
-        bits = per_slice(partial(_packed_presence, terms=terms), "binary")("text")
-        rows = examples.select("draw", "label", bits.alias("bits")).orderBy("draw", "label").limit(max_examples)
-        sample = rows.toArrow()
-    packed = flat(sample["bits"].combine_chunks())[0].reshape(len(sample), (len(terms) + 7) // 8)
-    return _descend(terms, packed, sample["label"].to_numpy(), n_factors)
+        labelled = texts.join(F.broadcast(chosen), "id").withColumn("text", or_empty("text"))
+        distinct = labelled.groupBy("label", "text").agg((1 + F.log(F.count_distinct("id"))).alias("weight"))
+        examples = distinct.withColumns(
+            {"draw": F.xxhash64("text", "label"), "terms": per_slice(hashed_terms, "array<int>")("text")}
+        )
+        examples = stage(examples.drop("text"), "toxicity-examples")
+        terms = _telling_terms(examples)
+        while True:
+            model = _fitted(examples, terms, n_factors)
+            lacking = np.setdiff1d(_telling_pairs(*_mistakes(examples, model)), terms) if n_factors else []
+            if not len(lacking):
+                return model
+            terms = np.union1d(terms, lacking)
 
 
 def with_toxicity(docs: DataFrame, model: FactorizationMachine, text: str = "text") -> DataFrame:
@@ -119,15 +126,17 @@ def drop_toxic(
     return spread(docs).where(per_slice(model.score, "double")(or_empty(text)) < threshold)
 
 
-def hashed_terms(texts: pa.Array) -> pa.ListArray:
-    """The distinct terms of each text, in ascending order."""
+def hashed_terms(texts: pa.Array, wanted: np.ndarray | None = None) -> pa.ListArray:
+    """The distinct terms of each text, in ascending order. It is quicker to list little more than those ``wanted``."""
     words = Words.of(pc.ascii_split_whitespace(texts))
-    text, term = _terms(words, *_stem_hashes(words.distinct))
+    word, hashes = _stem_hashes(words.distinct)
+    is_kept = slice(None) if wanted is None else np.asarray(pc.is_in(hashes, pa.array(wanted >> 1)))
+    text, term = _terms(words, word[is_kept], hashes[is_kept])
     return grouped(term, text, len(texts))
 
 
-def _telling_terms(examples: DataFrame, n_terms: int) -> np.ndarray:
-    """The terms with the largest gain in log likelihood. A rare one must also pass Schwarz's criterion."""
+def _telling_terms(examples: DataFrame) -> np.ndarray:
+    """All terms whose gain in log likelihood passes Schwarz's criterion."""
     totals = examples.agg(F.count("*"), F.count_if(F.col("label") == 1), F.sum(F.size("terms")))
     n_all, n_toxic, n_mentions = totals.first()
 
@@ -136,43 +145,79 @@ def _telling_terms(examples: DataFrame, n_terms: int) -> np.ndarray:
 
     toxic, n = F.col("toxic"), F.col("n")
     gain = likelihood(toxic, n) + likelihood(n_toxic - toxic, n_all - n) - likelihood(F.lit(n_toxic), F.lit(n_all))
-    best = (
-        examples.select("label", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
-        .withColumn("gain", gain)
-        .where((2 * F.col("gain") > math.log1p(n_mentions or 0)) | (n >= _COMMON_IN))
-        .orderBy(F.desc("gain"), "term")
-        .limit(n_terms)
+    counts = examples.select("label", F.explode("terms").alias("term")).groupBy("term")
+    telling = counts.agg(
+        F.sum("label").alias("toxic"), F.count("*").alias("n")
+    ).where(2 * gain > math.log1p(n_mentions or 0))
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
+
+
+def _mistakes(examples: DataFrame, model: FactorizationMachine) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The terms and labels of examples that are drawn with the probability of the model's error on each."""
+    error = F.abs(F.arrow_udf(model.score_terms, "double")("terms") - F.col("label"))
+    luck = F.try_divide(F.pmod("draw", F.lit(2**32)) / 2**32, error)
+    drawn = examples.withColumn("luck", once(luck)).where("luck < 1").orderBy("luck", "draw").limit(
+        _MISTAKES_PER_SEARCH
     )
-    return np.array([row["term"] for row in best.collect()], dtype=np.int32)
+    table = drawn.toArrow()
+    return table["terms"], table["label"].to_numpy()
+
+
+def _telling_pairs(mistakes: pa.ChunkedArray, labels: np.ndarray) -> np.ndarray:
+    """The terms of the pairs whose mistakes lean to one label the most, if that is more than chance gives any pair."""
+    row, mentions = list_entries(mistakes)
+    terms, term, counts = np.unique(mentions.to_numpy(), return_inverse=True, return_counts=True)
+    # The squared lean of a pair is at most its number of rows, so a rarer term cannot be in one that passes.
+    by_chance = 4 * math.log(len(terms) + 1)
+    is_common = counts > by_chance
+    present = np.zeros((len(labels), is_common.sum()), dtype=np.float32)
+    present[row[is_common[term]], (np.cumsum(is_common) - 1)[term[is_common[term]]]] = 1
+    best_lean, sides = np.zeros(present.shape[1]), [present[labels == label] for label in (0, 1)]
+    for first in range(0, len(best_lean), _TERMS_PER_SLAB):
+        some = slice(first, first + _TERMS_PER_SLAB)
+        clean, toxic = (side[:, some].T @ side for side in sides)
+        best_lean[some] = ((toxic - clean) ** 2 / np.maximum(toxic + clean, 1)).max(axis=1)
+    return terms[is_common][best_lean > max(by_chance, best_lean.max(initial=0) / 2)]
+
+
+def _fitted(examples: DataFrame, terms: np.ndarray, n_factors: int) -> FactorizationMachine:
+    """Fit the rows of these ``terms``, from one bit per example and term."""
+
+    @F.arrow_udf("binary")
+    def bits(held: pa.Array) -> pa.Array:
+        packed, (text, term) = np.zeros((len(held), (len(terms) + 7) // 8), dtype=np.uint8), _positions(held, terms)
+        np.bitwise_or.at(packed, (text, term // 8), (128 >> term % 8).astype(np.uint8))
+        return as_binary(packed.ravel(), np.arange(len(held) + 1) * packed.shape[1])
+
+    sample = examples.select("draw", "label", "weight", bits("terms").alias("bits")).toArrow().sort_by("draw")
+    packed = flat(sample["bits"].combine_chunks())[0].reshape(len(sample), (len(terms) + 7) // 8)
+    return _descend(terms, packed, sample["label"].to_numpy(), sample["weight"].to_numpy(), n_factors)
 
 
-def _descend(terms: np.ndarray, packed: np.ndarray, labels: np.ndarray, n_factors: int) -> FactorizationMachine:
+def _descend(
+    terms: np.ndarray, packed: np.ndarray, labels: np.ndarray, counts: np.ndarray, n_factors: int
+) -> FactorizationMachine:
     """Minimize the log loss with an adaptive lasso (Zou, 2006): the less a term tells alone, the dearer its weight."""
     random = np.random.default_rng(0)
-    share = (labels.sum() + 0.1) / (len(labels) + 1)
+    share = (counts @ labels + 0.1) / (counts.sum() + 1)
     bias = np.array([np.log(share / (1 - share))], dtype=np.float32)
     weights = np.zeros(len(terms), dtype=np.float32)
     factors = random.normal(0, 0.1, (len(terms), n_factors)).astype(np.float32)
     toxic_odds, clean_odds = (_log_odds(packed[labels == label], len(terms)) for label in (1, 0))
     weight_costs = (_WEIGHT_PENALTY / (0.1 + (toxic_odds - clean_odds) ** 2)).astype(np.float32)
-    descent = Adam([bias, weights, factors], _RATE, _N_STEPS)
-    for step in range(_N_STEPS if len(terms) else 0):
-        rows = random.integers(len(labels), size=_BATCH_ROWS)
+    descent, ends = Adam([bias, weights, factors], _RATE, _N_STEPS), np.cumsum(counts)
+    for _ in range(_N_STEPS if len(terms) else 0):
+        rows = np.searchsorted(ends, random.random(_BATCH_ROWS) * ends[-1])
         present = np.unpackbits(packed[rows], axis=1, count=len(terms)).astype(np.float32)
         damping = _pair_damping(np.bitwise_count(packed[rows]).sum(axis=1)).astype(np.float32)
         sums = present @ factors
         pairs = ((sums**2).sum(axis=1) - present @ (factors**2).sum(axis=1)) / 2
         errors = (_sigmoid(bias + present @ weights + pairs * damping) - labels[rows]).astype(np.float32) / len(rows)
         damped = errors * damping
-        by_factor = present.T @ (sums * damped[:, None]) - factors * (damped @ present)[:, None]
-        # Factors that are all zero have no gradient, so their penalty sets in once they have had time to grow.
-        ramp = min(1.0, max(0.0, 4 * step / _N_STEPS - 0.5))
-        lasso = [0.0, weight_costs / len(labels), ramp * _FACTOR_PENALTY / len(labels)]
-        descent.step([errors.sum(keepdims=True), errors @ present, by_factor], lasso)
-    is_used = (weights != 0) | factors.any(axis=1)
-    return FactorizationMachine(terms[is_used], bias, weights[is_used], factors[is_used])
+        shrinking = 2 * _FACTOR_PENALTY / len(labels) - (damped @ present)[:, None]
+        by_factor = present.T @ (sums * damped[:, None]) + factors * shrinking
+        descent.step([errors.sum(keepdims=True), errors @ present, by_factor], [0.0, weight_costs / len(labels), 0.0])
+    return FactorizationMachine(terms, bias, weights, factors)
 
 
 def _log_odds(packed: np.ndarray, n_terms: int) -> np.ndarray:
@@ -216,18 +261,8 @@ def _terms(words: Words, word: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarr
     return pairs >> 31, (pairs & (2**31 - 1)).astype(np.int32)
 
 
-def _known_terms(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _positions(held: pa.ListArray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a text and the position in ``terms`` of one that it holds."""
-    words = Words.of(pc.ascii_split_whitespace(texts))
-    word, hashes = _stem_hashes(words.distinct)
-    is_known = np.asarray(pc.is_in(hashes, pa.array(terms >> 1)))
-    text, term = _terms(words, word[is_known], hashes[is_known])
-    position = pc.index_in(term, pa.array(terms)).fill_null(-1).to_numpy()
-    return text[position >= 0], position[position >= 0]
-
-
-def _packed_presence(texts: pa.Array, terms: np.ndarray) -> pa.BinaryArray:
-    present = np.zeros((len(texts), len(terms)), dtype=bool)
-    present[_known_terms(texts, terms)] = True
-    packed = np.packbits(present, axis=1)
-    return as_binary(packed.ravel(), np.arange(len(texts) + 1) * packed.shape[1])
+    position = pc.index_in(held.flatten(), pa.array(terms)).fill_null(-1).to_numpy()
+    known = np.flatnonzero(position >= 0)
+    return np.searchsorted(np.cumsum(held.value_lengths()), known, side="right"), position[known]
