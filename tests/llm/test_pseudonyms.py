@@ -1,5 +1,6 @@
 """All numbers, addresses and secrets here are made up for the tests."""
 
+import hashlib
 import ipaddress
 import random
 import re
@@ -7,6 +8,7 @@ import unicodedata
 from datetime import date, datetime, timedelta
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
@@ -69,6 +71,24 @@ def made_up_values():
             yield "date", day.strftime(layout), lambda text, layout=layout: datetime.strptime(text, layout)
 
 
+def permuted(symbols, radices, domain, key):
+    def network(state, rounds, direction):
+        for number in rounds:
+            message = ":".join(map(str, [key, domain, *radices, number, *state[1 - number % 2 :: 2]]))
+            seed = xxhash.xxh64_intdigest(hashlib.sha256(message.encode()).hexdigest().encode(), 42)
+            for at in range(number % 2, len(state), 2):
+                shift = xxhash.xxh64_intdigest(at.to_bytes(4, "little"), seed) >> 2
+                state[at] = (state[at] + direction * shift) % radices[at]
+        return state
+
+    hidden = network(list(symbols), range(10), 1)
+    for at, radix in enumerate(radices):
+        hidden[at] = (hidden[at] + 1) % radix
+        if hidden[at]:
+            break
+    return network(hidden, reversed(range(10)), -1)
+
+
 def shape(text):
     return [unicodedata.category(character) if character.isalnum() else character for character in text]
 
@@ -88,6 +108,51 @@ def test_the_network_permutes_its_whole_domain(spark, radices):
     rows = rows.withColumn("back", Feistel("k", inverse=True).permute(F.col("new"), F.lit(radices), F.lit("d")))
     old, new, back = zip(*tuples(rows))
     assert sorted(new) == sorted(old) and back == old and all(a != b for a, b in zip(old, new))
+    assert list(new) == [permuted(symbols, radices, "d", "k") for symbols in old]
+    following, passed = dict(zip(map(tuple, old), map(tuple, new))), [tuple(old[0])]
+    while following[passed[-1]] != passed[0]:
+        passed.append(following[passed[-1]])
+    assert len(passed) == size
+
+
+def test_cards_and_ibans_get_the_pseudonyms_of_plain_python(spark):
+    key = hashlib.sha256(SECRET.encode()).hexdigest()
+
+    def shuffled(text, domain):
+        digits = iter(permuted(list(map(int, digits_of(text))), [10] * len(digits_of(text)), domain, key))
+        return re.sub(r"\d", lambda _: str(next(digits)), text)
+
+    def expected(kind, value, check):
+        if kind == "card":
+            return next(filter(check, (f"{value[0]}{shuffled(value[1:-1], kind)}{n}" for n in range(10))))
+        account = shuffled(value[4:], value[:2])
+        return next(filter(check, (f"{value[:2]}{n:02}{account}" for n in range(2, 99))))
+
+    cases = [case for case in made_up_values() if case[0] in ("card", "iban")]
+    assert rewritten(spark, [f"a {value}." for _, value, _ in cases]) == [(f"a {expected(*c)}.", [c[0]]) for c in cases]
+
+
+def test_a_value_has_one_pseudonym_whatever_numbers_stand_next_to_it(spark):
+    values = ["4111 1111 1111 1111", "BE68 5390 0754 7034", "+49 30 1234567", "+47 21 23 45 67", "2024-03-01"]
+    alone = {
+        value: text
+        for value, (text, _) in zip([*values, "+49 30 123456"], rewritten(spark, [*values, "+49 30 123456"]))
+    }
+    frames = [f"in {year} {{}} {year - 1900} times" for year in range(1900, 2030)] + ["{} BANK", "{} 1234 5678"]
+    cases = [(frame, [value]) for frame in frames for value in values]
+    cases += [("{} {}", [first, second]) for first in alone for second in values] + [("{} " * 3000, values[:1] * 3000)]
+    found = rewritten(spark, [frame.format(*held) for frame, held in cases])
+    assert all(value != pseudonym for value, pseudonym in alone.items())
+    for (frame, held), (text, kinds) in zip(cases, found, strict=True):
+        assert (text, len(kinds)) == (frame.format(*map(alone.get, held)), len(held))
+
+
+def test_mail_names_of_any_script_are_replaced(spark):
+    names = ["محمد", "דוד", "राम", "สมชาย", "Արամ", "1984-03-07"]
+    hidden = rewritten(spark, [f"{name}@example.org" for name in names])
+    assert all(name not in text and kinds == ["email"] for name, (text, kinds) in zip(names, hidden))
+    restored = pseudonyms.restore(documents(spark, [text for text, _ in hidden]), SECRET)
+    assert tuples(restored, "doc_id", "text") == [(at, f"{name}@example.org") for at, name in enumerate(names)]
 
 
 def test_pseudonyms_are_valid_values_of_the_same_shape(spark):

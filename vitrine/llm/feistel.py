@@ -2,7 +2,8 @@
 
 This is an alternating Feistel network (Black and Rogaway, 2002): each round adds to every other symbol a
 pseudorandom function of the symbols between them. It maps any product of ranges onto itself, so there is no
-cycle walking. A value goes through the network, takes one step and comes back, so it never ends where it began.
+cycle walking. A value goes through the network, is counted up by one and comes back. So all values lie on a single
+cycle in a secret order: none stays as it is, and none returns before all others have been passed.
 This makes pseudonyms, and is not a certified cipher such as FF1.
 """
 
@@ -27,17 +28,26 @@ class Feistel:
 
     def permute(self, symbols: Column, radices: Column, domain: Column) -> Column:
         """Permute an array of integers, each from 0 to below its radix. Each ``domain`` has its own permutation."""
-        step = -1 if self.inverse else 1
 
         def there_and_back(setting: Column) -> Column:
             hidden = _network(symbols.cast("array<bigint>"), setting["radices"], setting["tweak"], 1)
-            stepped = F.zip_with(hidden, setting["radices"], lambda symbol, radix: F.pmod(symbol + step, radix))
+            stepped = let(hidden, lambda number: _counted_on(number, setting["radices"], -1 if self.inverse else 1))
             return _network(stepped, setting["radices"], setting["tweak"], -1)
 
         tweak = F.concat_ws(":", F.lit(self.key), domain, radices.cast("array<string>"))
         return let(F.struct(tweak.alias("tweak"), radices.alias("radices")), there_and_back)
 
 
+def _counted_on(symbols: Column, radices: Column, step: int) -> Column:
+    """Add 1 or -1 to the number whose lowest symbol comes first, with carry, and wrap around at its ends."""
+    stops_carry = F.zip_with(symbols, radices, lambda symbol, radix: (symbol + step).between(0, radix - 1))
+
+    def changed(n_moved: Column) -> Column:
+        return F.transform(symbols, lambda symbol, at: F.pmod(symbol + step * (at < n_moved).cast("int"), radices[at]))
+
+    return let(F.array_position(F.array_append(stops_carry, True), True), changed)
+
+
 def _network(symbols: Column, radices: Column, tweak: Column, direction: int) -> Column:
     def one_round(state: Column, number: Column) -> Column:
         resting = F.filter(state, lambda _, at: (at + number) % 2 == 1).cast("array<string>")

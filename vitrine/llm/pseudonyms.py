@@ -1,20 +1,24 @@
 """Personal data replaced by pseudonyms of the same format, in column expressions alone.
 
-One pattern finds candidates, and each kind checks its own: a check digit, a range or the calendar. A valid value
-is permuted among the valid values of its kind and written back into its own layout. So equal values get equal
-pseudonyms in all documents, different values never share one, and there is no table of values to shuffle or guard.
+One pattern finds candidates, which may overlap, and each kind checks its own: a check digit, a range or the calendar.
+A valid value is permuted among the valid values of its kind and written back into its own layout. So equal values get
+equal pseudonyms in all documents, different values never share one, and there is no table of values to shuffle or
+guard.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
-from functools import partial
+import re
+import unicodedata
+from collections.abc import Callable, Iterable
+from functools import cache, partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.arrays import let, once
+from vitrine.functions.arrays import count_up_to, let, once
 from vitrine.llm.feistel import Feistel
 from vitrine.llm.rows import boxed, unboxed
 from vitrine.operators.skew import spread
@@ -23,24 +27,48 @@ _YEAR = r"(?:19|20)\d\d"
 
 # How each kind of value is written. Where two fit at the same place, the earlier one counts.
 LAYOUTS = {
-    "email": r"[\p{L}\w.%+-]{1,64}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}",
-    "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)",
+    "email": r"[\p{L}\p{M}\w.%+-]{1,64}+@(?:[\p{L}\p{M}\d-]{1,63}\.){1,8}\p{L}{2,24}",
+    "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
     "card": r"\d{4}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{4,5}|-\d{6}-\d{4,5})",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
     "date": rf"{_YEAR}-\d\d-\d\d|{_YEAR}/\d\d/\d\d|\d\d?/\d\d?/{_YEAR}|\d\d?\.\d\d?\.{_YEAR}",
     "phone": (
         r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\)[ -]?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}"
-        r"|\+1(?:[ .()-]{0,2}\d){10}|\+[2-9](?:[ .()-]{0,2}\d){7,14}"
+        # A space after the eleventh digit ends a number, or after the tenth in a country that has no longer ones.
+        r"|\+1(?:[ .()-]{0,2}\d){10}|\+(?:45|47|65)(?:[ .()-]{0,2}\d){8}"
+        r"|\+[2-9](?:[ .()-]{0,2}\d){7,10}(?:[.()-]{0,2}\d){0,4}"
     ),
 }
 
 # A number is no part of a word or of a longer dotted number, but a time of day may follow it.
 _NUMBERS = "|".join(layout for kind, layout in LAYOUTS.items() if kind != "email")
+_EMAIL = rf"(?<![\p{{L}}\p{{M}}\w.%+-]){LAYOUTS['email']}"
+# Of a number only the first character is consumed, so that others are found that start within it.
 _CANDIDATE = (
-    rf"(?<![\p{{L}}\w.%+-]){LAYOUTS['email']}"
-    rf"|(?=[\d+(A-Z])(?<!\w)(?<!\d\.)(?:{_NUMBERS})(?:(?=T\d\d:)|(?!\w|\.\d))"
+    rf"(?=({_EMAIL}|(?=[\d+(A-Z])(?<!\w)(?<!\d\.)(?:{_NUMBERS})(?:(?=T\d\d:)|(?!\w|\.\d))))(?:{_EMAIL}|.)"
 )
+# No candidate has more groups than this, at which others could start.
+_MAX_GROUPS = 16
+
+# The lengths of the account numbers of some countries, without spaces.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    31: "MT SC",
+}
 
 # The digits, and the runs of Latin, Greek, Cyrillic, kana, Han and Hangul letters.
 ALPHABETS = "0-9 A-Z a-z À-Ö Ø-Þ ß-ö ø-ÿ Ā-ž Α-Ρ Σ-Ω α-ω А-Я а-я ぁ-ゖ ァ-ヺ 一-龥 가-힣".split()
@@ -65,7 +93,12 @@ def pseudonymize(docs: DataFrame, secret: str, day_first: bool = False, text: st
     =========  =========================================  ========================================
 
     Separators stay, and play no part in the pseudonym. A date with slashes and the year last starts with its month,
-    unless ``day_first``. No value is its own pseudonym. Of a mail name, the characters in ``ALPHABETS`` are replaced.
+    unless ``day_first``. No value is its own pseudonym. A mail name's characters stay in their run of ``ALPHABETS``,
+    or else among the letters next to them in Unicode.
+
+    Where groups of digits follow each other, a value may start at any of them and end at any space. Of valid values
+    that overlap, the first wins, and of those that start together, an IBAN of its country's length or else the longest.
+    But a phone number, or a card that does not start with 3 to 6, gives way to any other value that starts within it.
     Query plans hold the key that is derived from ``secret``, so guard them and the event logs like the secret.
 
     A null text stays null, with no kinds. A text without valid values, an empty one included, stays as it is, and
@@ -75,7 +108,10 @@ def pseudonymize(docs: DataFrame, secret: str, day_first: bool = False, text: st
 
 
 def restore(docs: DataFrame, secret: str, day_first: bool = False, text: str = "text") -> DataFrame:
-    """Undo ``pseudonymize``. A date that had no leading zeros may come back with them."""
+    """Undo ``pseudonymize``. A date that had no leading zeros may come back with them.
+
+    A pseudonym stays, or is read wrongly, if by chance it makes a valid value with the digit groups next to it.
+    """
     return _rewrite(docs, Feistel(_key(secret), inverse=True), day_first, text)
 
 
@@ -89,22 +125,88 @@ def _rewrite(docs: DataFrame, cipher: Feistel, day_first: bool, text: str) -> Da
     dates = partial(_date, day_first=day_first)
     rules = {"email": _email, "iban": _iban, "card": _card, "ssn": _ssn, "ip": _ip, "date": dates, "phone": _phone}
 
-    def judged(value: Column) -> Column:
+    def reading(value: Column) -> Column:
         def as_kind(kind: str) -> Column:
             found = F.struct(F.lit(kind).alias("kind"), value.alias("old"), rules[kind](value, cipher).alias("new"))
             return F.when(value.rlike(rf"\A(?:{LAYOUTS[kind]})\z"), found)
 
         return F.coalesce(*map(as_kind, LAYOUTS))
 
-    original, found = F.col("original"), F.col("found")
+    def valid_readings(candidate: Column) -> Column:
+        n_groups = F.sequence(F.size(F.split(candidate, " ")), F.lit(1))
+        values = F.transform(n_groups, lambda n: F.call_function("substring_index", candidate, F.lit(" "), n))
+        return F.filter(F.transform(values, reading), lambda one: one["new"].isNotNull())
+
+    def edited(cut: Column) -> Column:
+        candidates, between = cut[0], cut[1]
+
+        def piece(candidate: Column, at: Column) -> Column:
+            consumed = F.when(candidate.contains("@"), candidate).otherwise(candidate.substr(1, 1))
+            return F.struct(F.concat(consumed, between[at + 1]).alias("text"), valid_readings(candidate).alias("valid"))
+
+        return F.struct(between[0].alias("opening"), let(F.transform(candidates, piece), _edits).alias("edits"))
+
+    original = F.col("original")
+    cut = F.array(F.regexp_extract_all(original, F.lit(_CANDIDATE), 1), F.split(original, _CANDIDATE))
     # Most texts have neither a digit nor an at sign, which is far quicker to tell than the full pattern.
-    candidates = F.when(original.rlike("[0-9@]"), F.regexp_extract_all(original, F.lit(_CANDIDATE), 0))
-    values = F.transform(found, lambda one: F.coalesce(one["new"], one["old"]))
-    rewritten = F.when(F.size(found) > 0, _put_back(original, _CANDIDATE, values)).otherwise(original)
-    kinds = F.filter(found, lambda one: one["new"].isNotNull())["kind"]
-    rows = boxed(spread(docs), original=F.col(text)).withColumn("found", once(F.transform(candidates, judged)))
-    results = {"row": F.col("row").withField(text, rewritten), "pii_kinds": F.coalesce(kinds, F.array())}
-    return unboxed(rows.withColumns(results), "pii_kinds")
+    found = F.when(original.rlike("[0-9@]"), let(cut, edited))
+    rewritten = F.coalesce(F.concat("found.opening", F.array_join("found.edits.text", "")), original)
+    kinds = F.coalesce(F.array_compact("found.edits.kind"), F.array())
+    rows = boxed(spread(docs), original=F.col(text)).withColumn("found", once(found))
+    return unboxed(rows.withColumns({"row": F.col("row").withField(text, rewritten), "pii_kinds": kinds}), "pii_kinds")
+
+
+def _edits(pieces: Column) -> Column:
+    """Settle overlaps, given the ``text`` from each candidate to the next and the candidate's ``valid`` readings.
+
+    For each candidate that no chosen value covers, gives the new ``text`` up to the next such, and its ``kind``.
+    """
+
+    def edits(choices: Column) -> Column:
+        def edit(depth: Column, at: Column) -> Column:
+            one = choices[at]
+            covered = F.array_join(F.transform(_places(at, one["span"]), lambda place: pieces[place]["text"]), "")
+            text = F.coalesce(F.concat(one["new"], F.substr(covered, F.length(one["old"]) + 1)), pieces[at]["text"])
+            return F.when(depth == 1, F.struct(text.alias("text"), one["kind"].alias("kind")))
+
+        # With each span as a letter, one pass of a pattern hops from value to value through any length of text.
+        spans = F.transform(choices, lambda one: F.char(F.coalesce(one["span"] - 1, F.lit(0)) + ord("a")))
+        hop = "|".join(f"{chr(ord('a') + n_more)}.{{{n_more}}}" for n_more in range(_MAX_GROUPS))
+        hops = F.regexp_extract_all(F.array_join(spans, ""), F.lit(hop), 0)
+        depths = F.flatten(F.transform(hops, lambda one: _places(F.lit(1), F.length(one))))
+        return F.array_compact(F.transform(depths, edit))
+
+    return let(F.transform(pieces, lambda _, at: _choice(pieces, at)), edits)
+
+
+def _choice(pieces: Column, at: Column) -> Column:
+    """A candidate's best reading that gives way to none, with the ``span`` of pieces that it reaches into."""
+    whole_ibans = "|".join(f"(?:{codes.replace(' ', '|')}).{{{length - 2}}}" for length, codes in IBAN_LENGTHS.items())
+
+    def with_span(one: Column) -> Column:
+        def advance(state: Column, place: Column) -> Column:
+            n_pieces, n_left = state[0], state[1]
+            return F.when(n_left > 0, F.array(n_pieces + 1, n_left - F.length(pieces[place]["text"]))).otherwise(state)
+
+        start = F.array(F.lit(0), F.length(one["old"]))
+        return one.withField("span", F.aggregate(_places(at, F.lit(_MAX_GROUPS)), start, advance)[0])
+
+    def is_sure(one: Column) -> Column:
+        return (one["kind"] != "phone") & ((one["kind"] != "card") | one["old"].rlike(r"\A[3-6]"))
+
+    def stands(one: Column) -> Column:
+        has_sure = F.exists(_places(at, one["span"]), lambda place: F.exists(pieces[place]["valid"], is_sure))
+        return is_sure(one) | ~has_sure
+
+    def best(standing: Column) -> Column:
+        whole = F.filter(standing, lambda one: F.replace(one["old"], F.lit(" ")).rlike(rf"\A(?:{whole_ibans})\z"))
+        return F.get(F.concat(whole, standing), 0)
+
+    return let(F.filter(F.transform(pieces[at]["valid"], with_span), stands), best)
+
+
+def _places(first: Column, count: Column) -> Column:
+    return F.sequence(first, first + count - 1)
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
@@ -202,12 +304,13 @@ def _date(value: Column, cipher: Feistel, day_first: bool) -> Column:
 
 def _email(value: Column, cipher: Feistel) -> Column:
     name, domain = F.substring_index(value, "@", 1), F.concat(F.lit("@"), F.substring_index(value, "@", -1))
-    letter = f"[{''.join(ALPHABETS)}]"
-    firsts, sizes = F.lit([ord(run[0]) for run in ALPHABETS]), F.lit([ord(z) - ord(a) + 1 for a, _, z in ALPHABETS])
+    runs = _letter_runs()
+    letter = f"[{''.join(runs)}]"
+    firsts, sizes = _listed(ord(run[0]) for run in runs), _listed(ord(last) - ord(first) + 1 for first, _, last in runs)
 
     def replace(codes: Column) -> Column:
         def of_alphabet(facts: Column) -> Column:
-            return F.transform(codes, lambda code: facts[F.size(F.filter(firsts, lambda first: first <= code)) - 1])
+            return F.transform(codes, lambda code: facts[count_up_to(firsts, code, len(runs)) - 1])
 
         permuted = _within(codes, of_alphabet(firsts), of_alphabet(sizes), cipher, F.lower(domain))
         characters = F.transform(permuted, lambda code: F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE"))
@@ -217,6 +320,22 @@ def _email(value: Column, cipher: Feistel) -> Column:
     return F.when(name.rlike(letter), let(found, replace))
 
 
+@cache
+def _letter_runs() -> list[str]:
+    """``ALPHABETS`` and all other runs of letters, by a version of Unicode that stays the same in every Python."""
+    listed = re.compile(f"[{''.join(ALPHABETS)}]")
+
+    def is_other_letter(character: str) -> bool:
+        return unicodedata.ucd_3_2_0.category(character).startswith("L") and not listed.match(character)
+
+    others = ("".join(run) for is_letter, run in groupby(map(chr, range(2**16)), is_other_letter) if is_letter)
+    return sorted([*ALPHABETS, *(f"{run[0]}-{run[-1]}" for run in others)])
+
+
+def _listed(numbers: Iterable[int]) -> Column:
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<int>")
+
+
 def _numbers(value: Column, pattern: str) -> Column:
     return F.regexp_extract_all(value, F.lit(pattern), 0).cast("array<bigint>")
 
