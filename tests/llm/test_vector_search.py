@@ -73,9 +73,9 @@ def test_maxscore_is_exact_for_weights_of_any_size(bits, k):
     large, small = rng.integers(-(2**bits), 2**bits, (300, 6)), rng.integers(-9, 9, (300, 6))
     matrix = np.where(rng.random((300, 6)) < 0.05, large, small)
     matrix[3, 0] = -(2**bits)
-    scores = (matrix[:40].astype(object) @ matrix.T.astype(object)).clip(1 - 2**63, 2**63 - 1)
+    scores = matrix[:40].astype(object) @ matrix.T.astype(object)
     expected = [
-        (query, row, scores[query, row])
+        (query, row, max(-(2**64), min(scores[query, row], 2**64)))
         for query in range(40)
         for row in np.argsort(-scores[query], kind="stable")[:k].tolist()
     ]
@@ -83,9 +83,19 @@ def test_maxscore_is_exact_for_weights_of_any_size(bits, k):
     assert list(zip(*(column.tolist() for column in maxscore.search_shard(asked, shard, k, False)))) == expected
 
 
-def test_quantizing_rounds_down_and_voids_what_is_no_integer(spark):
-    given = [([0.999, -0.001, NAN, -INF, 1e30, None],)]
-    assert evaluate(spark, lambda v: maxscore.quantized(v, 64), "v array<float>", given) == [[63, -1, *[None] * 4]]
+def test_quantizing_rounds_down_and_voids_what_is_not_finite(spark):
+    given = [([0.999, -0.001, 2.0**100, NAN, -INF, None],)]
+    (weights,) = evaluate(spark, lambda v: maxscore.quantized(v, 64), "v array<float>", given)
+    assert weights == [63, -1, 2**106, None, None, None]
+
+
+def test_a_huge_component_takes_part_and_only_a_returned_score_must_fit(spark):
+    embedded = vectors(spark, [[1, 0], [0.5, 1e18], [0.25, -1], [0, -1]])
+    rows = embedded.withColumn("weights", maxscore.quantized(embedded["embedding"], 64))
+    hits = maxscore.top_k(rows, rows.where("vec_id IN (0, 3)"), 2, skip_own_id=True)
+    assert tuples(hits) == [(0, 1, 1, 2048), (0, 2, 2, 1024), (3, 1, 2, 4096), (3, 2, 0, 0)]
+    with pytest.raises(Exception, match="score of 1 for query 3 fits no long"):
+        maxscore.top_k(rows, rows.where("vec_id = 3"), 3, skip_own_id=True).collect()
 
 
 def test_the_shared_embeddings_are_searched_exactly(spark, data_dir):
@@ -116,6 +126,17 @@ def test_a_router_from_a_sample_finds_neighbours_in_a_few_partitions(spark):
     assert alone == [hit for hit in hits if hit[0] == 100]
 
 
+def test_a_few_very_long_vectors_outside_the_sample_are_found(spark):
+    matrix = clustered(20_000)
+    matrix[7::400] = 100 * np.random.default_rng(2).normal(size=matrix[7::400].shape)
+    matrix = matrix.astype(np.float32).astype(np.float64)
+    rows = vectors(spark, matrix.tolist())
+    index, asked = LearnedIndex.build(rows, sample_rows=2000), rows.where("vec_id % 200 = 0")
+    for exact, least in ((False, 0.9), (True, 1.0)):
+        hits = tuples(index.search(asked, 20, skip_own_id=True, exact=exact))
+        assert recall_of(hits, matrix, range(0, 20_000, 200), 20) >= least
+
+
 def test_a_query_probes_on_until_it_has_enough_candidates(spark):
     rows = vectors(spark, clustered(800).tolist())
     assert LearnedIndex.build(rows).search(rows.where("vec_id = 0"), 900, skip_own_id=True).count() == 799

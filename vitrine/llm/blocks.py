@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from vitrine.llm.floods import scatter_floods
 from vitrine.llm.texts import grouped
@@ -106,8 +108,9 @@ def search_blocks(
     )
     schema = f"query_id bigint, merge_no int, hits array<struct<cost: {score_type}, vec_id: bigint>>"
     tiles = batches.join(blocks.hint("shuffle_hash"), ["partition", "block"]).select("block", "queries", "rows")
+    arrow_type = to_arrow_type(DataType.fromDDL(score_type))
     merged = (
-        tiles.mapInArrow(partial(_search_tiles, search=search), schema)
+        tiles.mapInArrow(partial(_search_tiles, search=search, score_type=arrow_type), schema)
         .groupBy("query_id", "merge_no")
         .agg(F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits"))
         .select("query_id", F.inline("hits"))
@@ -117,14 +120,15 @@ def search_blocks(
 
 
 def _search_tiles(
-    batches: Iterator[pa.RecordBatch], search: Callable[[Vectors, Vectors], Hits]
+    batches: Iterator[pa.RecordBatch], search: Callable[[Vectors, Vectors], Hits], score_type: pa.DataType
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block_no, *sides in zip(batch["block"].to_pylist(), batch["queries"], batch["rows"]):
             width = max(side.values.field("vector").value_lengths().to_numpy().max() for side in sides)
             queries, block = (_in_id_order(side.values, width) for side in sides)
             hits = search(queries, block)
-            pairs = pa.StructArray.from_arrays([0 - hits.score, block.ids[hits.row]], ["cost", "vec_id"])
+            costs = pa.array((0 - hits.score).tolist(), score_type)
+            pairs = pa.StructArray.from_arrays([costs, block.ids[hits.row]], ["cost", "vec_id"])
             merge_no = np.full(len(queries.ids), block_no // _BLOCKS_PER_MERGE, dtype=np.int32)
             lists = grouped(pairs, hits.query, len(queries.ids))
             yield pa.record_batch({"query_id": queries.ids, "merge_no": merge_no, "hits": lists})

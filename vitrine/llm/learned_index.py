@@ -2,11 +2,14 @@
 
 A ``Router`` puts every vector into one partition and sends each query to its most probable ones, whose vectors
 are then scored exactly. What a query probes depends on the index alone, not on the other queries.
+
+The router goes by direction, but a very long vector has large inner products far from its own. So the vectors that
+are longer than nearly all that the router has seen form one more partition, which every query probes.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -24,6 +27,8 @@ from vitrine.storage import stage
 SAMPLE_ROWS = 16_384
 MAX_PARTITIONS = 128
 RECALL = 0.96
+# The share of the sample that counts as very long.
+LONG_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -49,6 +54,9 @@ class LearnedIndex:
         ``recall`` is the share of true neighbours to aim for. A row takes no part if its id is null, or its vector
         is null, empty or zero or has a null or non-finite component. Short vectors are padded with zeros. A repeated
         row is indexed each time. Other columns are ignored, and an empty table gives an index without hits.
+
+        A partition is learned from at least ``router.ROWS_PER_PART`` distinct vectors, so a table of fewer than about
+        150 has a single one, and its searches are exact.
         """
         ship_package(vectors.sparkSession)
         usable = _usable(vectors, vec_id, embedding)
@@ -56,15 +64,18 @@ class LearnedIndex:
         draw = F.xxhash64("id", "vector")
         drawn = usable.where(F.pmod(draw, F.lit(max(usable.count(), 1))) < 2 * sample_rows)
         sample = drawn.orderBy(draw).limit(sample_rows).toArrow()["vector"].combine_chunks()
-        router = fit_router(as_matrix(sample).astype(np.float64), max_partitions, recall)
+        lengths = _lengths(sample)
+        longest = np.quantile(lengths, 1 - LONG_SHARE, method="lower") if len(lengths) else 0.0
+        router = fit_router(as_matrix(sample).astype(np.float64)[lengths <= longest], max_partitions, recall)
 
         @F.arrow_udf("int")
         def home(batch: pa.Array) -> pa.Array:
-            return pa.array(router.home(as_matrix(batch, router.n_inputs)), pa.int32())
+            by_direction = router.home(as_matrix(batch, router.n_inputs))
+            return pa.array(np.where(_lengths(batch) > longest, router.n_partitions, by_direction), pa.int32())
 
         rows = stage(usable.withColumn("partition", home("vector")), "learned-index")
         sizes = dict(rows.groupBy("partition").count().collect())
-        return cls(router, rows, tuple(sizes.get(partition, 0) for partition in range(router.n_partitions)))
+        return cls(router, rows, tuple(sizes.get(partition, 0) for partition in range(router.n_partitions + 1)))
 
     def search(
         self,
@@ -74,21 +85,22 @@ class LearnedIndex:
         rows_per_block: int = ROWS_PER_BLOCK,
         vec_id: str = "vec_id",
         embedding: str = "embedding",
+        exact: bool = False,
     ) -> DataFrame:
         """The ``k`` nearest vectors found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         ``score`` is the inner product in double precision, and ties go to the smaller id. A query gets fewer hits
         only if the index holds fewer. Queries are usable by the rules of ``build``; a repeated id is asked once.
+        An ``exact`` search probes all partitions.
         """
         queries = _usable(queries, vec_id, embedding)
-        probes = self.probes(one_per_id(queries), min_rows=2 * (k + 1))
+        probes = self.probes(one_per_id(queries), min_rows=sum(self.sizes) if exact else 2 * (k + 1))
         rerank = partial(_rerank, k=k, skip_own_id=skip_own_id)
         return search_blocks(self.rows, self.sizes, probes, queries.count(), rerank, "double", k, rows_per_block)
 
     def measure_recall(self, queries: DataFrame, k: int, **options: object) -> float | None:
         """The share of the true neighbours that ``search`` finds, by scoring every pair. None if there are none."""
-        exhaustive = replace(self, router=replace(self.router, mass=np.inf))
-        truth, found = (index.search(queries, k, **options) for index in (exhaustive, self))
+        truth, found = (self.search(queries, k, exact=exact, **options) for exact in (True, False))
         marks = found.select("query_id", "vec_id", F.lit(True).alias("is_found")).distinct()
         marked = truth.join(marks, ["query_id", "vec_id"], "left")
         return marked.agg(F.try_divide(F.count("is_found"), F.count("*"))).first()[0]
@@ -104,7 +116,8 @@ class LearnedIndex:
             is_needed = (mass_before <= router.mass) | (held.cumsum(axis=1) - held < min_rows)
             return as_lists(partitions.astype(np.int32), is_needed & (held > 0))
 
-        return queries.withColumn("partition", F.explode(probed("vector")))
+        long_ones = F.lit([router.n_partitions] if sizes[-1] else []).cast("array<int>")
+        return queries.withColumn("partition", F.explode(F.concat(probed("vector"), long_ones)))
 
 
 def _usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
@@ -113,6 +126,10 @@ def _usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     return named.where(F.col("id").isNotNull() & all_finite(F.col("vector")) & has_direction)
 
 
+def _lengths(vectors: pa.Array) -> np.ndarray:
+    return np.linalg.norm(as_matrix(vectors).astype(np.float64), axis=1)
+
+
 def _rerank(queries: Vectors, block: Vectors, k: int, skip_own_id: bool) -> Hits:
     asked, held = queries.matrix.astype(np.float64), block.matrix.astype(np.float64)
     rough = asked @ held.T

@@ -13,23 +13,26 @@ from functools import partial
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from vitrine.functions.arrays import once
+from vitrine.functions.numbers import is_finite
 from vitrine.llm.blocks import ROWS_PER_BLOCK, Hits, Vectors, one_per_id, search_blocks
 
 # Postings are walked in windows, each with score bounds of its own. Early ones are short, to set thresholds soon.
 _FIRST_WINDOW, _LONGEST_WINDOW = 64, 512
 # While scores and sums of bounds stay below this, 64 bits hold them and their differences.
 _MACHINE_LIMIT = 2**62
-_MAX_SCORE = 2**63 - 1
+# Shards report a score that fits no long as this or its negative, which still ranks it beyond all that do.
+_BEYOND_LONG = 2**64
 
 
 def quantized(vector: Column, scale: float) -> Column:
-    """``floor(scale * x)`` for each component, in double precision. One that is no 64-bit integer becomes null."""
+    """``floor(scale * x)`` for each component, as a double, which holds it however large. If not finite, null."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).when(is_finite(scaled), scaled)
 
     return F.transform(vector, component)
 
@@ -45,30 +48,35 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both tables have an integer id and an array of integer ``weights`` of either sign. Ties go to the smaller id.
-    Weights of any size are scored exactly; a score beyond ``2 ** 63 - 1`` either way counts as that.
+    Both tables have an integer id and an array of ``weights`` of either sign: integers, or whole numbers as doubles.
+    Weights of any size are scored and ranked exactly, and ties go to the smaller id. Only a score that is to be
+    returned has to fit a long; if it does not, that is an error.
 
-    A row takes no part if its id, its array or a weight is null. Short arrays, empty ones too, are padded with zeros.
-    A repeated row is a candidate each time, and a repeated query id is asked once. Other columns are ignored. Empty
-    tables give no rows.
+    A row takes no part if its id, its array or a weight is null, or a weight is not finite. Short arrays, empty ones
+    too, are padded with zeros. A repeated row is a candidate each time, and a repeated query id is asked once. Other
+    columns are ignored. Empty tables give no rows.
     """
 
     def usable(table: DataFrame) -> DataFrame:
-        named = table.select(F.col(vec_id).cast("bigint"), once(F.col(weights).cast("array<bigint>")))
-        is_whole = F.forall("vector", lambda weight: weight.isNotNull())
-        return named.toDF("id", "vector").where(F.col("id").isNotNull() & is_whole)
+        is_integral = isinstance(table.schema[weights].dataType.elementType, IntegralType)
+        element, is_known = ("bigint", F.isnotnull) if is_integral else ("double", is_finite)
+        named = table.select(F.col(vec_id).cast("bigint"), once(F.col(weights).cast(f"array<{element}>")))
+        return named.toDF("id", "vector").where(F.col("id").isNotNull() & F.forall("vector", is_known))
 
     rows, queries = usable(rows), usable(queries)
     indexed, probes = (table.withColumn("partition", F.lit(0)) for table in (rows, one_per_id(queries)))
     search = partial(search_shard, k=k, skip_own_id=skip_own_id)
-    return search_blocks(indexed, [rows.count()], probes, queries.count(), search, "bigint", k, rows_per_shard)
+    hits = search_blocks(indexed, [rows.count()], probes, queries.count(), search, "decimal(20)", k, rows_per_shard)
+    overflow = F.raise_error(F.format_string("the score of %d for query %d fits no long", "vec_id", "query_id"))
+    return hits.withColumn("score", F.coalesce(F.col("score").try_cast("bigint"), overflow))
 
 
 def search_shard(queries: Vectors, shard: Vectors, k: int, skip_own_id: bool) -> Hits:
     """The best ``k`` rows of one shard for each query."""
     limit = _magnitude(queries.matrix) * _magnitude(shard.matrix) * shard.matrix.shape[1]
     exact = np.int64 if limit < _MACHINE_LIMIT else object
-    weights, postings = queries.matrix.astype(exact), np.ascontiguousarray(shard.matrix.T, dtype=exact)
+    as_integers = np.frompyfunc(int, 1, 1) if exact is object else partial(np.ascontiguousarray, dtype=exact)
+    weights, postings = as_integers(queries.matrix), as_integers(shard.matrix.T)
     best = Hits(*np.empty((3, 0), dtype=np.int64))
     thresholds = np.full(len(queries.ids), -limit - 1, dtype=exact)
     first = 0
@@ -76,14 +84,14 @@ def search_shard(queries: Vectors, shard: Vectors, k: int, skip_own_id: bool) ->
         end = first + min(max(first, _FIRST_WINDOW), _LONGEST_WINDOW)
         # Rows come in id order, so a later one has to beat the threshold and not just meet it.
         query, row, score = beating(weights, postings[:, first:end], thresholds)
-        found = Hits(query, row + first, score.clip(-_MAX_SCORE, _MAX_SCORE).astype(np.int64))
+        found = Hits(query, row + first, score)
         counts = queries.ids[query] != shard.ids[found.row] if skip_own_id else slice(None)
         best = Hits(*(np.concatenate([old, new[counts]]) for old, new in zip(best, found))).best(k)
 
         n_held = np.bincount(best.query, minlength=len(thresholds))
         thresholds[n_held == k] = best.score[np.cumsum(n_held)[n_held == k] - 1]
         first = end
-    return best
+    return best._replace(score=best.score.clip(-_BEYOND_LONG, _BEYOND_LONG)) if exact is object else best
 
 
 def split_terms(weights: np.ndarray, postings: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -64,7 +64,7 @@ def fit_router(sample: np.ndarray, max_partitions: int, recall: float) -> Router
     """Learn up to ``max_partitions`` from the distinct vectors of ``sample``, one for every ``ROWS_PER_PART``.
 
     An eighth of them is held out, and sets the mass at which their neighbours by inner product are found with this
-    ``recall``. The full table is denser than the sample, so its neighbours are no harder to find.
+    ``recall``. That holds for the full table only among vectors of the lengths that the sample has.
     """
     random = np.random.default_rng(0)
     sample = random.permutation(np.unique(sample, axis=0))
