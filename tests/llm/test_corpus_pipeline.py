@@ -1,5 +1,7 @@
 """The documents, the insult and the card number here are made up for the tests."""
 
+import runpy
+
 import numpy as np
 import pytest
 
@@ -53,3 +55,16 @@ def test_a_stage_takes_odd_rows_extra_columns_and_no_rows(spark, tables, name, a
     if name != "packing":
         assert result.columns == docs.columns and set(tuples(result)) <= set(tuples(docs))
     assert records(apply(spark, documents(spark, []), tables)) == []
+
+
+def test_a_corpus_that_names_no_language_is_not_emptied(spark, tables, caplog):
+    kept = corpus_pipeline.drop_unknown_languages(spark, documents(spark, [CLEAN[0], None, "12"]), tables)
+    assert tuples(kept, "text") == [(CLEAN[0],)] and "no document names its language" in caplog.text
+
+
+def test_the_command_refuses_to_run_without_a_secret(tables, folder, monkeypatch, capsys):
+    monkeypatch.delenv(corpus_pipeline.SECRET_VARIABLE, raising=False)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", tables, folder])
+    with pytest.raises(SystemExit):
+        runpy.run_path(corpus_pipeline.__file__, run_name="__main__")
+    assert corpus_pipeline.SECRET_VARIABLE in capsys.readouterr().err

@@ -1,14 +1,18 @@
 """The languages here are made up, each from syllables of its own."""
 
 import random
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from tests.llm.samples import documents, prose, with_clashes
 from tests.support import make, tuples
 from vitrine.llm import language, queries
+from vitrine.sources.tables import read_table
 
 ALPHABETS = {f"l{n:02}": "abcdefghijklmnop" for n in range(11)} | {"greek": "αβγδεζηθ", "kana": "あいうえおかきく"}
 
@@ -79,3 +83,28 @@ def test_held_out_shared_documents_are_identified(spark, data_dir):
     predicted = queries.document_languages(spark, data_dir).where("held_out")
     rows = tuples(predicted.join(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id"), "lang", "lang_pred")
     assert np.mean([lang == lang_pred for lang, lang_pred in rows]) > 0.99
+
+
+def test_the_filters_agree_with_exact_sets_of_n_grams(spark, small_data_dir):
+    def grams(text):
+        runs = [f" {run} " for run in regex.findall(r"[\p{L}\p{M}]+", text.lower())]
+        return [run[at : at + n] for run in runs for n in language.GRAM_LENGTHS for at in range(len(run) - n + 1)]
+
+    docs, counts = tuples(
+        read_table(spark, small_data_dir, "documents"), "doc_id", "lang", "text"
+    ), defaultdict(Counter)
+    for doc_id, lang, text in docs:
+        counts[lang].update(grams(text) if zlib.crc32(str(doc_id).encode()) % 4 != 2 else [])
+    totals = {lang: counts[lang].total() for lang in sorted(counts)}
+
+    def is_typical(gram, lang):
+        highest = max(counts[other][gram] / total for other, total in totals.items())
+        return counts[lang][gram] / totals[lang] >= max(
+            language.MIN_FREQUENCY, highest * language.MIN_RELATIVE_FREQUENCY
+        )
+
+    typical = {lang: {gram for gram in counts[lang] if is_typical(gram, lang)} for lang in totals}
+    found = tuples(queries.document_languages(spark, small_data_dir), "doc_id", "lang_pred", "score")
+    for (_, _, text), (_, predicted, score) in zip(docs, found, strict=True):
+        shares = {lang: np.mean([gram in typical[lang] for gram in grams(text)]) for lang in totals}
+        assert predicted == max(shares, key=shares.get) and score == pytest.approx(shares[predicted], abs=1e-3)

@@ -55,7 +55,11 @@ def character_grams(host: Column, path: Column) -> Column:
 
 
 def fit_url_model(
-    labelled: DataFrame, url: str = "url", label: str = "blocked", n_features: int = N_FEATURES, penalty: float = PENALTY
+    labelled: DataFrame,
+    url: str = "url",
+    label: str = "blocked",
+    n_features: int = N_FEATURES,
+    penalty: float = PENALTY,
 ) -> PipelineModel:
     """Fit the model on all rows whose ``label`` is 1 or true, for block, or 0 or false. It can be saved and loaded.
 
