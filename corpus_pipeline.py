@@ -1,5 +1,7 @@
 """From raw documents to training sequences: ``python corpus_pipeline.py DATA_DIR OUTPUT_FOLDER``.
 
+The command needs the secret for pseudonyms in the environment variable ``VITRINE_PSEUDONYM_SECRET``.
+
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
 the columns that they were given, extra ones included. All read texts of any length whole, judge a row with a null
 or repeated id like any other, and give no rows for an empty table.
@@ -8,17 +10,21 @@ or repeated id like any other, and give no rows for an empty table.
 from __future__ import annotations
 
 import argparse
+import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import language, packing, pseudonyms, simhash, toxicity
-from vitrine.llm.queries import BYTE_BPE_FILE, is_held_out, pseudonym_secret
+from vitrine.llm.queries import BYTE_BPE_FILE, SECRET_VARIABLE, is_held_out, pseudonym_secret
 from vitrine.llm.vocabularies import tokenizer_path
 from vitrine.session import build_session
 from vitrine.sources.tables import read_table, write_table
 from vitrine.storage import new_folder, scratch_scope
 
+_log = logging.getLogger(__name__)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the table ``labels`` finds toxic. Null and empty texts score like harmless ones."""
@@ -29,9 +35,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that resemble none of the languages named in ``lang``, and null texts and those without letters.
 
-    A document's own ``lang`` does not decide, so it may be null.
+    A document's own ``lang`` does not decide, so it may be null, and a tie between languages keeps it. If no text with
+    letters has a language, there is nothing to judge by, and all texts with letters stay, with a warning.
     """
-    return language.keep_languages(docs, language.fit_languages(docs))
+    filters = language.fit_languages(docs)
+    if filters.languages:
+        return language.keep_languages(docs, filters)
+    _log.warning("no document names its language, so none is dropped for being in an unknown one")
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,4 +90,6 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output_folder", help="where each stage's table is written")
     options = parser.parse_args()
+    if not os.environ.get(SECRET_VARIABLE):
+        parser.error(f"set {SECRET_VARIABLE}, or anybody could undo the pseudonyms")
     run(build_session("corpus-pipeline"), options.data_dir, options.output_folder)
