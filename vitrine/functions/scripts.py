@@ -1,14 +1,19 @@
 """Moving the root-relative addresses in JavaScript under the base path at which a proxy serves it.
 
-Only a literal that starts an address is changed. One that continues another, is compared, or is handed to a string
-method would break the script if it were. Template literals nest to any depth, which no regular expression can
-follow, so a short scan runs in Python, for those texts in which a slash follows a quote.
+A literal is changed only if it is seen to start an address: it is imported, handed to a call that requests or
+navigates, or stored under a name that is used as an address or says that it is one. Any other path may be compared,
+joined to another or meant for a foreign host, and would break the script if it were changed. Template literals nest to
+any depth, which no regular expression can follow, so a short scan runs in Python, for those texts in which a slash
+follows a quote.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -18,6 +23,15 @@ from vitrine.functions.arrays import let
 from vitrine.functions.urls import without_trailing_slashes
 from vitrine.session import ship_package
 
+# The words by which the name of a call, and that of a variable or property, says that it takes an address.
+REQUEST_WORDS = frozenset(
+    "ajax assign axios delete download fetch get go goto head import load navigate open patch post prefetch preload "
+    "put redirect register request require send socket source upload url visit worker".split()
+)
+ADDRESS_WORDS = frozenset(
+    "action api endpoint endpoints href icon image link location logo pathname poster redirect src uri url urls".split()
+)
+
 _IN_TAG = r"""(?:"[^"]*+"|'[^']*+'|[^>])*+"""
 # Comments and elements of plain text are matched only so that no script is found within them.
 _ELEMENT = re.compile(
@@ -32,20 +46,26 @@ _REGEX = re.compile(r"/(?:\\.|\[(?:\\.|[^\]\n])*+\]|[^/\n])++/")
 _STRING = re.compile(r"""(?s)(["'])(?P<value>(?:\\\r?.|(?!\1)[^\n])*+)(?P<end>\1)?""")
 _TEMPLATE_PART = re.compile(r"(?s)[`}](?P<value>(?:\\.|\$(?!\{)|[^`$])*+)(?P<end>`|\$\{)?")
 
-_PATH = re.compile(r"/[\w.~%@$?#-][^\s<>]*")
+_PATH = re.compile(r"/(?:[\w.~%@$?#-][^\s<>]*)?")
 # These patterns describe the code just before a place, of which this much is remembered.
-_CONTEXT = 40
+_CONTEXT = 60
 _KEYWORD = r"(?<![\w$.])(?:return|typeof|case|in|of|do|else|void|delete|throw|yield|await)"
 _ENDS_IN_VALUE = re.compile(rf"(?s)(?!.*{_KEYWORD}\Z).*(?:[\w$)\]\"]|\+\+|--)")
 _CONDITION = re.compile(r"(?<![\w$.])(?:if|while|for)\Z")
 _JOINED_OR_COMPARED = re.compile(r"(?:\+=?|[=!<>]=|<|(?<!=)>|\bcase)\Z")
-_STRING_METHOD = re.compile(
-    r"(?:\.(?:startsWith|endsWith|includes|indexOf|lastIndexOf|split|join|concat|match|matchAll|search|test|exec"
-    r"|padStart|padEnd|localeCompare|replaceAll)|(?<!location)\.replace|\bRegExp)\Z"
+_IMPORTED = re.compile(r"(?<![\w$.])(?:import|from)\Z")
+_CALLEE = re.compile(rf"(?<![\w$.])(?!{_KEYWORD}\Z)[\w$.]++\Z")
+_NAVIGATION = re.compile(r"(?:location|history|router)\.(?:push|replace)(?:State)?\Z")
+# A variable or a key, and then nothing but the conditions on which the value at this place is chosen.
+_STORED = re.compile(
+    r"(?:((?:\.|(?<![\w$]))[\w$]++)\s*=(?![=>])|[{,]\s*([\w$]++)\s*:)(?:[^;,{}\[(\n]*(?:[?:]|\|\||&&))?\Z"
 )
-# A lone slash is far more often a separator, unless it is a call's first argument or has one of these names.
-_TAKES_ROOT = re.compile(r"(?i)(?:\(|(?:href|src|action|location|pathname|url)\s*[=:])\Z")
-_FOLLOWER = re.compile(rf"(?:\s|{_COMMENT.pattern})*+(?:(?P<test>[=!]=|[<>]|in\b)|(?P<colon>:)|)")
+
+_FOLLOWER = re.compile(rf"(?:\s|{_COMMENT.pattern})*+(?:(?P<test>[=!]=|[<>]|in\b)|(?P<colon>:)|(?P<member>\.)|)")
+_FOREIGN_BASE = re.compile(r"\s*+,\s*+(?!(?:\w+\.)?location\b|document\.baseURI|import\.meta\.url|\))")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_STARTS_VALUE = re.compile(r"(?<![\w$.])([\w$.]++)\s*+([(=])(?=\s*+(?:`\$\{)?([\w$]++))")
+_NAME_CONTINUES = re.compile(r"(?:\+=?\s*+|(?<!`)\$\{)([\w$]++)")
 
 
 def rebase_scripts(content: Column, base_path: Column, is_page: Column) -> Column:
@@ -86,9 +106,36 @@ def _inline_scripts(page: str) -> Iterator[tuple[int, str]]:
                 yield element.start(3), element[3]
 
 
-def _addresses(code: str) -> Iterator[tuple[int, str]]:
+class _Bracket(NamedTuple):
+    """An open bracket, the code ``before`` it, and how many addresses had been found by then."""
+
+    opener: str
+    before: str
+    n_found: int = 0
+
+
+@dataclass(frozen=True)
+class _Variables:
+    """What a script does with its variables, whatever their scope."""
+
+    code: str
+
+    def holds_address(self, name: str) -> bool:
+        return (_says(name, ADDRESS_WORDS) or name in self._starting) and name not in self._continuing
+
+    @cached_property
+    def _starting(self) -> set[str]:
+        uses = set(_NAME_STARTS_VALUE.findall(self.code))
+        return {name for user, how, name in uses if (_is_request(user) if how == "(" else _says(user, ADDRESS_WORDS))}
+
+    @cached_property
+    def _continuing(self) -> set[str]:
+        return set(_NAME_CONTINUES.findall(self.code))
+
+
+def _addresses(code: str) -> list[tuple[int, str]]:
     """The position and text of each literal that starts an address."""
-    at, before, brackets = 0, "", [("", "")]
+    at, before, brackets, variables, addresses = 0, "", [_Bracket("", "")], _Variables(code), []
     while found := _MARK.search(code, at):
         mark, start = found[0], found.start()
         before, at = (before + code[at:start]).rstrip()[-_CONTEXT:], found.end()
@@ -97,31 +144,53 @@ def _addresses(code: str) -> Iterator[tuple[int, str]]:
         elif mark == "/" and not _ENDS_IN_VALUE.fullmatch(before) and (pattern := _REGEX.match(code, start)):
             mark, at = '"', pattern.end()
         elif mark in "([{":
-            brackets.append((mark, before))
-        elif mark in "\"'`" or (mark, brackets[-1][0]) == ("}", "${"):
+            brackets.append(_Bracket(mark, before, len(addresses)))
+        elif mark in "\"'`" or (mark, brackets[-1].opener) == ("}", "${"):
             literal = (_STRING if mark in "\"'" else _TEMPLATE_PART).match(code, start)
-            value = literal["value"] + "${" * (literal["end"] == "${")
+            value, follower = literal["value"] + "${" * (literal["end"] == "${"), _FOLLOWER.match(code, literal.end())
+            is_key = follower["colon"] and before.endswith(("{", ","))
             if mark == "}":
                 brackets.pop()
-            elif literal["end"] and _starts_address(value, before, brackets[-1], _FOLLOWER.match(code, literal.end())):
-                yield at, value
-            mark, at = '"', literal.end()
+            elif literal["end"] and _PATH.fullmatch(value) and not (follower["test"] or is_key):
+                is_foreign = brackets[-1].before.endswith(" URL") and _FOREIGN_BASE.match(code, literal.end())
+                if not is_foreign and _is_used_as_address(before, brackets, variables):
+                    addresses.append((at, value))
+            mark, at = value if is_key and value.isidentifier() else '"', literal.end()
             if literal["end"] == "${":
                 # What is put into a template continues the text before it, as after a plus.
-                brackets.append(("${", before if literal[0] == "`${" else "+"))
+                brackets.append(_Bracket("${", before if literal[0] == "`${" else "+"))
                 mark = "{"
-        elif mark != "/" and len(brackets) > 1 and _CONDITION.search(brackets.pop()[1]):
-            mark = ";"
+        elif mark != "/" and len(brackets) > 1:
+            closed = brackets.pop()
+            if mark == "]" and _FOLLOWER.match(code, at)["member"]:
+                # A list that is searched or joined does not get to where it seemed to go.
+                del addresses[closed.n_found :]
+            elif _CONDITION.search(closed.before):
+                mark = ";"
         before += mark
+    return addresses
+
+
+def _is_used_as_address(before: str, brackets: Sequence[_Bracket], variables: _Variables) -> bool:
+    """Follow a value out through lists, conditions and parentheses to the first thing that is done with it."""
+    for bracket in reversed(brackets):
+        if _JOINED_OR_COMPARED.search(before):
+            return False
+        if _IMPORTED.search(before):
+            return True
+        if stored := _STORED.search(before):
+            return variables.holds_address(stored[1] or f".{stored[2]}")
+        if bracket.opener == "(" and (callee := _CALLEE.search(bracket.before)):
+            return _is_request(callee[0])
+        if bracket.opener == "{" or (bracket.opener != "${" and _ENDS_IN_VALUE.fullmatch(bracket.before)):
+            return False
+        before = bracket.before
+    return False
+
+
+def _is_request(callee: str) -> bool:
+    return _says(callee, REQUEST_WORDS) or bool(_NAVIGATION.search(callee))
 
 
-def _starts_address(value: str, before: str, bracket: tuple[str, str], follower: re.Match) -> bool:
-    if not (_PATH.fullmatch(value) or (value == "/" and _TAKES_ROOT.search(before))):
-        return False
-    opener, before_opener = bracket
-    contexts = [before, before_opener] if opener in ("(", "${") else [before]
-    is_operand = follower["test"] or any(map(_JOINED_OR_COMPARED.search, contexts))
-    is_pattern = opener == "(" and _STRING_METHOD.search(before_opener)
-    is_key = follower["colon"] and before.endswith(("{", ","))
-    is_index = opener == "[" and _ENDS_IN_VALUE.fullmatch(before_opener)
-    return not (is_operand or is_pattern or is_key or is_index)
+def _says(name: str, words: frozenset[str]) -> bool:
+    return any(word.lower() in words for word in _WORD.findall(name.rpartition(".")[2]))
