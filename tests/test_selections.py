@@ -1,9 +1,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import INF, NAN, NO_BROADCAST, assert_same_rows, make, session_settings, tuples, utc
+from tests.support import INF, NAN, NO_BROADCAST, assert_same_rows, make, plan_of, session_settings, tuples, utc
+from vitrine.functions.geometry import box_bounds
 from vitrine.operators import selections as ops
 from vitrine.operators.linked_axes import split_axis_histograms
 from vitrine.plans import plots
@@ -26,7 +28,8 @@ def pick(*indices, **others):
 
 
 @pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "salted"])
-def test_held_points_match_a_test_of_every_pair(spark, settings):
+@pytest.mark.parametrize("max_without_grid", [0, 1000])
+def test_held_points_match_a_test_of_every_pair(spark, settings, max_without_grid):
     rng = random.Random(5)
     ticks = [tenths / 10 for tenths in range(-6, 7)]
     grid = [(x, y) for x in ticks for y in ticks]
@@ -43,11 +46,34 @@ def test_held_points_match_a_test_of_every_pair(spark, settings):
     selections = as_selections(shapes)
 
     with session_settings(spark, settings):
-        held = ops.held_points(make(spark, "selections", selections), make(spark, "points", points))
+        held = ops.held_points(
+            make(spark, "selections", selections), make(spark, "points", points), (), max_without_grid
+        )
         found = tuples(held, "selection_id", "point_id")
     assert found == [(s["selection_id"], p["point_id"]) for s in selections for p in points if brute_force.holds(s, p)]
 
 
+def test_among_thousands_of_selections_a_point_meets_only_those_of_its_cell(spark, folder):
+    # The coordinates grow so fast that equal cells would put nearly everything into one.
+    grid = spark.range(200 * 200).selectExpr(
+        "id AS point_id", "1L AS plot_id", "id AS pos", "id % 200 AS i", "id div 200 AS j"
+    )
+    grid.withColumns({"x": 2.0 ** F.col("i"), "y": 2.0 ** F.col("j")}).write.parquet(folder)
+    points = spark.read.parquet(folder)
+    box = "struct(x AS x0, y AS y0, 2 * x AS x1, 2 * y AS y1) AS box"
+    boxes = points.where("i % 4 = 0 AND j % 4 = 0").selectExpr(
+        "point_id AS selection_id", "plot_id", "'box' AS kind", box
+    )
+    n_met = ops.grid_candidates(boxes.withColumn("_bounds", box_bounds(F.col("box"))), points).count()
+    assert n_met < 0.005 * 2500 * 200 * 200
+
+    held = ops.held_points(boxes.unionByName(make(spark, "selections", []), allowMissingColumns=True), points)
+    offsets = held.groupBy(F.col("point_id") - F.col("selection_id")).count()
+    assert tuples(offsets) == [(offset, 2500) for offset in (0, 1, 200, 201)]
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(x,1.0)" in plan_of(held)
+
+
 def test_picks_split_and_cover_their_plot(spark):
     points = make(spark, "points", as_points([(0.0, 0.0), (None, NAN)]))
     selections = make(spark, "selections", as_selections([pick(1, 1, None), pick(0, 1), pick(), pick(0, plot_id=2)]))

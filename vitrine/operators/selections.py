@@ -12,19 +12,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.arrays import once
+from vitrine.functions.arrays import count_up_to, once
 from vitrine.functions.geometry import box_bounds, edge_bands, edges_beside, encloses, polygon_bounds, within
 from vitrine.functions.sets import hash_tree, tree_contains
 from vitrine.operators.skew import hot_keys, join_lookup, measured
+from vitrine.storage import stage
 
 SHAPE_COLUMNS = ("selection_id", "kind", "box", "polygon", "indices")
+# Up to this many selections on a plot, testing a point against all is quicker than finding its cell.
+MAX_WITHOUT_GRID = 64
+MAX_CELLS_PER_AXIS = 32
 
 
-def held_points(selections: DataFrame, points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def held_points(
+    selections: DataFrame, points: DataFrame, carry: Sequence[str] = (), max_without_grid: int = MAX_WITHOUT_GRID
+) -> DataFrame:
     """``selection_id``, the selection's ``carry`` columns and the point's columns, for each point held.
 
     One join serves all kinds. Bounds and picked positions are tested inside it, so a point outside them makes no
-    row. A point within a lasso's bounds then meets only the edges at its own height.
+    row. If a plot has more than ``max_without_grid`` selections, points go through ``grid_candidates`` instead. A point
+    within a lasso's bounds then meets only the edges at its own height. The range of the selections' plots and bounds
+    reaches the scan, which skips the files of points that lie outside it.
     """
     kind, bounds, x, y = F.col("kind"), F.col("_bounds"), F.col("x"), F.col("y")
     of_lasso = polygon_bounds(F.col("polygon.x"), F.col("polygon.y"))
@@ -36,15 +44,61 @@ def held_points(selections: DataFrame, points: DataFrame, carry: Sequence[str] =
         .withColumn("_bounds", once(own_bounds))
         .select("selection_id", "plot_id", *carry, bounds, bands.alias("_bands"), picked.alias("_picked"))
     )
+    most_per_plot, is_in_reach = _survey(shapes)
+    points = points.where(is_in_reach)
+    if most_per_plot <= max_without_grid:
+        is_picked = tree_contains(F.col("_picked"), F.col("pos").cast("bigint"))
+        met = join_lookup(points, shapes, ["plot_id"], salt_by=["point_id"]).where(within(bounds, x, y) | is_picked)
+    else:
+        pos = F.explode(F.array_distinct("indices")).alias("pos")
+        by_pos = points.join(
+            selections.where(kind == "pick").select("selection_id", "plot_id", pos), ["plot_id", "pos"]
+        )
+        in_bounds = grid_candidates(shapes, points).where(within(bounds, x, y)).drop("_bounds")
+        met = join_lookup(in_bounds.unionByName(by_pos), shapes.drop("plot_id"), ["selection_id"], salt_by=["point_id"])
     return (
-        join_lookup(points, shapes, ["plot_id"], salt_by=["point_id"])
-        .where(within(bounds, x, y) | tree_contains(F.col("_picked"), F.col("pos").cast("bigint")))
-        .withColumn("_edges", once(edges_beside(F.col("_bands"), bounds, y)))
+        met.withColumn("_edges", once(edges_beside(F.col("_bands"), bounds, y)))
         .where(F.col("_edges").isNull() | encloses(F.col("_edges"), x, y))
-        .drop("_bounds", "_bands", "_picked", "_edges")
+        .select(*dict.fromkeys(["plot_id", *points.columns, "selection_id", *carry]))
     )
 
 
+def grid_candidates(shapes: DataFrame, points: DataFrame) -> DataFrame:
+    """Each point with the ``selection_id`` and ``_bounds`` of just those ``shapes`` that reach into its cell.
+
+    Every plot has a grid of about one cell per shape. Its lines are quantiles of the shapes' borders, so the cells are
+    small where selections crowd, however far out other points or selections lie.
+    """
+    shapes = shapes.where(F.col("_bounds").isNotNull()).select("selection_id", "plot_id", "_bounds")
+    borders = {"x": ("left", "right"), "y": ("bottom", "top")}
+    corners = F.arrays_zip(*(F.array(*(f"_bounds.{side}" for side in borders[axis])).alias(axis) for axis in borders))
+    shares = [line / MAX_CELLS_PER_AXIS for line in range(1, MAX_CELLS_PER_AXIS)]
+    stride = F.ceil(MAX_CELLS_PER_AXIS / F.sqrt(F.col("n_corners") / 2))
+    quantiles = (
+        shapes.select("plot_id", F.inline(corners))
+        .groupBy("plot_id")
+        .agg(
+            F.count("*").alias("n_corners"), *(F.percentile_approx(axis, shares, 1000).alias(axis) for axis in borders)
+        )
+    )
+    lines = (F.filter(axis, lambda _, at: (at + 1) % stride == 0).alias(axis) for axis in borders)
+    grids = stage(quantiles.select("plot_id", F.struct(*lines).alias("_grid")), "grids")
+
+    def cell(axis: str, value: Column) -> Column:
+        return count_up_to(F.col("_grid")[axis], value, MAX_CELLS_PER_AXIS)
+
+    covered = join_lookup(shapes, grids, ["plot_id"], salt_by=["selection_id"])
+    placed = join_lookup(points, grids, ["plot_id"], salt_by=["point_id"])
+    for axis, sides in borders.items():
+        reach = F.sequence(*(cell(axis, F.col("_bounds")[side]) for side in sides))
+        covered = covered.withColumn(f"_{axis}", F.explode(reach))
+        placed = placed.withColumn(f"_{axis}", once(cell(axis, F.col(axis))))
+    cell_key = ["plot_id", "_x", "_y"]
+    return join_lookup(
+        placed.drop("_grid"), stage(covered.drop("_grid"), "cells"), cell_key, ["point_id"]
+    ).drop("_x", "_y")
+
+
 def points_in_boxes(selections: DataFrame, points: DataFrame) -> DataFrame:
     """``held_points`` for the boxes."""
     return held_points(selections.where(F.col("kind") == "box"), points)
@@ -106,3 +160,19 @@ def cross_filtered(selections: DataFrame, points: DataFrame) -> DataFrame:
         .where(F.col("n_filters") == F.col("n_required"))
         .drop("n_required")
     )
+
+
+def _survey(shapes: DataFrame) -> tuple[int, Column]:
+    """The most shapes that a plot has, and a filter on constants that every held point passes."""
+    lowest, highest = ("left", "bottom"), ("right", "top")
+    plots = shapes.groupBy("plot_id").agg(
+        F.count("*").alias("n_shapes"),
+        F.bool_or(F.col("_bounds").isNull()).alias("may_pick"),
+        *(F.min(f"_bounds.{side}").alias(side) for side in lowest),
+        *(F.max(f"_bounds.{side}").alias(side) for side in highest),
+    )
+    extremes = plots.agg(*map(F.min, ("plot_id", *lowest)), *map(F.max, ("plot_id", *highest, "n_shapes", "may_pick")))
+    first_plot, left, bottom, last_plot, right, top, most, may_pick = extremes.first()
+    in_plots = F.col("plot_id").between(first_plot, last_plot)
+    in_bounds = F.col("x").between(left, right) & F.col("y").between(bottom, top)
+    return most or 0, in_plots if may_pick else in_plots & in_bounds

@@ -32,7 +32,9 @@ RECORD_SCHEMA = (
 LATENESS = timedelta(minutes=10)
 
 _JOINED = {"file_id": "bigint", "app_name": "string", "line_no": "bigint", "text": "string", "n_lines": "bigint"}
-_STATE_SCHEMA = "heard_at bigint, stored array<bigint>, numbers array<bigint>, texts array<string>, opens array<boolean>"
+_STATE_SCHEMA = (
+    "heard_at bigint, stored array<bigint>, numbers array<bigint>, texts array<string>, opens array<boolean>"
+)
 _NO_END = 2**63 - 1
 
 
