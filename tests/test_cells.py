@@ -78,6 +78,13 @@ def test_cells_that_have_not_settled_are_an_error(spark):
         cells.fit_cells(passages, 10**9)
 
 
+def test_fine_cells_cover_all_vectors_however_these_are_partitioned(spark):
+    passages = table(spark, "passage", np.random.default_rng(0).normal(size=(3000, 4)).tolist())
+    first, second = (cells.fit_fine_cells(passages.repartition(n), 100, vectors_per_task=200) for n in (1, 5))
+    assert np.array_equal(first.anchors, second.anchors)
+    assert 100 <= len(first.sizes) <= 130 and first.sizes.sum() == 3000
+
+
 def test_opposite_vectors_leave_a_zero_centre(spark, folder):
     passages = table(spark, "passage", [[1.0, 2.0], [-1.0, -2.0]])
     assert tuples(search.organize_vectors(passages, folder, 1, dimensions=2)) == [(0, 0, 0.0), (1, 0, 0.0)]

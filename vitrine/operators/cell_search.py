@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.vectors import has_direction
 from vitrine.operators.arrow_arrays import SCORE_DECIMALS, as_lists, cosine_slabs, unit_vectors
-from vitrine.operators.cells import Cells, fit_cells, with_cell
+from vitrine.operators.cells import Cells, fit_fine_cells, with_cell
 from vitrine.operators.nearest import nearest_passages
 from vitrine.operators.ordering import top_per_group
 from vitrine.operators.tiles import in_one_corpus
@@ -63,10 +63,11 @@ def approximate_nearest(
     if not n_stored:
         return nearest_passages(in_one_corpus(asked), in_one_corpus(stored), dimensions, k)
 
-    cells = fit_cells(stored, n_cells or CELL_FACTOR * math.isqrt(n_stored))
     # Of any number of equal vectors, only those with the lowest ids can be among the nearest.
     contenders = top_per_group(stored.withColumn("copy_of", F.xxhash64("embedding")), ["copy_of"], ["passage_id"], k)
-    placed = stage(with_cell(contenders.select(stored.columns), cells), "cells")
+    contenders = stage(contenders.select(stored.columns), "contenders")
+    cells = fit_fine_cells(contenders, n_cells or CELL_FACTOR * math.isqrt(n_stored))
+    placed = stage(with_cell(contenders, cells), "cells")
     first = stage(search_cells(asked, placed, cells, FIRST_PROBES, k), "first-hits")
 
     unsure = asked.join(first.where(F.col("rank") == k).select("question_id", "score"), "question_id", "left")

@@ -7,6 +7,7 @@ vectors are partitioned: seeds are taken by hash, and sums are of integers.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.arrow_arrays import as_lists, cosine_slabs, unit_rows, unit_vectors
+from vitrine.operators.skew import parallelism
 from vitrine.session import ship_package
 from vitrine.storage import stage
 
@@ -23,6 +25,7 @@ MAX_CENTRE_BYTES = 2**29
 MAX_PASSES = 200
 # Cells have settled when no more than this share of the vectors would rather be in another one.
 SETTLED_SHARE = 0.04
+VECTORS_PER_TASK = 2**17
 
 _FIXED_POINT = 2.0**24
 # Cosines that differ by less are equal. That makes all multiples of a vector one direction, in spite of rounding.
@@ -67,8 +70,7 @@ def fit_cells(vectors: DataFrame, n_cells: int, max_passes: int = MAX_PASSES) ->
     first = embeddings.first()
     if first is None:
         return Cells(np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0, dtype=np.int64))
-    if n_cells > (most := MAX_CENTRE_BYTES // (8 * len(first[0]))):
-        raise ValueError(f"the number of cells can be at most {most} for vectors of this length, not {n_cells}")
+    _check_size(n_cells, len(first[0]))
 
     cells, _ = _assign_all(embeddings, _seeds(embeddings, n_cells))
     for _ in range(max_passes - 1):
@@ -81,6 +83,33 @@ def fit_cells(vectors: DataFrame, n_cells: int, max_passes: int = MAX_PASSES) ->
     raise RuntimeError(f"the cells have not settled after {max_passes} passes")
 
 
+def fit_fine_cells(vectors: DataFrame, n_cells: int, vectors_per_task: int = VECTORS_PER_TASK) -> Cells:
+    """About ``n_cells``, fitted in two levels, for when they are too many to compare with every vector at every pass.
+
+    ``fit_cells`` makes the square root of that number. Tasks then divide these side by side, each in proportion to its
+    size, and one that is too large for a task in several random parts. ``sizes`` are those within the parts.
+    """
+    coarse = fit_cells(vectors, math.isqrt(n_cells))
+    if not len(coarse.sizes):
+        return coarse
+    _check_size(n_cells, coarse.anchors.shape[1])
+    cells_per_vector = n_cells / coarse.sizes.sum()
+
+    def divide(part: pa.Table) -> pa.Table:
+        units = unit_vectors(part.sort_by("draw")["embedding"])
+        anchors, sizes = _settle(units, math.ceil(cells_per_vector * len(units)))
+        return pa.table({"anchor": as_lists(anchors), "n_vectors": sizes})
+
+    n_parts = F.lit((coarse.sizes // vectors_per_task + 1).tolist())[F.col("cell")]
+    placed = with_cell(vectors.select("embedding"), coarse).withColumn("draw", F.xxhash64("embedding"))
+    parts = placed.withColumn("part", F.pmod("draw", n_parts)).repartition(
+        parallelism(vectors.sparkSession), "cell", "part"
+    )
+    fine = parts.groupBy("cell", "part").applyInArrow(divide, "anchor array<double>, n_vectors bigint").toArrow()
+    anchors, first = np.unique(unit_vectors(fine["anchor"]), axis=0, return_index=True)
+    return Cells(anchors, anchors, fine["n_vectors"].to_numpy()[first])
+
+
 def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
     """Add each vector's ``cell`` and its cosine ``similarity`` with that cell's centre."""
     ship_package(vectors.sparkSession)
@@ -96,6 +125,11 @@ def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
     return vectors.withColumn("_place", place("embedding")).select(*vectors.columns, "_place.*")
 
 
+def _check_size(n_cells: int, dimensions: int) -> None:
+    if n_cells > (most := MAX_CENTRE_BYTES // (8 * dimensions)):
+        raise ValueError(f"the number of cells can be at most {most} for vectors of this length, not {n_cells}")
+
+
 def _seeds(vectors: DataFrame, n_seeds: int, centres: np.ndarray | None = None) -> np.ndarray:
     """Up to ``n_seeds`` distinct directions of the whole store: at random, or those that fit ``centres`` worst."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
@@ -145,6 +179,18 @@ def _assign_all(vectors: DataFrame, anchors: np.ndarray, earlier: Cells | None =
     return Cells(anchors, unit_rows(totals[:, :-2]), totals[:, -2]), int(totals[:, -1].sum())
 
 
+def _settle(units: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The centres and sizes of up to ``n_cells`` among vectors in random order, of which the first are the seeds."""
+    centres, cell = units[:n_cells], np.full(len(units), -1)
+    for _ in range(MAX_PASSES):
+        earlier, cell = cell, _nearest(units, centres)
+        centres = unit_rows(np.column_stack([np.bincount(cell, values, len(centres)) for values in units.T]))
+        if np.mean(cell != earlier) <= SETTLED_SHARE:
+            break
+    sizes = np.bincount(cell, minlength=len(centres))
+    return centres[sizes > 0], sizes[sizes > 0]
+
+
 def _nearest(units: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     slabs = cosine_slabs(units, anchors)
     firsts = [(cosines >= cosines.max(axis=1, keepdims=True) - _ROUNDING).argmax(axis=1) for cosines in slabs]
