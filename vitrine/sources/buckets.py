@@ -8,18 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitrine.operators.skew import parallelism
+from vitrine.operators.skew import estimated_bytes
 from vitrine.storage import matching_paths, write_bytes
 
+BYTES_PER_BUCKET = 16 * 2**20
+MAX_BUCKETS = 2**16
 
-def bucket_count(spark: SparkSession, folder: str, wanted: int | None = None) -> int:
-    """The number of buckets that ``folder`` keeps as the name of an empty file.
 
-    The first call sets it: to ``wanted``, or else to the number of partitions of a shuffle.
-    """
+def buckets_for(rows: DataFrame) -> int:
+    """How many buckets it takes to keep those of ``rows`` small."""
+    return min(estimated_bytes(rows) // BYTES_PER_BUCKET + 1, MAX_BUCKETS)
+
+
+def bucket_count(spark: SparkSession, folder: str, n_buckets: int) -> int:
+    """The number of buckets that ``folder`` keeps as the name of an empty file. The first call sets it."""
     if earlier := matching_paths(spark, f"{folder}/[0-9]*"):
         return int(earlier[0].rpartition("/")[2])
-    n_buckets = parallelism(spark) if wanted is None else wanted
     if n_buckets < 1:
         raise ValueError(f"the number of buckets must be at least 1, not {n_buckets}")
     write_bytes(spark, f"{folder}/{n_buckets}", b"")

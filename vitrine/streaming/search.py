@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -15,7 +15,8 @@ from vitrine.operators.retrieval import Retriever
 from vitrine.operators.skew import join_lookup
 from vitrine.plans.search import DIMENSIONS
 from vitrine.sources.buckets import buckets_of, by_bucket, read_buckets
-from vitrine.sources.tables import SCHEMAS, write_table, write_tables
+from vitrine.sources.tables import SCHEMAS, write_table
+from vitrine.storage import stage
 from vitrine.streaming.sinks import StreamJob
 from vitrine.streaming.tables import AppendTable, SummedTable
 
@@ -59,13 +60,13 @@ class QuestionPrompts(StreamJob):
     ) -> list[StreamingQuery]:
         """Follow a stream of questions over static ``passages``, which are indexed at the first start only.
 
-        The index is saved by a hash bucket of the corpus, and a batch reads only the buckets that it asks about.
+        The index is saved by a hash bucket of the corpus. A batch reads only the buckets that it asks about, once, and
+        sets its own corpora aside for the steps of the search.
         """
-        index, n_buckets = self._saved_once("index", partial(_save_index, passages))
+        index, n_buckets = self._saved_once("index", passages, partial(_save_index, passages))
 
         def append(asked: DataFrame, batch_id: int) -> None:
-            retriever = _load_index(self.spark, index, buckets_of(asked, ["corpus_id"], n_buckets), dimensions)
-            prompts = retriever.narrowed_to(asked).with_prompt(asked, template)
+            prompts = _retriever_for(asked, index, n_buckets, dimensions).with_prompt(asked, template)
             self._prompts.append(prompts.select("question_id", "asked_at", "n_passages", "prompt"), batch_id)
 
         return [self._each_batch(questions, "prompts", append)]
@@ -83,11 +84,16 @@ def _save_index(passages: DataFrame, folder: str, n_buckets: int) -> None:
     by_corpus = partial(by_bucket, keys=["corpus_id"], n_buckets=n_buckets)
     store = bm25.term_bags(passages, carry=["text", "embedding"]).to(StructType.fromDDL(STORE_SCHEMA))
     store = write_table(by_corpus(store), folder, "passages", ["bucket"])
-    statistics = {"terms": by_corpus(bm25.term_statistics(store)), "corpora": by_corpus(bm25.corpus_statistics(store))}
-    write_tables(folder, statistics, ["bucket"])
+    write_table(by_corpus(bm25.term_statistics(store)), folder, "terms", ["bucket"])
 
 
-def _load_index(spark: SparkSession, folder: str, buckets: set[int], dimensions: int) -> Retriever:
-    schemas = {"passages": STORE_SCHEMA, "terms": TERM_SCHEMA, "corpora": CORPUS_SCHEMA}
-    store, terms, corpora = (read_buckets(spark, f"{folder}/{name}", schemas[name], buckets) for name in schemas)
-    return Retriever(store, store, bm25.LexicalIndex(store, terms, corpora), dimensions)
+def _retriever_for(questions: DataFrame, folder: str, n_buckets: int, dimensions: int) -> Retriever:
+    buckets, asked = buckets_of(questions, ["corpus_id"], n_buckets), questions.select("corpus_id").distinct()
+
+    def table(name: str, schema: str, row_key: str) -> DataFrame:
+        rows = read_buckets(questions.sparkSession, f"{folder}/{name}", schema, buckets)
+        return join_lookup(rows, asked, ["corpus_id"], [row_key], "left_semi")
+
+    store = stage(table("passages", STORE_SCHEMA, "passage_id"), "asked-corpora")
+    lexical = bm25.LexicalIndex(store, table("terms", TERM_SCHEMA, "term"), bm25.corpus_statistics(store))
+    return Retriever(store, store, lexical, dimensions)

@@ -31,7 +31,7 @@ class SelectionState(StreamJob):
             places = points.to(StructType.fromDDL(PLACE_SCHEMA))
             write_table(by_bucket(places, ["plot_id"], n_buckets), folder, "points", ["bucket"])
 
-        saved, n_buckets = self._saved_once("plots", save)
+        saved, n_buckets = self._saved_once("plots", points, save)
 
         def upsert(changed: DataFrame, batch_id: int) -> None:
             buckets = buckets_of(changed, ["plot_id"], n_buckets)

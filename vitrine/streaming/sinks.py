@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vitrine import storage
-from vitrine.sources.buckets import bucket_count
+from vitrine.sources.buckets import bucket_count, buckets_for
 from vitrine.streaming.tables import ROWS_PER_FOLDER, KeyedTable
 
 POLL_SECONDS = 5
@@ -30,8 +30,8 @@ ROCKSDB = {
 class StreamJob:
     """Where a job keeps its tables and checkpoints. With ``until_caught_up`` it stops when it runs out of input.
 
-    A static input that it looks up by key is cut into ``n_buckets``, and a table that it updates into folders of about
-    ``rows_per_folder`` rows.
+    A static input that it looks up by key is cut into ``n_buckets``, by default as many as its size calls for, and a
+    table that it updates into folders of about ``rows_per_folder`` rows.
     """
 
     spark: SparkSession
@@ -43,10 +43,11 @@ class StreamJob:
     def _keyed(self, name: str, schema: str, keys: Sequence[str], order: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, order, self.rows_per_folder)
 
-    def _saved_once(self, name: str, save: Callable[[str, int], object]) -> tuple[str, int]:
-        """The folder of a static input and its number of buckets, with which ``save`` is called at the first start."""
+    def _saved_once(self, name: str, rows: DataFrame, save: Callable[[str, int], object]) -> tuple[str, int]:
+        """The folder of static ``rows`` and its number of buckets, with which ``save`` is called at the first start."""
         folder = f"{self.folder}/{name}"
-        n_buckets = bucket_count(self.spark, f"{folder}/buckets", self.n_buckets)
+        wanted = buckets_for(rows) if self.n_buckets is None else self.n_buckets
+        n_buckets = bucket_count(self.spark, f"{folder}/buckets", wanted)
         if not storage.exists(self.spark, f"{folder}/_READY"):
             save(folder, n_buckets)
             storage.write_bytes(self.spark, f"{folder}/_READY", b"")
