@@ -137,6 +137,17 @@ def test_a_few_very_long_vectors_outside_the_sample_are_found(spark):
         assert recall_of(hits, matrix, range(0, 20_000, 200), 20) >= least
 
 
+def test_large_partitions_get_routers_of_their_own(spark):
+    matrix = unit_rows(np.random.default_rng(0).normal(size=(30_000, 6))).astype(np.float32).astype(np.float64)
+    rows = vectors(spark, matrix.tolist())
+    index = LearnedIndex.build(rows, sample_rows=3000, max_partitions=8, split_above=1000)
+    assert len(index.sizes) > 48 and sum(index.sizes) == len(matrix) and max(index.sizes) <= 1000
+    probes = tuples(index.probes(index.rows.where("id % 150 = 0").drop("partition"), 0), "partition")
+    assert sum(index.sizes[partition] for (partition,) in probes) < 0.25 * 200 * len(matrix)
+    hits = tuples(index.search(rows.where("vec_id % 150 = 0"), 20, skip_own_id=True))
+    assert recall_of(hits, matrix, range(0, 30_000, 150), 20) >= 0.9
+
+
 def test_a_query_probes_on_until_it_has_enough_candidates(spark):
     rows = vectors(spark, clustered(800).tolist())
     assert LearnedIndex.build(rows).search(rows.where("vec_id = 0"), 900, skip_own_id=True).count() == 799

@@ -32,10 +32,11 @@ _BLOCKS_PER_MERGE = 16
 
 
 class Vectors(NamedTuple):
-    """Vectors as the rows of a matrix, by ascending id."""
+    """Vectors as the rows of a matrix, by ascending id, and the list of ``tags`` of each if they have any."""
 
     ids: np.ndarray
     matrix: np.ndarray
+    tags: pa.ListArray | None = None
 
 
 class Hits(NamedTuple):
@@ -82,6 +83,7 @@ def search_blocks(
     ``indexed`` and ``probes`` have an ``id``, a ``vector`` and a ``partition``, which for a query is one that it
     asks about. ``search`` gives the best hits of a batch of queries in a block. Ties go to the smaller id. Blocks
     are cut by a hash of the id, so a large partition, or a flood of equal vectors or ids, spreads over many tasks.
+    If both tables have ``tags``, these are passed on to ``search``.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -89,7 +91,7 @@ def search_blocks(
     ship_package(spark)
     n_blocks = F.lit([max(1, math.ceil(size / rows_per_block)) for size in partition_sizes])[F.col("partition")]
     n_batches = max(1, math.ceil(n_queries / QUERIES_PER_BATCH))
-    members = F.collect_list(F.struct("id", "vector"))
+    members = F.collect_list(F.struct("id", "vector", *{"tags"}.intersection(indexed.columns, probes.columns)))
 
     indexed = indexed.withColumn("draw", F.xxhash64("id"))
     if max(partition_sizes) > rows_per_block:
@@ -137,4 +139,5 @@ def _search_tiles(
 def _in_id_order(members: pa.StructArray, width: int) -> Vectors:
     ids = members.field("id").to_numpy()
     order = np.argsort(ids)
-    return Vectors(ids[order], as_matrix(members.field("vector"), width)[order])
+    tags = members.field("tags").take(order) if "tags" in members.type.names else None
+    return Vectors(ids[order], as_matrix(members.field("vector"), width)[order], tags)

@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, through learned partitions.
 
 A ``Router`` puts every vector into one partition and sends each query to its most probable ones, whose vectors
-are then scored exactly. What a query probes depends on the index alone, not on the other queries.
+are then scored exactly. What a query probes depends on the index alone, not on the other queries. A partition
+that is too large gets a router of its own, learned from its own vectors, so the partitions multiply as a table grows.
 
 The router goes by direction, but a very long vector has large inner products far from its own. So the vectors that
 are longer than nearly all that the router has seen form one more partition, which every query probes.
@@ -9,18 +10,21 @@ are longer than nearly all that the router has seen form one more partition, whi
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
+import pickle
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.numbers import all_finite
 from vitrine.llm.blocks import ROWS_PER_BLOCK, Hits, Vectors, as_matrix, one_per_id, search_blocks
 from vitrine.llm.router import Router, fit_router
-from vitrine.operators.arrow_arrays import as_lists
+from vitrine.operators.arrow_arrays import as_lists, list_entries
+from vitrine.operators.skew import parallelism
 from vitrine.session import ship_package
 from vitrine.storage import stage
 
@@ -29,13 +33,51 @@ MAX_PARTITIONS = 128
 RECALL = 0.96
 # The share of the sample that counts as very long.
 LONG_SHARE = 0.01
+SPLIT_ABOVE = 2 * ROWS_PER_BLOCK
+
+_QUERIES_PER_SLAB = 512
+
+
+@dataclass(frozen=True)
+class Routing:
+    """A ``top`` router, ``lower`` ones for its large partitions, and one partition for lengths above ``longest``."""
+
+    top: Router
+    longest: float
+    lower: Mapping[int, Router] = field(default_factory=dict)
+
+    @cached_property
+    def firsts(self) -> np.ndarray:
+        """The first partition under each of the top router's, and then that of the very long vectors."""
+        counts = [self.lower[at].n_partitions if at in self.lower else 1 for at in range(self.top.n_partitions)]
+        return np.cumulative_sum(np.array(counts), include_initial=True)
+
+    def homes(self, vectors: pa.Array) -> pa.Array:
+        """The partition that holds each vector."""
+        upper = self.top.home(as_matrix(vectors, self.top.n_inputs))
+        homes = self.firsts[upper]
+        for parent in self.lower.keys() & set(upper.tolist()):
+            router, own = self.lower[parent], upper == parent
+            homes[own] += router.home(as_matrix(vectors.filter(own), router.n_inputs))
+        return pa.array(np.where(_lengths(vectors) > self.longest, self.firsts[-1], homes), pa.int32())
+
+    def probed(self, vectors: pa.Array, sizes: np.ndarray, min_rows: int) -> pa.ListArray:
+        """The partitions that each query probes: at either level, up to the router's mass and ``min_rows`` rows."""
+        upper = _is_probed(self.top, vectors, np.add.reduceat(sizes, self.firsts)[:-1], min_rows)
+        is_probed = np.column_stack([np.repeat(upper, np.diff(self.firsts), axis=1), np.ones(len(vectors), bool)])
+        for parent, router in self.lower.items():
+            own, children = upper[:, parent], slice(*self.firsts[parent : parent + 2])
+            is_probed[own, children] = _is_probed(router, vectors.filter(own), sizes[children], min_rows)
+        return as_lists(
+            np.broadcast_to(np.arange(len(sizes), dtype=np.int32), is_probed.shape), is_probed & (sizes > 0)
+        )
 
 
 @dataclass(frozen=True)
 class LearnedIndex:
     """All usable vectors as ``rows`` of ``id``, ``vector`` and ``partition``, and how many each partition holds."""
 
-    router: Router
+    routing: Routing
     rows: DataFrame
     sizes: tuple[int, ...]
 
@@ -48,6 +90,7 @@ class LearnedIndex:
         recall: float = RECALL,
         vec_id: str = "vec_id",
         embedding: str = "embedding",
+        split_above: int = SPLIT_ABOVE,
     ) -> LearnedIndex:
         """Fit a router on at most ``sample_rows`` vectors, which a hash picks, and index all of them.
 
@@ -56,26 +99,39 @@ class LearnedIndex:
         row is indexed each time. Other columns are ignored, and an empty table gives an index without hits.
 
         A partition is learned from at least ``router.ROWS_PER_PART`` distinct vectors, so a table of fewer than about
-        150 has a single one, and its searches are exact.
+        150 has a single one, and its searches are exact. A router has at most ``max_partitions``. Each of the top one's
+        with more than ``split_above`` rows is cut into parts of about half that, by a router with a sample of its own.
         """
         ship_package(vectors.sparkSession)
         usable = _usable(vectors, vec_id, embedding)
-        # Only about twice the sample passes the filter, however many tasks read the table.
-        draw = F.xxhash64("id", "vector")
-        drawn = usable.where(F.pmod(draw, F.lit(max(usable.count(), 1))) < 2 * sample_rows)
-        sample = drawn.orderBy(draw).limit(sample_rows).toArrow()["vector"].combine_chunks()
+        sample = _drawn(usable, F.lit(max(usable.count(), 1)), sample_rows).orderBy("draw").limit(sample_rows)
+        sample = sample.toArrow()["vector"].combine_chunks()
         lengths = _lengths(sample)
         longest = np.quantile(lengths, 1 - LONG_SHARE, method="lower") if len(lengths) else 0.0
-        router = fit_router(as_matrix(sample).astype(np.float64)[lengths <= longest], max_partitions, recall)
-
-        @F.arrow_udf("int")
-        def home(batch: pa.Array) -> pa.Array:
-            by_direction = router.home(as_matrix(batch, router.n_inputs))
-            return pa.array(np.where(_lengths(batch) > longest, router.n_partitions, by_direction), pa.int32())
+        top = fit_router(as_matrix(sample).astype(np.float64)[lengths <= longest], max_partitions, recall)
+        index = cls._placed(usable, Routing(top, longest))
+        sizes = index.sizes
+        if not (crowded := [partition for partition, size in enumerate(sizes[:-1]) if size > split_above]):
+            return index
+
+        def fit_lower(drawn: pa.Table) -> pa.Table:
+            own = as_matrix(drawn.sort_by("draw")["vector"].combine_chunks()[:sample_rows]).astype(np.float64)
+            parent = drawn["partition"][0].as_py()
+            router = fit_router(own, min(max_partitions, 2 * sizes[parent] // split_above), (1 + recall) / 2)
+            return pa.table({"parent": [parent], "router": [pickle.dumps(router)]})
+
+        parent = F.col("partition")
+        samples = _drawn(index.rows.where(parent.isin(crowded)), F.lit(list(sizes))[parent], sample_rows)
+        groups = samples.repartition(parallelism(vectors.sparkSession), parent).groupBy(parent)
+        fitted = groups.applyInArrow(fit_lower, "parent bigint, router binary").collect()
+        lower = {parent: pickle.loads(router) for parent, router in fitted}
+        return cls._placed(index.rows, replace(index.routing, lower=lower))
 
-        rows = stage(usable.withColumn("partition", home("vector")), "learned-index")
+    @classmethod
+    def _placed(cls, vectors: DataFrame, routing: Routing) -> LearnedIndex:
+        rows = stage(vectors.withColumn("partition", F.arrow_udf(routing.homes, "int")("vector")), "learned-index")
         sizes = dict(rows.groupBy("partition").count().collect())
-        return cls(router, rows, tuple(sizes.get(partition, 0) for partition in range(router.n_partitions + 1)))
+        return cls(routing, rows, tuple(sizes.get(partition, 0) for partition in range(routing.firsts[-1] + 1)))
 
     def search(
         self,
@@ -95,8 +151,17 @@ class LearnedIndex:
         """
         queries = _usable(queries, vec_id, embedding)
         probes = self.probes(one_per_id(queries), min_rows=sum(self.sizes) if exact else 2 * (k + 1))
-        rerank = partial(_rerank, k=k, skip_own_id=skip_own_id)
-        return search_blocks(self.rows, self.sizes, probes, queries.count(), rerank, "double", k, rows_per_block)
+        # Small partitions travel in bundles, to each of which a query is sent once, and which return its hits merged.
+        _, bundles = np.unique((np.cumsum(self.sizes) - self.sizes) // rows_per_block, return_inverse=True)
+        bundle = F.split(F.lit(",".join(map(str, bundles))), ",").cast("array<int>")[F.col("partition")]
+        rows = self.rows.withColumns({"tags": F.array("partition"), "partition": bundle})
+        tags = F.collect_list("partition").alias("tags")
+        probes = probes.groupBy(
+            "id", "vector", bundle.alias("bundle")
+        ).agg(tags).withColumnRenamed("bundle", "partition")
+        sizes = np.bincount(bundles, self.sizes).astype(int).tolist()
+        rerank = partial(_rerank_bundle, k=k, skip_own_id=skip_own_id)
+        return search_blocks(rows, sizes, probes, queries.count(), rerank, "double", k, rows_per_block)
 
     def measure_recall(self, queries: DataFrame, k: int, **options: object) -> float | None:
         """The share of the true neighbours that ``search`` finds, by scoring every pair. None if there are none."""
@@ -106,18 +171,27 @@ class LearnedIndex:
         return marked.agg(F.try_divide(F.count("is_found"), F.count("*"))).first()[0]
 
     def probes(self, queries: DataFrame, min_rows: int) -> DataFrame:
-        """A row for each ``partition`` that a ``vector`` probes: up to the router's mass and ``min_rows`` rows."""
-        router, sizes = self.router, np.array(self.sizes)
+        """A row for each ``partition`` that a ``vector`` probes: see ``Routing.probed``."""
+        routing, sizes = self.routing, np.array(self.sizes)
 
         @F.arrow_udf("array<int>")
         def probed(batch: pa.Array) -> pa.Array:
-            partitions, mass_before = router.ranking(as_matrix(batch, router.n_inputs))
-            held = sizes[partitions]
-            is_needed = (mass_before <= router.mass) | (held.cumsum(axis=1) - held < min_rows)
-            return as_lists(partitions.astype(np.int32), is_needed & (held > 0))
+            slabs = (batch.slice(first, _QUERIES_PER_SLAB) for first in range(0, len(batch), _QUERIES_PER_SLAB))
+            return pa.concat_arrays([routing.probed(slab, sizes, min_rows) for slab in slabs])
 
-        long_ones = F.lit([router.n_partitions] if sizes[-1] else []).cast("array<int>")
-        return queries.withColumn("partition", F.explode(F.concat(probed("vector"), long_ones)))
+        return queries.withColumn("partition", F.explode(probed("vector")))
+
+
+def _is_probed(router: Router, vectors: pa.Array, sizes: np.ndarray, min_rows: int) -> np.ndarray:
+    partitions, mass_before = router.ranking(as_matrix(vectors, router.n_inputs))
+    held = sizes[partitions]
+    is_needed = (mass_before <= router.mass) | (held.cumsum(axis=1) - held < min_rows)
+    return np.take_along_axis(is_needed, np.argsort(partitions, axis=1), axis=1)
+
+
+def _drawn(vectors: DataFrame, n_rows: Column, sample_rows: int) -> DataFrame:
+    """About twice a sample of ``n_rows``, with the ``draw`` of each, however many tasks read them."""
+    return vectors.withColumn("draw", F.xxhash64("id", "vector")).where(F.pmod("draw", n_rows) < 2 * sample_rows)
 
 
 def _usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
@@ -130,6 +204,17 @@ def _lengths(vectors: pa.Array) -> np.ndarray:
     return np.linalg.norm(as_matrix(vectors).astype(np.float64), axis=1)
 
 
+def _rerank_bundle(queries: Vectors, block: Vectors, k: int, skip_own_id: bool) -> Hits:
+    """Score each partition in the block against just the queries that probe it."""
+    (asking, probed), homes, found = list_entries(pa.chunked_array([queries.tags])), block.tags.flatten().to_numpy(), []
+    for partition in np.unique(homes):
+        query, row = asking[probed.to_numpy() == partition], np.flatnonzero(homes == partition)
+        some, own = Vectors(queries.ids[query], queries.matrix[query]), Vectors(block.ids[row], block.matrix[row])
+        hits = _rerank(some, own, k, skip_own_id)
+        found.append(Hits(query[hits.query], row[hits.row], hits.score))
+    return Hits(*map(np.concatenate, zip(*found))).best(k)
+
+
 def _rerank(queries: Vectors, block: Vectors, k: int, skip_own_id: bool) -> Hits:
     asked, held = queries.matrix.astype(np.float64), block.matrix.astype(np.float64)
     rough = asked @ held.T
