@@ -64,7 +64,8 @@ def top_k(
         return named.toDF("id", "vector").where(F.col("id").isNotNull() & F.forall("vector", is_known))
 
     rows, queries = usable(rows), usable(queries)
-    indexed, probes = (table.withColumn("partition", F.lit(0)) for table in (rows, one_per_id(queries)))
+    # The optimizer must not see that the partition is a constant, or it would deal the shards out anew by their bytes.
+    indexed, probes = (table.withColumn("partition", once(F.lit(0))) for table in (rows, one_per_id(queries)))
     search = partial(search_shard, k=k, skip_own_id=skip_own_id)
     hits = search_blocks(indexed, [rows.count()], probes, queries.count(), search, "decimal(20)", k, rows_per_shard)
     overflow = F.raise_error(F.format_string("the score of %d for query %d fits no long", "vec_id", "query_id"))
