@@ -38,6 +38,7 @@ REPORTS = [
     (pickups.hour_filter, pickups_sql.EVENING_PICKUPS),
     (pickups.pickup_map_grid, pickups_sql.MAP_CELLS),
     (plots.box_select, plots_sql.POINTS_IN_BOXES),
+    (plots.point_store_select, plots_sql.CURRENTLY_SELECTED),
     (plots.lasso_select, plots_sql.POINTS_IN_LASSOS),
     (plots.selection_split, plots_sql.PICKED_AND_REST),
     (plots.selection_count, plots_sql.SELECTION_COVERAGE),

@@ -36,6 +36,12 @@ def within(bounds: Column, x: Column, y: Column) -> Column:
     return x.between(bounds["left"], bounds["right"]) & y.between(bounds["bottom"], bounds["top"])
 
 
+def overlap(bounds: Column, other: Column) -> Column:
+    """Whether two bounds share a point, borders included."""
+    in_x = (bounds["left"] <= other["right"]) & (other["left"] <= bounds["right"])
+    return in_x & (bounds["bottom"] <= other["top"]) & (other["bottom"] <= bounds["top"])
+
+
 def edge_bands(polygon: Column, bounds: Column) -> Column:
     """The polygon's ``bounds`` cut into horizontal bands, each with the edges that reach into it."""
     n_bands = F.ceil(F.sqrt(F.size(polygon))).cast("int")

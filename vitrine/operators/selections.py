@@ -35,13 +35,11 @@ def held_points(
     reaches the scan, which skips the files of points that lie outside it.
     """
     kind, bounds, x, y = F.col("kind"), F.col("_bounds"), F.col("x"), F.col("y")
-    of_lasso = polygon_bounds(F.col("polygon.x"), F.col("polygon.y"))
-    own_bounds = F.when(kind == "box", box_bounds(F.col("box"))).when(kind == "lasso", of_lasso)
     bands = F.when((kind == "lasso") & bounds.isNotNull(), edge_bands(F.col("polygon"), bounds))
     picked = F.when((kind == "pick") & F.col("indices").isNotNull(), hash_tree(F.col("indices").cast("array<bigint>")))
     shapes = (
         selections.where(kind.isin("box", "lasso", "pick"))
-        .withColumn("_bounds", once(own_bounds))
+        .withColumn("_bounds", once(selection_bounds()))
         .select("selection_id", "plot_id", *carry, bounds, bands.alias("_bands"), picked.alias("_picked"))
     )
     most_per_plot, is_in_reach = _survey(shapes)
@@ -63,6 +61,12 @@ def held_points(
     )
 
 
+def selection_bounds() -> Column:
+    """The bounds of a box or a lasso that can hold points; null for any other selection."""
+    kind, of_lasso = F.col("kind"), polygon_bounds(F.col("polygon.x"), F.col("polygon.y"))
+    return F.when(kind == "box", box_bounds(F.col("box"))).when(kind == "lasso", of_lasso)
+
+
 def grid_candidates(shapes: DataFrame, points: DataFrame) -> DataFrame:
     """Each point with the ``selection_id`` and ``_bounds`` of just those ``shapes`` that reach into its cell.
 

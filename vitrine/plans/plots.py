@@ -12,6 +12,7 @@ from vitrine.operators.linked_axes import axis_histograms, split_axis_histograms
 from vitrine.operators.scatter import draw_mixture, drawing_frame, sample_plots
 from vitrine.operators.skew import join_lookup
 from vitrine.sources.csv_files import write_csv
+from vitrine.sources.point_store import ROWS_PER_FILE, PointStore
 from vitrine.sources.tables import read_table, write_table
 from vitrine.storage import new_folder
 
@@ -41,6 +42,17 @@ def link_histograms(
     return write_table(split_axis_histograms(selections, points, axes, n_bins), output_folder, "histograms")
 
 
+def organize_points(points: DataFrame, store_folder: str, rows_per_file: int = ROWS_PER_FILE) -> PointStore:
+    """Save neighbouring points together, so that a selection reads few files. Replaces ``points`` and ``zones``."""
+    return PointStore.write(points, store_folder, rows_per_file)
+
+
+def select_organized(selections: DataFrame, store_folder: str, output_folder: str) -> DataFrame:
+    """Find the points of selections in an organized store. Replaces and returns the table ``selected_points``."""
+    held = PointStore(selections.sparkSession, store_folder).held_points(selections)
+    return write_table(held, output_folder, "selected_points")
+
+
 def box_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points inside each dragged rectangle."""
     return selecting.points_in_boxes(**_tables(spark, data_dir)).select("selection_id", "point_id")
@@ -66,6 +78,14 @@ def cross_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return selecting.cross_filtered(**_tables(spark, data_dir))
 
 
+def point_store_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of each linked view's current selection, from all points organized into a new folder."""
+    tables, folder = _tables(spark, data_dir), new_folder(spark, "point-store")
+    organize_points(tables["points"], folder)
+    held = select_organized(selecting.current_selections(tables["selections"]), folder, folder)
+    return held.select("selection_id", "point_id", "x", "y")
+
+
 def selection_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """``export_selections`` into a new folder."""
     return export_selections(**_tables(spark, data_dir), output_folder=new_folder(spark, "downloads"))

@@ -37,6 +37,11 @@ POINTS_IN_BOXES = f"WITH {HELD} FROM in_box"
 
 POINTS_IN_LASSOS = f"WITH {HELD} FROM in_lasso"
 
+CURRENTLY_SELECTED = f"""
+WITH {HELD}
+SELECT selection_id, point_id, x, y FROM held SEMI JOIN latest USING (selection_id) JOIN points USING (point_id)
+"""
+
 PICKED_AND_REST = """
 SELECT selection_id, point_id, coalesce(list_contains(indices, pos), false) AS is_selected
 FROM selections JOIN points USING (plot_id) WHERE kind = 'pick'
