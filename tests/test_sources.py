@@ -114,7 +114,7 @@ def test_documents_survive_as_text_files(spark, tmp_path):
 def test_the_listing_of_a_flat_folder_is_passed_on_in_pieces(tmp_path):
     for number in range(600):
         (tmp_path / f"{number}.txt").touch()
-    folder = pa.record_batch({"path": [str(tmp_path)], "is_file": [False], "modified_at": [None]})
+    folder = pa.record_batch({"path": [str(tmp_path)], "is_file": [False], "modified_at": [None], "size": [None]})
     sizes = [len(piece) for piece in text_files.list_entries([folder], f"file:{tmp_path}", recursive=False)]
     assert sum(sizes) == 600 and max(sizes) == text_files.FILES_PER_BATCH
 

@@ -13,8 +13,9 @@ from vitrine.functions.times import period_start
 from vitrine.operators import logs
 from vitrine.operators.skew import join_lookup
 from vitrine.sources.archive import add_to_archive, read_archive, read_periods
+from vitrine.sources.log_tails import SPLIT_BYTES, poll_logs
 from vitrine.sources.process_output import read_output
-from vitrine.sources.tables import read_table, version_of, write_table
+from vitrine.sources.tables import SCHEMAS, read_table, version_of, write_table
 from vitrine.sources.text_files import read_text_files
 from vitrine.sources.text_logs import read_logs, write_logs
 from vitrine.storage import exists, new_folder, scratch_scope, stage, write_bytes
@@ -29,7 +30,7 @@ def collect_logs(spark: SparkSession, log_folder: str, output_folder: str) -> Da
 
     A file's id is a hash of its path and time, so collecting it again gives it the same one. The
     files that apps are still writing to, named ``app.log``, are left for when they have been rotated;
-    ``vitrine.streaming.live_logs`` follows those.
+    ``tail_logs`` follows those.
     """
     files = read_text_files(spark, log_folder, "%.log.%").select(
         F.xxhash64("path", "modified_at").alias("file_id"),
@@ -41,6 +42,20 @@ def collect_logs(spark: SparkSession, log_folder: str, output_folder: str) -> Da
     return write_table(files, output_folder, "log_files")
 
 
+def tail_logs(spark: SparkSession, log_folder: str, output_folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Pass on the lines that the logs under a folder have gained since the last run. Adds to and returns ``lines``.
+
+    An app writes to ``app.log``, which a rotation renames or copies to a lasting name like ``app.log.2024-03-01_02``.
+    The log keeps its ``file_id`` and goes on counting ``line_no``, and a null ``line`` then marks its end. So it does
+    for a log that is deleted or written anew. A half-written line waits for its ending, and gzip files are left out.
+
+    ``lines`` is the feed of ``vitrine.streaming.live_logs``. It repeats lines only after a run has died, and that
+    job stores them once. Run one at a time for an output folder, whose ``cursors`` say how far each log was read.
+    """
+    poll_logs(spark, log_folder, output_folder, split_bytes)
+    return spark.read.schema(SCHEMAS["log_lines"]).parquet(f"{output_folder}/lines")
+
+
 def index_output(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Load each app's whole output, one text file of any length, line by line. Replaces and returns ``lines``.
 
