@@ -46,6 +46,8 @@ BATCH_JOBS: dict[str, Callable] = {
     "publish-pickups": pickups.publish_dashboard,
     "export-selections": plots.export_selections,
     "link-histograms": plots.link_histograms,
+    "organize-points": plots.organize_points,
+    "select-organized": plots.select_organized,
     "collect-uploads": uploads.collect_uploads,
     "load-cells": uploads.load_cells,
     "load-lowercased": uploads.load_lowercased,
@@ -67,6 +69,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "follow-runs": relay.follow_runs,
     "rotate-relay-logs": relay.rotate_relay_logs,
     "collect-logs": logs.collect_logs,
+    "tail-logs": logs.tail_logs,
     "index-output": logs.index_output,
     "archive-logs": logs.archive_logs,
     "archive-as-text": logs.archive_as_text,
