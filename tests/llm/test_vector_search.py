@@ -51,6 +51,23 @@ def test_maxscore_is_exact_with_ties_and_copies(spark, low, high, density):
         assert tuples(hits) == best_others(matrix, range(0, 1500, 25), 7)
 
 
+@pytest.mark.parametrize("scale", [1, 2**29])
+def test_a_shard_reports_only_the_rows_that_reach_a_querys_floor(scale):
+    shard = blocks.Vectors(np.arange(200), scale * np.arange(200)[:, None])
+    floors = pa.array([[198 * scale], [2**63 - 1], [-(2**63)], [], None])
+    weights = np.array([[1], [1], [1], [1], [-scale]])
+    hits = maxscore.search_shard(blocks.Vectors(np.arange(5), weights, floors), shard, 3, False)
+    by_query = [hits.row[hits.query == query].tolist() for query in range(5)]
+    assert by_query == [[199, 198], [], [199, 198, 197], [199, 198, 197], [0, 1, 2]]
+
+
+def test_a_first_pass_with_too_few_hits_sets_no_floor(spark):
+    matrix = np.random.default_rng(0).integers(-9, 9, (40, 4))
+    rows = weighted(spark, matrix.tolist())
+    hits = maxscore.top_k(rows, rows.where("vec_id < 3"), 30, skip_own_id=True, rows_per_shard=4)
+    assert tuples(hits) == best_others(matrix, range(3), 30)
+
+
 def test_terms_that_cannot_reach_the_threshold_together_are_not_essential():
     postings = np.array([[9, 0, 1], [1, 2, 0], [-3, 5, 0], [0, 0, 1]])
     terms, ceilings, n_non_essential = maxscore.split_terms(np.array([[2, 1, -2, 1]]), postings, np.array([8]))

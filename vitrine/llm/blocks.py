@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -83,7 +83,7 @@ def search_blocks(
     ``indexed`` and ``probes`` have an ``id``, a ``vector`` and a ``partition``, which for a query is one that it
     asks about. ``search`` gives the best hits of a batch of queries in a block. Ties go to the smaller id. Blocks
     are cut by a hash of the id, so a large partition, or a flood of equal vectors or ids, spreads over many tasks.
-    If both tables have ``tags``, these are passed on to ``search``.
+    The ``tags`` of either table, if it has them, are passed on to ``search``.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -91,7 +91,9 @@ def search_blocks(
     ship_package(spark)
     n_blocks = F.lit([max(1, math.ceil(size / rows_per_block)) for size in partition_sizes])[F.col("partition")]
     n_batches = max(1, math.ceil(n_queries / QUERIES_PER_BATCH))
-    members = F.collect_list(F.struct("id", "vector", *{"tags"}.intersection(indexed.columns, probes.columns)))
+
+    def members(table: DataFrame) -> Column:
+        return F.collect_list(F.struct("id", "vector", *{"tags"}.intersection(table.columns)))
 
     indexed = indexed.withColumn("draw", F.xxhash64("id"))
     if max(partition_sizes) > rows_per_block:
@@ -101,11 +103,11 @@ def search_blocks(
         indexed.withColumn("block", F.pmod("draw", n_blocks).cast("int"))
         .repartition(parallelism(spark), "partition", "block")
         .groupBy("partition", "block")
-        .agg(members.alias("rows"))
+        .agg(members(indexed).alias("rows"))
     )
     batches = (
         probes.groupBy("partition", F.pmod(F.xxhash64("id"), F.lit(n_batches)))
-        .agg(members.alias("queries"))
+        .agg(members(probes).alias("queries"))
         .select("partition", "queries", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"))
     )
     schema = f"query_id bigint, merge_no int, hits array<struct<cost: {score_type}, vec_id: bigint>>"
@@ -113,6 +115,7 @@ def search_blocks(
     arrow_type = to_arrow_type(DataType.fromDDL(score_type))
     merged = (
         tiles.mapInArrow(partial(_search_tiles, search=search, score_type=arrow_type), schema)
+        .where(F.size("hits") > 0)
         .groupBy("query_id", "merge_no")
         .agg(F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits"))
         .select("query_id", F.inline("hits"))

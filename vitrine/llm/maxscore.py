@@ -4,6 +4,9 @@ Each dimension is a term, and its postings are the weights of a shard's rows in
 hits, the terms whose score bounds together cannot beat the worst of them are non-essential. Only the postings of
 the essential terms are traversed. The others are probed, highest bound first, for just the rows that could still
 win. Every shard keeps its own best ``k``, and these are merged.
+
+A share of a large table is searched first, and its hits set the thresholds with which all other shards start. So the
+hits that these report for a query add up to a few times ``k``, and not to ``k`` for each of them.
 """
 
 from __future__ import annotations
@@ -18,6 +21,11 @@ from pyspark.sql.types import IntegralType
 from vitrine.functions.arrays import once
 from vitrine.functions.numbers import is_finite
 from vitrine.llm.blocks import ROWS_PER_BLOCK, Hits, Vectors, one_per_id, search_blocks
+from vitrine.operators.ordering import top_per_group
+from vitrine.storage import stage
+
+# One row in this many is searched first, if those fill a shard.
+FIRST_PASS_ONE_IN = 8
 
 # Postings are walked in windows, each with score bounds of its own. Early ones are short, to set thresholds soon.
 _FIRST_WINDOW, _LONGEST_WINDOW = 64, 512
@@ -64,22 +72,38 @@ def top_k(
         return named.toDF("id", "vector").where(F.col("id").isNotNull() & F.forall("vector", is_known))
 
     rows, queries = usable(rows), usable(queries)
-    # The optimizer must not see that the partition is a constant, or it would deal the shards out anew by their bytes.
-    indexed, probes = (table.withColumn("partition", once(F.lit(0))) for table in (rows, one_per_id(queries)))
+    n_rows, n_queries, queries = rows.count(), queries.count(), one_per_id(queries)
     search = partial(search_shard, k=k, skip_own_id=skip_own_id)
-    hits = search_blocks(indexed, [rows.count()], probes, queries.count(), search, "decimal(20)", k, rows_per_shard)
+
+    def best_among(some: DataFrame, size: int, asked: DataFrame) -> DataFrame:
+        # The optimizer must not see that the partition is a constant, or it would deal the shards out by their bytes.
+        indexed, probes = (table.withColumn("partition", once(F.lit(0))) for table in (some, asked))
+        return search_blocks(indexed, [size], probes, n_queries, search, "decimal(20)", k, rows_per_shard)
+
+    n_first, is_first = n_rows // FIRST_PASS_ONE_IN, F.pmod(F.hash("id"), F.lit(FIRST_PASS_ONE_IN)) == 0
+    if n_first < rows_per_shard:
+        hits = best_among(rows, n_rows, queries)
+    else:
+        first = stage(best_among(rows.where(is_first), n_first, queries), "first-hits")
+        floor = F.array_compact(F.array(F.col("score").try_cast("bigint")))
+        floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), floor.alias("tags"))
+        rest = best_among(rows.where(~is_first), n_rows - n_first, queries.join(floors, "id", "left"))
+        hits = top_per_group(first.union(rest), ["query_id"], [F.desc("score"), "vec_id"], k)
     overflow = F.raise_error(F.format_string("the score of %d for query %d fits no long", "vec_id", "query_id"))
     return hits.withColumn("score", F.coalesce(F.col("score").try_cast("bigint"), overflow))
 
 
 def search_shard(queries: Vectors, shard: Vectors, k: int, skip_own_id: bool) -> Hits:
-    """The best ``k`` rows of one shard for each query."""
+    """The best ``k`` rows of one shard for each query. If a query has a tag, they must reach that score."""
     limit = _magnitude(queries.matrix) * _magnitude(shard.matrix) * shard.matrix.shape[1]
     exact = np.int64 if limit < _MACHINE_LIMIT else object
     as_integers = np.frompyfunc(int, 1, 1) if exact is object else partial(np.ascontiguousarray, dtype=exact)
     weights, postings = as_integers(queries.matrix), as_integers(shard.matrix.T)
     best = Hits(*np.empty((3, 0), dtype=np.int64))
     thresholds = np.full(len(queries.ids), -limit - 1, dtype=exact)
+    if queries.tags is not None:
+        floors = queries.tags.flatten().to_numpy().astype(exact)
+        thresholds[queries.tags.value_parent_indices().to_numpy()] = floors.clip(-limit, limit + 1) - 1
     first = 0
     while first < len(shard.ids):
         end = first + min(max(first, _FIRST_WINDOW), _LONGEST_WINDOW)
