@@ -8,8 +8,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, prose, with_clashes
-from tests.support import NO_BROADCAST, in_order, session_settings, tuples
-from vitrine.llm.prefix_trie import build_trie
+from tests.support import NO_BROADCAST, in_order, plan_of, session_settings, tuples
+from vitrine.llm.prefix_trie import build_trie, with_place
 from vitrine.sources.tables import read_table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -92,6 +92,13 @@ def test_odd_turns_and_extra_columns(spark):
     assert described(trie) == listed_nodes(expected | {0: [], 5: odd, 6: odd})
 
 
+def test_turns_numbered_by_their_times_are_counted_through_blocks_of_blocks(spark):
+    turns = spark.range(300).selectExpr("id % 2 AS conv_id", "if(id = 0, NULL, id * 1000000007) AS turn")
+    placed = with_place(turns)
+    assert plan_of(placed).count("Window [") > plan_of(with_place(turns.where("turn < 10"))).count("Window [")
+    assert tuples(placed, "turn", "place") == [(n * 1000000007 or None, n // 2 + 1) for n in range(300)]
+
+
 def test_tied_turns_have_one_order_in_all_conversations(spark):
     turns = spark.createDataFrame(
         [(1, 0, "user", "a"), (1, 0, "user", "b"), (2, 0, "user", "b"), (2, 0, "user", "a")], TURNS

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.arrays import once
-from vitrine.operators.ordering import BLOCK_BITS, with_running_total
+from vitrine.operators.ordering import BLOCK_BITS, levels_for, with_running_total
 from vitrine.operators.skew import join_lookup
 from vitrine.session import ship_package
 from vitrine.storage import stage
@@ -93,9 +93,13 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, page_bi
 
 
 def with_place(turns: DataFrame, *ties: str) -> DataFrame:
-    """Add each turn's ``place`` in its conversation, from 1, by ``turn`` with null first and then by ``ties``."""
+    """Add each turn's ``place`` in its conversation, from 1, by ``turn`` with null first and then by ``ties``.
+
+    A long conversation is numbered by many tasks, also if its turns are numbered sparsely, as by their times.
+    """
     keyed = turns.withColumn("_turn", F.coalesce(F.col("turn").cast("bigint"), F.lit(-(2**63))))
-    return with_running_total(keyed, "place", F.lit(1), ["conv_id"], ["_turn", "turn", *ties]).drop("_turn")
+    order, levels = ["_turn", "turn", *ties], levels_for(turns, "turn")
+    return with_running_total(keyed, "place", F.lit(1), ["conv_id"], order, upper_levels=levels).drop("_turn")
 
 
 def _single_steps(sequences: DataFrame, height_bits: int, page_bits: int) -> DataFrame:
