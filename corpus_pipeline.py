@@ -20,8 +20,8 @@ from vitrine.llm import language, packing, pseudonyms, simhash, toxicity
 from vitrine.llm.queries import BYTE_BPE_FILE, SECRET_VARIABLE, is_held_out, pseudonym_secret
 from vitrine.llm.vocabularies import tokenizer_path
 from vitrine.session import build_session
-from vitrine.sources.tables import read_table, write_table
-from vitrine.storage import new_folder, scratch_scope
+from vitrine.sources.tables import read_table, version_of, write_table
+from vitrine.storage import exists, new_folder, scratch_scope, write_bytes
 
 _log = logging.getLogger(__name__)
 
@@ -72,24 +72,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the table ``documents``, and return the sequences.
 
-    Each stage's result is written as a Parquet table of its name, by default in a new shared folder.
+    Each stage's result is written as a Parquet table of its name, by default in a new shared folder. With ``resume``,
+    a stage that was finished there from the very same files is not run again. Leave it off after changing the secret,
+    the tokenizer or the code.
     """
     output_folder = output_folder or new_folder(spark, "corpus-pipeline")
     docs = read_table(spark, sf_dir, "documents")
+    version = version_of(_files_of(read_table(spark, sf_dir, "labels")))
     for name, apply in STAGES:
+        version = version_of(version, _files_of(docs))
+        mark = f"{output_folder}/{name}/_FROM_{version}"
+        if resume and exists(spark, mark):
+            _log.info("keeping the finished stage %s", name)
+            docs = spark.read.parquet(f"{output_folder}/{name}")
+            continue
         with scratch_scope(spark):
             docs = write_table(apply(spark, docs, sf_dir), output_folder, name)
+        write_bytes(spark, mark, b"")
     return docs
 
 
+def _files_of(table: DataFrame) -> DataFrame:
+    return table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, pseudonymize and pack a corpus.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output_folder", help="where each stage's table is written")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that a run on the same files finished")
     options = parser.parse_args()
     if not os.environ.get(SECRET_VARIABLE):
         parser.error(f"set {SECRET_VARIABLE}, or anybody could undo the pseudonyms")
-    run(build_session("corpus-pipeline"), options.data_dir, options.output_folder)
+    run(build_session("corpus-pipeline"), options.data_dir, options.output_folder, options.resume)
