@@ -57,6 +57,29 @@ def test_a_stage_takes_odd_rows_extra_columns_and_no_rows(spark, tables, name, a
     assert records(apply(spark, documents(spark, []), tables)) == []
 
 
+def test_a_resumed_run_repeats_only_the_stages_that_are_unfinished_or_stale(spark, tables, folder, monkeypatch):
+    called, failing = [], set()
+
+    def numbered(number):
+        def apply(spark, docs, sf_dir):
+            called.append(number)
+            if number in failing:
+                raise InterruptedError
+            return docs.where(docs["doc_id"] > 500)
+
+        return f"stage_{number}", apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(numbered, range(3))))
+    corpus_pipeline.run(spark, tables, folder)
+    failing.add(1)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, tables, folder)
+    failing.clear()
+    for _ in range(2):
+        assert tuples(corpus_pipeline.run(spark, tables, folder, resume=True), "doc_id") == [(501,), (502,)]
+    assert called == [0, 1, 2, 0, 1, 1, 2]
+
+
 def test_a_corpus_that_names_no_language_is_not_emptied(spark, tables, caplog):
     kept = corpus_pipeline.drop_unknown_languages(spark, documents(spark, [CLEAN[0], None, "12"]), tables)
     assert tuples(kept, "text") == [(CLEAN[0],)] and "no document names its language" in caplog.text
