@@ -133,21 +133,23 @@ def beating(weights: np.ndarray, postings: np.ndarray, thresholds: np.ndarray) -
     is_essential = (np.argsort(terms, axis=1) >= n_non_essential[:, None]) & (weights != 0)
 
     narrow = np.min_scalar_type(-_magnitude(np.abs(weights).sum(axis=1)) * _magnitude(postings) - 1)
+    weights, postings = weights.astype(narrow), postings.astype(narrow, order="C")
     partial_scores = np.zeros((len(weights), postings.shape[1]), dtype=narrow)
-    for asked, term_weights, term_postings in zip(is_essential.T, weights.T.astype(narrow), postings.astype(narrow)):
+    for asked, term_weights, term_postings in zip(is_essential.T, weights.T, postings):
         partial_scores[asked] += term_weights[asked, None] * term_postings
 
-    needed = thresholds - ceilings[np.arange(len(weights)), n_non_essential]
-    query, row = np.nonzero(partial_scores > needed[:, None])
-    score, n_left = partial_scores[query, row].astype(thresholds.dtype), n_non_essential[query]
-    while n_left.any():
-        is_open = n_left > 0
-        n_left = n_left - is_open
-        term = terms[query, n_left]
-        score += is_open * weights[query, term] * postings[term, row]
-        competitive = np.flatnonzero(score + ceilings[query, n_left] > thresholds[query])
-        query, row, score, n_left = query[competitive], row[competitive], score[competitive], n_left[competitive]
-    return Hits(query, row, score)
+    each, needed = np.arange(len(weights)), thresholds[:, None] - ceilings
+    query, row = np.nonzero(partial_scores > needed[each, n_non_essential, None])
+    score = partial_scores[query, row]
+    for n_probed in range(1, n_non_essential.max() + 1):
+        # All rows of a query probe the same term, so whatever depends on the term alone is looked up once.
+        n_left = np.maximum(n_non_essential - n_probed, 0)
+        term = terms[each, n_left]
+        weight = weights[each, term] * (n_probed <= n_non_essential)
+        score += weight.take(query) * postings.take((term * postings.shape[1]).take(query) + row)
+        competitive = np.flatnonzero(score > needed[each, n_left].take(query))
+        query, row, score = query.take(competitive), row.take(competitive), score.take(competitive)
+    return Hits(query, row, score.astype(thresholds.dtype))
 
 
 def _magnitude(values: np.ndarray) -> int:
