@@ -113,6 +113,13 @@ def test_null_and_repeated_ids_and_extra_columns(spark):
     assert tuples(kept, "doc_id", "text", "rank") == [(None, "c", "rank"), (7, "a", "rank"), (7, "b", "rank")]
 
 
+def test_a_flood_of_one_repeated_row_is_thinned_before_it_is_shuffled(spark):
+    docs = documents(spark, [*[prose(30, 0)] * 3001, prose(30, 1)], ids=[*[5] * 3000, 6, 7])
+    kept = simhash.drop_near_duplicates(docs.repartition(4))
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(kept).partition("LeftSemi")[2])
+    assert tuples(kept, "doc_id") == [(5,), (7,)]
+
+
 def test_no_rows(spark):
     assert tuples(simhash.near_duplicate_groups(documents(spark, []))) == []
     with pytest.raises(ValueError, match="max_distance"):

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.skew import join_lookup
 from vitrine.session import ship_package
 from vitrine.storage import stage
 
@@ -33,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         unsettled = stage(unsettled.select(F.col("node").alias("parent"), "grandparent"), "unsettled")
         if unsettled.isEmpty():
             return links
-        skipped = links.join(unsettled, "parent", "left")
+        skipped = join_lookup(links, unsettled, ["parent"], salt_by=["node"], how="left")
         links = skipped.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 

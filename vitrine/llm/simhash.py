@@ -21,7 +21,7 @@ from vitrine.llm.components import LINKS, Forest, connected_components
 from vitrine.llm.rows import boxed, unboxed
 from vitrine.llm.texts import per_slice
 from vitrine.operators.ordering import top_per_group
-from vitrine.operators.skew import join_lookup, parallelism, spread
+from vitrine.operators.skew import hot_keys, join_lookup, parallelism, spread
 from vitrine.session import ship_package
 from vitrine.storage import stage
 
@@ -70,11 +70,15 @@ def drop_near_duplicates(
     ship_package(docs.sparkSession)
     member = F.struct(F.isnull(doc_id).alias("lacks_id"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("digest"))
     hashed = spread(docs).select(member.alias("member"), fingerprint(text, shingle_words).alias("fingerprint"))
-    firsts = _first_members(stage(hashed, "fingerprints"), max_distance)
-    keepers = firsts.where("holds_first").select(F.col("first").alias("member"))
-    # With equal types the join needs no cast of its own, so the window can use the join's shuffle.
-    kept = boxed(docs, member=member.cast(keepers.schema["member"].dataType)).join(keepers, "member", "left_semi")
-    return unboxed(top_per_group(kept, ["member"], ["member"], 1))
+    hashed = stage(hashed, "fingerprints")
+    keepers = _first_members(hashed, max_distance).where("holds_first").select(F.col("first").alias("member"))
+    # With equal types the join needs no cast of its own, so the window and the join can share a shuffle.
+    rows = boxed(docs, member=member.cast(keepers.schema["member"].dataType))
+    one_of_each = partial(top_per_group, keys=["member"], order=["member"], k=1)
+    if hot_keys(hashed, ["member"]).isEmpty():
+        return unboxed(one_of_each(rows.join(keepers, "member", "left_semi")))
+    # No salt tells the repeats of a row apart. With the window first, each task keeps one of them before it shuffles.
+    return unboxed(one_of_each(rows).join(keepers, "member", "left_semi"))
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -107,7 +111,7 @@ def close_links(fingerprints: DataFrame, max_distance: int, rows_per_block: int
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), n_blocks)
     tiled = (
-        keyed.join(crowded, "key", "left")
+        join_lookup(keyed, crowded, ["key"], salt_by=["fingerprint"], how="left")
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .select(F.xxhash64("key", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "fingerprint")
     )
@@ -123,7 +127,7 @@ def _first_members(hashed: DataFrame, max_distance: int) -> DataFrame:
     groups = rooted.groupBy("root").agg(F.min("member").alias("first"), F.count("*").alias("n"))
     groups = stage(groups.where(F.col("n") > 1).drop("n"), "groups")
     first = F.coalesce("first", "member")
-    labelled = rooted.join(groups, "root", "left")
+    labelled = join_lookup(rooted, groups, ["root"], salt_by=["fingerprint"], how="left")
     return labelled.select("fingerprint", first.alias("first"), (first == F.col("member")).alias("holds_first"))
 
 
