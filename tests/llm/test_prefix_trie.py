@@ -106,6 +106,13 @@ def test_tied_turns_have_one_order_in_all_conversations(spark):
     assert tuples(build_trie(turns).nodes, "depth", "n_convs", "n_ends") == [(0, 2, 0), (1, 2, 0), (2, 2, 2)]
 
 
+def test_words_end_at_ascii_white_space_only_and_small_nodes_need_no_python(spark):
+    texts = ["", " " * 100_000, ".", " a\tb\nc\x0bd\x0ce\rf  ", "a\xa0b\x85c\u2028d\x1ce\x00f", "\U0001f600 $1 \\"]
+    trie = build_trie(as_turns(spark, {1: [("user", text) for text in texts]}))
+    assert tuples(trie.nodes, "depth", "n_tokens") == list(enumerate([0, 0, 0, 1, 6, 1, 3]))
+    assert "MapInArrow" not in plan_of(trie.end_digests())
+
+
 def test_without_turns_there_is_at_most_a_root(spark):
     nothing = spark.createDataFrame([], TURNS)
     assert described(build_trie(nothing)) == []

@@ -29,7 +29,6 @@ from vitrine.storage import stage
 
 # No row holds more than 2 ** PAGE_BITS turns of a conversation.
 PAGE_BITS = 10
-WORD = r"[^\x20\x09-\x0D]+"
 
 _NAME_DIGITS = 32
 _DIGESTS_PER_BATCH = 10_000
@@ -56,13 +55,19 @@ class PrefixTrie:
     def end_digests(self) -> DataFrame:
         """For each ``node`` with ends, ``ends_sha256`` of their decimal ids, ascending and joined by commas.
 
-        The ids are spelled out in parallel, in pieces of bounded size, which then stream through the hash in order.
+        Up to ``2 ** BLOCK_BITS`` ids are hashed in one row, in the JVM. Those of a more crowded node are spelled out
+        in parallel, in pieces of that size, which then stream through the hash in order.
         """
         ship_package(self.ends.sparkSession)
+        crowded = stage(self.ends.groupBy("node").count().where(F.col("count") > 2**BLOCK_BITS), "trie-crowds")
+        few, many = (join_lookup(self.ends, crowded, ["node"], ["conv_id"], how) for how in ("left_anti", "left_semi"))
         spelled = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
-        pieces = self.ends.groupBy("node", F.shiftright("conv_id", BLOCK_BITS).alias("piece")).agg(spelled.alias("ids"))
+        digests = few.groupBy("node").agg(F.sha2(spelled, 256).alias("ends_sha256"))
+        if crowded.isEmpty():
+            return digests
+        pieces = many.groupBy("node", F.shiftright("conv_id", BLOCK_BITS).alias("piece")).agg(spelled.alias("ids"))
         in_order = pieces.repartition("node").sortWithinPartitions("node", "piece")
-        return in_order.mapInArrow(_hash_pieces, "node binary, ends_sha256 string")
+        return digests.union(in_order.mapInArrow(_hash_pieces, "node binary, ends_sha256 string"))
 
 
 def build_trie(turns: DataFrame, conversations: DataFrame | None = None, page_bits: int = PAGE_BITS) -> PrefixTrie:
@@ -77,7 +82,7 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, page_bi
     conv_id = F.col("conv_id").cast("bigint").alias("conv_id")
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     spelled = F.concat_ws(":", F.octet_length(role).cast("string"), role, text)
-    symbol = _symbol(_hash(spelled), F.regexp_count(text, F.lit(WORD)))
+    symbol = _symbol(_hash(spelled), _n_words(text))
     said = stage(turns.select(conv_id, "turn", symbol).dropna(subset="conv_id"), "trie-turns")
 
     ids = said.select("conv_id")
@@ -177,6 +182,11 @@ def _symbol(digest: Column, n_tokens: Column) -> Column:
     return F.struct(digest.alias("digest"), n_tokens.cast("bigint").alias("n_tokens")).alias("symbol")
 
 
+def _n_words(text: Column) -> Column:
+    """Count the runs between ASCII white space by shrinking each to a dot, which makes no string per word."""
+    return F.octet_length(F.regexp_replace(F.concat(text, F.lit(" .")), r"\s*+\S++", ".")) - 1
+
+
 def _hash(text: Column) -> Column:
     return F.substring(F.sha2(text, 256), 1, _NAME_DIGITS)
 
