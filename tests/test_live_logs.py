@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import make, tuples, utc
 from tests.test_logs import log_file, record
 from vitrine.operators.logs import parse_files
+from vitrine.streaming import parcels
 from vitrine.streaming.live_logs import LiveLogRecords, OpenLog
 
 NOON = utc("2024-03-01 12:00")
@@ -44,6 +46,52 @@ def test_each_record_is_released_once_and_whole_however_its_lines_arrive(sizes,
     assert log.has_ended and not log.held and len(log.stored) == 2
 
 
+@settings(max_examples=300, derandomize=True, database=None, deadline=None)
+@given(st.lists(st.integers(1, 3), min_size=1, max_size=14), st.randoms(use_true_random=False))
+def test_overlapping_parcels_and_loose_lines_give_each_record_once(sizes, rng):
+    lines, expected = [], []
+    for size in sizes:
+        numbers = range(len(lines) + 1, len(lines) + 1 + size)
+        expected.append((numbers[0], "\n".join(map(str, numbers)), size))
+        lines += [{"line_no": number, "line": str(number), "opens": number == numbers[0]} for number in numbers]
+    lines.append({"line_no": len(lines) + 1, "line": None, "opens": False})
+    common = {"file_id": 1, "app_name": "app", "n_lines": 1, "heard_at": 0}
+    feed = pa.RecordBatch.from_pylist([line | common for line in lines])
+    feed = feed.append_column("parcel", pa.nulls(len(feed), pa.binary()))
+    cuts = [0, *sorted(rng.randint(0, len(lines)) for _ in range(3)), len(lines)]
+    batches = [[*range(first, end), *range(rng.randint(0, end), end)] for first, end in zip(cuts, cuts[1:])]
+
+    log, released = OpenLog(), []
+    for batch in rng.sample(batches, len(batches)):
+        cleared = []
+        for row in parcels.wrap_batch(feed.take(pa.array(batch, pa.int64())), parcel_lines=2).to_pylist():
+            if row["n_lines"] == 1:
+                log.add(row["line_no"], row["line"], row["opens"])
+            elif row["parcel"]:
+                cleared.append(row)
+            elif granted := log.claim(row["line_no"], row["line_no"] + row["n_lines"]):
+                cleared.append(row | {"granted": granted})
+        opened = parcels.unwrap_block(pa.Table.from_pylist(cleared, parcels.CLEARED)).to_pylist()
+        released += log.release() + [(row["line_no"], row["text"], row["n_lines"]) for row in opened]
+    assert sorted(released) == expected and not log.held and len(log.stored) == 2
+
+
+def test_a_busy_log_sends_few_rows_to_its_own_task_and_loses_or_doubles_nothing(spark, deliver, folder):
+    busy = [header(f"é {n}") if n % 7 < 4 else "" if n % 7 == 5 else f"  at {n}" for n in range(60_000)]
+    logs = {1: busy, 2: busy[:1000], 3: busy[4:9]}
+    job = LiveLogRecords(spark, folder, True)
+    interleaved = sorted(lines_of(1, 1, busy[:40_003]) + lines_of(2, 1, logs[2]), key=lambda line: line["line_no"])
+    (query,) = deliver(job, "log_lines", interleaved)
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    again = lines_of(1, 30_000, [*busy[29_999:], None]) + lines_of(1, 55_000, busy[54_999:], hours=None)
+    deliver(job, "log_lines", again + lines_of(2, 1, [*logs[2], None]) + lines_of(3, 1, [*logs[3], None]))
+
+    whole = parse_files(make(spark, "log_files", [log_file(n, "\n".join(texts), "\n") for n, texts in logs.items()]))
+    assert tuples(job.read()) == tuples(whole.drop("modified_at").withColumn("n", F.size(F.split("message", "\n"))))
+    marked = make(spark, "log_lines", interleaved).selectExpr("*", "line LIKE '[%' AS opens", "0 AS heard_at")
+    assert parcels.wrap(marked).where("parcel IS NULL").count() < len(interleaved) / 400
+
+
 def test_records_cut_by_batches_and_restarts_equal_those_of_the_whole_files(spark, deliver, folder):
     logs = {
         1: ["no header", "", header("a"), "Traceback", "", "  é", header("a"), header("last"), ""],

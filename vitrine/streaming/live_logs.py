@@ -1,12 +1,13 @@
 """The records of logs that are still being written, from a stream of their lines.
 
 No line tells whether its record goes on. So each log's unfinished records are keyed state, until the next header
-closes them, or the log ends, or it has been silent for so long that its app must have died.
+closes them, or the log ends, or it has been silent for so long that its app must have died. The bulk of a busy log
+goes around that state in ``parcels``, so its task sees a few rows for thousands of lines.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -16,6 +17,7 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -23,6 +25,7 @@ from vitrine.functions.log_records import has_header
 from vitrine.operators.logs import HOUR, typed_records
 from vitrine.session import ship_package
 from vitrine.storage import make_folder
+from vitrine.streaming import parcels
 from vitrine.streaming.sinks import StreamJob, state_on_disk
 
 RECORD_SCHEMA = (
@@ -31,7 +34,6 @@ RECORD_SCHEMA = (
 )
 LATENESS = timedelta(minutes=10)
 
-_JOINED = {"file_id": "bigint", "app_name": "string", "line_no": "bigint", "text": "string", "n_lines": "bigint"}
 _STATE_SCHEMA = (
     "heard_at bigint, stored array<bigint>, numbers array<bigint>, texts array<string>, opens array<boolean>"
 )
@@ -42,7 +44,11 @@ class LiveLogRecords(StreamJob):
     """Appends each record of each growing log, once and whole, to the table ``records``."""
 
     def start(
-        self, lines: DataFrame, silence: timedelta = HOUR, lateness: timedelta = LATENESS
+        self,
+        lines: DataFrame,
+        silence: timedelta = HOUR,
+        lateness: timedelta = LATENESS,
+        parcel_lines: int = parcels.PARCEL_LINES,
     ) -> list[StreamingQuery]:
         """Follow a stream of ``log_lines``, numbered from 1 in each log. A null ``line`` after the last ends a log.
 
@@ -55,21 +61,21 @@ class LiveLogRecords(StreamJob):
         silence_ms, lateness_ms = (span // timedelta(milliseconds=1) for span in (silence, lateness))
         if silence_ms < 1:
             raise ValueError(f"a log cannot count as dead after a silence of {silence}")
-        collected_at = F.col("collected_at")
-        joined = (
-            lines.select(
-                *("file_id", "app_name", "line_no", "line"),
-                ((F.col("line_no") == 1) | has_header(F.coalesce("line", F.lit("")))).alias("opens"),
-                F.coalesce(F.unix_millis(collected_at), F.lit(0)).alias("heard_at"),
-                # Spark drops rows behind the watermark. So one copy of a line moves it, and one without a time goes on.
-                F.explode(F.array_distinct(F.array(collected_at, F.lit(None)))).alias("tick"),
-            )
+        heard_at = F.unix_millis("collected_at")
+        opens = (F.col("line_no") == 1) | has_header(F.coalesce("line", F.lit("")))
+        # Lane 0 has a log's state. Each parcel passes in a lane of its own.
+        lane = F.when(F.col("parcel").isNull(), 0).otherwise(F.col("line_no") + F.col("n_lines"))
+        cleared = (
+            parcels.wrap(lines.withColumns({"opens": opens, "heard_at": heard_at}), parcel_lines)
+            # Spark drops rows behind the watermark. So one copy of a row moves it, and one without a time goes on.
+            .withColumn("tick", F.explode(F.array_distinct(F.array(F.timestamp_millis("heard_at"), F.lit(None)))))
+            .withColumns({"lane": lane, "heard_at": F.coalesce("heard_at", F.lit(0))})
             .withWatermark("tick", f"{lateness_ms} milliseconds")
             .where(F.col("tick").isNull())
-            .groupBy("file_id", "app_name")
+            .groupBy(*parcels.LOG_KEY, "lane")
             .applyInPandasWithState(
                 partial(_advance, silence_ms=silence_ms),
-                ", ".join(map(" ".join, _JOINED.items())),
+                from_arrow_schema(parcels.CLEARED),
                 _STATE_SCHEMA,
                 "append",
                 GroupStateTimeout.EventTimeTimeout,
@@ -77,7 +83,7 @@ class LiveLogRecords(StreamJob):
         )
         make_folder(self.spark, f"{self.folder}/records")
         with state_on_disk(lines.sparkSession):
-            return [self._append(typed_records(joined, has_header(F.col("text"))), "records")]
+            return [self._append(typed_records(parcels.unwrap(cleared), has_header(F.col("text"))), "records")]
 
     def read(self) -> DataFrame:
         """Every record that is known to be complete."""
@@ -102,15 +108,23 @@ class OpenLog:
 
     def add(self, number: int, text: str | None, opens: bool) -> None:
         """Take a line that ``opens`` a record or continues one. From the end of a log on, all counts as stored."""
-        if bisect_right(self.stored, number) % 2:
+        if self._is_stored(number):
             return
         if text is None:
-            self._mark([(number, _NO_END)])
+            self._mark(number, _NO_END)
         else:
             self.held[number] = _Line(text, opens)
 
+    def claim(self, first: int, end: int) -> list[int]:
+        """Count a range of whole records as stored, and give the first and end of each part that was not yet."""
+        low, high = bisect_right(self.stored, first), bisect_left(self.stored, end)
+        granted = [first] * (low % 2 == 0) + self.stored[low:high] + [end] * (high % 2 == 0)
+        self._mark(first, end)
+        return granted
+
     def release(self, give_up: bool = False) -> list[tuple[int, str, int]]:
         """Take out ``(line_no, text, n_lines)`` of each record that lacks no line, or of all runs of lines."""
+        self.held = {number: line for number, line in self.held.items() if not self._is_stored(number)}
         runs: list[list[int]] = []
         for number in sorted(self.held):
             if self.held[number].opens or number - 1 not in self.held:
@@ -118,32 +132,39 @@ class OpenLog:
             runs[-1][1] += 1
         borders = {*self.stored, *(first for first, _ in runs if self.held[first].opens)}
         whole = [(first, end) for first, end in runs if give_up or (first in borders and end in borders)]
-        self._mark(whole)
+        for first, end in whole:
+            self._mark(first, end)
         return [
             (first, "\n".join(self.held.pop(n).text for n in range(first, end)), end - first) for first, end in whole
         ]
 
-    def _mark(self, ranges: list[tuple[int, int]]) -> None:
-        merged: list[int] = []
-        for first, end in sorted([*zip(self.stored[::2], self.stored[1::2]), *ranges]):
-            if merged and first <= merged[-1]:
-                merged[-1] = max(merged[-1], end)
-            else:
-                merged += [first, end]
-        self.stored = merged
+    def _is_stored(self, number: int) -> bool:
+        return bisect_right(self.stored, number) % 2 == 1
+
+    def _mark(self, first: int, end: int) -> None:
+        low, high = bisect_left(self.stored, first), bisect_right(self.stored, end)
+        self.stored[low:high] = [first] * (low % 2 == 0) + [end] * (high % 2 == 0)
 
 
 def _advance(
     key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, silence_ms: int
 ) -> Iterator[pd.DataFrame]:
+    *log_key, lane = key
+    if lane:
+        yield from (arrived.assign(text=None, granted=None)[parcels.CLEARED.names] for arrived in arrivals)
+        return
     heard_at, stored, numbers, *lines = state.get if state.exists else (0, [], [], [], [])
     log = OpenLog(list(stored), dict(zip(numbers, map(_Line, *lines))))
     # A log that was heard before anything had told the time is woken once something has, and its silence starts then.
     is_dead = state.hasTimedOut and heard_at > 0
+    grants: list[tuple[int, int, list[int]]] = []
 
     def released() -> Iterator[pd.DataFrame]:
-        if records := log.release(give_up=is_dead):
-            yield pd.DataFrame([(*key, *record) for record in records], columns=list(_JOINED))
+        rows = [(*log_key, first, n_lines, text, None, None) for first, text, n_lines in log.release(give_up=is_dead)]
+        rows += [(*log_key, first, n_lines, None, None, granted) for first, n_lines, granted in grants if granted]
+        grants.clear()
+        if rows:
+            yield pd.DataFrame(rows, columns=parcels.CLEARED.names)
 
     n_kept = 0
     for arrived in arrivals:
@@ -152,8 +173,12 @@ def _advance(
             yield from released()
             n_kept = len(log.held)
         heard_at = max([heard_at, *arrived["heard_at"].tolist()])
-        for line in zip(*(arrived[name].tolist() for name in ("line_no", "line", "opens"))):
-            log.add(*line)
+        fields = (arrived[name].tolist() for name in ("line_no", "n_lines", "line", "opens"))
+        for number, n_lines, text, opens in zip(*fields):
+            if n_lines == 1:
+                log.add(number, text, opens)
+            else:
+                grants.append((number, n_lines, log.claim(number, number + n_lines)))
     yield from released()
 
     if is_dead and log.has_ended:
