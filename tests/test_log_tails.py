@@ -109,6 +109,24 @@ def test_a_rotation_during_a_poll_is_left_for_the_next(spark, logs, folder, monk
     assert by_log(tail_logs(spark, str(logs), folder)) == [("app", ["a", "b", None]), ("app", ["of the next hour"])]
 
 
+def test_a_log_that_a_listing_misses_during_its_rotation_is_not_read_twice(spark, logs, folder, monkeypatch):
+    for app_name in ("app", "other"):
+        append(logs / f"{app_name}.log", b"a\n")
+    tail_logs(spark, str(logs), folder)
+    for app_name in ("app", "other"):
+        append(logs / f"{app_name}.log", b"b\n")
+    os.rename(logs / "app.log", logs / "app.log.01")
+    append(logs / "app.log", b"of the next hour\n")
+    # A link to nothing looks like a file that vanished between being named and being looked at.
+    (logs / "vanished.log").symlink_to(logs / "nothing")
+
+    list_files, seen = log_tails.list_files, iter(["path NOT LIKE '%.01'"])
+    monkeypatch.setattr(log_tails, "list_files", lambda *arguments: list_files(*arguments).where(next(seen, "true")))
+    assert by_log(tail_logs(spark, str(logs), folder)) == [
+        ("app", ["a", "b", None]), ("app", ["of the next hour"]), ("other", ["a", "b"])
+    ]
+
+
 def test_records_are_stored_once_and_whole_after_a_poll_died_before_a_rotation(spark, logs, folder, monkeypatch):
     append_files = log_tails.append_files
 

@@ -14,7 +14,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -58,7 +58,7 @@ def poll_logs(spark: SparkSession, log_folder: str, folder: str, split_bytes: in
 
     with storage.scratch_scope(spark):
         cursors = spark.read.schema(CURSOR_SCHEMA).parquet(*([f"{saves}/turn-{version % 2}"] if version else []))
-        logs = saved(_with_cursors(list_files(spark, location), cursors, location, version), version + 1)
+        logs = saved(_logs(cursors, location, version), version + 1)
         lines, moved = _new_lines(logs, location, split_bytes)
         append_files(lines.withColumn("collected_at", F.current_timestamp()), f"{folder}/lines")
         saved(moved.select(cursors.columns), version + 2)
@@ -79,13 +79,35 @@ def whole_lines(source: pa.NativeFile, start: int, end: int, size: int, has_ende
     return first, content
 
 
-def _with_cursors(files: DataFrame, cursors: DataFrame, location: str, version: int) -> DataFrame:
+def _logs(cursors: DataFrame, location: str, version: int) -> DataFrame:
     """Every log file with its cursor, and without a ``path``, the unfinished cursors whose files are gone.
 
+    A file that is renamed during a listing can be missed under both its names, and would then be read all over again.
+    So a log that seems to have lost its file is settled by a second listing.
+    """
+    spark, unfinished = cursors.sparkSession, cursors.where(~F.col("is_done"))
+    found = _with_cursors(list_files(spark, location), cursors, location, version)
+    doubted = unfinished.join(found, "file_id", "left_anti").select(_live_path().alias("doubted"))
+    if doubted.isEmpty():
+        return found
+    is_doubted = _live_path() == F.col("doubted")
+    relisted = list_files(spark, location).join(doubted, is_doubted, "left_semi")
+    found = found.join(doubted, is_doubted, "left_anti").union(_with_cursors(relisted, cursors, location, version))
+    lost = unfinished.join(found, "file_id", "left_anti").drop("path")
+    return found.unionByName(lost.withColumn("has_ended", F.lit(True)), allowMissingColumns=True)
+
+
+def _live_path() -> Column:
+    return F.regexp_extract("path", _LOG_PATH, 1)
+
+
+def _with_cursors(files: DataFrame, cursors: DataFrame, location: str, version: int) -> DataFrame:
+    """The log files among ``files``, each with its cursor.
+
     A rotation renames or copies the live file. So the live cursor passes to the oldest new file of its log that has
     the cursor's bytes at the cursor's place, and only failing that to the live file. All other files start afresh.
     """
-    path, live_path = F.col("path"), F.regexp_extract("path", _LOG_PATH, 1)
+    path, live_path = F.col("path"), _live_path()
     described = {"app_name": F.regexp_extract("path", _LOG_PATH, 2), "has_ended": path != live_path}
     paired = (
         files.where(live_path != "")
@@ -97,15 +119,13 @@ def _with_cursors(files: DataFrame, cursors: DataFrame, location: str, version:
     schema = StructType([*paired.schema, *from_arrow_schema(_PROBED)])
     heirs = Window.partitionBy("known_as").orderBy(F.desc("continues"), F.desc("has_ended"), "modified_at", "path")
     fresh = {"file_id": F.xxhash64("path", F.lit(version)), "n_bytes": 0, "n_lines": 0, "seam": b"", "is_done": False}
-    matched = storage.stage(
+    return storage.stage(
         paired.mapInArrow(partial(_probe, location=location), schema)
         .withColumn("inherits", F.col("continues") & (F.row_number().over(heirs) == 1))
         .withColumns({name: F.when(F.col("inherits"), F.col(name)).otherwise(value) for name, value in fresh.items()})
         .select(*cursors.columns, "size", "ending", "has_ended"),
         "log-cursors",
     )
-    lost = cursors.where(~F.col("is_done")).join(matched, "file_id", "left_anti").drop("path")
-    return matched.unionByName(lost.withColumn("has_ended", F.lit(True)), allowMissingColumns=True)
 
 
 def _new_lines(logs: DataFrame, location: str, split_bytes: int) -> tuple[DataFrame, DataFrame]:
