@@ -1,10 +1,12 @@
 """The messages and the model here are made up for the tests."""
 
+import re
 import uuid
 
 import pytest
 
-from tests.support import make, tuples
+from tests.support import make, plan_of, tuples
+from vitrine.operators.reply_store import ReplyStore
 from vitrine.plans import chat, search
 
 
@@ -44,6 +46,15 @@ def test_equal_requests_cost_one_call_also_across_runs(spark, folder, telltale):
     assert n_calls_for(["hi"], options={"top_p": 0.5}) == n_calls_for(["hi"], model_name="another") == 1
 
 
+def test_a_small_run_picks_its_replies_from_the_store_before_any_shuffle(spark, folder):
+    store = ReplyStore(folder, lambda: lambda requests: [request.upper() for request in requests], {}, "upper")
+    rows = spark.range(500).selectExpr("id", "'say ' || id AS request")
+    store.with_reply(rows, "reply", "request", ["id"], n_commits=1)
+    few = store.with_reply(rows.where("id < 2"), "reply", "request", ["id"], n_commits=1)
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n(?:.*Filter.*\n)?.*FileScan parquet .*reply#", plan_of(few))
+    assert tuples(few, "id", "reply") == [(0, "SAY 0"), (1, "SAY 1")]
+
+
 def test_a_changed_question_or_setting_is_never_served_an_old_answer(spark, folder, telltale):
     load_model, n_new_calls = telltale
     passages = make(spark, "passages", [{"passage_id": 1, "corpus_id": 1, "text": "sky"}])
