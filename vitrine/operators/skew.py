@@ -54,10 +54,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PE
     The result has at most one row per shuffle partition. A key beyond that many cannot hold more
     rows than an average partition does.
     """
-    partitions = parallelism(rows.sparkSession)
+    return hot_among(rows.groupBy(*keys).agg(F.count("*").alias("_n_rows")), keys, "_n_rows", rows_per_shard)
+
+
+def hot_among(counts: DataFrame, keys: Sequence[str], n_rows: str, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+    """``hot_keys`` of rows that were already counted: ``counts`` has each key once, with its ``n_rows``."""
+    partitions = parallelism(counts.sparkSession)
     return (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_shard).alias("n_shards"))
+        counts.select(*keys, F.ceil(F.col(n_rows) / rows_per_shard).alias("n_shards"))
         .where(F.col("n_shards") > 1)
         .orderBy(F.desc("n_shards"), *keys)
         .limit(partitions)
