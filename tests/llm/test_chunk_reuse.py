@@ -1,4 +1,5 @@
 import hashlib
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,17 @@ def test_a_passage_is_reused_wherever_it_stands(spark, bpe_file):
     assert alone == (5, 0)
 
 
+def test_a_passage_in_thousands_of_documents_reaches_them_all_through_a_salted_join(spark, bpe_file, tokenizer):
+    passage = prose(60, seed=1)
+    texts = [f"{n} {passage}" for n in range(5000)]
+    with session_settings(spark, NO_BROADCAST):
+        encoded = chunk_reuse.encode_documents(documents(spark, texts), bpe_file, chunk_bytes=32)
+        assert re.search(r"hashpartitioning\(digest#\w+, _shard#", plan_of(encoded))
+        _, ids, n_reused = zip(*tuples(encoded, "doc_id", "token_ids", "n_reused_bytes"))
+    assert list(ids) == [packed(one.ids) for one in tokenizer.encode_batch_fast(texts)]
+    assert min(n_reused) > len(passage) / 2
+
+
 def test_texts_are_shuffled_once(spark, small_data_dir, bpe_file):
     with session_settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
         plan = plan_of(chunk_reuse.encode_documents(read_table(spark, small_data_dir, "documents"), bpe_file))

@@ -5,7 +5,8 @@ is encoded by one of its documents, and the ids are sent to the others. A cut ma
 join is repaired: the text is encoded again from the join outwards, to the nearest place on either side at which
 the chunks' tokens are bound to agree with those of the whole text.
 
-Texts are shuffled once, compressed. Otherwise only digests and the ids of shared chunks move.
+Texts are shuffled once, compressed. Otherwise only digests and the ids of shared chunks move, and the documents
+of a very common chunk are shared among many tasks.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql.types import StructType
 from vitrine.llm.floods import scatter_floods
 from vitrine.llm.texts import as_binary, flat, grouped, mixed, offsets_of, or_empty, per_slice, slices
 from vitrine.llm.vocabularies import TOKEN_ID, ByteBpe, byte_bpe, read_byte_bpe, word_bounds
-from vitrine.operators.skew import parallelism, spread
+from vitrine.operators.skew import hot_among, join_lookup, parallelism, spread
 from vitrine.session import ship_package
 from vitrine.storage import stage
 
@@ -68,20 +69,17 @@ def encode_documents(
 
     digests = per_slice(partial(_digests, chunk_bytes=chunk_bytes), "array<bigint>")(F.col("text"))
     uses = stage(keyed.select("row_key", F.explode(F.array_distinct(digests)).alias("digest")), "chunk-uses")
-    owned = (
-        uses.groupBy("digest")
-        .agg(F.min("row_key").alias("row_key"), F.count("*").alias("n_uses"))
-        .where(F.col("n_uses") > 1)
-        .groupBy("row_key")
-        .agg(F.collect_list("digest").alias("owned"))
-    )
+    owners = uses.groupBy("digest").agg(F.min("row_key").alias("row_key"), F.count("*").alias("n_uses"))
+    owners = stage(owners.where(F.col("n_uses") > 1), "chunk-owners")
+    owned = owners.groupBy("row_key").agg(F.collect_list("digest").alias("owned"))
 
     # Both joins read this one shuffle.
     placed = keyed.select(
         "row_key", "doc_id", F.octet_length("text").alias("size"), per_slice(_compress, "binary")("text").alias("text")
     ).repartition(parallelism(docs.sparkSession), "row_key")
     shared = placed.join(owned, "row_key").mapInArrow(partial(_encode_owned, **settings), "digest bigint, ids binary")
-    offered = uses.join(shared, "digest").groupBy("row_key").agg(F.collect_set("ids").alias("offered"))
+    offers = join_lookup(uses, shared, ["digest"], salt_by=["row_key"], hot=hot_among(owners, ["digest"], "n_uses"))
+    offered = offers.groupBy("row_key").agg(F.collect_set("ids").alias("offered"))
 
     schema = StructType().add("doc_id", keyed.schema["doc_id"].dataType)
     schema = schema.add("n_tokens", "long").add("token_ids", "binary").add("n_reused_bytes", "long")
