@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import NO_BROADCAST, assert_matches_sql, assert_same_rows, make, session_settings, tuples
 from tests.test_search import PASSAGES, QUESTIONS, as_hits, column_of
+from vitrine.operators import block_max, tiles
 from vitrine.operators.block_max import BLOCKS_PER_SHELF
 from vitrine.operators.bm25 import LexicalIndex
 from vitrine.plans import search, search_sql
@@ -51,3 +52,33 @@ def test_bounds_serve_no_questions_and_refuse_settings_that_they_do_not_hold_for
 
 def test_the_whole_shared_store_is_searched(spark, data_dir):
     assert_matches_sql(search.bm25_store_search(spark, data_dir), search_sql.STORE_WIDE_HITS, data_dir)
+
+
+def test_floors_carried_along_routes_of_many_aisles_change_no_hit(spark, folder, monkeypatch):
+    monkeypatch.setattr(block_max, "TERMS_PER_AISLE", 1)
+    monkeypatch.setattr(tiles, "ROWS_PER_BLOCK", len(QUESTIONS) // 4)
+    index = LexicalIndex.build(make(spark, "passages", PASSAGES), folder, rows_per_block=1)
+    hits = tuples(index.search(make(spark, "questions", QUESTIONS), prune_above=0))
+    assert_same_rows(hits, as_hits(lambda asked: brute_force.bm25(asked["text"], column_of(asked, "text"), k=5)))
+
+
+def test_passages_are_not_shuffled_again_for_every_lane_of_questions(spark, folder, monkeypatch):
+    rng = random.Random(0)
+
+    def table(name, n_rows, n_words):
+        texts = (" ".join(f"w{rng.randrange(300)}" for _ in range(n_words)) for _ in range(n_rows))
+        return make(spark, f"{name}s", [{f"{name}_id": n, "corpus_id": 1, "text": t} for n, t in enumerate(texts)])
+
+    def written():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    def shuffled(questions_per_lane):
+        monkeypatch.setattr(tiles, "ROWS_PER_BLOCK", questions_per_lane)
+        before = written()
+        assert len(tuples(index.search(questions, prune_above=0))) == 5 * 120
+        return written() - before
+
+    index, questions = LexicalIndex.build(table("passage", 6000, 80), folder), table("question", 120, 6)
+    assert 0 < shuffled(10) < 1.5 * shuffled(120)
