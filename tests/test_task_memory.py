@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import tuples
 from vitrine.operators.arrow_arrays import BYTES_PER_PIECE, in_pieces
+from vitrine.operators.bm25 import block_bounds
 from vitrine.operators.inference import with_embedding
 from vitrine.session import BYTES_PER_BATCH, small_batches
 
@@ -33,3 +34,10 @@ def test_small_batches_leave_the_session_as_it_was(spark):
             pass
         assert spark.conf.get(name) == str(BYTES_PER_BATCH)
     assert spark.conf.get(name, None) is None
+
+
+def test_the_bounds_of_long_passages_are_worked_out_in_pieces(spark):
+    counts = "transform(sequence(1, 9000), n -> named_struct('term', concat(id, '-', n), 'tf', 1)) AS term_counts"
+    bags = spark.range(64, numPartitions=1).selectExpr("0L AS corpus_id", "0L AS block", "9000L AS n_terms", counts)
+    sizes = [size for (size,) in tuples(block_bounds(bags), F.size("term_counts"))]
+    assert sum(sizes) == 64 * 9000 and max(sizes) < BYTES_PER_PIECE / 12
