@@ -1,10 +1,13 @@
 """What Python holds at a time does not depend on how much Spark sends it. All texts are made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from vitrine.functions import scripts
 from vitrine.operators.arrow_arrays import BYTES_PER_PIECE, in_pieces
 from vitrine.operators.bm25 import block_bounds
 from vitrine.operators.inference import with_embedding
@@ -41,3 +44,15 @@ def test_the_bounds_of_long_passages_are_worked_out_in_pieces(spark):
     bags = spark.range(64, numPartitions=1).selectExpr("0L AS corpus_id", "0L AS block", "9000L AS n_terms", counts)
     sizes = [size for (size,) in tuples(block_bounds(bags), F.size("term_counts"))]
     assert sum(sizes) == 64 * 9000 and max(sizes) < BYTES_PER_PIECE / 12
+
+
+def test_a_large_batch_of_pages_is_never_held_as_python_strings():
+    page = "<p>" + "x" * 20_000 + "</p><script>fetch('%s/a')</script>"
+    columns = [pa.array([value] * 1000) for value in (page % "", "/base", True)]
+    tracemalloc.start()
+    try:
+        rewritten, (_, peak) = scripts._rewrite_all(*columns), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert rewritten.to_pylist() == [{"content": page % "/base", "n_rewritten": 1}] * 1000
+    assert peak < 4 * BYTES_PER_PIECE

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,11 @@ def in_pieces(*columns: pa.Array | pa.RecordBatch) -> Iterator[tuple]:
     yield from in_pieces(*(column[middle:] for column in columns))
 
 
+def piecewise(function: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """``function(*columns)`` worked out ``in_pieces``, for a function that treats each row on its own."""
+    return pa.concat_arrays([function(*piece) for piece in in_pieces(*columns)])
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to norm 1 in double precision. A zero row stays zero, so its cosines are 0."""
     matrix = np.asarray(matrix, dtype=np.float64)

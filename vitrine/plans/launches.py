@@ -16,6 +16,7 @@ from vitrine.operators.launches import (
     with_warehouse,
 )
 from vitrine.operators.skew import spread
+from vitrine.session import small_batches
 from vitrine.sources.tables import read_table, write_table, write_tables
 from vitrine.storage import new_folder, stage
 
@@ -56,7 +57,8 @@ def rebase_page_scripts(pages: DataFrame, base_path: str, output_folder: str) ->
     """Make the paths in each page's scripts work behind ``base_path``. Replaces and returns ``pages``."""
     rebased = rebase_scripts(F.col("html"), F.lit(base_path), is_page=F.lit(True))
     served = pages.where(F.col("html").isNotNull()).select("page_id", F.inline(F.array(rebased)))
-    return write_table(served.withColumnRenamed("content", "html"), output_folder, "pages")
+    with small_batches(pages.sparkSession):
+        return write_table(served.withColumnRenamed("content", "html"), output_folder, "pages")
 
 
 def rebase_served_files(files: DataFrame, output_folder: str) -> DataFrame:
