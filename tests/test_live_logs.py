@@ -126,3 +126,21 @@ def test_a_silent_log_gives_up_its_last_record_and_loses_no_late_line(spark, del
         (1, 3, None, "after all"),
         (2, 1, "INFO", "slow\nbut alive"),
     ]
+
+
+def test_many_logs_share_few_states(spark, deliver, folder):
+    job, ids = LiveLogRecords(spark, folder, True), range(5000)
+    (query,) = deliver(job, "log_lines", [line for n in ids for line in lines_of(n, 1, [header(f"log {n}"), None])])
+    assert query.lastProgress.stateOperators[0].numRowsTotal <= 1024
+    assert tuples(job.read(), "file_id", "message") == [(n, f"log {n}") for n in ids]
+
+
+def test_logs_that_share_a_state_keep_their_own_ids_and_silences(spark, deliver, folder):
+    job, large = LiveLogRecords(spark, folder, True), 2**60 + 1
+    in_one_bucket = (timedelta(hours=1), timedelta(minutes=10), parcels.PARCEL_LINES, 1)
+    first = lines_of(None, 1, [header("no id")]) + lines_of(large, 1, [header("dying")]) + lines_of(2, 1, [header("a")])
+    deliver(job, "log_lines", first, *in_one_bucket)
+    deliver(job, "log_lines", lines_of(2, 2, ["b"], hours=2), *in_one_bucket)
+    assert tuples(job.read(), "file_id", "message") == [(None, "no id"), (large, "dying")]
+    deliver(job, "log_lines", lines_of(2, 3, ["c", None], hours=2) + lines_of(large, 1, [header("dying"), None]))
+    assert tuples(job.read(), "file_id", "message") == [(None, "no id"), (2, "a\nb\nc"), (large, "dying")]

@@ -3,10 +3,13 @@
 No line tells whether its record goes on. So each log's unfinished records are keyed state, until the next header
 closes them, or the log ends, or it has been silent for so long that its app must have died. The bulk of a busy log
 goes around that state in ``parcels``, so its task sees a few rows for thousands of lines.
+
+Calling Python for a key costs far more than a log's few new lines do, so logs share keys in hash buckets.
 """
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -24,6 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from vitrine.functions.log_records import has_header
 from vitrine.operators.logs import HOUR, typed_records
 from vitrine.session import ship_package
+from vitrine.sources.buckets import bucket_count
 from vitrine.storage import make_folder
 from vitrine.streaming import parcels
 from vitrine.streaming.sinks import StreamJob, state_on_disk
@@ -33,11 +37,12 @@ RECORD_SCHEMA = (
     "lineno int, message string, n_lines bigint"
 )
 LATENESS = timedelta(minutes=10)
+STATE_BUCKETS = 1024
 
-_STATE_SCHEMA = (
-    "heard_at bigint, stored array<bigint>, numbers array<bigint>, texts array<string>, opens array<boolean>"
-)
+_STATE_SCHEMA = "logs string"
 _NO_END = 2**63 - 1
+_LINES_PER_RELEASE = 64
+_ROWS_PER_FRAME = 10_000
 
 
 class LiveLogRecords(StreamJob):
@@ -49,6 +54,7 @@ class LiveLogRecords(StreamJob):
         silence: timedelta = HOUR,
         lateness: timedelta = LATENESS,
         parcel_lines: int = parcels.PARCEL_LINES,
+        state_buckets: int = STATE_BUCKETS,
     ) -> list[StreamingQuery]:
         """Follow a stream of ``log_lines``, numbered from 1 in each log. A null ``line`` after the last ends a log.
 
@@ -56,6 +62,8 @@ class LiveLogRecords(StreamJob):
         it stands still while the job is stopped or catching up. A log that is silent for ``silence`` gives up the lines
         that it holds, as they are. If it was in mid-record and goes on, the rest becomes a record without a header: no
         line is dropped, however late. A log that had ended is then forgotten, and its lines would count as new.
+
+        The first start fixes ``state_buckets``. A task holds one bucket at a time, so raise it for millions of logs.
         """
         ship_package(self.spark)
         silence_ms, lateness_ms = (span // timedelta(milliseconds=1) for span in (silence, lateness))
@@ -63,16 +71,20 @@ class LiveLogRecords(StreamJob):
             raise ValueError(f"a log cannot count as dead after a silence of {silence}")
         heard_at = F.unix_millis("collected_at")
         opens = (F.col("line_no") == 1) | has_header(F.coalesce("line", F.lit("")))
-        # Lane 0 has a log's state. Each parcel passes in a lane of its own.
+        n_buckets = bucket_count(self.spark, f"{self.folder}/state_buckets", state_buckets)
+        bucket = F.pmod(F.xxhash64(*parcels.LOG_KEY), F.lit(n_buckets))
+        # Lane 0 has a bucket's state. Each parcel passes in a lane of its own.
         lane = F.when(F.col("parcel").isNull(), 0).otherwise(F.col("line_no") + F.col("n_lines"))
         cleared = (
             parcels.wrap(lines.withColumns({"opens": opens, "heard_at": heard_at}), parcel_lines)
             # Spark drops rows behind the watermark. So one copy of a row moves it, and one without a time goes on.
             .withColumn("tick", F.explode(F.array_distinct(F.array(F.timestamp_millis("heard_at"), F.lit(None)))))
             .withColumns({"lane": lane, "heard_at": F.coalesce("heard_at", F.lit(0))})
+            # Pandas would round the ids in a column that also holds a null.
+            .withColumns({"bucket": bucket, "lacks_id": F.col("file_id").isNull()})
             .withWatermark("tick", f"{lateness_ms} milliseconds")
             .where(F.col("tick").isNull())
-            .groupBy(*parcels.LOG_KEY, "lane")
+            .groupBy("bucket", "lacks_id", "lane")
             .applyInPandasWithState(
                 partial(_advance, silence_ms=silence_ms),
                 from_arrow_schema(parcels.CLEARED),
@@ -82,8 +94,9 @@ class LiveLogRecords(StreamJob):
             )
         )
         make_folder(self.spark, f"{self.folder}/records")
+        records = typed_records(parcels.unwrap(cleared, n_buckets), has_header(F.col("text")))
         with state_on_disk(lines.sparkSession):
-            return [self._append(typed_records(parcels.unwrap(cleared), has_header(F.col("text"))), "records")]
+            return [self._append(records, "records")]
 
     def read(self) -> DataFrame:
         """Every record that is known to be complete."""
@@ -97,10 +110,15 @@ class _Line(NamedTuple):
 
 @dataclass
 class OpenLog:
-    """The lines of one log that are ``held`` by number, and the first and end of each range that is ``stored``."""
+    """The lines of one log that are ``held`` by number, and the first and end of each range that is ``stored``.
+
+    The log was last ``heard_at`` some time, and ``is_dead`` once it has given up its lines for being silent since.
+    """
 
     stored: list[int] = field(default_factory=list)
     held: dict[int, _Line] = field(default_factory=dict)
+    heard_at: int = 0
+    is_dead: bool = False
 
     @property
     def has_ended(self) -> bool:
@@ -149,42 +167,69 @@ class OpenLog:
 def _advance(
     key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState, silence_ms: int
 ) -> Iterator[pd.DataFrame]:
-    *log_key, lane = key
+    _, lacks_id, lane = key
+    if lacks_id:
+        arrivals = (arrived.assign(file_id=None) for arrived in arrivals)
     if lane:
         yield from (arrived.assign(text=None, granted=None)[parcels.CLEARED.names] for arrived in arrivals)
         return
-    heard_at, stored, numbers, *lines = state.get if state.exists else (0, [], [], [], [])
-    log = OpenLog(list(stored), dict(zip(numbers, map(_Line, *lines))))
-    # A log that was heard before anything had told the time is woken once something has, and its silence starts then.
-    is_dead = state.hasTimedOut and heard_at > 0
-    grants: list[tuple[int, int, list[int]]] = []
-
-    def released() -> Iterator[pd.DataFrame]:
-        rows = [(*log_key, first, n_lines, text, None, None) for first, text, n_lines in log.release(give_up=is_dead)]
-        rows += [(*log_key, first, n_lines, None, None, granted) for first, n_lines, granted in grants if granted]
-        grants.clear()
-        if rows:
+    logs, now = _restored(*state.get) if state.exists else {}, state.getCurrentWatermarkMs()
+    rows: list[tuple] = []
+    # For each log heard in this batch, how many lines it kept at its last release.
+    heard: dict[tuple, int] = {}
+
+    def release(log_key: tuple) -> None:
+        released = logs[log_key].release(give_up=logs[log_key].is_dead)
+        rows.extend((*log_key, first, n_lines, text, None, None) for first, text, n_lines in released)
+
+    def flushed(at_least: int) -> Iterator[pd.DataFrame]:
+        if len(rows) >= at_least:
             yield pd.DataFrame(rows, columns=parcels.CLEARED.names)
+            rows.clear()
 
-    n_kept = 0
     for arrived in arrivals:
-        # A busy log's lines pass through in pieces. Looking only when they have doubled keeps the work linear.
-        if len(log.held) > 2 * n_kept:
-            yield from released()
-            n_kept = len(log.held)
-        heard_at = max([heard_at, *arrived["heard_at"].tolist()])
-        fields = (arrived[name].tolist() for name in ("line_no", "n_lines", "line", "opens"))
-        for number, n_lines, text, opens in zip(*fields):
+        fields = (arrived[name].tolist() for name in ("line_no", "n_lines", "line", "opens", "heard_at"))
+        log_keys = zip(*(arrived[name].tolist() for name in parcels.LOG_KEY))
+        for log_key, number, n_lines, text, opens, heard_at in zip(log_keys, *fields):
+            log = logs[log_key] = logs.get(log_key) or OpenLog()
+            log.heard_at, log.is_dead = max(log.heard_at, heard_at, now), False
+            # A busy log's lines pass through in pieces. Looking only when they have doubled keeps the work linear.
+            if len(log.held) > 2 * heard.setdefault(log_key, 0) + _LINES_PER_RELEASE:
+                release(log_key)
+                heard[log_key] = len(log.held)
             if n_lines == 1:
                 log.add(number, text, opens)
-            else:
-                grants.append((number, n_lines, log.claim(number, number + n_lines)))
-    yield from released()
-
-    if is_dead and log.has_ended:
+            elif granted := log.claim(number, number + n_lines):
+                rows.append((*log_key, number, n_lines, None, None, granted))
+        yield from flushed(_ROWS_PER_FRAME)
+
+    for log_key, log in list(logs.items()):
+        if log_key in heard:
+            release(log_key)
+        elif not log.is_dead and log.heard_at + silence_ms < now:
+            # If a log was heard before anything had told the time, its silence starts once something has.
+            log.is_dead, log.heard_at = log.heard_at > 0, now
+            release(log_key)
+            if log.is_dead and log.has_ended:
+                del logs[log_key]
+        yield from flushed(_ROWS_PER_FRAME)
+    yield from flushed(1)
+
+    if not logs:
         state.remove()
         return
-    held, heard_at = log.held.values(), max(heard_at, state.getCurrentWatermarkMs())
-    state.update((heard_at, log.stored, list(log.held), [line.text for line in held], [line.opens for line in held]))
-    if not is_dead:
-        state.setTimeoutTimestamp(heard_at + silence_ms)
+    state.update((_saved(logs),))
+    if alive := [log.heard_at for log in logs.values() if not log.is_dead]:
+        state.setTimeoutTimestamp(min(alive) + silence_ms)
+
+
+def _saved(logs: dict[tuple, OpenLog]) -> str:
+    fields = [(key, log.stored, list(log.held.items()), log.heard_at, log.is_dead) for key, log in logs.items()]
+    return json.dumps(fields, ensure_ascii=False, separators=(",", ":"))
+
+
+def _restored(saved: str) -> dict[tuple, OpenLog]:
+    return {
+        tuple(key): OpenLog(stored, {number: _Line(*line) for number, line in held}, heard_at, is_dead)
+        for key, stored, held, heard_at, is_dead in json.loads(saved)
+    }

@@ -45,9 +45,15 @@ def wrap(lines: DataFrame, parcel_lines: int = PARCEL_LINES) -> DataFrame:
     return typed.mapInArrow(partial(map, partial(wrap_batch, parcel_lines=parcel_lines)), schema)
 
 
-def unwrap(cleared: DataFrame) -> DataFrame:
-    """The records among rows of ``CLEARED``, and those of the granted lines of all parcels. This keeps no state."""
-    blocks = cleared.withColumn("block", F.shiftright("line_no", _BLOCK_BITS)).groupBy(*LOG_KEY, "block")
+def unwrap(cleared: DataFrame, n_buckets: int) -> DataFrame:
+    """The records among rows of ``CLEARED``, and those of the granted lines of all parcels. This keeps no state.
+
+    Finished records need to meet nothing, so they pass in ``n_buckets`` groups and not in one for each log.
+    """
+    is_wrapped, bucket = F.col("text").isNull(), F.pmod(F.xxhash64(*LOG_KEY, "line_no"), F.lit(n_buckets))
+    place = {f"_{name}": F.when(is_wrapped, F.col(name)) for name in LOG_KEY}
+    place["_block"] = F.when(is_wrapped, F.shiftright("line_no", _BLOCK_BITS)).otherwise(-1 - bucket)
+    blocks = cleared.withColumns(place).groupBy(*place)
     return blocks.applyInArrow(unwrap_block, from_arrow_schema(_RECORDS))
 
 
@@ -73,7 +79,7 @@ def wrap_batch(lines: pa.RecordBatch, parcel_lines: int) -> pa.RecordBatch:
 
 
 def unwrap_block(cleared: pa.Table) -> pa.Table:
-    """``unwrap`` for rows of one log. A grant and its parcel agree in ``line_no`` and ``n_lines``."""
+    """``unwrap`` for the parcels of one log. A grant and its parcel agree in ``line_no`` and ``n_lines``."""
 
     def having(name: str) -> pa.Table:
         return cleared.select([*_RANGE, name]).filter(cleared[name].is_valid())
