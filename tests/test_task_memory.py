@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import session_settings, tuples
 from vitrine.functions import scripts
-from vitrine.operators.arrow_arrays import BYTES_PER_PIECE, in_pieces
+from vitrine.operators import reranking
+from vitrine.operators.arrow_arrays import BYTES_PER_PIECE, in_pieces, padded_unit_vectors
 from vitrine.operators.bm25 import block_bounds
 from vitrine.operators.inference import with_embedding
 from vitrine.session import BYTES_PER_BATCH, small_batches
@@ -56,3 +57,20 @@ def test_a_large_batch_of_pages_is_never_held_as_python_strings():
         tracemalloc.stop()
     assert rewritten.to_pylist() == [{"content": page % "/base", "n_rewritten": 1}] * 1000
     assert peak < 4 * BYTES_PER_PIECE
+
+
+def test_the_vectors_of_many_lists_are_compared_in_pieces(spark, monkeypatch):
+    def padded_if_small(lists, filled):
+        if lists.nbytes > BYTES_PER_PIECE:
+            raise MemoryError(lists.nbytes)
+        return padded_unit_vectors(lists, filled)
+
+    monkeypatch.setattr(reranking, "padded_unit_vectors", padded_if_small)
+    axis = "transform(sequence(0, 1023), n -> float(n = id div 2)) AS embedding"
+    vectors = spark.range(4).selectExpr("id AS passage_id", axis)
+    hits = spark.range(4000).selectExpr("id div 4 AS question_id", "id % 4 AS passage_id", "1D - id % 4 / 10 AS score")
+    expected = [(question_id, passage_id) for question_id in range(1000) for passage_id in (0, 2)]
+    kept = reranking.drop_redundant(reranking.gather(reranking.look_up(hits, vectors, "embedding"), "passage_id"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert tuples(reranking.diversify(hits, vectors, k=2), "question_id", "passage_id") == expected
+        assert tuples(kept, "question_id", F.explode("hits.passage_id")) == expected
