@@ -6,12 +6,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tests.support import session_settings, tuples
+from tests.support import make, session_settings, tuples
 from vitrine.functions import scripts
 from vitrine.operators import reranking
 from vitrine.operators.arrow_arrays import BYTES_PER_PIECE, in_pieces, padded_unit_vectors
 from vitrine.operators.bm25 import block_bounds
 from vitrine.operators.inference import with_embedding
+from vitrine.plans import launches
 from vitrine.session import BYTES_PER_BATCH, small_batches
 
 
@@ -74,3 +75,15 @@ def test_the_vectors_of_many_lists_are_compared_in_pieces(spark, monkeypatch):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         assert tuples(reranking.diversify(hits, vectors, k=2), "question_id", "passage_id") == expected
         assert tuples(kept, "question_id", F.explode("hits.passage_id")) == expected
+
+
+def test_served_files_reach_python_in_small_batches(spark, folder, monkeypatch):
+    def tell_batch_size(contents: pa.Array, bases: pa.Array, are_pages: pa.Array) -> pa.Array:
+        sizes = pa.array([contents.nbytes] * len(contents))
+        return pa.StructArray.from_arrays([contents, sizes], ["content", "n_rewritten"])
+
+    monkeypatch.setattr(scripts, "_rewrite_all", tell_batch_size)
+    script = {"base_path": "/base", "content_type": "text/javascript", "content": "fetch('/a');" * 2000}
+    files = make(spark, "served_files", [script | {"served_id": n} for n in range(500)]).coalesce(1)
+    sizes = [size for (size,) in tuples(launches.rebase_served_files(files, folder), "n_script_links")]
+    assert len(sizes) == 500 and max(sizes) < 1.1 * BYTES_PER_BATCH

@@ -87,7 +87,8 @@ def rebase_served_files(files: DataFrame, output_folder: str) -> DataFrame:
             F.coalesce("links.n_rewritten", F.lit(0)).alias("n_html_links"),
         )
     )
-    return write_table(rebased, output_folder, "files")
+    with small_batches(files.sparkSession):
+        return write_table(rebased, output_folder, "files")
 
 
 def validate_names(spark: SparkSession, data_dir: str) -> DataFrame:
